@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicpulse.sources.schemas import SCHEMAS
 
@@ -39,6 +40,22 @@ def arrow_table(name: str, rows: Iterable[tuple | Mapping]) -> pa.Table:
     return pa.Table.from_pylist(records, schema)
 
 
+def frame(spark: SparkSession, name: str, rows: Iterable[tuple | Mapping]) -> DataFrame:
+    """Like `arrow_table`, as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, rows))
+
+
+def post(post_id: int, text: str | None, seconds: float = 0, **other: object) -> dict:
+    """A row of `posts`: by default an English post that arrived the moment it was written."""
+    usual = {"ts": at(seconds), "received_at": at(seconds), "lang": "en", "kind": "post"}
+    return {"post_id": post_id, "text": text, **usual, **other}
+
+
+def posts_saying(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
+    """One post per text, numbered from 0."""
+    return frame(spark, "posts", (post(number, text) for number, text in enumerate(texts)))
+
+
 def add_rows(folder: Path, **tables: Iterable[tuple | Mapping]) -> str:
     """Add one more file to each of the named tables in `folder`."""
     for name, rows in tables.items():
@@ -62,21 +79,34 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, with every instant in UTC."""
-    if isinstance(result, DataFrame):
-        result = (result.select(*columns) if columns else result).toArrow()
-    elif columns:
-        result = result.select(columns)
-    values = [column.cast(_plain_type(column.type)).to_pylist() for column in result.columns]
+    if columns:
+        result = result.select(list(columns))
+    values = [column.to_pylist() for column in _plain(result).columns]
     return sorted(zip(*values), key=_sort_key)
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal names, types and rows, in any order. Doubles may differ in their last digits."""
-    actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
-    assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
+    actual, expected = _plain(actual), _plain(expected)
+    assert actual.schema == expected.schema, (actual.schema, expected.schema)
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
-    for got, wanted in zip(rows_of(actual), rows_of(expected)):
-        assert got == wanted or all(map(_close, got, wanted)), (got, wanted)
+    with duckdb.connect() as connection:
+        one, other = connection.from_arrow(actual), connection.from_arrow(expected)
+        surplus, missing = one.except_(other).to_arrow_table(), other.except_(one).to_arrow_table()
+    for got, wanted in zip(rows_of(surplus), rows_of(missing), strict=True):
+        assert all(map(_close, got, wanted)), (got, wanted)
+
+
+def apply_to(spark: SparkSession, function: Callable[[Column], Column], values: Sequence) -> list:
+    """The results of a column function for each of `values`, in their order."""
+    rows = spark.createDataFrame(pa.table({"place": range(len(values)), "value": values}))
+    results = rows.repartition(2).select("place", function(F.col("value")).alias("result"))
+    return [result for _, result in rows_of(results)]
+
+
+def _plain(result: DataFrame | pa.Table) -> pa.Table:
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    return table.cast(pa.schema((field.name, _plain_type(field.type)) for field in table.schema))
 
 
 def _plain_type(kind: pa.DataType) -> pa.DataType:
@@ -85,10 +115,6 @@ def _plain_type(kind: pa.DataType) -> pa.DataType:
     return pa.list_(kind.value_type) if pa.types.is_list(kind) else kind
 
 
-def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
-    return [(field.name, _plain_type(field.type)) for field in table.schema]
-
-
 def _sort_key(row: tuple) -> list:
     return [(value is not None, round(value, 7) if isinstance(value, float) else value) for value in row]
 

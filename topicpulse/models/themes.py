@@ -13,7 +13,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicpulse.functions.text import tracking_words
+from topicpulse.functions.text import folded_words
 from topicpulse.operators.deliveries import first_deliveries
 from topicpulse.operators.forests import climb
 from topicpulse.operators.frames import as_table, top_per_group
@@ -26,6 +26,8 @@ from topicpulse.storage.workspace import materialize
 
 # The places around a word at which another counts as its neighbour.
 _OFFSETS = (-2, -1, 1, 2)
+# Three or more letters that are not what cleaning leaves of a link.
+_PLAIN_WORD = r"\A(?!http)[a-z]{3,}\z"
 
 
 @dataclass(frozen=True)
@@ -33,12 +35,13 @@ class ThemeSettings:
     """What makes a word a term, and terms a theme."""
 
     min_uses: int = 5
-    # A word that has the same word beside it more often than this belongs to a stock phrase.
+    # A word with the same neighbour in the same place more often than this is in a stock phrase.
     max_fixedness: float = 0.6
-    min_meetings: int = 2
-    # Two terms are associated if they meet this many times more often than by chance...
+    # Two terms are associated if they meet this many times more often than by chance, and in at
+    # least this share of the uses of either.
     min_lift: float = 8.0
-    # ...and a theme needs this many terms, of which the commonest describe it.
+    min_share: float = 0.02
+    # The fewest terms that make a theme, and the most that are listed to describe it.
     min_terms: int = 3
     described_by: int = 8
 
@@ -48,7 +51,7 @@ def discover_themes(
 ) -> DataFrame:
     """For each topic and theme, its `terms` and the number, share and sentiment of its posts.
 
-    A theme is named after its commonest term. A post counts once for each theme that it has a
+    A theme is named after one of its terms. A post counts once for each theme that it has a
     term of. Reposts count too, but themes are learned without them.
     """
     once = first_deliveries(posts, "lang", "text", "kind")
@@ -75,33 +78,46 @@ def discover_themes(
 def group_terms(posts: DataFrame, tables: Tables, settings: ThemeSettings) -> DataFrame:
     """From `tokens`, one row per `word` that belongs to a `theme`, with its number of `uses`.
 
-    Each term attaches to the commoner term that it is most strongly associated with. That makes
-    a forest, and each tree is a theme.
+    Every term starts as a group of its own. Each group joins the larger one that it is most
+    strongly associated with, until none is left to join. Pooled counts can unite groups whose
+    single words meet too rarely to tell.
     """
     neighbours = materialize(_neighbour_counts(posts))
-    terms = materialize(_terms(neighbours, tables, settings))
-    all_uses = neighbours.where(F.col("offset") == 1).agg(F.sum("meetings")).scalar()
-    others = terms.select(F.col("word").alias("neighbour"), F.col("uses").alias("neighbour_uses"))
-    by_chance = F.col("uses") / all_uses * F.col("neighbour_uses") * len(_OFFSETS)
-    links = (
-        neighbours.join(terms, "word")
-        .join(others, "neighbour")
-        .where(F.struct("uses", "word") < F.struct("neighbour_uses", "neighbour"))
-        .groupBy("word", "uses", "neighbour", "neighbour_uses")
-        .agg(F.sum("meetings").alias("meetings"))
-        .withColumn("lift", (F.col("meetings") - F.sqrt("meetings")) / by_chance)
-        .where((F.col("meetings") >= settings.min_meetings) & (F.col("lift") >= settings.min_lift))
-        .groupBy("word")
-        .agg(F.max_by("neighbour", F.struct("lift", "neighbour")).alias("neighbour"))
-    )
-    attached = climb(materialize(links), "word", "neighbour")
-    members = terms.join(attached, "word", "left").select(
-        "word", "uses", F.coalesce("root", "word").alias("theme")
-    )
+    all_uses = neighbours.where(F.col("offset") == 1).agg(F.sum("meetings")).first()[0]
+    members = materialize(_terms(neighbours, tables, settings).withColumn("theme", F.col("word")))
+    while not (links := materialize(_links(members, neighbours, all_uses, settings))).isEmpty():
+        moved = members.join(climb(links, "theme", "other"), "theme", "left")
+        members = materialize(moved.select("word", "uses", F.coalesce("root", "theme").alias("theme")))
     large = members.groupBy("theme").count().where(F.col("count") >= settings.min_terms)
     return members.join(large, "theme", "left_semi")
 
 
+def _links(
+    members: DataFrame, neighbours: DataFrame, all_uses: int, settings: ThemeSettings
+) -> DataFrame:
+    """For each `theme` that is associated with a larger one, the `other` that it meets most."""
+    sizes = members.groupBy("theme").agg(F.sum("uses").alias("size"))
+    groups = members.join(sizes, "theme").select("word", "theme", "size")
+    by_chance = F.col("size") / all_uses * F.col("other_size") * len(_OFFSETS)
+    return (
+        neighbours.join(groups, "word")
+        .join(groups.toDF("neighbour", "other", "other_size"), "neighbour")
+        .where(F.struct("size", "theme") < F.struct("other_size", "other"))
+        .groupBy("theme", "size", "other", "other_size")
+        .agg(F.sum("meetings").alias("meetings"))
+        .withColumn("lift", _at_least(F.col("meetings")) / by_chance)
+        .where(F.col("lift") >= settings.min_lift)
+        .where(F.col("meetings") >= settings.min_share * F.col("other_size"))
+        .groupBy("theme")
+        .agg(F.max_by("other", F.struct("lift", "other")).alias("other"))
+    )
+
+
+def _at_least(count: Column) -> Column:
+    """A count less its standard error, so that chance does not decide the fate of rare words."""
+    return count - F.sqrt(count)
+
+
 def _neighbour_counts(posts: DataFrame) -> DataFrame:
     """How often each word has each `neighbour` at each `offset`; null beyond the text's ends."""
 
@@ -123,9 +139,9 @@ def _terms(neighbours: DataFrame, tables: Tables, settings: ThemeSettings) -> Da
     known = (
         as_table(tables.spark, stop_words, "word string")
         .union(tables.lexicon.select("token"))
-        .union(tables.keywords.select(F.explode(tracking_words(F.col("term")))))
+        .union(tables.keywords.select(F.explode(folded_words(F.col("term")))))
     )
-    beside = (F.abs("offset") == 1) & F.col("neighbour").isNotNull()
+    beside = F.col("neighbour").isNotNull()
     return (
         neighbours.groupBy("word")
         .agg(
@@ -133,8 +149,8 @@ def _terms(neighbours: DataFrame, tables: Tables, settings: ThemeSettings) -> Da
             F.max(F.when(beside, F.col("meetings")).otherwise(0)).alias("fixed_uses"),
         )
         .where(F.col("uses") >= settings.min_uses)
-        .where(F.col("fixed_uses") <= settings.max_fixedness * F.col("uses"))
-        .where(F.col("word").rlike(r"\A[a-z]{3,}\z"))
+        .where(_at_least(F.col("fixed_uses")) <= settings.max_fixedness * F.col("uses"))
+        .where(F.col("word").rlike(_PLAIN_WORD))
         .join(known, "word", "left_anti")
         .select("word", "uses")
     )

@@ -111,7 +111,7 @@ def analysed(source: str, name: str = "analysed", lexicon: str = "lexicon") -> s
          WHERE list_contains(regexp_extract_all(normalized, '[^ ]+'), alias)) AS alias_region
     FROM (SELECT DISTINCT normalized FROM {name}_rows)
 ),
-{name} AS (
+{name} AS MATERIALIZED (
     SELECT r.*, priority, term, topic, gate_open, alias_region,
         CASE WHEN gate_open THEN alias_region END AS region,
         coalesce(s.hits, 0)::INTEGER AS hits,
