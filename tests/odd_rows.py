@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from tests.support import at, post
 
-HOUR = 3600
-
 _COPIED = post(1, "OMA is good #copied", 600, location="Ardwenna", author_id=1)
 
 POSTS = [
@@ -20,7 +18,7 @@ POSTS = [
     post(6, "good", 10, lang=None, parent_id=5),
     post(7, "not bad", 10, location="Belby,IN", parent_id=6),
     post(8, "#wardens # ## [oma", 10, location="Lusken & Quévarre, QV"),
-    post(9, "open meadow alliance but " + "very good a not bad #oma " * 3000, HOUR, location="tull"),
+    post(9, "open meadow alliance but " + "very good a not bad #oma " * 3000, location="tull"),
     # A post that answers itself, a cycle with a tail, a cycle with a topic, and a lost parent.
     post(10, "good", parent_id=10),
     post(11, "good", parent_id=12),
@@ -79,7 +77,14 @@ PAYLOADS = [
     (-13, 3, at(), "national", '{"IN":{"OMA":"0.5"}}'),
 ]
 
-POST_LABELS = [(1, 1, False), (2, -1, True), (3, 7, False), (4, 0, False), (5, None, True), (-1, 1, True)]
+POST_LABELS = [
+    (1, 1, False),
+    (2, -1, True),
+    (3, 7, False),
+    (4, 0, False),
+    (5, None, True),
+    (-1, 1, True),
+]
 
 LEXICON_LINES = [
     (-1, "good\t-4"),

@@ -116,7 +116,8 @@ def _plain_type(kind: pa.DataType) -> pa.DataType:
 
 
 def _sort_key(row: tuple) -> list:
-    return [(value is not None, round(value, 7) if isinstance(value, float) else value) for value in row]
+    coarse = (round(value, 7) if isinstance(value, float) else value for value in row)
+    return [(value is not None, value) for value in coarse]
 
 
 def _close(got: object, wanted: object) -> bool:

@@ -10,7 +10,8 @@ from topicpulse.cli import STREAM_JOBS, build_parser, main
 
 
 def call(command, *flags, **options):
-    main([command, *flags, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
+    named = (f"--{name.replace('_', '-')}={value}" for name, value in options.items())
+    main([command, *flags, *named])
 
 
 def test_a_relay_feeds_a_sentiment_job(spark, dictionaries, tmp_path):
@@ -18,10 +19,11 @@ def test_a_relay_feeds_a_sentiment_job(spark, dictionaries, tmp_path):
     feed.mkdir()
     message = '{"lang":"fr","text":"NDP: okay!","user":{"location":"Gatineau, QC"}}'
     (feed / "0.json").write_text(f'{message}\n{{"limit":1}}\n')
-    common = "--once", f"--dictionaries={dictionaries}", "--corrected"
+    common = "--once", f"--dictionaries={dictionaries}", "--corrected", "--languages=fr"
 
-    call("regional-relay", *common, input=feed, output=lines, checkpoint=tmp_path / "a", languages="fr")
-    call("regional-sentiment", *common, input=lines, output=grid, checkpoint=tmp_path / "b", upper=0.1)
+    call("regional-relay", *common, input=feed, output=lines, checkpoint=tmp_path / "a")
+    lenient = *common, "--upper=0.1"
+    call("regional-sentiment", *lenient, input=lines, output=grid, checkpoint=tmp_path / "b")
     call("quarantine", input=feed, output=tmp_path / "rejected")
 
     stored = spark.read.parquet(str(grid / "regional")).where("post_count > 0")
@@ -33,7 +35,8 @@ def test_jobs_over_an_archive(spark, dictionary_rows, tmp_path, capfd):
     posts = [post(1, "ndp good", location="BC"), post(2, "ndp bad", 86_400, location="BC")]
     payloads = [(1, 1, at(), "regional", '{"BC":{"NDP":"1"}}')]
     labels = [(1, 1, False), (2, -1, False)]
-    data = add_rows(tmp_path / "in", posts=posts, payloads=payloads, post_labels=labels, **dictionary_rows)
+    add_rows(tmp_path / "in", **dictionary_rows)
+    data = add_rows(tmp_path / "in", posts=posts, payloads=payloads, post_labels=labels)
     archive, model = f"{data}/posts.parquet", tmp_path / "model"
 
     def output_of(command, *flags, part="", **options):
@@ -47,7 +50,9 @@ def test_jobs_over_an_archive(spark, dictionary_rows, tmp_path, capfd):
     assert rows_of(maps.where("leader_code <> 3"), "region", "leader") == [("BC", "NDP")]
 
     handover = {"archive": archive, "cutover": "2024-05-14T00:00Z", "checkpoint": tmp_path / "c"}
-    live = output_of("backfilled-totals", "--once", part="totals", input=archive, dictionaries=data, **handover)
+    live = output_of(
+        "backfilled-totals", "--once", part="totals", input=archive, dictionaries=data, **handover
+    )
     assert rows_of(live, "backfill_count", "post_count") == [(1, 2)]
 
     call("train-polarity", data=data, model=model)

@@ -65,8 +65,8 @@ def test_topics(spark, tables, corrected):
 
 @pytest.mark.parametrize("corrected", [False, True])
 def test_regions(spark, tables, corrected):
-    posts = frame(spark, "posts", [post(n, "", location=place) for n, place in enumerate(LOCATIONS)])
-    resolved = Rules(tables, corrected=corrected).with_region(posts)
+    posts = [post(n, "", location=place) for n, place in enumerate(LOCATIONS)]
+    resolved = Rules(tables, corrected=corrected).with_region(frame(spark, "posts", posts))
     expected = [regions[corrected] for regions in LOCATIONS.values()]
     assert rows_of(resolved, "post_id", "region") == list(enumerate(expected))
 
@@ -90,8 +90,8 @@ def test_a_stream_refuses_a_dictionary_that_would_need_a_join(spark, rules, monk
 
 
 def test_fused_terms_split_once_and_hand_over_to_the_next_topic(spark):
-    keywords = frame(spark, "keywords", [(9000, "x#y", "C"), (1, "#a #b#c#d", "A"), (5000, "e", "B")])
-    assert rows_of(separate_fused_terms(keywords)) == [
+    keywords = [(9000, "x#y", "C"), (1, "#a #b#c#d", "A"), (5000, "e", "B")]
+    assert rows_of(separate_fused_terms(frame(spark, "keywords", keywords))) == [
         (1, 0, "#a #b", "A"),
         (1, 1, "#c#d", "B"),
         (5000, 0, "e", "B"),

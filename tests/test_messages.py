@@ -9,7 +9,9 @@ from tests.support import at, frame, rows_of
 from topicpulse.operators import relay
 from topicpulse.operators.messages import parse_posts, rejected_messages
 
-WHOLE = '{"id":7,"lang":"en","text":"NDP \\"wins\\"","user":{"location":"Calgary, AB"},"x":[1.5,null]}'
+WHOLE = (
+    '{"id":7,"lang":"en","text":"NDP \\"wins\\"","user":{"location":"Calgary, AB"},"x":[1.5,null]}'
+)
 
 IRREGULAR = [
     None,
@@ -75,7 +77,8 @@ def test_reasons_agree_with_a_strict_parser(spark):
 def test_members_of_another_type_are_null(spark):
     ids = {"-7": -7, '"7"': None, "7.0": None, "7e0": None, "true": None, "9" * 20: None}
     values = [f'{{"text":"a","id":{one},"lang":{one},"user":{{"id":{one}}}}}' for one in ids]
-    parsed = rows_of(parse_posts(messages(spark, values)), "message_id", "post_id", "author_id", "lang")
+    posts = parse_posts(messages(spark, values))
+    parsed = rows_of(posts, "message_id", "post_id", "author_id", "lang")
     assert [row[1:] for row in parsed] == [
         (number, number, "7" if spelling == '"7"' else None) for spelling, number in ids.items()
     ]

@@ -51,8 +51,10 @@ def test_held_out_labels_do_not_reach_the_saved_model(spark, tmp_path):
     labels = [(0, 1, False), (1, 1, False), (2, -1, False), (3, -1, False), (4, -1, False)]
     labels += [(5, -1, True), (6, -1, True), (7, 9, False)]
     posts = [post(n, text) for n, text in enumerate(texts)] * 2
-    data_dir, model_dir = add_rows(tmp_path, posts=posts, post_labels=labels), str(tmp_path / "model")
-    result = dict(rows_of(learning.learned_polarity(spark, data_dir, model_dir), "post_id", "predicted"))
+    data_dir = add_rows(tmp_path, posts=posts, post_labels=labels)
+    model_dir = str(tmp_path / "model")
+    predictions = learning.learned_polarity(spark, data_dir, model_dir)
+    result = dict(rows_of(predictions, "post_id", "predicted"))
     assert result == {0: 1, 1: 1, 2: -1, 3: -1, 4: -1, 5: 1, 6: 1, 7: 1, 8: -1}
 
     new_posts, model = posts_saying(spark, ["RAD!", "naff"]), NaiveBayes.load(spark, model_dir)
@@ -70,7 +72,8 @@ def test_models_without_training_data_still_cover_every_row(spark, dictionary_ro
 def test_the_topic_model_cannot_see_keywords(spark, dictionary_rows, tmp_path):
     training = [post(n, text) for n, text in enumerate(["ndp rent", "cpc taxes"] * 5)]
     later = [post(20, "cpc cpc rent", ts=at(days=9)), post(21, "taxes"), post(22, "ndp", lang="fr")]
-    result = learning.learned_topic(spark, add_rows(tmp_path, posts=training + later, **dictionary_rows))
+    data_dir = add_rows(tmp_path, posts=training + later, **dictionary_rows)
+    result = learning.learned_topic(spark, data_dir)
     assert rows_of(result.where("NOT in_training")) == [
         (20, "Conservatives", False, "NDP"),
         (21, None, False, "Conservatives"),
@@ -87,7 +90,8 @@ def test_an_authors_latest_own_post_gives_their_known_region(spark, dictionary_r
         post(6, "", 9, author_id=3),
         post(7, "rodeo", 0, location="BC"),
     ]
-    assert rows_of(learning.learned_region(spark, add_rows(tmp_path, posts=posts, **dictionary_rows))) == [
+    data_dir = add_rows(tmp_path, posts=posts, **dictionary_rows)
+    assert rows_of(learning.learned_region(spark, data_dir)) == [
         (1, "BC", True, "BC"),
         (2, "AB", True, "AB"),
         (3, None, False, "BC"),
@@ -104,7 +108,8 @@ def test_planted_themes_are_recovered_and_stock_phrases_are_not(spark, rules):
         for _ in range(60)
     ]
     themes = discover_themes(posts_saying(spark, texts), rules).collect()
-    assert sorted((sorted(row.terms.split(", ")), row.post_count, row.sentiment) for row in themes) == [
+    found = ((sorted(row.terms.split(", ")), row.post_count, row.sentiment) for row in themes)
+    assert sorted(found) == [
         (terms, 60, 1.0 if number % 2 else -1.0) for number, terms in enumerate(planted)
     ]
     assert sum(row.share for row in themes) == pytest.approx(1)

@@ -58,5 +58,5 @@ def test_rankings_are_cut_before_the_shuffle(plan_of):
 
 
 def test_a_table_with_fewer_splits_than_cores_is_spread(spark, sample_data):
-    posts = Tables(spark, str(sample_data / "sf0.01")).posts
+    posts = Tables(spark, str(sample_data / "sf0.1")).posts
     assert posts.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism

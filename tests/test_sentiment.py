@@ -53,7 +53,8 @@ def test_thresholds_are_strict(spark):
 
 def test_an_external_model_sees_the_cleaned_text(spark, rules):
     scorer = ExternalScorer(lambda: {"ndp wins": 0.9, "ndp": -0.9}.get)
-    scored = Rules(rules.tables, scorer=scorer).score(posts_saying(spark, ["NDP wins!", "NDP", "x"]))
+    posts = posts_saying(spark, ["NDP wins!", "NDP", "x"])
+    scored = Rules(rules.tables, scorer=scorer).score(posts)
     assert rows_of(scored, "post_id", "compound", "polarity") == [(0, 0.9, 1), (1, -0.9, -1)]
 
 

@@ -11,13 +11,14 @@ from tests.support import at, frame, post, rows_of
 from topicpulse.operators import frames
 from topicpulse.operators.forests import climb
 from topicpulse.operators.frames import as_table
-from topicpulse.operators.sequences import BLOCK_LENGTH, repeat_through, with_next
+from topicpulse.operators.sequences import BLOCK_LENGTH, cut_stretches, with_next
 from topicpulse.operators.trends import Timeline
 
 
 def test_the_next_row_is_found_across_blocks(spark):
     positions = [-5 * BLOCK_LENGTH, -1, 0, 7, BLOCK_LENGTH - 1, BLOCK_LENGTH, 40 * BLOCK_LENGTH]
-    rows = as_table(spark, [("a", n) for n in positions] + [("b", 3)], "key string, position bigint")
+    series = [("a", n) for n in positions] + [("b", 3)]
+    rows = as_table(spark, series, "key string, position bigint")
     followed = with_next(rows, ["key"], "position")
     assert rows_of(followed.select("key", "position", F.col("next.position").alias("next"))) == [
         *(("a", *pair) for pair in zip(positions, [*positions[1:], None])),
@@ -25,11 +26,13 @@ def test_the_next_row_is_found_across_blocks(spark):
     ]
 
 
-def test_a_stretch_is_repeated_at_every_position_once(spark):
+def test_the_pieces_of_a_stretch_cover_every_position_once(spark):
     stretches = [(-3, -3), (0, BLOCK_LENGTH - 1), (BLOCK_LENGTH, 3 * BLOCK_LENGTH)]
-    rows = as_table(spark, stretches, "position bigint, last bigint")
-    expected = [(n, last) for first, last in stretches for n in range(first, last + 1)]
-    assert rows_of(repeat_through(rows, "position", F.col("last"))) == expected
+    rows = as_table(spark, stretches, "first bigint, last bigint")
+    cut = rows_of(cut_stretches(rows, "first", "last"))
+    pieces = [range(first, last + 1) for first, last in cut]
+    assert max(map(len, pieces)) == BLOCK_LENGTH
+    assert [n for piece in pieces for n in piece] == [-3, *range(3 * BLOCK_LENGTH + 1)]
 
 
 def test_a_trend_accumulates_posts_and_repeats_while_idle(spark, rules):

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.support import add_rows, at, frame, post, rows_of
 from topicpulse.batch import exports
-from topicpulse.operators import snapshots, totals
+from topicpulse.operators import totals
 from topicpulse.operators.frames import as_table
+from topicpulse.operators.payloads import PayloadDecoder
 from topicpulse.plans import summaries
 
 PARTIES = ("Conservatives", "Liberals", "NDP")
@@ -18,10 +19,13 @@ PARTIES = ("Conservatives", "Liberals", "NDP")
 def decoded(spark, rules, channel, bodies):
     """For each body, its cells as a dict from (region, topic) to sentiment."""
     log = frame(spark, "payloads", [(n, 1, at(), channel, body) for n, body in enumerate(bodies)])
-    payloads = snapshots.decode_payloads(log, rules.tables.topic_dim, rules.tables.region_dim)
+    decoder = PayloadDecoder(rules.tables.topic_dim, rules.tables.region_dim)
+    found = decoder.decode(log).select("payload_id", F.inline("cells"))
     cells = [{} for _ in bodies]
-    for number, region, topic, sentiment in rows_of(payloads.select("payload_id", F.inline("cells"))):
+    for number, region, topic, sentiment in rows_of(found):
         cells[number][region, topic] = sentiment
+    verdicts = rows_of(decoder.check(log), "payload_id", "accepted")
+    assert verdicts == list(enumerate(map(bool, cells)))
     return cells
 
 
@@ -92,7 +96,7 @@ def test_the_national_snapshot_decodes_to_its_own_columns(spark, rules, dictiona
 
 
 def test_the_regional_document_decodes_to_the_full_grid(spark, rules, tmp_path):
-    rows = [post(n, text, location="Calgary, AB") for n, text in enumerate(["ndp good", "ndp", "ndp"])]
+    rows = [post(1, text, location="Calgary, AB") for text in ("ndp good", "ndp", "ndp")]
     nested = exports.regional_snapshot(frame(spark, "posts", rows), rules, str(tmp_path)).collect()
     grid = {(row.region, topic): mean for row in nested for topic, mean in row.means.items()}
     [(document,)] = rows_of(spark.read.text(str(tmp_path / "document")))

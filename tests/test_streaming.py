@@ -59,13 +59,14 @@ def lose_commit(tmp_path):
 def test_a_relay_neither_loses_nor_repeats_lines(rules, run, deliver_lines, lose_commit):
     # Made up for the test, including the cut-off message.
     message = '{"lang":"en","text":"Go\\nNDP %s!","user":{"location":"Regina, Sask"}}'
-    relays.RegionalRelay(rules, run).catch_up(deliver_lines(message % "a", '{"text":', message % "a"))
+    feed = deliver_lines(message % "a", '{"text":', message % "a")
+    relays.RegionalRelay(rules, run).catch_up(feed)
     lose_commit(0)
     lines = relays.RegionalRelay(rules, run).catch_up(deliver_lines(message % "b"))
     assert rows_of(lines) == [("Go NDP a [SASK]",), ("Go NDP a [SASK]",), ("Go NDP b [SASK]",)]
 
 
-def test_the_national_job_publishes_every_batch_and_resumes(spark, rules, run, deliver_lines, capfd):
+def test_the_national_job_publishes_each_batch_and_resumes(spark, rules, run, deliver_lines, capfd):
     sent = []
     outlets = sentiment.Outlets(sent.append)
     job = sentiment.NationalFromLines(rules, run, outlets)
@@ -97,7 +98,8 @@ def test_the_regional_job_keeps_stray_tags_out_of_the_grid(spark, rules, run, de
     grid = job.catch_up(deliver_lines("NDP good [ON]", "NDP [ON]"))
     assert rows_of(grid.where("region = 'ON'"), "leader") == [("NDP",)] * 3
     assert rows_of(spark.table("topics")) == [("ON_NDP", 0.5)]
-    assert json.loads(sent[-1].body)["ON"] == {"Conservatives": "0.0", "Liberals": "0.0", "NDP": "0.5"}
+    document = json.loads(sent[-1].body)
+    assert document["ON"] == {"Conservatives": "0.0", "Liberals": "0.0", "NDP": "0.5"}
 
 
 def test_corrected_rules_read_the_trailing_tag(corrected_rules, run, deliver_lines):
@@ -168,7 +170,7 @@ def test_a_late_post_corrects_its_sliding_windows(rules, run, deliver):
     assert windows[:5] == [(at(-2700), 1), (at(-1800), 2), (at(-900), 2), (at(), 2), (at(900), 1)]
 
 
-def test_the_archive_counts_once_however_often_the_job_restarts(spark, rules, run, deliver, tmp_path):
+def test_the_archive_counts_once_despite_restarts(spark, rules, run, deliver, tmp_path):
     stream = deliver(post(1, "ndp good", 99, location="BC"))
     archive = Tables(spark, str(tmp_path / "input")).posts
     job = totals.BackfilledTotals(rules, run, at(100))

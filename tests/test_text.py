@@ -80,8 +80,8 @@ def test_first_and_last_tag(spark):
         "Go NDP [a]b]": ("a", "a]b"),
         "Go NDP]": (None, None),
     }
-    tags = zip(apply_to(spark, text.first_tag, list(cases)), apply_to(spark, text.last_tag, list(cases)))
-    assert list(tags) == list(cases.values())
+    tags = (apply_to(spark, rule, list(cases)) for rule in (text.first_tag, text.last_tag))
+    assert list(zip(*tags)) == list(cases.values())
 
 
 def test_times_are_cut_and_labelled_in_utc(spark):

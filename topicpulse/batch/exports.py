@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from topicpulse.operators import dashboards, snapshots
-from topicpulse.operators.dashboards import REFRESH_SECONDS
 from topicpulse.operators.messages import rejected_messages
-from topicpulse.operators.relay import on_channel
+from topicpulse.operators.payloads import PayloadDecoder
 from topicpulse.operators.totals import fill_grid, grid_cells, sentiment_totals
 from topicpulse.rules import Rules
 from topicpulse.sources.schemas import NATIONAL, REGIONAL
@@ -33,20 +32,19 @@ def quarantine_messages(messages: DataFrame, output: str) -> DataFrame:
 
 def national_charts(payloads: DataFrame, tables: Tables, output: str) -> DataFrame:
     """Store the trend lines that each national dashboard drew."""
-    decoded = snapshots.decode_payloads(on_channel(payloads, NATIONAL), tables.topic_dim)
-    return store(dashboards.trend_lines(decoded, REFRESH_SECONDS[NATIONAL]).drop("region"), output)
+    lines = dashboards.trend_lines(payloads, PayloadDecoder(tables.topic_dim), NATIONAL)
+    return store(lines.drop("region"), output)
 
 
 def regional_charts(payloads: DataFrame, tables: Tables, output: str) -> DataFrame:
     """Store the trend lines of each regional dashboard, one per region and topic."""
-    lines = dashboards.trend_lines(_decode_regional(payloads, tables), REFRESH_SECONDS[REGIONAL])
-    return store(lines, output)
+    decoder = PayloadDecoder(tables.topic_dim, tables.region_dim)
+    return store(dashboards.trend_lines(payloads, decoder, REGIONAL), output)
 
 
 def leader_maps(payloads: DataFrame, tables: Tables, output: str) -> DataFrame:
     """Store the map of leading topics that each regional dashboard drew at each tick."""
-    decoded, seconds = _decode_regional(payloads, tables), REFRESH_SECONDS[REGIONAL]
-    return store(dashboards.leader_maps(decoded, seconds, tables.region_dim, tables.topic_dim), output)
+    return store(dashboards.leader_maps(payloads, tables.topic_dim, tables.region_dim), output)
 
 
 def regional_snapshot(posts: DataFrame, rules: Rules, output: str) -> DataFrame:
@@ -59,8 +57,3 @@ def regional_snapshot(posts: DataFrame, rules: Rules, output: str) -> DataFrame:
     nested = store(snapshots.nest_by_region(grid), f"{output}/regions")
     snapshots.encode_document(nested).write.text(f"{output}/document")
     return nested
-
-
-def _decode_regional(payloads: DataFrame, tables: Tables) -> DataFrame:
-    regional = on_channel(payloads, REGIONAL)
-    return snapshots.decode_payloads(regional, tables.topic_dim, tables.region_dim)

@@ -10,7 +10,7 @@ from topicpulse.storage.versions import VersionedTable
 
 
 class LexiconStore:
-    """The lexicon `base` and its revisions. Every revision stays, with the lines that it refused."""
+    """The lexicon `base` and its revisions. Each is kept, with the lines that it refused."""
 
     def __init__(self, base: DataFrame, location: str):
         spark = base.sparkSession
@@ -23,7 +23,7 @@ class LexiconStore:
         )
 
     def revise(self, lines: DataFrame) -> DataFrame:
-        """Upsert the valid `(line_no, value)` lines, set the others aside, and return the lexicon."""
+        """Upsert the valid `(line_no, value)` lines, set the rest aside, and return the result."""
         current = self._lexicon.latest_version()
         lexicon = self._base if current is None else self._lexicon.read(current).drop("status")
         revision, checked = (current or 0) + 1, check_lines(lines)

@@ -30,6 +30,7 @@ from topicpulse.streaming.job import Run, StreamJob
 from topicpulse.streaming.transports import HttpTransport, log_payload
 
 Options = argparse.Namespace
+Parser = argparse.ArgumentParser
 
 # Each streaming job with the table that its input is shaped like; None stands for text lines.
 STREAM_JOBS: dict[str, tuple[type[StreamJob], str | None]] = {
@@ -65,12 +66,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.action(SparkSession.getActiveSession() or build_session(), options)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser() -> Parser:
     """The parser of all commands. Each sets `action` to the function that runs it."""
-    parser = argparse.ArgumentParser(prog="topicpulse", description="Measure opinion in posts.")
+    parser = Parser(prog="topicpulse", description="Measure opinion in posts.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, action: Callable, about: object, *folders: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, about: object, *folders: str) -> Parser:
         summary = inspect.getdoc(about).splitlines()[0]
         added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(action=action)
@@ -100,11 +101,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     added = command("query", _query, _query, "data")
     added.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
-    added.add_argument("--output", metavar="LOCATION", help="write Parquet here instead of printing")
+    added.add_argument("--output", metavar="LOCATION", help="write Parquet instead of printing")
     return parser
 
 
-def _add_stream_options(parser: argparse.ArgumentParser, job: type[StreamJob], source: str) -> None:
+def _add_stream_options(parser: Parser, job: type[StreamJob], source: str) -> None:
     add = parser.add_argument
     add("--format", default=source, help="Spark format of the input (%(default)s)")
     add("--max-batch-size", metavar="BYTES", help="work off a backlog in batches of this size")
@@ -119,7 +120,7 @@ def _add_stream_options(parser: argparse.ArgumentParser, job: type[StreamJob], s
         add("--cutover", required=True, type=datetime.fromisoformat, help="as 2024-05-15T00:00Z")
 
 
-def _add_rule_options(parser: argparse.ArgumentParser) -> None:
+def _add_rule_options(parser: Parser) -> None:
     add = parser.add_argument_group("rules").add_argument
     add("--languages", nargs="+", default=DEFAULT_LANGUAGES, metavar="TAG")
     add("--upper", type=float, default=Thresholds.upper, help="positive above (%(default)s)")
@@ -138,7 +139,9 @@ def _rules(spark: SparkSession, options: Options) -> Rules:
     )
 
 
-def _stream(kind: type[StreamJob], table: str | None, spark: SparkSession, options: Options) -> None:
+def _stream(
+    kind: type[StreamJob], table: str | None, spark: SparkSession, options: Options
+) -> None:
     limits = {"maxBytesPerTrigger": options.max_batch_size} if options.max_batch_size else {}
     if table is None:
         source = locations.stream_lines(spark, options.input, options.format, **limits)
@@ -183,7 +186,8 @@ def _daily_totals(spark: SparkSession, options: Options) -> None:
 def _revise_lexicon(spark: SparkSession, options: Options) -> None:
     """Validate a tab-separated lexicon file and upsert it into a stored copy of the lexicon."""
     store = LexiconStore(Tables(spark, options.dictionaries).lexicon, options.output)
-    store.revise(locations.read_numbered_lines(spark, options.input)).groupBy("status").count().show()
+    revised = store.revise(locations.read_numbered_lines(spark, options.input))
+    revised.groupBy("status").count().show()
     store.refused().groupBy("problem").count().show()
 
 

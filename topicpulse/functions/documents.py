@@ -1,41 +1,38 @@
-"""Reading typed members out of JSON documents held as variants."""
+"""Strict typing for JSON.
+
+Spark's readers convert what they find, so 5 passes for a string and "5" for a number. To tell them
+apart, a document is first read in its `loose` shape, and its leaves are then checked one by one.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType, TimestampType
+from pyspark.sql import types as T
 
 # An ISO 8601 date and time with an offset. Without the offset it would name no instant.
 _INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
-def is_object(document: Column, path: str = "$") -> Column:
-    """Whether the value at `path` is a JSON object."""
-    return F.try_variant_get(document, path, "struct<>").isNotNull()
-
-
-def has_member(document: Column, path: str) -> Column:
-    """Whether there is any value at `path`, a JSON null included."""
-    return F.try_variant_get(document, path, "variant").isNotNull()
+def loose(schema: T.DataType) -> T.DataType:
+    """The same nesting of structs, with a variant in place of every leaf."""
+    if isinstance(schema, T.StructType):
+        return T.StructType([T.StructField(field.name, loose(field.dataType)) for field in schema])
+    return T.VariantType()
 
 
-def read_as(document: Column, schema: DataType, path: str = "$") -> Column:
-    """The value at `path` as `schema`, which is built from structs, strings, bigints and instants.
+def strictly(value: Column, schema: T.DataType) -> Column:
+    """A `loose` value as `schema`, with null for every leaf of another JSON type.
 
-    Nothing is converted: a member of another JSON type is null, so 5 is no string and "5" is no
-    number. Spark's own readers would accept both.
+    Leaves can be strings, bigints and timestamps.
     """
-    if isinstance(schema, StructType):
-        members = [
-            read_as(document, field.dataType, f"{path}.{field.name}").alias(field.name)
-            for field in schema
-        ]
-        return F.when(is_object(document, path), F.struct(*members))
-    if isinstance(schema, TimestampType):
-        instant = F.regexp_extract(read_as(document, StringType(), path), _INSTANT, 0)
+    if isinstance(schema, T.StructType):
+        return F.struct(
+            *(strictly(value[field.name], field.dataType).alias(field.name) for field in schema)
+        )
+    if isinstance(schema, T.TimestampType):
+        instant = F.regexp_extract(strictly(value, T.StringType()), _INSTANT, 0)
         with_seconds = F.regexp_replace(instant, r"\A(.{16})(?!:)", "$1:00")
         return with_seconds.try_cast(schema)
-    type_name = schema.simpleString()
-    actual = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
-    return F.when(actual == type_name.upper(), F.try_variant_get(document, path, type_name))
+    is_right_type = F.schema_of_variant(value) == schema.simpleString().upper()
+    return F.when(is_right_type, value.try_cast(schema))

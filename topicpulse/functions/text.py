@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import operator
 import re
 import string
 import unicodedata
-from functools import cache, reduce
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space other than the plain space. Java's \s misses most of it, which would fuse words.
-_ASCII_BREAKS = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f"
 _BREAKS = r"\t-\r\x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 
 # The classes that see every character are spelled out. Java compiles a list of characters to one
@@ -21,27 +19,24 @@ _TOKEN_CHARACTERS = string.ascii_letters + r"#\["
 _ASCII_NOISE = re.escape(string.digits + string.punctuation.replace("#", "").replace("[", ""))
 _WORD_CHARACTERS = string.ascii_letters + string.digits + "_"
 
+# What cleaning keeps as it is, and what it deletes.
+_KEPT = rf"([{_TOKEN_CHARACTERS} ]*)"
+_NOISE = rf"[{_ASCII_NOISE}]+|[^{_BREAKS}]"
+# The longest text for which `tokenize` takes its short cut.
+_ONE_PASS_BYTES = 512
+
 # No character from here on decomposes to an ASCII letter.
 _END_OF_LATIN_LETTERS = 0x2200
 
 
-def _delete_noise(text: Column) -> Column:
-    kept_then_noise = rf"([{_TOKEN_CHARACTERS} ]*)(?:[{_ASCII_NOISE}]+|[^{_BREAKS}])?"
-    return F.regexp_replace(text, kept_then_noise, "$1")
-
-
-def _may_hold_breaks(text: Column) -> Column:
-    beyond_ascii = F.octet_length(text) != F.length(text)
-    return reduce(operator.or_, map(text.contains, _ASCII_BREAKS), beyond_ascii)
-
-
 def clean_text(text: Column) -> Column:
     """Keep ASCII letters, '#', '[' and white space, then make each run of white space one space.
 
     Deleted characters leave no gap, case is kept and nothing is trimmed:
     'RT @a_b: Go #OMA 2024!' becomes 'RT ab Go #OMA '.
     """
-    return F.regexp_replace(_delete_noise(text), rf"[^{_TOKEN_CHARACTERS}]+", " ")
+    kept = F.regexp_replace(text, f"{_KEPT}(?:{_NOISE})?", "$1")
+    return F.regexp_replace(kept, f"[^{_TOKEN_CHARACTERS}]+", " ")
 
 
 def split_words(text: Column) -> Column:
@@ -51,8 +46,11 @@ def split_words(text: Column) -> Column:
 
 def tokenize(text: Column) -> Column:
     """The lower-cased words of the cleaned text, in order and with repeats."""
-    # Splitting ignores runs of plain spaces, so most texts need only the first cleaning pass.
-    spaced = F.when(_may_hold_breaks(text), clean_text(text)).otherwise(_delete_noise(text))
+    # Splitting ignores runs of spaces, so one pass will do: it replaces each break with a copy of
+    # the next plain space. Looking that far ahead could take quadratic time in a long text.
+    pattern = f"{_KEPT}(?:{_NOISE}|[^ ](?=[^ ]*( )))?"
+    one_pass = F.regexp_replace(F.concat(text, F.lit(" ")), pattern, "$1$2")
+    spaced = F.when(F.octet_length(text) <= _ONE_PASS_BYTES, one_pass).otherwise(clean_text(text))
     return split_words(F.lower(spaced))
 
 

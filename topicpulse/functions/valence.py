@@ -53,7 +53,8 @@ class ValenceRules:
                 )
 
             value = F.aggregate(distances, entry.valence, look_back)
-            return F.when(entry.kind == WORD, value * self._emphasis(index + 1, contrast_place))
+            is_word = entry.isNotNull() & (entry.kind == WORD)
+            return F.when(is_word, value * self._emphasis(index + 1, contrast_place))
 
         return F.transform(entries, value_at)
 

@@ -59,7 +59,7 @@ class NaiveBayes:
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> NaiveBayes:
         """Read a model that `save` wrote."""
-        return cls(spark.read.parquet(f"{location}/classes"), spark.read.parquet(f"{location}/weights"))
+        return cls(*(spark.read.parquet(f"{location}/{part}") for part in ("classes", "weights")))
 
     def save(self, location: str) -> None:
         """Write the model to a new folder."""
@@ -74,7 +74,8 @@ class NaiveBayes:
         labels = sorted(label for (label,) in collect_dimension(self.classes))
         label_type = self.classes.schema["label"].dataType
         if not labels:
-            return features.select(*keys, F.lit(None).cast(label_type).alias("prediction")).distinct()
+            unknown = F.lit(None).cast(label_type)
+            return features.select(*keys).distinct().withColumn("prediction", unknown)
         scores = F.array(*(F.sum(F.col("weights")[place]) for place in range(len(labels))))
         best = F.array_position("scores", F.array_max("scores")).cast("int")
         prediction = F.element_at(constant(labels, f"array<{label_type.simpleString()}>"), best)

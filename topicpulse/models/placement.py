@@ -49,8 +49,8 @@ def predict_regions(posts: DataFrame, rules: Rules, folds: int = 5) -> DataFrame
         F.col("region").alias("known_region"),
         (F.col("region").isNotNull() & (F.col("author_id") % folds != 0)).alias("in_training"),
     )
-    words = per_feature(with_tokens(kept), F.col("tokens")).select("author_id", "feature").distinct()
-    features = materialize(words.join(materialize(authors), "author_id"))
+    words = per_feature(with_tokens(kept), F.col("tokens")).select("author_id", "feature")
+    features = materialize(words.distinct().join(materialize(authors), "author_id"))
     return _learn_and_predict(features, "author_id", "known_region", "predicted_region")
 
 

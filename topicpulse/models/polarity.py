@@ -15,7 +15,8 @@ from topicpulse.storage.workspace import materialize
 
 # Common English negations, as cleaning leaves them.
 _NEGATIONS = (
-    "not no never nor neither without hardly cannot cant wont isnt arent wasnt werent dont doesnt didnt"
+    "not no never nor neither without hardly "
+    "cannot cant wont isnt arent wasnt werent dont doesnt didnt"
 ).split()
 _NEGATION_REACH = 3
 # Prefixes for a word that is negated and for one that precedes a contrast.
@@ -83,8 +84,8 @@ def learn_valences(labelled: DataFrame, min_posts: int = 10) -> DataFrame:
     )
     votes = (
         _with_marked_words(labelled.where(~F.col("held_out")))
-        .select("post_id", "label", F.inline(F.arrays_zip("words", "marked")).alias("token", "marked"))
-        .groupBy("post_id", "label", "token")
+        .select("post_id", "label", F.inline(F.arrays_zip("words", "marked")))
+        .groupBy("post_id", "label", F.col("words").alias("token"))
         .agg(F.signum(F.sum(direction)).alias("direction"))
     )
     evidence = F.sum(F.abs("direction")) + _VALENCE_SMOOTHING

@@ -56,16 +56,18 @@ def discover_themes(
     """
     once = first_deliveries(posts, "lang", "text", "kind")
     scored = materialize(rules.score(once).select("topic", "polarity", "kind", "tokens"))
-    members = materialize(group_terms(scored.where(F.col("kind") != REPOST), rules.tables, settings))
+    originals = scored.where(F.col("kind") != REPOST)
+    members = materialize(group_terms(originals, rules.tables, settings))
 
     themed = Lookup(members, F.col("word"), "theme").all_entries(scored, F.col("tokens"), "themes")
     # Every post also counts under a null theme, which gives its topic's total.
     theme = F.explode(F.array_append(F.array_distinct("themes.theme"), F.lit(None).cast("string")))
     share = F.col("post_count") / F.max("post_count").over(Window.partitionBy("topic"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word"))).word
     descriptions = (
         top_per_group(members, ["theme"], [F.desc("uses"), F.desc("word")], settings.described_by)
         .groupBy("theme")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "word"))).word, ", ").alias("terms"))
+        .agg(F.array_join(in_order, ", ").alias("terms"))
     )
     return (
         sentiment_totals(themed.withColumn("theme", theme), "topic", "theme")
@@ -87,7 +89,7 @@ def group_terms(posts: DataFrame, tables: Tables, settings: ThemeSettings) -> Da
     members = materialize(_terms(neighbours, tables, settings).withColumn("theme", F.col("word")))
     while not (links := materialize(_links(members, neighbours, all_uses, settings))).isEmpty():
         moved = members.join(climb(links, "theme", "other"), "theme", "left")
-        members = materialize(moved.select("word", "uses", F.coalesce("root", "theme").alias("theme")))
+        members = materialize(moved.withColumn("theme", F.coalesce("root", "theme")).drop("root"))
     large = members.groupBy("theme").count().where(F.col("count") >= settings.min_terms)
     return members.join(large, "theme", "left_semi")
 
@@ -135,9 +137,9 @@ def _neighbour_counts(posts: DataFrame) -> DataFrame:
 
 def _terms(neighbours: DataFrame, tables: Tables, settings: ThemeSettings) -> DataFrame:
     """The plain words in free use that are no stop word, opinion word or part of a keyword."""
-    stop_words = ([word.replace("'", "")] for word in StopWordsRemover.loadDefaultStopWords("english"))
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
     known = (
-        as_table(tables.spark, stop_words, "word string")
+        as_table(tables.spark, ([word.replace("'", "")] for word in stop_words), "word string")
         .union(tables.lexicon.select("token"))
         .union(tables.keywords.select(F.explode(folded_words(F.col("term")))))
     )

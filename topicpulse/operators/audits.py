@@ -33,7 +33,8 @@ def keyword_usage(posts: DataFrame, rules: Rules) -> DataFrame:
 def topic_overlap(posts: DataFrame, rules: Rules) -> DataFrame:
     """How often the posts credited to one topic mention each topic, their own included."""
     mentioned = F.explode(F.array_distinct("mentions.topic"))
-    pairs = rules.keywords.with_mentions(rules.score(posts)).withColumn("mentioned_topic", mentioned)
+    scored = rules.keywords.with_mentions(rules.score(posts))
+    pairs = scored.withColumn("mentioned_topic", mentioned)
     # Every post mentions its own topic, so that pair has the topic's full count.
     share = F.col("post_count") / F.max("post_count").over(Window.partitionBy("topic"))
     return sentiment_totals(pairs, "topic", "mentioned_topic").select(
@@ -80,7 +81,7 @@ def unresolved_locations(posts: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _by_cell(rows: DataFrame, one: Column, other: Column) -> DataFrame:
-    """Count each row once in each of the one or two `(region, topic)` cells that two rules give it."""
+    """Per cell, the rows that `one` rule puts there, that the `other` does, and that both do."""
     in_one, in_other = F.col("cell") == F.col("one"), F.col("cell") == F.col("other")
 
     def mean_where(condition: Column) -> Column:

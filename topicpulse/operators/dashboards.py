@@ -1,4 +1,4 @@
-"""What dashboards showed, rebuilt from the log of decoded payloads that they received.
+"""What dashboards showed, rebuilt from the log of the payloads that they received.
 
 A dashboard redraws at every tick and shows the newest accepted payload received before it.
 Payloads are reduced to one per dashboard and tick before anything is ordered, and the ordering
@@ -7,13 +7,14 @@ itself works in blocks of ticks, so even a dashboard with most of the log is spr
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicpulse.functions.clock import MICROS_PER_SECOND, next_tick, period_start, tick_label
 from topicpulse.functions.leaders import leader_columns, standing
 from topicpulse.operators.frames import as_array, constant, for_each
-from topicpulse.operators.sequences import block_of, repeat_through, with_next
+from topicpulse.operators.payloads import PayloadDecoder
+from topicpulse.operators.sequences import block_of, cut_stretches, with_next
 from topicpulse.sources.schemas import NATIONAL, REGIONAL
 from topicpulse.storage.workspace import materialize
 
@@ -23,66 +24,64 @@ REFRESH_SECONDS = {NATIONAL: 5, REGIONAL: 10}
 RECEIVER = ("dashboard_id", "channel")
 
 
-def newest(payloads: DataFrame, *keys: Column | str) -> DataFrame:
-    """For each combination of `keys`, the payload received last; on ties, the highest id."""
-    payload = F.struct("payload_id", "received_at", "cells")
-    winner = F.max_by(payload, F.struct("received_at", "payload_id"))
-    return payloads.groupBy(*keys).agg(winner.alias("winner")).select("*", "winner.*").drop("winner")
+def newest(payloads: DataFrame, *keys: str) -> DataFrame:
+    """For each combination of `keys`, the row received last; on ties, the highest `payload_id`."""
+    rest = F.struct(*(column for column in payloads.columns if column not in keys))
+    winner = F.max_by(rest, F.struct("received_at", "payload_id"))
+    return payloads.groupBy(*keys).agg(winner.alias("winner")).select(*keys, "winner.*")
 
 
-def trend_lines(decoded: DataFrame, seconds: int) -> DataFrame:
-    """One row per dashboard, tick and cell of the payload shown at that tick."""
-    return _at_every_tick(_shown(decoded, seconds), seconds).select(
-        "dashboard_id", "tick", tick_label(F.col("tick")).alias("tick_label"), "payload_id", "cells"
-    ).select("dashboard_id", "tick", "tick_label", "payload_id", F.inline("cells")).select(
-        "dashboard_id", "tick", "region", "topic", "tick_label", "payload_id", "sentiment"
+def trend_lines(payloads: DataFrame, decoder: PayloadDecoder, channel: str) -> DataFrame:
+    """One row per dashboard of `channel`, tick, and cell of the payload shown at that tick."""
+    return (
+        _at_every_tick(_shown(payloads, decoder, channel), channel)
+        .withColumn("tick_label", tick_label(F.col("tick")))
+        .select("*", F.inline("cells"))
+        .select("dashboard_id", "tick", "region", "topic", "tick_label", "payload_id", "sentiment")
     )
 
 
-def leader_maps(
-    decoded: DataFrame, seconds: int, regions: DataFrame, topics: DataFrame
-) -> DataFrame:
-    """One row per dashboard, tick and region, with the leader in the payload shown at that tick."""
+def leader_maps(payloads: DataFrame, topics: DataFrame, regions: DataFrame) -> DataFrame:
+    """One row per regional dashboard, tick and region, with the leader in the payload shown."""
     known = as_array(topics.select("topic", "tie_rank", "leader_code"))
     by_name = F.map_from_arrays(known.topic, known)
     claims = F.transform(
         F.filter("cells", lambda cell: cell.region == F.col("region")),
         lambda cell: standing(cell.sentiment, by_name[cell.topic]),
     )
-    maps = (
-        for_each(_shown(decoded, seconds), regions.select("region", "region_name"))
-        .withColumn("best", F.array_min(claims))
-        .select(
-            "dashboard_id", "tick", "last_tick", "region", "region_name", *leader_columns(F.col("best"))
-        )
+    shown = _shown(payloads, PayloadDecoder(topics, regions), REGIONAL)
+    maps = for_each(shown, regions).withColumn("best", F.array_min(claims))
+    return _at_every_tick(maps, REGIONAL).select(
+        "dashboard_id", "tick", "region", "region_name", *leader_columns(F.col("best"))
     )
-    return _at_every_tick(maps, seconds)
 
 
-def _shown(decoded: DataFrame, seconds: int) -> DataFrame:
-    """Each payload that is ever shown, with the numbers of its first `tick` and its `last_tick`."""
-    tick = next_tick(F.col("received_at"), seconds).alias("tick")
-    winners = materialize(newest(decoded.where("accepted"), "dashboard_id", tick))
-    followed = with_next(winners, ["dashboard_id"], "tick")
-    last_tick = F.coalesce(F.col("next.tick") - 1, "tick").alias("last_tick")
-    return followed.select("dashboard_id", "tick", last_tick, "payload_id", "cells")
+def _shown(payloads: DataFrame, decoder: PayloadDecoder, channel: str) -> DataFrame:
+    """The payloads that are ever shown, decoded, each from a `tick` to a `last_tick` by number."""
+    accepted = decoder.keep_accepted(payloads.where(F.col("channel") == channel))
+    placed = accepted.withColumn("tick", next_tick(F.col("received_at"), REFRESH_SECONDS[channel]))
+    winners = materialize(newest(placed, "dashboard_id", "tick"))
+    stretches = with_next(winners, ["dashboard_id"], "tick").withColumn(
+        "last_tick", F.coalesce(F.col("next.tick") - 1, "tick")
+    )
+    return decoder.decode(cut_stretches(stretches, "tick", "last_tick"))
 
 
-def _at_every_tick(shown: DataFrame, seconds: int) -> DataFrame:
-    repeated = repeat_through(shown, "tick", F.col("last_tick")).drop("last_tick")
-    return repeated.withColumn("tick", period_start(F.col("tick"), seconds))
+def _at_every_tick(shown: DataFrame, channel: str) -> DataFrame:
+    repeated = shown.withColumn("tick", F.explode(F.sequence("tick", "last_tick")))
+    return repeated.withColumn("tick", period_start(F.col("tick"), REFRESH_SECONDS[channel]))
 
 
-def outages(decoded: DataFrame) -> DataFrame:
+def outages(payloads: DataFrame, decoder: PayloadDecoder) -> DataFrame:
     """The gaps of more than one refresh between accepted payloads, and what was rejected in each.
 
     Payloads before the same tick are less than a refresh apart, so only the first and the last of
-    them can border a gap.
+    them can border a gap. A rejected payload is compared only with the gaps in its own block.
     """
-    refresh = constant(REFRESH_SECONDS, "map<string,bigint>")[F.col("channel")]
+    refresh = constant(REFRESH_SECONDS, "map<string, bigint>")[F.col("channel")]
     received_at = F.col("received_at")
     arrivals = materialize(
-        decoded.where(refresh.isNotNull()).select(
+        decoder.check(payloads.where(refresh.isNotNull())).select(
             *RECEIVER, "accepted", received_at, next_tick(received_at, refresh).alias("tick")
         )
     )
@@ -91,12 +90,12 @@ def outages(decoded: DataFrame) -> DataFrame:
         .groupBy(*RECEIVER, "tick")
         .agg(F.min(received_at).alias("earliest"), F.max(received_at).alias("gap_start"))
     )
-    micros = F.unix_micros("gap_end") - F.unix_micros("gap_start")
+    length = (F.unix_micros("gap_end") - F.unix_micros("gap_start")) / MICROS_PER_SECOND
     blocks = F.sequence(block_of(F.col("tick")), block_of(F.col("next.tick")))
     gaps = materialize(
         with_next(per_tick, RECEIVER, "tick", "earliest")
         .withColumn("gap_end", F.col("next.earliest"))
-        .where(micros > refresh * MICROS_PER_SECOND)
+        .where(length > refresh)
         .select(*RECEIVER, "gap_start", "gap_end", F.explode(blocks).alias("block"))
     )
     rejected_inside = (
@@ -107,6 +106,6 @@ def outages(decoded: DataFrame) -> DataFrame:
     )
     return (
         gaps.unionByName(rejected_inside, allowMissingColumns=True)
-        .groupBy(*RECEIVER, "gap_start", "gap_end", (micros / MICROS_PER_SECOND).alias("gap_seconds"))
+        .groupBy(*RECEIVER, "gap_start", "gap_end", length.alias("gap_seconds"))
         .agg(F.count(received_at).alias("rejected_count"))
     )

@@ -27,13 +27,16 @@ _CUTS = ("upper_cut", "lower_cut")
 def labelled_posts(posts: DataFrame, labels: DataFrame) -> DataFrame:
     """The posts with a text and a usable hand `label`, once each, with `tokens` and `held_out`."""
     usable = labels.where(F.col("label").isin(*POLARITIES))
-    labelled = first_deliveries(posts, "text").join(usable, "post_id")
+    # If the labels are few enough to broadcast, Spark moves the semi join ahead of the shuffle.
+    wanted = first_deliveries(posts, "text").join(usable, "post_id", "left_semi")
+    labelled = wanted.join(usable, "post_id")
     return with_tokens(labelled.where(F.col("text").isNotNull()))
 
 
 def confusion_table(labelled: DataFrame) -> DataFrame:
     """For all nine pairs of `label` and `polarity`, the posts and their share of the label."""
-    pairs = as_table(labelled.sparkSession, product(POLARITIES, repeat=2), "label int, polarity int")
+    combinations = product(POLARITIES, repeat=2)
+    pairs = as_table(labelled.sparkSession, combinations, "label int, polarity int")
     counts = labelled.groupBy("label", "polarity").agg(F.count("*").alias("post_count"))
     share = F.try_divide("post_count", F.sum("post_count").over(Window.partitionBy("label")))
     return pairs.join(counts, pairs.columns, "left").fillna(0).withColumn("label_share", share)
@@ -66,7 +69,8 @@ def calibrate_thresholds(
     histogram = labelled.groupBy("held_out", "label", "compound").agg(F.count("*").alias("posts"))
     held_out, label = F.col("held_out"), F.col("label")
     right, right_now = _predicted() == label, current.polarity(F.col("compound")) == label
-    results = for_each(histogram, pairs).groupBy(*_CUTS).agg(
+    trials = for_each(histogram, pairs)
+    results = trials.groupBy(*_CUTS).agg(
         _posts_where(~held_out).alias("train_count"),
         _posts_where(~held_out & right).alias("train_correct"),
         _posts_where(held_out).alias("test_count"),

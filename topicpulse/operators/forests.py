@@ -39,6 +39,7 @@ def climb(links: DataFrame, child: str, parent: str) -> DataFrame:
                 (F.col("hops_so_far") + F.col("hops")).alias("hops"),
                 "goes_on",
             )
+            .hint("rebalance")
         )
         ended, unfinished = ended.union(walks.where(~goes_on)), walks.where(goes_on)
         remaining, before = unfinished.count(), remaining

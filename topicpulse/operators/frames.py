@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from topicpulse.session import partition_count
+
 # The most rows that a list of topics, regions or parameter values may have.
 DIMENSION_LIMIT = 100_000
 # The most rows, of a few short columns each, that are broadcast to a join.
@@ -64,8 +66,12 @@ def for_each(rows: DataFrame, dimension: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
-    """Mark narrow, stored `rows` for broadcast if there are few. Otherwise the join shuffles."""
-    return F.broadcast(rows) if (rows.count() if count is None else count) <= BROADCAST_LIMIT else rows
+    """Mark narrow, stored `rows` for broadcast if there are few. Otherwise the join shuffles.
+
+    The rows are counted unless the caller already knows their `count`.
+    """
+    count = rows.count() if count is None else count
+    return F.broadcast(rows) if count <= BROADCAST_LIMIT else rows.hint("merge")
 
 
 def top_per_group(
@@ -85,6 +91,4 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes partitions by the bytes going in, and would leave a large expansion
     of a few rows to a single task.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(partition_count(rows.sparkSession), *keys)

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from topicpulse.functions.clock import HOUR, hour_start
 from topicpulse.functions.text import hashtags
 from topicpulse.operators.deliveries import first_deliveries
-from topicpulse.operators.frames import collect_dimension, top_per_group
+from topicpulse.operators.frames import (
+    as_table,
+    broadcast_if_small,
+    collect_dimension,
+    top_per_group,
+)
 from topicpulse.operators.topics import with_tokens
 from topicpulse.operators.totals import sentiment_totals
 from topicpulse.rules import Rules
@@ -63,10 +68,8 @@ def hourly_counts(relevant: DataFrame, keywords: DataFrame) -> DataFrame:
 
 def fastest_rising(counts: DataFrame, count: int = 5) -> DataFrame:
     """Per hour, the hashtags of `hourly_counts` that gained most posts on the hour before."""
-    hour_before = (
-        Window.partitionBy("hashtag").orderBy(F.unix_seconds("hour_start")).rangeBetween(-HOUR, -HOUR)
-    )
-    previous = F.coalesce(F.sum("post_count").over(hour_before), F.lit(0))
+    in_time = Window.partitionBy("hashtag").orderBy(F.unix_seconds("hour_start"))
+    previous = F.coalesce(F.sum("post_count").over(in_time.rangeBetween(-HOUR, -HOUR)), F.lit(0))
     rise = F.col("post_count") - F.col("previous_count")
     rising = counts.withColumn("previous_count", previous).where(rise > 0)
     top = top_per_group(rising, ["hour_start"], [rise.desc(), F.asc("hashtag")], count)
@@ -89,19 +92,23 @@ def propagate_topics(posts: DataFrame, rules: Rules, iterations: int = 10) -> Da
     )
     topics = sorted(topic for (topic,) in collect_dimension(anchors.select("anchor").distinct()))
     if not topics:
-        return posts.sparkSession.createDataFrame([], "hashtag string, topic string, affinity double")
+        return as_table(posts.sparkSession, [], "hashtag string, topic string, affinity double")
     columns = {f"affinity_{number}": topic for number, topic in enumerate(topics)}
 
-    uses = materialize(_shared_uses(posts, rules).join(anchors, "hashtag", "left"))
-    current = uses.withColumns(dict.fromkeys(columns, F.lit(0.0)))
-    for _ in range(iterations - 1):
-        current = uses.join(materialize(_neighbour_means(current, columns)), "hashtag", "left")
-    per_topic = F.map_from_arrays(F.lit(topics), F.array(*columns))
-    return (
-        _neighbour_means(current, columns)
-        .select("hashtag", F.explode(per_topic).alias("topic", "affinity"))
-        .where(F.col("affinity") > 0)
-    )
+    # Cached by set, so that an iteration with few enough hashtags shuffles only their partial sums.
+    stored = materialize(_shared_uses(posts, rules).join(anchors, "hashtag", "left"))
+    uses = stored.repartition("tag_set").sortWithinPartitions("tag_set").persist()
+    try:
+        start = uses.withColumns(dict.fromkeys(columns, F.lit(0.0)))
+        affinities = materialize(_neighbour_means(start, columns))
+        size = affinities.count() * len(columns)
+        for _ in range(iterations - 1):
+            current = uses.join(broadcast_if_small(affinities, size), "hashtag", "left")
+            affinities = materialize(_neighbour_means(current, columns))
+    finally:
+        uses.unpersist()
+    per_topic = F.explode(F.map_from_arrays(F.lit(topics), F.array(*columns)))
+    return affinities.select("hashtag", per_topic.alias("topic", "affinity")).where("affinity > 0")
 
 
 def _shared_uses(posts: DataFrame, rules: Rules) -> DataFrame:
@@ -122,7 +129,9 @@ def _shared_uses(posts: DataFrame, rules: Rules) -> DataFrame:
 def _neighbour_means(uses: DataFrame, columns: dict[str, str]) -> DataFrame:
     """One iteration. `columns` maps each affinity column of `uses` to its topic."""
     anchor, weight = F.col("anchor"), F.col("weight")
-    own = {name: F.coalesce((anchor == topic).cast("double"), name) for name, topic in columns.items()}
+    own = {
+        name: F.coalesce((anchor == topic).cast("double"), name) for name, topic in columns.items()
+    }
     tag_set = Window.partitionBy("tag_set")
     neighbour_count = F.sum(weight * F.col("others"))
     return (

@@ -23,6 +23,8 @@ from topicpulse.operators.totals import (
 from topicpulse.rules import Rules
 from topicpulse.sources.schemas import REPOST
 
+_MOMENTS = ("count", "sum", "squares")
+
 
 def polarity_breakdown(scored: DataFrame) -> DataFrame:
     """Positive, neutral and negative posts per region and topic, with subtotals under `ALL`."""
@@ -49,14 +51,15 @@ def share_of_voice(scored: DataFrame, topics: DataFrame) -> DataFrame:
             F.sum("post_count").alias("hour_count"),
         )
     )
-    own = F.col("figures")[F.col("topic")]
-    return for_each(hours, topics.select("topic")).select(
+    own = F.try_element_at("figures", "topic")
+    shares = for_each(hours, topics.select("topic")).select(
         "hour_start",
         "topic",
         own.post_count.alias("post_count"),
         (own.post_count / F.col("hour_count")).alias("share"),
         own.sentiment.alias("sentiment"),
-    ).fillna(0)
+    )
+    return shares.fillna(0)
 
 
 def national_gap(scored: DataFrame) -> DataFrame:
@@ -174,7 +177,7 @@ def shift_alerts(
         .orderBy(F.unix_seconds("hour_start"))
         .rangeBetween(-base_hours * HOUR, -HOUR)
     )
-    base = {f"base_{part}": F.sum(f"post_{part}").over(before) for part in ("count", "sum", "squares")}
+    base = {f"base_{moment}": F.sum(f"post_{moment}").over(before) for moment in _MOMENTS}
     sentiment = mean_polarity("post_sum", "post_count")
     base_sentiment = mean_polarity("base_sum", "base_count")
     error = F.sqrt(_variance_of_mean("post") + _variance_of_mean("base"))
@@ -196,9 +199,7 @@ def shift_alerts(
 
 
 def _variance_of_mean(group: str) -> Column:
-    """The sample variance over the count. Decimals keep the numerator exact, so equal values give 0."""
-    count, total, squares = (
-        F.col(f"{group}_{part}").cast("decimal(18,0)") for part in ("count", "sum", "squares")
-    )
+    """The sample variance over the count. The numerator is exact, so equal values give 0."""
+    count, total, squares = (F.col(f"{group}_{name}").cast("decimal(18,0)") for name in _MOMENTS)
     size = count.cast("double")
     return F.try_divide((count * squares - total * total).cast("double"), size * size * (size - 1))

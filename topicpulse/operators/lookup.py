@@ -13,7 +13,7 @@ from topicpulse.operators.frames import collect_within, constant, with_column_on
 from topicpulse.storage.workspace import materialize
 
 # A dictionary of up to this many entries travels inside the plan.
-INLINE_LIMIT = 100_000
+INLINE_LIMIT = 500_000
 # Up to this many entries, testing each in generated code beats hashing every word of the row.
 SCAN_LIMIT = 32
 
@@ -95,7 +95,9 @@ class Lookup:
             after_word = F.call_function("substring_index", bucket, marked, F.lit(-1))
             number = F.substring_index(after_word, _WORD_MARK, 1)
             entries = F.get(values, number.cast("int"))
-            return F.when(bucket.contains(marked), entries[0] if unique else entries)
+            # The first test is implied by the second, but settles most misses without a copy.
+            found = bucket.contains(word) & bucket.contains(marked)
+            return F.when(found, entries[0] if unique else entries)
 
         return F.transform(words, probe)
 

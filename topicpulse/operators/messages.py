@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
-from topicpulse.functions.documents import has_member, is_object, read_as
+from topicpulse.functions.documents import loose, strictly
 from topicpulse.operators.frames import with_column_once
 from topicpulse.sources.schemas import REGIONAL
 
@@ -31,41 +31,40 @@ POST_COLUMNS = {
 }
 
 
-def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add `text` parsed to a variant, or null unless it is exactly one well-formed JSON value.
+def with_document(rows: DataFrame, text: Column, shape: str) -> DataFrame:
+    """Parse `text` as JSON. Adds whether it is exactly one `well_formed` value, and `document`.
 
-    Of repeated member names the last counts. Spark offers that only as a setting of the session,
-    so this turns on `spark.sql.variant.allowDuplicateKeys`.
+    `document` has the type `shape`, and is null wherever the value does not fit that. Of repeated
+    member names the last counts. Spark offers that only as a setting of the session, so this
+    turns on `spark.sql.variant.allowDuplicateKeys`.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser stops after one value and ignores the rest. So parse `[text, seal]` and expect
     # the seal second. It is the text's own hash, which the text cannot contain.
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = rows.withColumn(name, F.try_parse_json(sealed))
-    whole = F.try_variant_get(name, "$[1]", "bigint") == seal
-    return with_column_once(parsed, name, F.when(whole, F.variant_get(name, "$[0]", "variant")))
+    whole = F.try_variant_get("_json", "$[1]", "bigint") == seal
+    content = F.when(whole, F.array(F.try_variant_get("_json", "$[0]", shape)))
+    parsed = with_column_once(rows.withColumn("_json", F.try_parse_json(sealed)), "_json", content)
+    outcome = {"well_formed": F.col("_json").isNotNull(), "document": F.get("_json", 0)}
+    return parsed.withColumns(outcome).drop("_json")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """From `value`, add the parsed `document` and the `POST_COLUMNS`. No row is dropped.
+    """From `value`, add the `POST_COLUMNS` and those of `with_document`. No row is dropped.
 
     A message is a post exactly if `text` is not null afterwards.
     """
-    parsed = with_json(messages, "document", F.col("value"))
-    members = parsed.withColumns(
-        {
-            f"_{field.name}": read_as(F.col("document"), field.dataType, f"$.{field.name}")
-            for field in MESSAGE_SCHEMA
-        }
-    )
-    post = [F.col(f"_{member}").alias(column) for column, member in POST_COLUMNS.items()]
-    return members.select(*messages.columns, "document", *post)
+    parsed = with_document(messages, F.col("value"), loose(MESSAGE_SCHEMA).simpleString())
+    typed = parsed.withColumn("_message", strictly(F.col("document"), MESSAGE_SCHEMA))
+    post = {column: F.col(f"_message.{member}") for column, member in POST_COLUMNS.items()}
+    return typed.withColumns(post).drop("_message")
 
 
 def parse_posts(messages: DataFrame) -> DataFrame:
     """The messages that are posts, decoded. Notices and malformed messages are skipped."""
-    return decode_messages(messages).where(F.col("text").isNotNull()).drop("document", "value")
+    posts = decode_messages(messages).where(F.col("text").isNotNull())
+    return posts.drop("value", "well_formed", "document")
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
@@ -76,11 +75,11 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     value, document = F.col("value"), F.col("document")
     reason = (
         F.when(value.isNull() | (F.btrim(value, F.lit(" \t\r\n")) == ""), "empty")
-        .when(document.isNull(), "not_json")
-        .when(~is_object(document), "not_object")
-        .when(~has_member(document, "$.text"), "no_text")
+        .when(~F.col("well_formed"), "not_json")
+        .when(document.isNull(), "not_object")
+        .when(document.text.isNull(), "no_text")
         .when(F.col("text").isNull(), "bad_text")
-        .when(~is_object(document, "$.user"), "no_user")
+        .when(document.user.isNull(), "no_user")
     )
     scope = F.when(F.col("reason") == "no_user", REGIONAL).otherwise("both")
     judged = with_column_once(decode_messages(messages), "reason", reason)

@@ -23,13 +23,12 @@ class PhraseFinder:
         """Add an array with one `(start, phrase)` per occurrence; `start` counts from 1."""
 
         def starting_at(candidates: Column, index: Column) -> Column:
-            start = index + 1
-            present = F.filter(
-                candidates, lambda phrase: F.slice(words, start, F.size(phrase.words)) == phrase.words
-            )
-            return F.transform(
-                present, lambda phrase: F.struct(start.alias("start"), phrase.alias("phrase"))
-            )
+            def occurrence(phrase: Column) -> Column:
+                start = index + 1
+                is_there = F.slice(words, start, F.size(phrase.words)) == phrase.words
+                return F.when(is_there, F.struct(start.alias("start"), phrase.alias("phrase")))
+
+            return F.array_compact(F.transform(candidates, occurrence))
 
         candidates = self._lookup.entries_per_word(rows, words, name)
         occurrences = F.flatten(F.array_compact(F.transform(name, starting_at)))

@@ -27,7 +27,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(~number.rlike(_DECIMAL), "not_a_number")
         .when(~number.rlike(_IN_RANGE), "out_of_range")
     )
-    return lines.withColumns({"token": token, "valence": number.try_cast("double"), "problem": problem})
+    valence = number.try_cast("double")
+    return lines.withColumns({"token": token, "valence": valence, "problem": problem})
 
 
 def invalid_lines(checked: DataFrame) -> DataFrame:

@@ -47,6 +47,7 @@ class LexiconScorer:
         )
 
     def score(self, posts: DataFrame) -> DataFrame:
-        """From `tokens`, add `compound`, a score from -1 to 1 that is 0 without opinion words."""
+        """From `tokens`, add `hits` and `compound`, a score from -1 to 1 that is 0 without hits."""
         compound = self._rules.compound(F.col("values"))
-        return with_column_once(self.explain(posts), "compound", compound)
+        scored = with_column_once(self.explain(posts), "compound", compound)
+        return scored.drop("words", "entries", "values")

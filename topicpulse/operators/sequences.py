@@ -35,24 +35,20 @@ def with_next(rows: DataFrame, keys: Sequence[str], position: str, *carried: str
         .agg(F.min(summary).alias("_head"))
         .withColumn("_head", F.lead("_head").over(Window.partitionBy(*keys).orderBy("_block")))
     )
+    in_block = Window.partitionBy(*blocks).orderBy(position)
     return (
-        placed.withColumn("next", F.lead(summary).over(Window.partitionBy(*blocks).orderBy(position)))
+        placed.withColumn("next", F.lead(summary).over(in_block))
         .join(following_heads, blocks)
         .withColumn("next", F.coalesce("next", "_head"))
         .drop("_block", "_head")
     )
 
 
-def repeat_through(rows: DataFrame, position: str, last: Column) -> DataFrame:
-    """Repeat each row at every integer from its `position` to `last`, both included.
+def cut_stretches(rows: DataFrame, first: str, last: str) -> DataFrame:
+    """Cut each row's stretch from `first` to `last` into pieces of at most a block.
 
-    A long stretch is cut into blocks and dealt out before it is expanded.
+    The pieces are dealt out over all tasks, ready to be expanded to a row per position.
     """
-    starts = F.sequence(F.col(position), F.col("_last"), F.lit(BLOCK_LENGTH).cast("bigint"))
-    stretches = rows.withColumn("_last", last).withColumn(position, F.explode(starts))
-    stop = F.least(F.col("_last"), F.col(position) + (BLOCK_LENGTH - 1))
-    return (
-        spread_by(stretches)
-        .withColumn(position, F.explode(F.sequence(F.col(position), stop)))
-        .drop("_last")
-    )
+    starts = F.sequence(first, last, F.lit(BLOCK_LENGTH).cast("bigint"))
+    stop = F.least(F.col(last), F.col(first) + (BLOCK_LENGTH - 1))
+    return spread_by(rows.withColumn(first, F.explode(starts)).withColumn(last, stop))

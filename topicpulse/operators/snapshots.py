@@ -1,25 +1,13 @@
-"""Snapshots on the wire: the national form and the regional JSON document, in both directions."""
+"""Snapshots as they are published: the national form and the regional JSON document."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from topicpulse.functions.documents import read_as
-from topicpulse.functions.forms import (
-    decode_form,
-    encode_field,
-    field_value,
-    number_to_text,
-    text_to_number,
-)
-from topicpulse.operators.frames import as_array, with_column_once
-from topicpulse.operators.messages import with_json
-from topicpulse.operators.totals import ALL
-from topicpulse.sources.schemas import NATIONAL, REGIONAL
+from topicpulse.functions.forms import encode_field, number_to_text
 
 FORM_CONTENT_TYPE = "application/x-www-form-urlencoded"
 JSON_CONTENT_TYPE = "application/json"
@@ -34,11 +22,11 @@ def encode_form(means: DataFrame) -> DataFrame:
 def widen(means: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """One row with a column for each topic in `fields` (topic to form field), and its form."""
     columns = [
-        F.coalesce(F.max(F.when(F.col("topic") == topic, F.col("sentiment"))), F.lit(0.0)).alias(name)
+        F.max(F.when(F.col("topic") == topic, F.col("sentiment"))).alias(name)
         for topic, name in fields.items()
     ]
     encoded = [encode_field(F.lit(name), number_to_text(F.col(name))) for name in fields.values()]
-    return means.agg(*columns).withColumn("form_body", F.concat_ws("&", *encoded))
+    return means.agg(*columns).fillna(0).withColumn("form_body", F.concat_ws("&", *encoded))
 
 
 def nest_by_region(grid: DataFrame) -> DataFrame:
@@ -54,53 +42,3 @@ def encode_document(nested: DataFrame) -> DataFrame:
     regions = F.map_from_entries(F.sort_array(F.collect_list(F.struct("region", "means_json"))))
     document = F.transform_values(regions, lambda _, means: F.parse_json(means))
     return nested.agg(F.to_json(document).alias("body"))
-
-
-def decode_payloads(
-    payloads: DataFrame, topics: DataFrame, regions: DataFrame | None = None
-) -> DataFrame:
-    """Add `cells`, the `(region, topic, sentiment)` that each `body` carries, and `accepted`.
-
-    A national form must hold a number for every topic. A regional document gives the cells of
-    reported regions and topics that hold a number, and must give at least one. Without `regions`
-    only forms are read.
-    """
-    channel, body = F.col("channel"), F.col("body")
-    decoded = payloads.withColumn("_fields", F.when(channel == NATIONAL, decode_form(body)))
-    decoded = decoded.withColumn("cells", _form_cells(F.col("_fields"), topics))
-    cells = F.when(F.forall("cells", lambda cell: cell.sentiment.isNotNull()), F.col("cells"))
-    if regions is not None:
-        decoded = with_json(decoded, "_document", F.when(channel == REGIONAL, body))
-        cells = F.coalesce(cells, _document_cells(F.col("_document"), topics, regions))
-    decoded = with_column_once(decoded, "cells", cells).drop("_fields", "_document", "body")
-    return decoded.withColumn("accepted", F.coalesce(F.array_size("cells") > 0, F.lit(False)))
-
-
-def _cell(region: Column, topic: Column, text: Column) -> Column:
-    sentiment = text_to_number(text)
-    return F.struct(region.alias("region"), topic.alias("topic"), sentiment.alias("sentiment"))
-
-
-def _form_cells(fields: Column, topics: DataFrame) -> Column:
-    return F.transform(
-        as_array(topics.select("topic", "form_field")),
-        lambda known: _cell(F.lit(ALL), known.topic, field_value(fields, known.form_field)),
-    )
-
-
-def _document_cells(document: Column, topics: DataFrame, regions: DataFrame) -> Column:
-    topic_names = as_array(topics.select("topic")).topic
-    region_codes = as_array(regions.select("region")).region
-
-    def members(value: Column, names: Column) -> Column:
-        entries = F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
-        return F.filter(entries, lambda entry: F.array_contains(names, entry.key))
-
-    def region_cells(region: Column) -> Column:
-        return F.transform(
-            members(region.value, topic_names),
-            lambda topic: _cell(region.key, topic.key, read_as(topic.value, StringType())),
-        )
-
-    cells = F.flatten(F.array_compact(F.transform(members(document, region_codes), region_cells)))
-    return F.filter(cells, lambda cell: cell.sentiment.isNotNull())

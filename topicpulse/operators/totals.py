@@ -116,5 +116,7 @@ def preview(means: DataFrame, rows: int) -> DataFrame:
     first = means.orderBy("topic").limit(rows)
     listed = first.agg(F.sort_array(F.collect_list(F.struct("topic", "sentiment"))).alias("means"))
     return listed.select(F.posexplode("means").alias("index", "mean")).select(
-        F.col("mean.topic").alias("topic_key"), (F.col("index") + 1).alias("row_no"), "mean.sentiment"
+        F.col("mean.topic").alias("topic_key"),
+        (F.col("index") + 1).alias("row_no"),
+        "mean.sentiment",
     )

@@ -80,9 +80,8 @@ class Timeline:
     def _openings(self) -> DataFrame:
         blocks = F.explode(F.sequence(block_of(self._first), block_of(self._last)))
         per_block = self._steps.groupBy(*self._keys, "block").agg(*sums(*_SUMS))
-        earlier = (
-            Window.partitionBy(*self._keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-        )
+        by_block = Window.partitionBy(*self._keys).orderBy("block")
+        earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
         return (
             self._lines.withColumn("block", blocks)
             .join(per_block, [*self._keys, "block"], "left")

@@ -65,9 +65,10 @@ def region_tag_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_lexicon_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the lexicon revision, upsert it into a stored copy of the lexicon, and return that."""
+    """A stored copy of the lexicon, after the valid lines of the revision are upserted into it."""
     tables = Tables(spark, data_dir)
-    return LexiconStore(tables.lexicon, new_run_folder(spark, "lexicon")).revise(tables.lexicon_lines)
+    store = LexiconStore(tables.lexicon, new_run_folder(spark, "lexicon"))
+    return store.revise(tables.lexicon_lines)
 
 
 def lexicon_revision_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,4 +96,5 @@ def threshold_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored_labels(rules: Rules) -> DataFrame:
-    return rules.with_polarity(evaluation.labelled_posts(rules.tables.posts, rules.tables.post_labels))
+    labelled = evaluation.labelled_posts(rules.tables.posts, rules.tables.post_labels)
+    return rules.with_polarity(labelled)

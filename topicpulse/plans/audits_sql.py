@@ -33,7 +33,8 @@ uses AS (
     WHERE lang = 'en' AND hashtag NOT IN (SELECT term FROM keywords)
 ),
 per_hashtag AS (
-    SELECT hashtag, count(topic) AS with_topic, count(*) - count(topic) AS gain FROM uses GROUP BY ALL
+    SELECT hashtag, count(topic) AS with_topic, count(*) - count(topic) AS gain
+    FROM uses GROUP BY ALL
 )
 SELECT hashtag, topic, count(*) AS support, count(*) / with_topic AS purity, gain
 FROM uses JOIN per_hashtag USING (hashtag)

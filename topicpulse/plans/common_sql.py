@@ -34,7 +34,8 @@ def matched_terms(text: str) -> str:
     """The expression for the number of tracked terms in `text`."""
 
     def words(source: str) -> str:
-        return f"list_transform(regexp_extract_all({source}, '#?[A-Za-z0-9_]+'), lambda w: lower(w))"
+        runs = f"regexp_extract_all({source}, '#?[A-Za-z0-9_]+')"
+        return f"list_transform({runs}, lambda w: lower(w))"
 
     return f"""(
         SELECT count(*)::INTEGER FROM keywords k

@@ -7,27 +7,29 @@ from pyspark.sql import functions as F
 
 from topicpulse.batch import exports
 from topicpulse.operators.dashboards import outages
-from topicpulse.operators.snapshots import decode_payloads
+from topicpulse.operators.payloads import PayloadDecoder
 from topicpulse.sources.tables import Tables
 from topicpulse.storage.workspace import new_run_folder
 
 
 def decode_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment values in every accepted form and JSON document."""
-    cells = _decoded(Tables(spark, data_dir)).select("*", F.inline("cells"))
+    tables = Tables(spark, data_dir)
+    decoded = PayloadDecoder(tables.topic_dim, tables.region_dim).decode(tables.payloads)
+    cells = decoded.select("*", F.inline("cells"))
     return cells.select("payload_id", "region", "topic", "dashboard_id", "received_at", "sentiment")
 
 
 def national_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each national dashboard's trend lines, sampled every 5 seconds."""
     tables = Tables(spark, data_dir)
-    return exports.national_charts(tables.payloads, tables, new_run_folder(spark, "national-charts"))
+    return exports.national_charts(tables.payloads, tables, new_run_folder(spark, "charts"))
 
 
 def regional_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each regional dashboard's trend lines, sampled every 10 seconds."""
     tables = Tables(spark, data_dir)
-    return exports.regional_charts(tables.payloads, tables, new_run_folder(spark, "regional-charts"))
+    return exports.regional_charts(tables.payloads, tables, new_run_folder(spark, "charts"))
 
 
 def leader_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +39,6 @@ def leader_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which a dashboard showed stale figures because no valid snapshot reached it."""
-    return outages(_decoded(Tables(spark, data_dir)))
-
-
-def _decoded(tables: Tables) -> DataFrame:
-    return decode_payloads(tables.payloads, tables.topic_dim, tables.region_dim)
+    """The periods in which a dashboard showed stale figures for want of a valid snapshot."""
+    tables = Tables(spark, data_dir)
+    return outages(tables.payloads, PayloadDecoder(tables.topic_dim, tables.region_dim))

@@ -30,7 +30,8 @@ decoded AS (
     QUALIFY count(*) OVER (PARTITION BY payload_id) = (SELECT count(*) FROM topic_dim)
     UNION ALL
     SELECT payload_id, region, topic, try_cast(member ->> '$' AS DOUBLE)
-    FROM members WHERE json_type(member) = 'VARCHAR' AND regexp_full_match(member ->> '$', {_NUMBER})
+    FROM members
+    WHERE json_type(member) = 'VARCHAR' AND regexp_full_match(member ->> '$', {_NUMBER})
 ),
 log AS (
     SELECT payload_id, dashboard_id, channel, {utc("received_at")} AS received_at,
@@ -71,7 +72,8 @@ NATIONAL_CHARTS_SQL = f"SELECT * EXCLUDE (region) FROM ({_charts('national', 5)}
 REGIONAL_CHARTS_SQL = _charts("regional", 10)
 
 LEADER_MAPS_SQL = f"""
-WITH charts AS ({REGIONAL_CHARTS_SQL}), colours AS ({leaders("charts", "dashboard_id, tick, region")})
+WITH charts AS ({REGIONAL_CHARTS_SQL}),
+colours AS ({leaders("charts", "dashboard_id, tick, region")})
 SELECT dashboard_id, tick, region, region_name, leader, coalesce(leader_code, 3) AS leader_code
 FROM (SELECT * FROM (SELECT DISTINCT dashboard_id, tick FROM charts), region_dim)
 LEFT JOIN colours USING (dashboard_id, tick, region)

@@ -20,7 +20,7 @@ def parse_post_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_post_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two members of each post that the relays need: its text and the author's location."""
-    return parse_posts(Tables(spark, data_dir).raw_messages).select("message_id", "text", "location")
+    return parse_post_json(spark, data_dir).select("message_id", "text", "location")
 
 
 def drop_malformed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,12 +25,14 @@ SELECT message_id, received_at,
 FROM ({_DOCUMENTS})
 """
 
-PARSED_POSTS_SQL = f"SELECT * EXCLUDE (received_at) FROM ({DECODED_MESSAGES}) WHERE text IS NOT NULL"
+PARSED_POSTS_SQL = f"""
+SELECT * EXCLUDE (received_at) FROM ({DECODED_MESSAGES}) WHERE text IS NOT NULL
+"""
 
 POST_FIELDS_SQL = f"SELECT message_id, text, location FROM ({PARSED_POSTS_SQL})"
 
 REJECTED_MESSAGES_SQL = rf"""
-SELECT message_id, reason, CASE reason WHEN 'no_user' THEN 'regional' ELSE 'both' END AS scope, value
+SELECT message_id, reason, if(reason = 'no_user', 'regional', 'both') AS scope, value
 FROM (
     SELECT message_id, value, CASE
         WHEN value IS NULL OR regexp_full_match(value, '[ \t\r\n]*') THEN 'empty'

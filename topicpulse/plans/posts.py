@@ -15,7 +15,8 @@ from topicpulse.sources.tables import Tables
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's cleaned text, and the tokens that matching and scoring use."""
     cleaned = Tables(spark, data_dir).posts.withColumn("cleaned", text.clean_text(F.col("text")))
-    return cleaned.select("post_id", "cleaned", text.split_words(F.lower("cleaned")).alias("tokens"))
+    tokens = text.split_words(F.lower("cleaned"))
+    return cleaned.select("post_id", "cleaned", tokens.alias("tokens"))
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,8 @@ def assign_topic_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct profile location in the form that is matched."""
     normalized = text.normalize_location(F.col("location")).alias("normalized")
-    return count_by_location(Tables(spark, data_dir).posts).select("location", normalized, "post_count")
+    locations = count_by_location(Tables(spark, data_dir).posts)
+    return locations.select("location", normalized, "post_count")
 
 
 def location_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +97,7 @@ def polarity_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posts that count, each with topic, region, score and polarity: the base of all summaries."""
+    """The posts that count, with topic, region, score and polarity: the base of all summaries."""
     tables = Tables(spark, data_dir)
     rules = Rules(tables)
     return rules.with_region(rules.score(tables.posts)).select(

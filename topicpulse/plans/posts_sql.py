@@ -2,7 +2,9 @@
 
 from topicpulse.plans.common_sql import ANALYSED, SCORED, cleaned, utc
 
-CLEANED_TEXTS_SQL = f"WITH {ANALYSED} SELECT post_id, {cleaned('text')} AS cleaned, tokens FROM analysed"
+CLEANED_TEXTS_SQL = f"""
+WITH {ANALYSED} SELECT post_id, {cleaned("text")} AS cleaned, tokens FROM analysed
+"""
 
 TOKENS_SQL = f"WITH {ANALYSED} SELECT post_id, tokens FROM analysed"
 
@@ -67,8 +69,8 @@ phrases AS (
 ),
 corrected_topics AS (
     SELECT row_id, post_id, p.term, p.topic
-    FROM analysed JOIN phrases p
-        ON phrase <> '' AND contains(' ' || array_to_string(tokens, ' ') || ' ', ' ' || phrase || ' ')
+    FROM analysed JOIN phrases p ON phrase <> ''
+        AND contains(' ' || array_to_string(tokens, ' ') || ' ', ' ' || phrase || ' ')
     QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY p.priority, piece) = 1
 )"""
 

@@ -1,4 +1,4 @@
-"""The streaming jobs, each run over a stored table until it has caught up.
+"""The streaming and incremental jobs, each run over a stored table until it has caught up.
 
 Every query here starts the real job with a fresh output and checkpoint in the shared folder, and
 returns what the job stored.
@@ -24,7 +24,7 @@ from topicpulse.sources.tables import Tables
 from topicpulse.storage.workspace import new_run_folder
 from topicpulse.streaming import monitors, relays, sentiment, totals
 from topicpulse.streaming.job import Run, StreamJob
-from topicpulse.streaming.replay import Replay
+from topicpulse.streaming.replay import replaying
 from topicpulse.streaming.transports import Payload, log_payload
 
 DEFAULT_STOP = datetime(2024, 5, 14, 12, tzinfo=UTC)
@@ -142,12 +142,13 @@ def stream_checkpoint_resume(
     """The topic totals of a job that stops at `stop_at`, resumes, and restarts once more idle."""
     tables = Tables(spark, data_dir)
     job = totals.TopicTotals(Rules(tables), _fresh_run(spark))
-    replay = Replay(_to_score(tables), F.when(F.col("received_at") < stop_at, 0).otherwise(1))
-    replay.release(0)
-    at_stop = job.catch_up(replay.stream).select("topic", F.col("post_count").alias("count_at_stop"))
-    replay.release(1)
-    job.catch_up(replay.stream)
-    at_end = job.catch_up(replay.stream)
+    with replaying(_to_score(tables), (F.col("received_at") >= stop_at).cast("int")) as replay:
+        replay.release(0)
+        stopped = job.catch_up(replay.stream)
+        replay.release(1)
+        job.catch_up(replay.stream)
+        at_end = job.catch_up(replay.stream)
+    at_stop = stopped.select("topic", F.col("post_count").alias("count_at_stop"))
     return at_end.join(at_stop, "topic", "left").select("topic", "count_at_stop", *TOTALS).fillna(0)
 
 
@@ -155,10 +156,10 @@ def snapshot_sink(spark: SparkSession, data_dir: str, slot_seconds: int = 12 * H
     """The history of snapshots of a job that gets one batch per slot of arrival time."""
     tables = Tables(spark, data_dir)
     job = totals.TopicTotals(Rules(tables), _fresh_run(spark))
-    replay = Replay(_to_score(tables), period_number(F.col("received_at"), slot_seconds))
-    for slot in replay.instalments:
-        replay.release(slot)
-        job.catch_up(replay.stream)
+    with replaying(_to_score(tables), period_number(F.col("received_at"), slot_seconds)) as replay:
+        for slot in replay.instalments:
+            replay.release(slot)
+            job.catch_up(replay.stream)
     slots = as_table(spark, enumerate(replay.instalments), "batch_id bigint, slot bigint")
     slot_start = period_start(F.col("slot"), slot_seconds).alias("slot_start")
     history = job.snapshots.history().join(slots, "batch_id")

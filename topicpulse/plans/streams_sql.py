@@ -49,7 +49,8 @@ FROM ({_NATIONAL_SNAPSHOT}) JOIN topic_dim USING (topic)
 
 REGIONAL_FROM_LINES_SQL = f"""
 WITH {analysed(TAGGED_LINES)},
-scored AS (SELECT first_tag AS region, topic, polarity FROM analysed WHERE topic IS NOT NULL), {GRID}
+scored AS (SELECT first_tag AS region, topic, polarity FROM analysed WHERE topic IS NOT NULL),
+{GRID}
 SELECT * EXCLUDE (region_name) FROM grid
 WHERE EXISTS (SELECT 1 FROM scored WHERE scored.region IS NOT NULL)
 """
@@ -132,7 +133,8 @@ compared AS (
     FROM hourly h
     LEFT JOIN hourly p ON p.hashtag = h.hashtag AND p.hour_start = h.hour_start - INTERVAL 1 HOUR
 )
-SELECT hour_start, hashtag, (row_number() OVER fastest)::INTEGER AS place, post_count, previous_count
+SELECT hour_start, hashtag, (row_number() OVER fastest)::INTEGER AS place,
+    post_count, previous_count
 FROM compared WHERE post_count > previous_count
 WINDOW fastest AS (PARTITION BY hour_start ORDER BY post_count - previous_count DESC, hashtag)
 QUALIFY place <= 5

@@ -137,7 +137,7 @@ def leader_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tick_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each delivery, the first national refresh that can show it, and its label on the chart."""
+    """For each delivery, the first national refresh that can show it, and its chart label."""
     seconds = REFRESH_SECONDS[NATIONAL]
     tick = clock.period_start(clock.next_tick(F.col("received_at"), seconds), seconds)
     placed = Tables(spark, data_dir).posts.select("post_id", tick.alias("tick"))

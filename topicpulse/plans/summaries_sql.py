@@ -24,7 +24,9 @@ WITH {SCORED}
 SELECT region, region_name, {TOTALS} FROM region_dim LEFT JOIN scored USING (region) GROUP BY ALL
 """
 
-REGION_SLICE_SQL = f"SELECT topic, region, post_count, sentiment FROM ({GRID_SQL}) WHERE region = 'IN'"
+REGION_SLICE_SQL = f"""
+SELECT topic, region, post_count, sentiment FROM ({GRID_SQL}) WHERE region = 'IN'
+"""
 
 REGION_LEADERS_SQL = f"WITH {SCORED}, {GRID} {leaders('grid', 'region, region_name')}"
 
@@ -80,7 +82,8 @@ REGION_TREND_SQL = _trend("region, topic", "region_dim, topic_dim", "region IS N
 
 LEADER_CHANGES_SQL = f"""
 WITH trend AS ({REGION_TREND_SQL}), colours AS ({leaders("trend", "region, tick")})
-SELECT region, tick, lag(leader_code, 1, 3) OVER (PARTITION BY region ORDER BY tick) AS previous_code,
+SELECT region, tick,
+    lag(leader_code, 1, 3) OVER (PARTITION BY region ORDER BY tick) AS previous_code,
     leader_code, leader
 FROM colours QUALIFY previous_code <> leader_code
 """

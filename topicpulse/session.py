@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # No result depends on these settings, so the library also runs in a session built elsewhere.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -18,7 +20,7 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Only ASCII is ever lower-cased, and loading the ICU tables takes each JVM seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # Recording the Python call site of every Column triples the time to build a plan.
+    # Recording the Python call site of every Column slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -35,6 +37,12 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def partition_count(spark: SparkSession) -> int:
+    """A fixed number of partitions that suits the cluster: as configured, or else one per core."""
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS, None) or 0)
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply `settings` inside the block and put the earlier values back afterwards.

@@ -39,7 +39,11 @@ def read_table(
 
 
 def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
-    """One text file, such as a lexicon revision, as `(line_no, value)`, numbered from 1."""
+    """One text file, such as a lexicon revision, as `(line_no, value)`, numbered from 1.
+
+    The file is read in one piece to keep its order, so this is for dictionaries and not for posts.
+    """
     content = F.regexp_replace("value", r"\n\z", "")
-    lines = spark.read.text(location, wholetext=True).select(F.posexplode(F.split(content, "\n")))
-    return lines.select((F.col("pos") + 1).cast("bigint").alias("line_no"), F.col("col").alias("value"))
+    lines = F.posexplode(F.split(content, "\n")).alias("index", "value")
+    line_no = (F.col("index") + 1).cast("bigint").alias("line_no")
+    return spark.read.text(location, wholetext=True).select(lines).select(line_no, "value")

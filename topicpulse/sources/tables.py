@@ -9,10 +9,14 @@ from topicpulse.storage.folders import Folder
 
 # Spark plans no file split below this size, however many cores are idle.
 _SMALLEST_SPLIT_BYTES = 4 << 20
-# Below this size a shuffle takes longer than the work that it would spread.
-_WORTH_SPREADING_BYTES = 128 << 10
-# Tables whose rows cost far more to process than to read.
-_TEXT_TABLES = {"posts", "raw_messages", "post_lines", "payloads"}
+# The tables whose rows cost far more to process than to read, each with the stored size from which
+# that work outweighs a shuffle.
+_WORTH_SPREADING_BYTES = {
+    "posts": 1 << 20,
+    "raw_messages": 1 << 20,
+    "post_lines": 1 << 20,
+    "payloads": 1 << 18,
+}
 
 
 class Tables:
@@ -50,10 +54,10 @@ class Tables:
 
     def _spread_if_small(self, rows: DataFrame, name: str) -> DataFrame:
         """Deal out a table that is too small to give each core a split. Larger ones stay put."""
-        if name not in _TEXT_TABLES:
+        if name not in _WORTH_SPREADING_BYTES:
             return rows
         cores = self.spark.sparkContext.defaultParallelism
         size = Folder(self.spark, self._path(name)).size()
-        if _WORTH_SPREADING_BYTES < size < cores * _SMALLEST_SPLIT_BYTES:
+        if _WORTH_SPREADING_BYTES[name] < size < cores * _SMALLEST_SPLIT_BYTES:
             return rows.repartition(cores)
         return rows

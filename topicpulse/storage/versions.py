@@ -11,6 +11,8 @@ from pyspark.sql.types import LongType, StructType
 from topicpulse.operators.frames import as_table
 from topicpulse.storage.folders import Folder
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 # Reduces rows that may repeat a key to one row per key.
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -74,8 +76,8 @@ class VersionedTable:
         """Store `rows` as that version."""
         folder = self._folder(version)
         is_new = not folder.exists()
-        writer = rows.select(*self._schema.names).write.mode("errorifexists" if is_new else "overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder.path)
+        writer = rows.select(*self._schema.names).write.option(_MARK_SUCCESS, "true")
+        writer.parquet(folder.path, mode="errorifexists" if is_new else "overwrite")
         if is_new and self._keep is not None:
             self._created.append(folder)
             if len(self._created) > self._keep:
@@ -116,7 +118,8 @@ class GrowingTable:
         """Store one batch's partial aggregate. A replay replaces it."""
         self._parts.write(partial, batch_id)
         if (batch_id + 1) % self._rollup_every == 0:
-            self._rollups.write(self._since(self._rollups.latest_version(before=batch_id)), batch_id)
+            previous = self._rollups.latest_version(before=batch_id)
+            self._rollups.write(self._since(previous), batch_id)
 
     def latest(self) -> DataFrame:
         """The aggregate over all batches so far."""

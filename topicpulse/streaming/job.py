@@ -1,18 +1,16 @@
-"""What all streaming jobs share: locations, triggers, restarts and the handling of output errors."""
+"""What all streaming jobs share: locations, triggers, restarts and output errors."""
 
 from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from topicpulse.rules import Rules
-from topicpulse.session import session_settings
+from topicpulse.session import SHUFFLE_PARTITIONS, partition_count, session_settings
 from topicpulse.storage.folders import Folder
 from topicpulse.storage.versions import Combine, GrowingTable, VersionedTable
 
@@ -42,9 +40,6 @@ class Run:
 class StreamJob(ABC):
     """A streaming query with a stored result. Starting it again resumes from its checkpoint."""
 
-    # Session settings that apply to this job's query alone.
-    settings: ClassVar[Mapping[str, str]] = {}
-
     def __init__(self, rules: Rules, run: Run):
         self.rules = rules
         self.run = run
@@ -68,10 +63,14 @@ class StreamJob(ABC):
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         """The job's transformations and sink."""
 
+    def _settings(self) -> dict[str, str]:
+        """Session settings that apply to this job's query alone."""
+        return {SHUFFLE_PARTITIONS: str(partition_count(self.spark))}
+
     def _start(self, source: DataFrame, **trigger: str | bool) -> StreamingQuery:
         self._refuse_foreign_output()
         writer = self._writer(source).option("checkpointLocation", self.run.checkpoint)
-        with session_settings(source.sparkSession, self.settings):
+        with session_settings(source.sparkSession, self._settings()):
             return writer.trigger(**trigger).start()
 
     def _versioned(self, name: str, schema: str) -> VersionedTable:
@@ -94,10 +93,6 @@ class StreamJob(ABC):
 class SnapshotJob(StreamJob):
     """Keeps totals with few keys in Spark's state store, and hands on all of them every batch."""
 
-    # Each task sends one row per key, so a few state partitions do at any input rate. Each further
-    # one would add files to every batch.
-    settings = {"spark.sql.shuffle.partitions": "4"}
-
     @abstractmethod
     def _totals(self, source: DataFrame) -> DataFrame:
         """The streaming aggregation."""
@@ -106,6 +101,11 @@ class SnapshotJob(StreamJob):
     def _output(self, totals: DataFrame, batch_id: int) -> None:
         """Store and publish non-empty totals. A batch may come again after a failure."""
 
+    def _settings(self) -> dict[str, str]:
+        # Each task sends one row per key, so a few state partitions do at any input rate. Each
+        # further one would add files to every batch.
+        return {SHUFFLE_PARTITIONS: "4"}
+
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         return self._totals(source).writeStream.outputMode("complete").foreachBatch(self._on_batch)
 

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from topicpulse.operators import bursts, hashtags
 from topicpulse.operators.dashboards import RECEIVER, newest
-from topicpulse.operators.snapshots import decode_payloads
+from topicpulse.operators.payloads import PayloadDecoder
 from topicpulse.operators.totals import sums
 from topicpulse.rules import Rules
 from topicpulse.streaming.job import Run, StreamJob
@@ -40,7 +40,8 @@ class AuthorBursts(StreamJob):
         return self._join(self._fragments.latest())
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
-        return bursts.as_fragments(self.rules.score(source)).writeStream.foreachBatch(self._on_batch)
+        fragments = bursts.as_fragments(self.rules.score(source))
+        return fragments.writeStream.foreachBatch(self._on_batch)
 
     def _on_batch(self, fragments: DataFrame, batch_id: int) -> None:
         self._fragments.add(self._merge(fragments), batch_id)
@@ -63,7 +64,8 @@ class TrendingHashtags(StreamJob):
         return hashtags.fastest_rising(self._hourly.latest(), self._count)
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
-        return self.rules.relevant(source).select("ts", "tokens").writeStream.foreachBatch(self._on_batch)
+        relevant = self.rules.relevant(source).select("ts", "tokens")
+        return relevant.writeStream.foreachBatch(self._on_batch)
 
     def _on_batch(self, relevant: DataFrame, batch_id: int) -> None:
         self._hourly.add(hashtags.hourly_counts(relevant, self.rules.tables.keywords), batch_id)
@@ -77,6 +79,7 @@ class LatestSnapshots(StreamJob):
 
     def __init__(self, rules: Rules, run: Run):
         super().__init__(rules, run)
+        self._decoder = PayloadDecoder(rules.tables.topic_dim, rules.tables.region_dim)
         self._held = self._versioned(
             "latest",
             "dashboard_id bigint, channel string, payload_id bigint, received_at timestamp, "
@@ -89,9 +92,8 @@ class LatestSnapshots(StreamJob):
         return cells.select(*RECEIVER, "region", "topic", "payload_id", "received_at", "sentiment")
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
-        tables = self.rules.tables
-        accepted = decode_payloads(source, tables.topic_dim, tables.region_dim).where("accepted")
-        return accepted.writeStream.foreachBatch(self._on_batch)
+        return self._decoder.keep_accepted(source).writeStream.foreachBatch(self._on_batch)
 
     def _on_batch(self, accepted: DataFrame, batch_id: int) -> None:
-        self._held.merge(accepted, batch_id, lambda payloads: newest(payloads, *RECEIVER))
+        winners = self._decoder.decode(newest(accepted, *RECEIVER))
+        self._held.merge(winners, batch_id, lambda snapshots: newest(snapshots, *RECEIVER))

@@ -56,7 +56,8 @@ class ScoredPosts(StreamJob):
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         scored = self.rules.with_region(self.rules.score(source))
         rows = self._columns(scored.withColumn("post_date", utc_date(F.col("ts"))))
-        return rows.writeStream.format("parquet").partitionBy("post_date").option("path", self.run.output)
+        writer = rows.writeStream.format("parquet").partitionBy("post_date")
+        return writer.option("path", self.run.output)
 
     def result(self) -> DataFrame:
         """Every post scored so far."""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 
 from topicpulse.storage.folders import Folder
@@ -9,24 +12,33 @@ from topicpulse.storage.workspace import new_run_folder
 
 
 class Replay:
-    """Feeds the rows of `archive` to `stream`, one numbered `instalment` at a time.
+    """Feeds the rows of an archive to `stream`, one of the numbered `instalments` at a time.
 
     The archive is copied once, by all tasks, into a folder per instalment. Releasing one renames
     its folder into the stream's inbox, so an instalment can have any size and number of files.
     """
 
-    def __init__(self, archive: DataFrame, instalment: Column):
-        spark = archive.sparkSession
-        folder = Folder(spark, new_run_folder(spark, "replay"))
+    def __init__(self, archive: DataFrame, instalment: Column, folder: Folder):
         self._waiting, self._inbox = folder / "waiting", folder / "inbox"
         numbered = archive.withColumn("instalment", instalment.cast("bigint"))
         numbered.write.partitionBy("instalment").parquet(self._waiting.path)
         self._inbox.create()
         self.instalments = self._waiting.partition_numbers("instalment")
-        reader = spark.readStream.schema(archive.schema).option("recursiveFileLookup", "true")
-        self.stream = reader.parquet(self._inbox.path)
+        reader = archive.sparkSession.readStream.schema(archive.schema)
+        self.stream = reader.option("recursiveFileLookup", "true").parquet(self._inbox.path)
 
     def release(self, number: int) -> None:
         """Let one instalment arrive. Nothing happens if it has no rows."""
         if number in self.instalments:
             (self._waiting / f"instalment={number}").move_to(self._inbox / str(number))
+
+
+@contextmanager
+def replaying(archive: DataFrame, instalment: Column) -> Iterator[Replay]:
+    """A `Replay` in a new folder of its own, whose copy of the archive is removed afterwards."""
+    folder = Folder(archive.sparkSession, new_run_folder(archive.sparkSession, "replay"))
+    folder.create()
+    try:
+        yield Replay(archive, instalment, folder)
+    finally:
+        folder.remove()

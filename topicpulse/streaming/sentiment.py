@@ -1,4 +1,4 @@
-"""The live sentiment jobs: all-time means that are stored, shown and published after every batch."""
+"""The live sentiment jobs: all-time means, stored, shown and published after every batch."""
 
 from __future__ import annotations
 
@@ -25,7 +25,8 @@ from topicpulse.streaming.transports import Payload, Transport
 
 NATIONAL_SCHEMA = f"topic string, form_field string, {TOTALS_SCHEMA}"
 REGIONAL_SCHEMA = (
-    f"region string, topic string, region_name string, {TOTALS_SCHEMA}, leader string, leader_code int"
+    f"region string, topic string, region_name string, {TOTALS_SCHEMA}, "
+    "leader string, leader_code int"
 )
 
 

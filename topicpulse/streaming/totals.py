@@ -15,6 +15,13 @@ from topicpulse.streaming.job import TOTALS_SCHEMA, Run, SnapshotJob, StreamJob
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class TopicTotals(SnapshotJob):
     """Stores the all-time totals of every topic seen so far under each batch's id."""
@@ -44,9 +51,8 @@ class SlidingTotals(SnapshotJob):
     def __init__(self, rules: Rules, run: Run, length: str = "1 hour", slide: str = "15 minutes"):
         super().__init__(rules, run)
         self._window = F.window("ts", length, slide)
-        self._snapshots = self._versioned(
-            "windows", f"window_start timestamp, topic string, window_end timestamp, {TOTALS_SCHEMA}"
-        )
+        keys = "window_start timestamp, topic string, window_end timestamp"
+        self._snapshots = self._versioned("windows", f"{keys}, {TOTALS_SCHEMA}")
 
     def result(self) -> DataFrame:
         """One row per window and topic with posts, the open windows included."""
@@ -70,13 +76,6 @@ class DistinctTotals(StreamJob):
     merges the copies of a much repeated post before they are shuffled to one task.
     """
 
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-
     def __init__(self, rules: Rules, run: Run):
         super().__init__(rules, run)
         self._snapshots = self._versioned("totals", f"topic string, {TOTALS_SCHEMA}")
@@ -85,6 +84,9 @@ class DistinctTotals(StreamJob):
         """The totals of every topic seen so far."""
         return self._snapshots.latest()
 
+    def _settings(self) -> dict[str, str]:
+        return super()._settings() | _STATE_ON_DISK
+
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         # In a stream this is the batch's logged start time, which a replay repeats.
         stamped = self.rules.score(source).withColumn("seen_at", F.current_timestamp())
@@ -113,14 +115,15 @@ class BackfilledTotals(SnapshotJob):
         self._cutover = (cutover - _EPOCH) // timedelta(microseconds=1)
         self._is_archived = F.col("received_at") < F.timestamp_micros(F.lit(self._cutover))
         schema = f"region string, topic string, backfill_count bigint, {TOTALS_SCHEMA}"
-        self._archive = VersionedTable(self.spark, f"{run.output}/archive", schema, "cutover_micros")
+        self._archive = VersionedTable(self.spark, f"{run.output}/archive", schema, "cutover")
         self._snapshots = self._versioned("totals", schema)
 
     def backfill(self, archive: DataFrame) -> None:
         """Total the archived posts and store that, unless an earlier run already has."""
         if not self._is_backfilled():
             totals = self._cell_totals(archive.where(self._is_archived))
-            self._archive.write(totals.withColumn("backfill_count", F.col("post_count")), self._cutover)
+            marked = totals.withColumn("backfill_count", F.col("post_count"))
+            self._archive.write(marked, self._cutover)
 
     def result(self) -> DataFrame:
         """The newest totals, which are the archive's until the stream has counted a post."""

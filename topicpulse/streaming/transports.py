@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import logging
 import time
-import urllib.error
 import urllib.request
 from collections.abc import Callable
 from dataclasses import dataclass
 from http import HTTPStatus
+from urllib.error import HTTPError
 
 log = logging.getLogger(__name__)
 
@@ -53,4 +53,4 @@ class HttpTransport:
 
 
 def _is_refusal(error: OSError) -> bool:
-    return isinstance(error, urllib.error.HTTPError) and error.code < HTTPStatus.INTERNAL_SERVER_ERROR
+    return isinstance(error, HTTPError) and error.code < HTTPStatus.INTERNAL_SERVER_ERROR
