@@ -43,7 +43,8 @@ def spark():
         # An offset of 5:45 exposes any hour, date or label that is not computed in UTC.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[*]", settings)
+    # Each task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,4 +1,7 @@
-"""Helpers for building small tables and for comparing results."""
+"""Helpers for building small tables and for comparing results.
+
+Every post that the tests build is made up, also where it names a real party or politician.
+"""
 
 from __future__ import annotations
 

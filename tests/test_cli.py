@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from tests.support import add_rows, at, post, rows_of
-from topicpulse import Tables
 from topicpulse.cli import STREAM_JOBS, build_parser, main
 
 
@@ -62,17 +61,19 @@ def test_jobs_over_an_archive(spark, dictionary_rows, tmp_path, capfd):
     assert "British Columbia" in capfd.readouterr().out
 
 
-def test_dictionaries_can_be_written_and_revised(spark, dictionaries, tmp_path):
-    call("write-preset", output=tmp_path / "preset")
-    assert Tables(spark, str(tmp_path / "preset")).keywords.count() == 29
-
-    revision, store = tmp_path / "revision.tsv", tmp_path / "store"
-    revision.write_text("token\tmean\r\nrad\t1\r\nrad\t2.5\t0.4\r\n")
-    call("revise-lexicon", input=revision, output=store, dictionaries=dictionaries)
-    changed = spark.read.parquet(str(store / "lexicon")).where("status <> 'kept'")
-    assert rows_of(changed, "token", "valence") == [("rad", 2.5)]
+def test_a_deployment_can_start_from_the_preset_and_a_lexicon_file(spark, tmp_path):
+    preset, revision, store = tmp_path / "preset", tmp_path / "revision.tsv", tmp_path / "store"
+    revision.write_text("token\tmean\r\nrad\t-1\r\nrad\t2.5\t0.4\r\n")
+    call("write-preset", output=preset)
+    call("revise-lexicon", input=revision, output=store, dictionaries=preset)
     assert rows_of(spark.read.parquet(str(store / "refused")), "line_no") == [(1,)]
 
+    archive = f"{add_rows(tmp_path, posts=[post(1, 'Scheer is not very rad')])}/posts.parquet"
+    rules = {"dictionaries": preset, "lexicon": store}
+    call("daily-totals", input=archive, output=tmp_path / "daily", load_date="2024-05-13", **rules)
+    daily = spark.read.parquet(str(tmp_path / "daily"))
+    assert rows_of(daily, "topic", "sentiment") == [("Conservatives", -1.0)]
+
 
 @pytest.mark.parametrize("command", STREAM_JOBS)
 def test_streaming_jobs_default_to_batches_of_two_seconds(command):

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.support import rows_of
 from topicpulse.operators.frames import as_table
 from topicpulse.session import session_settings
-from topicpulse.storage.versions import GrowingTable, VersionedTable
+from topicpulse.storage import versions
+from topicpulse.storage.versions import MergedTable, VersionedTable
 from topicpulse.storage.workspace import shared_folder
 
 SCHEMA = "key string, amount bigint"
@@ -24,12 +25,12 @@ def amount(spark, value):
     return as_table(spark, [("a", value)], SCHEMA)
 
 
-def test_a_replayed_merge_counts_once(spark, tmp_path):
+def test_writing_a_version_again_replaces_only_that_one(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA)
     assert rows_of(table.latest()) == rows_of(table.history()) == []
-    for version, value in [(0, 1), (1, 10), (1, 10)]:
-        table.merge(amount(spark, value), version, add_up)
-    assert rows_of(table.history()) == [("a", 1, 0), ("a", 11, 1)]
+    for version, value in [(0, 1), (1, 10), (0, 2)]:
+        table.write(amount(spark, value), version)
+    assert rows_of(table.history()) == [("a", 2, 0), ("a", 10, 1)]
 
 
 def test_an_interrupted_write_stays_invisible(spark, tmp_path):
@@ -51,11 +52,17 @@ def test_retention_spares_the_versions_of_earlier_runs(spark, tmp_path):
     assert table.versions() == [0, 3, 4]
 
 
-def test_a_growing_table_counts_each_batch_once_across_rollups(spark, tmp_path):
-    table = GrowingTable(spark, str(tmp_path), SCHEMA, add_up, rollup_every=2)
-    for batch_id in (0, 1, 1, 2, 3, 4, 4, 5, 6):
-        table.add(amount(spark, 10**batch_id), batch_id)
+@pytest.mark.parametrize(("rewrite_bytes", "rewrites"), [(1 << 20, [5, 6]), (0, [3, 6])])
+def test_upserts_count_once_in_small_and_large_tables(
+    spark, tmp_path, monkeypatch, rewrite_bytes, rewrites
+):
+    monkeypatch.setattr(versions, "REWRITE_BYTES", rewrite_bytes)
+    monkeypatch.setattr(versions, "MAX_PENDING", 2)
+    table = MergedTable(spark, str(tmp_path), SCHEMA, add_up, keep=1)
+    for batch_id in (0, 0, 1, 2, 2, 3, 3, 4, 5, 6):
+        table.upsert(amount(spark, 10**batch_id), batch_id)
         assert rows_of(table.latest()) == [("a", int("1" * (batch_id + 1)))]
+    assert VersionedTable(spark, str(tmp_path / "whole"), SCHEMA).versions() == rewrites
 
 
 def test_a_cluster_must_name_its_shared_folder():

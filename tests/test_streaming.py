@@ -1,4 +1,7 @@
-"""The streaming jobs over several batches, with restarts, replays and failing outputs."""
+"""The streaming jobs over several batches, with restarts, replays and failing outputs.
+
+All posts and messages are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -6,10 +9,12 @@ import json
 from urllib.parse import parse_qsl
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from tests.support import add_rows, at, post, rows_of
-from topicpulse import Tables
+from topicpulse import Rules, Tables
+from topicpulse.models.external import ExternalScorer
 from topicpulse.sources.locations import stream_lines
 from topicpulse.streaming import monitors, relays, sentiment, totals
 from topicpulse.streaming.job import Run
@@ -144,6 +149,18 @@ def test_a_replayed_batch_replaces_its_own_snapshot(rules, run, deliver, lose_co
         totals.TopicTotals(rules, Run(run.output, f"{run.checkpoint}-new")).catch_up(stream)
 
 
+def test_tasks_that_die_halfway_count_nothing_twice(rules, run, deliver):
+    def dies_at_first(text):
+        if text == "ndp last" and TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is gone")
+        return 1.0
+
+    flaky = Rules(rules.tables, scorer=ExternalScorer(lambda: dies_at_first))
+    stream = deliver(*[post(1, "ndp")] * 25_000, post(2, "ndp last"))
+    result = totals.TopicTotals(flaky, run).catch_up(stream)
+    assert rows_of(result) == [("NDP", 25_001, 25_001, 1.0)]
+
+
 def test_both_variants_resume_together(rules, run, deliver):
     sentiment.BothVariants(rules, run).catch_up(deliver(post(1, "ndp good")))
     result = sentiment.BothVariants(rules, run).catch_up(deliver(post(2, "ndp", location="BC")))

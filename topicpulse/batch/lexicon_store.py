@@ -22,13 +22,16 @@ class LexiconStore:
             spark, f"{location}/refused", "line_no bigint, problem string, value string", "revision"
         )
 
+    def current(self) -> DataFrame:
+        """The lexicon after the newest revision."""
+        revision = self._lexicon.latest_version()
+        return self._base if revision is None else self._lexicon.read(revision).drop("status")
+
     def revise(self, lines: DataFrame) -> DataFrame:
         """Upsert the valid `(line_no, value)` lines, set the rest aside, and return the result."""
-        current = self._lexicon.latest_version()
-        lexicon = self._base if current is None else self._lexicon.read(current).drop("status")
-        revision, checked = (current or 0) + 1, check_lines(lines)
+        revision, checked = (self._lexicon.latest_version() or 0) + 1, check_lines(lines)
         self._refused.write(invalid_lines(checked), revision)
-        self._lexicon.write(merge_revision(lexicon, checked), revision)
+        self._lexicon.write(merge_revision(self.current(), checked), revision)
         return self._lexicon.read(revision)
 
     def refused(self) -> DataFrame:

@@ -126,12 +126,17 @@ def _add_rule_options(parser: Parser) -> None:
     add("--upper", type=float, default=Thresholds.upper, help="positive above (%(default)s)")
     add("--lower", type=float, default=Thresholds.lower, help="negative below (%(default)s)")
     add("--corrected", action="store_true", help="match phrases, whole names and trailing tags")
+    add("--lexicon", metavar="LOCATION", help="use the output of revise-lexicon")
     add("--vader", action="store_true", help="score with NLTK's VADER instead of the lexicon")
 
 
 def _rules(spark: SparkSession, options: Options) -> Rules:
+    tables = Tables(spark, options.dictionaries)
+    if options.lexicon:
+        revised = LexiconStore(tables.lexicon, options.lexicon).current()
+        tables = Tables(spark, options.dictionaries, lexicon=revised)
     return Rules(
-        Tables(spark, options.dictionaries),
+        tables,
         languages=options.languages,
         thresholds=Thresholds(options.upper, options.lower),
         corrected=options.corrected,
@@ -149,7 +154,7 @@ def _stream(
         source = locations.stream_table(spark, table, options.input, options.format, **limits)
     job = _build_job(kind, spark, options)
     if options.once:
-        job.catch_up(source)
+        job.catch_up(source).show(truncate=80)
     else:
         job.start(source).awaitTermination()
 

@@ -19,6 +19,12 @@ NEGATOR = "negator"
 
 POLARITIES = (-1, 0, 1)
 
+# Common English negations as cleaning leaves them, for uses in which there is no lexicon to ask.
+ENGLISH_NEGATORS = (
+    "not no never nor neither without hardly "
+    "cannot cant wont isnt arent wasnt werent dont doesnt didnt"
+).split()
+
 
 @dataclass(frozen=True)
 class ValenceRules:

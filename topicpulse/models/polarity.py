@@ -6,18 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicpulse.functions.text import long_tokens
-from topicpulse.functions.valence import POLARITIES, WORD, ValenceRules
+from topicpulse.functions.valence import ENGLISH_NEGATORS, POLARITIES, WORD, ValenceRules
 from topicpulse.models.bayes import NaiveBayes, per_feature
 from topicpulse.operators.deliveries import first_texts
 from topicpulse.operators.topics import with_tokens
 from topicpulse.rules import Rules
 from topicpulse.storage.workspace import materialize
 
-# Common English negations, as cleaning leaves them.
-_NEGATIONS = (
-    "not no never nor neither without hardly "
-    "cannot cant wont isnt arent wasnt werent dont doesnt didnt"
-).split()
 _NEGATION_REACH = 3
 # Prefixes for a word that is negated and for one that precedes a contrast.
 _NEGATED, _CONCEDED = "~", "<"
@@ -39,7 +34,7 @@ def _with_marked_words(posts: DataFrame) -> DataFrame:
         return F.concat_ws("", F.when(negated, _NEGATED), F.when(conceded, _CONCEDED), word)
 
     context = {
-        "_negations": F.transform("words", lambda word: word.isin(_NEGATIONS)),
+        "_negations": F.transform("words", lambda word: word.isin(ENGLISH_NEGATORS)),
         "_contrast": F.array_position("words", ValenceRules.contrast_word),
     }
     return (

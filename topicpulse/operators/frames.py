@@ -51,7 +51,9 @@ def as_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType |
     """A few rows as a DataFrame. Unlike `createDataFrame`, reading it starts no Python workers."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.range(1, numPartitions=1).select(F.inline(constant(records, ArrayType(fields))))
+    table = spark.range(1, numPartitions=1).select(F.inline(constant(records, ArrayType(fields))))
+    # A false filter lets the planner drop an empty table from unions and joins.
+    return table if records else table.where(F.lit(False))
 
 
 def as_array(dimension: DataFrame) -> Column:

@@ -35,7 +35,7 @@ class PayloadDecoder:
         def has_number(region: Column) -> Column:
             return F.exists(self._topics_in(region), lambda topic: _number(topic).isNotNull())
 
-        accepted = F.col("form").isNotNull() | F.exists(self._regions_in_document(), has_number)
+        accepted = (F.array_size("form") > 0) | F.exists(self._regions_in_document(), has_number)
         checked = with_column_once(self._parsed(payloads), "accepted", accepted.eqNullSafe(True))
         return checked.select(*payloads.columns, "accepted")
 

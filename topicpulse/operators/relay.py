@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from topicpulse.functions.clock import hour_start
 from topicpulse.functions.text import clean_text, first_tag, last_tag, tagged_line
-from topicpulse.operators.lookup import Lookup
+from topicpulse.operators.frames import as_array
 from topicpulse.operators.messages import decode_messages, parse_posts
 from topicpulse.rules import Rules
 
@@ -56,9 +56,8 @@ def score_tagged_lines(lines: DataFrame, rules: Rules) -> DataFrame:
     """
     tag = F.col("last_tag" if rules.corrected else "first_tag")
     scored = score_lines(with_tags(lines).where(tag.isNotNull()), rules)
-    regions = Lookup(rules.tables.region_dim, F.col("region"), "region")
-    checked = regions.first_entry(scored.withColumn("_tag", F.array(tag)), F.col("_tag"), "_known")
-    return checked.withColumn("region", F.col("_known.region")).drop("_tag", "_known")
+    reported = as_array(rules.tables.region_dim.select("region")).region
+    return scored.withColumn("region", F.when(F.array_contains(reported, tag), tag))
 
 
 def funnel(messages: DataFrame, rules: Rules) -> DataFrame:

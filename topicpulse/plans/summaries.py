@@ -18,6 +18,7 @@ from topicpulse.sources.schemas import NATIONAL, REGIONAL
 from topicpulse.sources.tables import Tables
 from topicpulse.storage.workspace import materialize, new_run_folder
 
+# The region, the keys and the form that are reported unless the caller chooses others.
 DEFAULT_REGION = "IN"
 DEFAULT_KEYS = ("Lanterns", "Wardens", "OMA", "IN_Lanterns", "BW_OMA", "QV_OMA")
 DEFAULT_FORM_FIELDS = {"Lanterns": "lantern", "Wardens": "warden", "OMA": "oma"}

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topicpulse.functions.valence import ENGLISH_NEGATORS, MODIFIER, NEGATOR
 from topicpulse.operators.frames import as_table
 from topicpulse.sources.schemas import SCHEMAS
 
@@ -50,9 +51,18 @@ PROVINCES = [
     ("SASK", "Saskatchewan", "saskatchewan sask"),
 ]
 
+# Common English words that strengthen or weaken the next, by the amount that they do.
+MODIFIERS = {
+    0.293: "absolutely completely deeply extremely highly hugely really so totally utterly very",
+    -0.293: "almost barely kinda less marginally partly scarcely slightly somewhat sorta",
+}
+
 
 def canada_2019(spark: SparkSession) -> dict[str, DataFrame]:
-    """Every dictionary but the lexicon, by table name, as `Tables` takes them."""
+    """The dictionaries by table name, as `Tables` takes them.
+
+    The lexicon has only modifiers and negators. Load opinion words into it with `LexiconStore`.
+    """
     terms = [(term, party) for party, listed in PARTY_TERMS.items() for term in listed.split(", ")]
     aliases = [(alias, code) for code, _, listed in PROVINCES for alias in listed.split()]
     tables = {
@@ -61,5 +71,9 @@ def canada_2019(spark: SparkSession) -> dict[str, DataFrame]:
         "region_dim": [(code, name) for code, name, _ in PROVINCES],
         "region_aliases": [(priority, *entry) for priority, entry in enumerate(aliases)],
         "region_gate": [[part.lower()] for code, name, _ in PROVINCES for part in (name, code)],
+        "lexicon": [
+            *((word, MODIFIER, by) for by, listed in MODIFIERS.items() for word in listed.split()),
+            *((word, NEGATOR, 0.0) for word in ENGLISH_NEGATORS),
+        ],
     }
     return {name: as_table(spark, rows, SCHEMAS[name]) for name, rows in tables.items()}

@@ -11,9 +11,14 @@ from pyspark.sql.types import LongType, StructType
 from topicpulse.operators.frames import as_table
 from topicpulse.storage.folders import Folder
 
+# A `MergedTable` of up to this size is rewritten in every batch.
+REWRITE_BYTES = 32 << 20
+# A larger one is rewritten when this many batches of changes have piled up.
+MAX_PENDING = 500
+
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
-# Reduces rows that may repeat a key to one row per key.
+# Reduces rows that may repeat a key to one row per key, with the same columns.
 Combine = Callable[[DataFrame], DataFrame]
 
 
@@ -21,8 +26,10 @@ class VersionedTable:
     """A table whose versions lie side by side, each in a folder `root/<column>=N`.
 
     A version counts only once Spark has marked it complete, so readers never see half of one.
-    Writing a number again replaces that version and no other. With `keep`, this object retires
-    the versions that it created itself once they are that many writes old.
+    Writing a number again replaces that version and no other.
+
+    With `keep`, this object removes the versions that it created itself once they are that far
+    behind. It always spares the last two, since a replay builds on the one before.
     """
 
     def __init__(
@@ -33,14 +40,12 @@ class VersionedTable:
         column: str = "batch_id",
         keep: int | None = None,
     ):
-        if keep is not None and keep < 2:
-            raise ValueError("keep at least two versions, since a replay builds on the one before")
+        self.schema = StructType.fromDDL(schema)
         self._spark = spark
         self._root = Folder(spark, root)
-        self._schema = StructType.fromDDL(schema)
         self._column = column
         self._keep = keep
-        self._created: deque[Folder] = deque()
+        self._created: deque[int] = deque()
 
     def versions(self, after: int | None = None) -> list[int]:
         """The numbers of the complete versions, or of those above `after`, in ascending order."""
@@ -53,12 +58,15 @@ class VersionedTable:
         candidates = (n for n in numbers if before is None or n < before)
         return next(filter(self._is_complete, candidates), None)
 
+    def size(self, version: int) -> int:
+        """The stored bytes of one version."""
+        return self._folder(version).size()
+
     def read(self, version: int | None) -> DataFrame:
         """The rows of one version. None gives no rows."""
         if version is None:
-            return as_table(self._spark, [], self._schema)
-        rows = self._spark.read.schema(self._schema).parquet(self._folder(version).path)
-        return rows.select(*self._schema.names)
+            return as_table(self._spark, [], self.schema)
+        return self._spark.read.schema(self.schema).parquet(self._folder(version).path)
 
     def latest(self) -> DataFrame:
         """The rows of the newest version, or no rows before the first."""
@@ -66,7 +74,7 @@ class VersionedTable:
 
     def history(self, versions: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given versions, by default all, each with its version number."""
-        schema = StructType(self._schema.fields.copy()).add(self._column, LongType())
+        schema = StructType(self.schema.fields.copy()).add(self._column, LongType())
         paths = [self._folder(n).path for n in (self.versions() if versions is None else versions)]
         if not paths:
             return as_table(self._spark, [], schema)
@@ -76,17 +84,12 @@ class VersionedTable:
         """Store `rows` as that version."""
         folder = self._folder(version)
         is_new = not folder.exists()
-        writer = rows.select(*self._schema.names).write.option(_MARK_SUCCESS, "true")
+        writer = rows.select(*self.schema.names).write.option(_MARK_SUCCESS, "true")
         writer.parquet(folder.path, mode="errorifexists" if is_new else "overwrite")
         if is_new and self._keep is not None:
-            self._created.append(folder)
-            if len(self._created) > self._keep:
-                self._created.popleft().remove()
-
-    def merge(self, changes: DataFrame, version: int, combine: Combine) -> None:
-        """Upsert: store the preceding version combined with `changes`. A replay counts once."""
-        previous = self.read(self.latest_version(before=version))
-        self.write(combine(changes.select(*previous.columns).union(previous)), version)
+            self._created.append(version)
+            while len(self._created) > 2 and self._created[0] <= version - self._keep:
+                self._folder(self._created.popleft()).remove()
 
     def _folder(self, version: int) -> Folder:
         return self._root / f"{self._column}={version}"
@@ -95,36 +98,41 @@ class VersionedTable:
         return (self._folder(version) / "_SUCCESS").exists()
 
 
-class GrowingTable:
-    """An aggregate with too many keys to rewrite in every batch.
+class MergedTable:
+    """A keyed table into which each batch of a stream is upserted by `combine`.
 
-    Each batch stores only its own partial aggregate. Every `rollup_every` batches these are
-    combined into a rollup, so a reader never opens more than one rollup and that many parts.
+    While the table is small, every batch writes a new whole version. Once that would take too
+    long, a batch stores only its own changes, and readers apply them until the next rewrite.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, combine: Combine, rollup_every: int = 500
+        self, spark: SparkSession, root: str, schema: str, combine: Combine, keep: int | None = None
     ):
-        self._parts = VersionedTable(spark, f"{root}/parts", schema, keep=2 * rollup_every)
-        self._rollups = VersionedTable(spark, f"{root}/rollups", schema, keep=2)
+        self._wholes = VersionedTable(spark, f"{root}/whole", schema, keep=keep)
+        outlast = None if keep is None else keep + 2 * MAX_PENDING
+        self._changes = VersionedTable(spark, f"{root}/changes", schema, keep=outlast)
         self._combine = combine
-        self._rollup_every = rollup_every
 
     def latest_version(self) -> int | None:
-        """The last batch that was added, or None."""
-        return self._parts.latest_version()
-
-    def add(self, partial: DataFrame, batch_id: int) -> None:
-        """Store one batch's partial aggregate. A replay replaces it."""
-        self._parts.write(partial, batch_id)
-        if (batch_id + 1) % self._rollup_every == 0:
-            previous = self._rollups.latest_version(before=batch_id)
-            self._rollups.write(self._since(previous), batch_id)
+        """The batch that last rewrote the table, or None if there has been no batch."""
+        return self._wholes.latest_version()
 
     def latest(self) -> DataFrame:
-        """The aggregate over all batches so far."""
-        return self._since(self._rollups.latest_version())
-
-    def _since(self, rollup: int | None) -> DataFrame:
-        parts = self._parts.history(self._parts.versions(after=rollup)).drop("batch_id")
-        return self._combine(self._rollups.read(rollup).unionByName(parts))
+        """The table after all batches so far."""
+        whole = self.latest_version()
+        pending = self._changes.versions(after=whole)
+        return self._combine(self._rows(whole, pending)) if pending else self._wholes.read(whole)
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        """Merge one batch in. It builds only on earlier batches, so a replay counts once."""
+        changes = changes.select(*self._wholes.schema.names)
+        whole = self._wholes.latest_version(before=batch_id)
+        pending = [number for number in self._changes.versions(after=whole) if number < batch_id]
+        is_small = whole is None or self._wholes.size(whole) <= REWRITE_BYTES
+        if is_small or len(pending) >= MAX_PENDING:
+            self._wholes.write(self._combine(changes.union(self._rows(whole, pending))), batch_id)
+        else:
+            self._changes.write(self._combine(changes), batch_id)
+
+    def _rows(self, whole: int | None, pending: list[int]) -> DataFrame:
+        return self._wholes.read(whole).union(self._changes.history(pending).drop("batch_id"))

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from topicpulse.rules import Rules
 from topicpulse.session import SHUFFLE_PARTITIONS, partition_count, session_settings
 from topicpulse.storage.folders import Folder
-from topicpulse.storage.versions import Combine, GrowingTable, VersionedTable
+from topicpulse.storage.versions import Combine, MergedTable, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +27,7 @@ class Run:
 
     `checkpoint` holds the job's progress and state, and must be its own. `interval` is the time
     between batches. `keep_going` logs a failure to store or publish a snapshot instead of
-    stopping. `keep` is how many of the snapshots that this run writes stay, or None for all.
+    stopping. `keep` is for how many batches this run's snapshots stay, or None for good.
     """
 
     output: str
@@ -44,7 +44,7 @@ class StreamJob(ABC):
         self.rules = rules
         self.run = run
         self.spark = rules.tables.spark
-        self._outputs: list[VersionedTable | GrowingTable] = []
+        self._outputs: list[VersionedTable | MergedTable] = []
 
     def start(self, source: DataFrame) -> StreamingQuery:
         """Start or resume the job on the stream `source`. It runs until it is stopped."""
@@ -78,8 +78,8 @@ class StreamJob(ABC):
         self._outputs.append(table)
         return table
 
-    def _growing(self, name: str, schema: str, combine: Combine) -> GrowingTable:
-        table = GrowingTable(self.spark, f"{self.run.output}/{name}", schema, combine)
+    def _merged(self, name: str, schema: str, combine: Combine) -> MergedTable:
+        table = MergedTable(self.spark, f"{self.run.output}/{name}", schema, combine, self.run.keep)
         self._outputs.append(table)
         return table
 

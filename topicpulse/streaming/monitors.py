@@ -1,7 +1,7 @@
 """Jobs whose keys grow with the data: authors, hashtags and dashboards.
 
 Without a watermark, a state store would have to hold every such key for good. These jobs instead
-reduce each batch on its own and merge the outcome into a stored table.
+reduce each batch on its own and upsert the outcome into a stored table.
 """
 
 from __future__ import annotations
@@ -27,13 +27,13 @@ class AuthorBursts(StreamJob):
         self, rules: Rules, run: Run, pause: int = bursts.DEFAULT_PAUSE_SECONDS, min_posts: int = 3
     ):
         super().__init__(rules, run)
-        self._merge = partial(bursts.merge_fragments, pause=pause)
+        merge = partial(bursts.merge_fragments, pause=pause)
         self._join = partial(bursts.join_bursts, pause=pause, min_posts=min_posts)
         schema = (
             "author_id bigint, topic string, first_ts timestamp, last_ts timestamp, "
             "post_count bigint, polarity_sum bigint"
         )
-        self._fragments = self._growing("fragments", schema, self._merge)
+        self._fragments = self._merged("fragments", schema, merge)
 
     def result(self) -> DataFrame:
         """Every burst so far, open ones included. A late post may since have joined two."""
@@ -41,10 +41,7 @@ class AuthorBursts(StreamJob):
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         fragments = bursts.as_fragments(self.rules.score(source))
-        return fragments.writeStream.foreachBatch(self._on_batch)
-
-    def _on_batch(self, fragments: DataFrame, batch_id: int) -> None:
-        self._fragments.add(self._merge(fragments), batch_id)
+        return fragments.writeStream.foreachBatch(self._fragments.upsert)
 
 
 class TrendingHashtags(StreamJob):
@@ -53,7 +50,7 @@ class TrendingHashtags(StreamJob):
     def __init__(self, rules: Rules, run: Run, count: int = 5):
         super().__init__(rules, run)
         self._count = count
-        self._hourly = self._growing(
+        self._hourly = self._merged(
             "hourly",
             "hour_start timestamp, hashtag string, post_count bigint",
             lambda counts: counts.groupBy("hour_start", "hashtag").agg(*sums("post_count")),
@@ -68,7 +65,7 @@ class TrendingHashtags(StreamJob):
         return relevant.writeStream.foreachBatch(self._on_batch)
 
     def _on_batch(self, relevant: DataFrame, batch_id: int) -> None:
-        self._hourly.add(hashtags.hourly_counts(relevant, self.rules.tables.keywords), batch_id)
+        self._hourly.upsert(hashtags.hourly_counts(relevant, self.rules.tables.keywords), batch_id)
 
 
 class LatestSnapshots(StreamJob):
@@ -80,10 +77,11 @@ class LatestSnapshots(StreamJob):
     def __init__(self, rules: Rules, run: Run):
         super().__init__(rules, run)
         self._decoder = PayloadDecoder(rules.tables.topic_dim, rules.tables.region_dim)
-        self._held = self._versioned(
+        self._held = self._merged(
             "latest",
             "dashboard_id bigint, channel string, payload_id bigint, received_at timestamp, "
             "cells array<struct<region: string, topic: string, sentiment: double>>",
+            lambda snapshots: newest(snapshots, *RECEIVER),
         )
 
     def result(self) -> DataFrame:
@@ -95,5 +93,4 @@ class LatestSnapshots(StreamJob):
         return self._decoder.keep_accepted(source).writeStream.foreachBatch(self._on_batch)
 
     def _on_batch(self, accepted: DataFrame, batch_id: int) -> None:
-        winners = self._decoder.decode(newest(accepted, *RECEIVER))
-        self._held.merge(winners, batch_id, lambda snapshots: newest(snapshots, *RECEIVER))
+        self._held.upsert(self._decoder.decode(newest(accepted, *RECEIVER)), batch_id)

@@ -78,11 +78,13 @@ class DistinctTotals(StreamJob):
 
     def __init__(self, rules: Rules, run: Run):
         super().__init__(rules, run)
-        self._snapshots = self._versioned("totals", f"topic string, {TOTALS_SCHEMA}")
+        self._totals = self._merged(
+            "totals", f"topic string, {TOTALS_SCHEMA}", lambda totals: add_totals(totals, "topic")
+        )
 
     def result(self) -> DataFrame:
         """The totals of every topic seen so far."""
-        return self._snapshots.latest()
+        return self._totals.latest()
 
     def _settings(self) -> dict[str, str]:
         return super()._settings() | _STATE_ON_DISK
@@ -96,8 +98,8 @@ class DistinctTotals(StreamJob):
         return sightings.writeStream.outputMode("update").foreachBatch(self._on_batch)
 
     def _on_batch(self, sightings: DataFrame, batch_id: int) -> None:
-        new = sentiment_totals(sightings.where(F.col("first_seen") == F.col("last_seen")), "topic")
-        self._snapshots.merge(new, batch_id, lambda totals: add_totals(totals, "topic"))
+        new = sightings.where(F.col("first_seen") == F.col("last_seen"))
+        self._totals.upsert(sentiment_totals(new, "topic"), batch_id)
 
 
 class BackfilledTotals(SnapshotJob):
