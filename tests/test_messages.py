@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import random
 
 from tests import naive
 from tests.support import at, frame, rows_of
+from topicpulse.functions.documents import MAX_DEPTH
 from topicpulse.operators import relay
 from topicpulse.operators.messages import parse_posts, rejected_messages
 
@@ -74,6 +76,21 @@ def test_reasons_agree_with_a_strict_parser(spark):
     assert rows_of(parse_posts(feed), "message_id") == posts
 
 
+def test_deeply_nested_members_do_not_stop_the_job(spark):
+    def nested(depth):
+        return '{"text":' * depth + "1" + "}" * depth
+
+    cases = {
+        nested(MAX_DEPTH): "bad_text",
+        nested(MAX_DEPTH + 1): "not_json",
+        nested(995): "not_json",
+        "[" * 9999: "not_json",
+        json.dumps({"text": '\\"' + "[" * 2000, "wide": [[]] * 2000}): "no_user",
+    }
+    rejected = rejected_messages(messages(spark, list(cases) * 200).repartition(2))
+    assert rows_of(rejected, "message_id", "reason") == list(enumerate([*cases.values()] * 200))
+
+
 def test_members_of_another_type_are_null(spark):
     ids = {"-7": -7, '"7"': None, "7.0": None, "7e0": None, "true": None, "9" * 20: None}
     values = [f'{{"text":"a","id":{one},"lang":{one},"user":{{"id":{one}}}}}' for one in ids]

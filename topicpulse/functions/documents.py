@@ -12,6 +12,24 @@ from pyspark.sql import types as T
 
 # An ISO 8601 date and time with an offset. Without the offset it would name no instant.
 _INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_STRING = r'(?s)"[^"\\]*+(?:\\.?[^"\\]*+)*+"?'
+
+# Spark walks JSON recursively, and from about twice this depth overflows the executor's stack.
+MAX_DEPTH = 400
+
+
+def is_too_deep(text: Column) -> Column:
+    """Whether JSON `text` nests more than `MAX_DEPTH` levels. Few texts need a close look."""
+    unbracketed = F.replace(F.replace(text, F.lit("{")), F.lit("["))
+    could_be = F.octet_length(text) - F.octet_length(unbracketed) > MAX_DEPTH
+    brackets = F.regexp_extract_all(F.regexp_replace(text, _STRING, ""), F.lit(r"[\[\]{}]"), 0)
+
+    def step(depth: Column, bracket: Column) -> Column:
+        change = F.when(depth > MAX_DEPTH, 0).when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return depth + change
+
+    is_long = F.octet_length(text) > 2 * MAX_DEPTH
+    return is_long & could_be & (F.aggregate(brackets, F.lit(0), step) > MAX_DEPTH)
 
 
 def loose(schema: T.DataType) -> T.DataType:
@@ -34,5 +52,9 @@ def strictly(value: Column, schema: T.DataType) -> Column:
         instant = F.regexp_extract(strictly(value, T.StringType()), _INSTANT, 0)
         with_seconds = F.regexp_replace(instant, r"\A(.{16})(?!:)", "$1:00")
         return with_seconds.try_cast(schema)
-    is_right_type = F.schema_of_variant(value) == schema.simpleString().upper()
-    return F.when(is_right_type, value.try_cast(schema))
+    if isinstance(schema, T.StringType):
+        # Any value can be cast to a string, but only a string to bytes.
+        return value.try_cast("binary").cast("string")
+    # The cast goes first, because naming the type of a deeply nested value overflows the stack.
+    number = value.try_cast(schema)
+    return F.when(number.isNotNull() & (F.schema_of_variant(value) == "BIGINT"), number)

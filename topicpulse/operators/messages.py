@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
-from topicpulse.functions.documents import loose, strictly
+from topicpulse.functions.documents import is_too_deep, loose, strictly
 from topicpulse.operators.frames import with_column_once
 from topicpulse.sources.schemas import REGIONAL
 
@@ -45,9 +45,9 @@ def with_document(rows: DataFrame, text: Column, shape: str) -> DataFrame:
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     whole = F.try_variant_get("_json", "$[1]", "bigint") == seal
     content = F.when(whole, F.array(F.try_variant_get("_json", "$[0]", shape)))
-    parsed = with_column_once(rows.withColumn("_json", F.try_parse_json(sealed)), "_json", content)
+    parsed = rows.withColumn("_json", F.when(~is_too_deep(text), F.try_parse_json(sealed)))
     outcome = {"well_formed": F.col("_json").isNotNull(), "document": F.get("_json", 0)}
-    return parsed.withColumns(outcome).drop("_json")
+    return with_column_once(parsed, "_json", content).withColumns(outcome).drop("_json")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
