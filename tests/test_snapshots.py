@@ -40,7 +40,7 @@ def test_the_highest_positive_mean_leads_and_ties_follow_the_rank(spark, rules):
     }
     rows = [(n, *cell) for n, means in enumerate(cases) for cell in zip(PARTIES, means)]
     means = as_table(spark, rows, "region int, topic string, sentiment double")
-    leaders = totals.leaders(means, rules.tables.topic_dim, "region")
+    leaders = totals.leaders(means.join(rules.tables.topic_dim, "topic"), "region")
     found = [row[1:] for row in rows_of(leaders, "region", "leader", "leader_code")]
     assert found == list(cases.values())
 

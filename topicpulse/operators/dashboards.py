@@ -15,6 +15,7 @@ from topicpulse.functions.leaders import leader_columns, standing
 from topicpulse.operators.frames import as_array, constant, for_each
 from topicpulse.operators.payloads import PayloadDecoder
 from topicpulse.operators.sequences import block_of, cut_stretches, with_next
+from topicpulse.operators.totals import RANKS
 from topicpulse.sources.schemas import NATIONAL, REGIONAL
 from topicpulse.storage.workspace import materialize
 
@@ -43,7 +44,7 @@ def trend_lines(payloads: DataFrame, decoder: PayloadDecoder, channel: str) -> D
 
 def leader_maps(payloads: DataFrame, topics: DataFrame, regions: DataFrame) -> DataFrame:
     """One row per regional dashboard, tick and region, with the leader in the payload shown."""
-    known = as_array(topics.select("topic", "tie_rank", "leader_code"))
+    known = as_array(topics.select(*RANKS))
     by_name = F.map_from_arrays(known.topic, known)
     claims = F.transform(
         F.filter("cells", lambda cell: cell.region == F.col("region")),

@@ -14,8 +14,8 @@ from topicpulse.storage.workspace import materialize
 
 # A dictionary of up to this many entries travels inside the plan.
 INLINE_LIMIT = 500_000
-# Up to this many entries, testing each in generated code beats hashing every word of the row.
-SCAN_LIMIT = 32
+# Up to this many entries, searching the row for each beats looking up every word of the row.
+SCAN_LIMIT = 64
 
 _WORDS_PER_BUCKET = 4
 # Punctuation, which no cleaned word can hold.
@@ -52,12 +52,14 @@ class Lookup:
 
     def first_entry(self, rows: DataFrame, words: Column, name: str) -> DataFrame:
         """Add the smallest entry, in the order of its fields, whose word is among `words`."""
-        if not self._inline or len(self._inline) > SCAN_LIMIT:
+        if self._inline is None or len(self._inline) > SCAN_LIMIT:
             return self.all_entries(rows, words, name).withColumn(name, F.array_min(name))
         ordered = sorted(self._inline)
+        listed = constant([row["_word"] for row in ordered], "array<string>")
         entries = [dict(zip(self._fields, row)) for row in ordered]
-        tests = (F.when(F.array_contains(words, row["_word"]), n) for n, row in enumerate(ordered))
-        first = F.get(constant(entries, ArrayType(self._entry_type)), F.coalesce(*tests))
+        # An intersection keeps the order of its first array.
+        place = F.array_position(listed, F.get(F.array_intersect(listed, words), 0)).cast("int")
+        first = F.element_at(constant(entries, ArrayType(self._entry_type)), place)
         return with_column_once(rows, name, first)
 
     def _per_word(self, rows: DataFrame, words: Column, name: str, unique: bool) -> DataFrame:

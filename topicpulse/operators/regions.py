@@ -35,7 +35,7 @@ class Gate:
         rows = rows.withColumn("normalized", normalize_location(F.col("location")))
         if self._few is None:
             return self._check_by_lookup(rows)
-        tests = (F.col("normalized").contains(row.fragment) for row in self._few)
+        tests = map(F.col("normalized").contains, (row.fragment for row in self._few))
         return rows.withColumn("gate_open", reduce(operator.or_, tests, F.lit(False)))
 
     def _check_by_lookup(self, rows: DataFrame) -> DataFrame:
@@ -60,10 +60,10 @@ class AliasResolver:
 
     def resolve(self, rows: DataFrame) -> DataFrame:
         """From `location`, add `normalized`, `gate_open` and `region`."""
-        split = self._gate.check(rows).withColumn("_words", split_words(F.col("normalized")))
-        named = self._aliases.first_entry(split, F.col("_words"), "_alias")
+        words = split_words(F.col("normalized"))
+        named = self._aliases.first_entry(self._gate.check(rows), words, "_alias")
         region = F.when(F.col("gate_open"), F.col("_alias.region"))
-        return with_column_once(named, "region", region).drop("_words", "_alias")
+        return with_column_once(named, "region", region).drop("_alias")
 
     def with_aliases(self, resolved: DataFrame) -> DataFrame:
         """From `normalized`, add `aliases`: every matching `(priority, region)`, gate or not."""

@@ -40,7 +40,7 @@ def cascades(posts: DataFrame, rules: Rules) -> DataFrame:
     """
     nodes = materialize(first_deliveries(rules.score_keeping_all(posts), "parent_id", "polarity"))
     captured = nodes.select(F.col("post_id").alias("parent_id"))
-    links = nodes.join(captured, "parent_id", "left_semi")
+    links = materialize(nodes.drop("polarity").join(captured, "parent_id", "left_semi"))
     return (
         nodes.join(climb(links, "post_id", "parent_id"), "post_id", "left")
         .groupBy(F.coalesce("root", "post_id").alias("root_id"))

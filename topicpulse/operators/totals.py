@@ -18,6 +18,7 @@ ALL = "ALL"
 NO_REGION = "NONE"
 
 TOTALS = ("polarity_sum", "post_count", "sentiment")
+RANKS = ("topic", "tie_rank", "leader_code")
 
 
 def mean_polarity(
@@ -65,6 +66,11 @@ def grid_cells(regions: DataFrame, topics: DataFrame) -> DataFrame:
     return for_each(regions.select("region", "region_name"), topics.select("topic"))
 
 
+def ranked_cells(regions: DataFrame, topics: DataFrame) -> DataFrame:
+    """The `grid_cells` with the `RANKS` that decide who leads."""
+    return for_each(regions.select("region", "region_name"), topics.select(*RANKS))
+
+
 def fill_topics(figures: DataFrame, topics: DataFrame) -> DataFrame:
     """Every row of `topics` with its figures, or zeros. Other topics are left out."""
     return topics.join(figures, "topic", "left").fillna(0)
@@ -75,27 +81,26 @@ def fill_grid(figures: DataFrame, cells: DataFrame) -> DataFrame:
     return cells.join(figures, ["region", "topic"], "left").fillna(0)
 
 
-def leaders(means: DataFrame, topics: DataFrame, *keys: str) -> DataFrame:
-    """For each combination of `keys`, the `best_sentiment`, its `leader` and the `leader_code`."""
+def leaders(means: DataFrame, *keys: str) -> DataFrame:
+    """For each combination of `keys`, the `best_sentiment`, its `leader` and the `leader_code`.
+
+    `means` has the `RANKS` of each topic next to its `sentiment`.
+    """
     return (
-        _with_standing(means, topics)
-        .groupBy(*keys)
-        .agg(F.max("sentiment").alias("best_sentiment"), F.min("standing").alias("best"))
+        means.groupBy(*keys)
+        .agg(F.max("sentiment").alias("best_sentiment"), _best_standing().alias("best"))
         .select(*keys, "best_sentiment", *leader_columns(F.col("best")))
     )
 
 
-def with_leader(grid: DataFrame, topics: DataFrame) -> DataFrame:
-    """Add each region's `leader` and `leader_code` to all of its cells."""
-    best = F.min("standing").over(Window.partitionBy("region"))
-    ranked = _with_standing(grid, topics).withColumn("best", best)
-    return ranked.select(*grid.columns, *leader_columns(F.col("best")))
+def with_leader(grid: DataFrame) -> DataFrame:
+    """Give every row of a filled `ranked_cells` its region's `leader` and `leader_code`."""
+    ranked = grid.withColumn("best", _best_standing().over(Window.partitionBy("region")))
+    return ranked.select("region", "topic", "region_name", *TOTALS, *leader_columns(F.col("best")))
 
 
-def _with_standing(means: DataFrame, topics: DataFrame) -> DataFrame:
-    ranks = topics.select("topic", "tie_rank", "leader_code")
-    claim = standing(F.col("sentiment"), F.struct(*ranks.columns))
-    return means.join(ranks, "topic").withColumn("standing", claim)
+def _best_standing() -> Column:
+    return F.min(standing(F.col("sentiment"), F.struct(*RANKS)))
 
 
 def keyed_by_cell(totals: DataFrame) -> DataFrame:

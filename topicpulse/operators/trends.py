@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from topicpulse.functions.clock import next_tick, period_start
 from topicpulse.operators.frames import for_each, spread_by
 from topicpulse.operators.sequences import BLOCK_LENGTH, block_of
-from topicpulse.operators.totals import leaders, mean_polarity, sentiment_totals, sums
+from topicpulse.operators.totals import RANKS, leaders, mean_polarity, sentiment_totals, sums
 from topicpulse.storage.workspace import materialize
 
 _SUMS = ("polarity_sum", "post_count")
@@ -64,8 +64,9 @@ class Timeline:
             .drop("source")
         )
         in_block = Window.partitionBy("region", "block").orderBy("tick")
+        means = self._running(for_all_topics, "region").join(topics.select(*RANKS), "topic")
         return (
-            leaders(self._running(for_all_topics, "region"), topics, "region", "block", "tick")
+            leaders(means, "region", "block", "tick")
             .withColumn("previous_code", F.lag("leader_code").over(in_block))
             .where(F.col("previous_code") != F.col("leader_code"))
             .select("region", self._instant(), "previous_code", "leader_code", "leader")

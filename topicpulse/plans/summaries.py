@@ -61,7 +61,9 @@ def region_topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_topic_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net sentiment of every reported region and topic, with zeros for the empty cells."""
-    return _grid(Tables(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    cells = totals.grid_cells(tables.region_dim, tables.topic_dim)
+    return totals.fill_grid(_cell_totals(tables), cells)
 
 
 def region_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +86,8 @@ def region_slice(spark: SparkSession, data_dir: str, region: str = DEFAULT_REGIO
 def region_leader(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic that leads in each region, with its code on the map."""
     tables = Tables(spark, data_dir)
-    return totals.leaders(_grid(tables), tables.topic_dim, "region", "region_name")
+    cells = totals.ranked_cells(tables.region_dim, tables.topic_dim)
+    return totals.leaders(totals.fill_grid(_cell_totals(tables), cells), "region", "region_name")
 
 
 def region_snapshot_nested(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,11 +161,6 @@ def _cell_totals(tables: Tables) -> DataFrame:
     return totals.sentiment_totals(_located_scores(tables), "region", "topic")
 
 
-def _grid(tables: Tables) -> DataFrame:
-    cells = totals.grid_cells(tables.region_dim, tables.topic_dim)
-    return totals.fill_grid(_cell_totals(tables), cells)
-
-
 def _regional_timeline(tables: Tables) -> Timeline:
     lines = totals.grid_cells(tables.region_dim, tables.topic_dim).drop("region_name")
     return Timeline(_located_scores(tables), lines, REFRESH_SECONDS[REGIONAL])

@@ -14,8 +14,8 @@ from topicpulse.operators.totals import (
     add_totals,
     fill_grid,
     fill_topics,
-    grid_cells,
     keyed_by_cell,
+    ranked_cells,
     sentiment_totals,
     with_leader,
 )
@@ -98,7 +98,7 @@ class RegionalJob(SnapshotJob):
     def __init__(self, rules: Rules, run: Run, outlets: Outlets = Outlets()):
         super().__init__(rules, run)
         self._outlets = outlets
-        self._cells = grid_cells(rules.tables.region_dim, rules.tables.topic_dim)
+        self._cells = ranked_cells(rules.tables.region_dim, rules.tables.topic_dim)
         self._snapshots = self._versioned("regional", REGIONAL_SCHEMA)
 
     def result(self) -> DataFrame:
@@ -112,9 +112,9 @@ class RegionalJob(SnapshotJob):
         return sentiment_totals(self._scored(source), "region", "topic")
 
     def _output(self, totals: DataFrame, batch_id: int) -> None:
-        grid = with_leader(fill_grid(totals, self._cells), self.rules.tables.topic_dim)
-        self._snapshots.write(grid, batch_id)
-        stored = self._snapshots.read(batch_id)
+        # The grid fits in one message. Keeping it in one partition saves three shuffles per batch.
+        self._snapshots.write(with_leader(fill_grid(totals, self._cells).coalesce(1)), batch_id)
+        stored = self._snapshots.read(batch_id).coalesce(1)
         means = keyed_by_cell(stored.where(F.col("post_count") > 0))
         document = snapshots.encode_document(snapshots.nest_by_region(stored))
         self._outlets.announce(batch_id, means, snapshots.JSON_CONTENT_TYPE, document)
@@ -144,7 +144,7 @@ class BothVariants(SnapshotJob):
 
     def __init__(self, rules: Rules, run: Run):
         super().__init__(rules, run)
-        self._cells = grid_cells(rules.tables.region_dim, rules.tables.topic_dim)
+        self._cells = ranked_cells(rules.tables.region_dim, rules.tables.topic_dim)
         self._national = self._versioned("national", NATIONAL_SCHEMA)
         self._regional = self._versioned("regional", REGIONAL_SCHEMA)
 
@@ -159,4 +159,4 @@ class BothVariants(SnapshotJob):
     def _output(self, totals: DataFrame, batch_id: int) -> None:
         topics = self.rules.tables.topic_dim
         self._national.write(fill_topics(add_totals(totals, "topic"), topics), batch_id)
-        self._regional.write(with_leader(fill_grid(totals, self._cells), topics), batch_id)
+        self._regional.write(with_leader(fill_grid(totals, self._cells)), batch_id)
