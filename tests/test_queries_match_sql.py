@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -125,8 +126,22 @@ def data_dir(sample_data, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The pending result of each selected query. One small query cannot keep the cores busy."""
+
+    def run(query):
+        return query(spark.newSession(), data_dir).toArrow()
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    queries = [test.callspec.params["query"] for test in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {query: pool.submit(run, query) for query in queries}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_returns_what_its_statement_does(spark, data_dir, query):
+def test_query_returns_what_its_statement_does(results, data_dir, query):
     expected = run_sql(STATEMENTS[query], data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(results[query].result(), expected)

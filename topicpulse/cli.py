@@ -5,11 +5,15 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import signal
+import threading
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from topicpulse.batch import exports
 from topicpulse.batch.daily_totals import DailyTotals
@@ -63,7 +67,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("topicpulse").setLevel(logging.INFO)
-    options.action(SparkSession.getActiveSession() or build_session(), options)
+    try:
+        options.action(SparkSession.getActiveSession() or build_session(), options)
+    except AnalysisException as error:
+        raise SystemExit(f"topicpulse: {error.getMessage()}") from error
+    except FileExistsError as error:
+        raise SystemExit(f"topicpulse: {error}") from error
 
 
 def build_parser() -> Parser:
@@ -156,7 +165,17 @@ def _stream(
     if options.once:
         job.catch_up(source).show(truncate=80)
     else:
-        job.start(source).awaitTermination()
+        _run_until_signalled(job.start(source))
+
+
+def _run_until_signalled(query: StreamingQuery) -> None:
+    """Wait for Ctrl-C or SIGTERM. The next start repeats a batch that was under way."""
+    signalled = threading.Event()
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: signalled.set())
+    while not query.awaitTermination(timeout=1):
+        if signalled.is_set():
+            query.stop()
 
 
 def _build_job(kind: type[StreamJob], spark: SparkSession, options: Options) -> StreamJob:
