@@ -35,7 +35,7 @@ def test_the_topic_model_beats_guessing(spark, sample_data):
 def test_the_region_model_beats_guessing(spark, sample_data):
     result = learning.learned_region(spark, str(sample_data / "sf0.1"))
     unseen = result.where("NOT in_training AND known_region IS NOT NULL")
-    assert gain_over_guessing(rows_of(unseen, "known_region", "predicted_region")) > 0.14
+    assert gain_over_guessing(rows_of(unseen, "known_region", "predicted_region")) > 0.25
 
 
 def test_learned_valences_have_the_lexicons_signs(spark, sample_data):

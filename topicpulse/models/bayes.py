@@ -16,8 +16,8 @@ from topicpulse.storage.workspace import materialize
 
 # The feature that every example has once. Its weights are the priors.
 _BIAS = ""
-# A feature starts as if seen this many times without favouring a class, which tames rare ones.
-_SMOOTHING = 5.0
+# Added to every count, so that a class which a feature was never seen in stays possible.
+_SMOOTHING = 0.5
 # Weights are whole millionths, so that their sum does not depend on the order of addition.
 _WEIGHT_SCALE = 1_000_000
 
@@ -43,18 +43,15 @@ class NaiveBayes:
         per_class = counts.groupBy("label").agg(F.sum("uses").alias("mass"))
         masses = sorted(collect_dimension(per_class))
         total_mass = sum(mass for _, mass in masses)
-
-        def weight(name: str | int, mass: int) -> Column:
-            own = F.sum(F.when(F.col("label") == name, F.col("uses")).otherwise(0))
-            lift = (own * (total_mass / mass) + _SMOOTHING) / (F.sum("uses") + _SMOOTHING)
-            odds = F.when(F.col("feature") == _BIAS, own).otherwise(lift)
-            return (F.log(odds) * _WEIGHT_SCALE).cast("bigint")
-
-        weights = F.array(*(weight(*entry) for entry in masses)).cast("array<bigint>")
-        return cls(
-            as_table(features.sparkSession, masses, per_class.schema).select("label"),
-            materialize(counts.groupBy("feature").agg(weights.alias("weights"))),
+        shares = constant([mass / total_mass for _, mass in masses], "array<double>")
+        seen = (F.sum((F.col("label") == name).cast("int") * F.col("uses")) for name, _ in masses)
+        per_class_uses = counts.groupBy("feature").agg(
+            F.array(*seen).cast("array<double>").alias("seen"), F.sum("uses").alias("uses")
         )
+        expected = F.transform(shares, lambda share: share * F.col("uses"))
+        weights = per_class_uses.withColumn("expected", expected).select("feature", _weights())
+        classes = as_table(features.sparkSession, masses, per_class.schema).select("label")
+        return cls(classes, materialize(weights))
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> NaiveBayes:
@@ -85,3 +82,27 @@ class NaiveBayes:
             .agg(scores.alias("scores"))
             .select(*keys, prediction.alias("prediction"))
         )
+
+
+def _weights() -> Column:
+    """A feature's `weights`, from its uses per class as `seen` and as `expected` by chance.
+
+    Each is the log of their ratio. Most words say nothing about the class, and together their
+    noise would drown out the few that do. So the weights are shrunk in the manner of James and
+    Stein, to zero where the G statistic is no larger than chance makes it on average.
+    """
+
+    def g_term(seen: Column, expected: Column) -> Column:
+        return F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0.0)
+
+    g_terms = F.zip_with("seen", "expected", g_term)
+    g_statistic = F.aggregate(g_terms, F.lit(0.0), lambda total, term: total + term)
+    by_chance = F.size("seen") - 1
+    trust = F.when(g_statistic > by_chance, 1 - by_chance / g_statistic).otherwise(0.0)
+
+    def weight(seen: Column, expected: Column) -> Column:
+        evidence = trust * F.log((seen + _SMOOTHING) / (expected + _SMOOTHING))
+        value = F.when(F.col("feature") == _BIAS, F.log(seen)).otherwise(evidence)
+        return (value * _WEIGHT_SCALE).cast("bigint")
+
+    return F.zip_with("seen", "expected", weight).alias("weights")

@@ -52,11 +52,11 @@ def discover_themes(
     """For each topic and theme, its `terms` and the number, share and sentiment of its posts.
 
     A theme is named after one of its terms. A post counts once for each theme that it has a
-    term of. Reposts count too, but themes are learned without them.
+    term of. Reposts and copied texts count too, but themes are learned without them.
     """
     once = first_deliveries(posts, "lang", "text", "kind")
     scored = materialize(rules.score(once).select("topic", "polarity", "kind", "tokens"))
-    originals = scored.where(F.col("kind") != REPOST)
+    originals = scored.where(F.col("kind") != REPOST).select("tokens").distinct()
     members = materialize(group_terms(originals, rules.tables, settings))
 
     themed = Lookup(members, F.col("word"), "theme").all_entries(scored, F.col("tokens"), "themes")
