@@ -45,6 +45,7 @@ def test_totals_read_two_columns_and_shuffle_only_partial_sums(plan_of):
 
 def test_filters_do_not_repeat_expensive_expressions(plan_of):
     assert plan_of(summaries.region_slice).count("split(") == 2
+    assert plan_of(posts.location_gate).count("regexp_replace(") == 2
     assert plan_of(feed.parse_post_json).count("parseJson") == 1
 
 

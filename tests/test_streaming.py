@@ -107,6 +107,14 @@ def test_the_regional_job_keeps_stray_tags_out_of_the_grid(spark, rules, run, de
     assert document["ON"] == {"Conservatives": "0.0", "Liberals": "0.0", "NDP": "0.5"}
 
 
+def test_an_idle_restart_offers_the_view_but_publishes_nothing(spark, rules, run, deliver):
+    stream, sent = deliver(post(1, "ndp good")), []
+    sentiment.NationalFromPosts(rules, run).catch_up(stream)
+    outlets = sentiment.Outlets(sent.append, view="resumed")
+    sentiment.NationalFromPosts(rules, run, outlets).catch_up(stream)
+    assert (rows_of(spark.table("resumed")), sent) == ([("NDP", 1.0)], [])
+
+
 def test_corrected_rules_read_the_trailing_tag(corrected_rules, run, deliver_lines):
     job = sentiment.RegionalFromLines(corrected_rules, run, sentiment.Outlets(show=False))
     grid = job.catch_up(deliver_lines("[VIDEO NDP good [ON]"))
@@ -120,15 +128,16 @@ def unreachable(payload):
 def test_a_failed_output_stops_the_job_and_is_repeated_on_restart(rules, run, deliver):
     stream, sent = deliver(post(1, "ndp good")), []
     with pytest.raises(StreamingQueryException, match="the dashboard is down"):
-        sentiment.NationalJob(rules, run, sentiment.Outlets(unreachable)).catch_up(stream)
-    result = sentiment.NationalJob(rules, run, sentiment.Outlets(sent.append)).catch_up(stream)
+        sentiment.NationalFromPosts(rules, run, sentiment.Outlets(unreachable)).catch_up(stream)
+    restarted = sentiment.NationalFromPosts(rules, run, sentiment.Outlets(sent.append))
+    result = restarted.catch_up(stream)
     assert [payload.batch_id for payload in sent] == [0]
     assert rows_of(result, "post_count") == [(0,), (0,), (1,)]
 
 
 def test_a_job_can_log_a_failed_output_and_carry_on(rules, run, deliver, caplog):
     tolerant = Run(run.output, run.checkpoint, keep_going=True)
-    job = sentiment.NationalJob(rules, tolerant, sentiment.Outlets(unreachable))
+    job = sentiment.NationalFromPosts(rules, tolerant, sentiment.Outlets(unreachable))
     assert job.catch_up(deliver(post(1, "ndp good"))).count() == 3
     assert "the dashboard is down" in caplog.text
 

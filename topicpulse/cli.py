@@ -122,7 +122,7 @@ def _add_stream_options(parser: Parser, job: type[StreamJob], source: str) -> No
     add("--interval", default=Run.interval, help="time between batches (%(default)s)")
     add("--keep", type=int, default=Run.keep, help="snapshots to keep, 0 for all (%(default)s)")
     add("--keep-going", action="store_true", help="log output errors instead of stopping")
-    if issubclass(job, sentiment.NationalJob | sentiment.RegionalJob):
+    if issubclass(job, sentiment.PublishingJob):
         add("--publish-url", help="post each snapshot here instead of logging it")
     if job is totals.BackfilledTotals:
         add("--archive", required=True, metavar="LOCATION")

@@ -56,6 +56,11 @@ def as_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType |
     return table if records else table.where(F.lit(False))
 
 
+def in_memory(dimension: DataFrame) -> DataFrame:
+    """A small table, read now and held in the plan, so that its files may change afterwards."""
+    return as_table(dimension.sparkSession, collect_dimension(dimension), dimension.schema)
+
+
 def as_array(dimension: DataFrame) -> Column:
     """The rows of a small table as a literal array of structs."""
     members = [member.asDict() for member in collect_dimension(dimension)]

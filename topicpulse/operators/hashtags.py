@@ -14,7 +14,7 @@ from topicpulse.operators.frames import (
     collect_dimension,
     top_per_group,
 )
-from topicpulse.operators.topics import with_tokens
+from topicpulse.operators.topics import KeywordMatcher, with_tokens
 from topicpulse.operators.totals import sentiment_totals
 from topicpulse.rules import Rules
 from topicpulse.storage.workspace import materialize
@@ -25,8 +25,10 @@ def per_hashtag(posts: DataFrame) -> DataFrame:
     return posts.withColumn("hashtag", F.explode(hashtags(F.col("tokens"))))
 
 
-def _without_keywords(rows: DataFrame, keywords: DataFrame) -> DataFrame:
-    return rows.join(keywords.select(F.col("term").alias("hashtag")), "hashtag", "left_anti")
+def per_new_hashtag(posts: DataFrame, keywords: KeywordMatcher) -> DataFrame:
+    """Like `per_hashtag`, without the hashtags that are keywords."""
+    new = keywords.drop_keywords(posts.withColumn("hashtag", hashtags(F.col("tokens"))), "hashtag")
+    return new.withColumn("hashtag", F.explode("hashtag"))
 
 
 def most_used(scored: DataFrame, count: int = 10) -> DataFrame:
@@ -44,26 +46,21 @@ def keyword_candidates(
     `support` counts the posts with the hashtag and the topic, and `purity` is their share among
     its posts with any topic. `gain` counts the posts without a topic that it would bring in.
     """
-    tagged = per_hashtag(rules.with_topic(posts.where(rules.in_language())))
+    tagged = per_new_hashtag(rules.with_topic(posts.where(rules.in_language())), rules.keywords)
     counts = tagged.groupBy("hashtag", "topic").agg(F.count("*").alias("support"))
     hashtag, has_topic = Window.partitionBy("hashtag"), F.col("topic").isNotNull()
     with_topic = F.sum(F.when(has_topic, F.col("support"))).over(hashtag)
     return (
-        _without_keywords(counts, rules.tables.keywords)
-        .withColumn("purity", F.col("support") / with_topic)
+        counts.withColumn("purity", F.col("support") / with_topic)
         .withColumn("gain", F.sum("support").over(hashtag) - with_topic)
         .where(has_topic & (F.col("support") >= min_support) & (F.col("purity") >= min_purity))
     )
 
 
-def hourly_counts(relevant: DataFrame, keywords: DataFrame) -> DataFrame:
-    """The `post_count` of each hashtag that is no keyword, per `hour_start`. Counts add up."""
-    counts = (
-        per_hashtag(relevant)
-        .groupBy(hour_start(F.col("ts")).alias("hour_start"), "hashtag")
-        .agg(F.count("*").alias("post_count"))
-    )
-    return _without_keywords(counts, keywords)
+def hourly_counts(uses: DataFrame) -> DataFrame:
+    """From one row per post and `hashtag`, the `post_count` per `hour_start`. Counts add up."""
+    hour = hour_start(F.col("ts")).alias("hour_start")
+    return uses.groupBy(hour, "hashtag").agg(F.count("*").alias("post_count"))
 
 
 def fastest_rising(counts: DataFrame, count: int = 5) -> DataFrame:

@@ -32,7 +32,7 @@ class Gate:
 
     def check(self, rows: DataFrame) -> DataFrame:
         """From `location`, add `normalized` and `gate_open`."""
-        rows = rows.withColumn("normalized", normalize_location(F.col("location")))
+        rows = with_column_once(rows, "normalized", normalize_location(F.col("location")))
         if self._few is None:
             return self._check_by_lookup(rows)
         tests = map(F.col("normalized").contains, (row.fragment for row in self._few))

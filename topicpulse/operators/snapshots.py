@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from topicpulse.functions.forms import encode_field, number_to_text
 
-FORM_CONTENT_TYPE = "application/x-www-form-urlencoded"
-JSON_CONTENT_TYPE = "application/json"
-
 
 def encode_form(means: DataFrame) -> DataFrame:
     """One row whose `body` has a field `form_field=sentiment` for each row of `means`."""

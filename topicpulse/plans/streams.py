@@ -83,22 +83,22 @@ def regional_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national job's running totals over a stream of decoded posts."""
     tables = Tables(spark, data_dir)
-    return _catch_up(sentiment.NationalJob, tables, "posts", _TO_LOG).drop("form_field")
+    return _catch_up(sentiment.NationalFromPosts, tables, "posts", _TO_LOG).drop("form_field")
 
 
 def stream_region_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regional job's running grid and leaders over a stream of decoded posts."""
-    return _catch_up(sentiment.RegionalJob, Tables(spark, data_dir), "posts", _TO_LOG)
+    return _catch_up(sentiment.RegionalFromPosts, Tables(spark, data_dir), "posts", _TO_LOG)
 
 
 def publish_topic_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forms that the national job hands to its transport."""
-    return _published(sentiment.NationalJob, Tables(spark, data_dir))
+    return _published(sentiment.NationalFromPosts, Tables(spark, data_dir))
 
 
 def publish_region_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON documents that the regional job hands to its transport."""
-    return _published(sentiment.RegionalJob, Tables(spark, data_dir))
+    return _published(sentiment.RegionalFromPosts, Tables(spark, data_dir))
 
 
 def stream_both_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +195,7 @@ def _catch_up(job: type[StreamJob], tables: Tables, source: str, *options: objec
     return job(Rules(tables), _fresh_run(tables.spark), *options).catch_up(tables.stream(source))
 
 
-def _published(job: type[StreamJob], tables: Tables) -> DataFrame:
+def _published(job: type[sentiment.PublishingJob], tables: Tables) -> DataFrame:
     sent: list[Payload] = []
     _catch_up(job, tables, "posts", sentiment.Outlets(transport=sent.append, show=False))
     schema = "batch_id bigint, content_type string, body string"

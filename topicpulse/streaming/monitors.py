@@ -61,11 +61,11 @@ class TrendingHashtags(StreamJob):
         return hashtags.fastest_rising(self._hourly.latest(), self._count)
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
-        relevant = self.rules.relevant(source).select("ts", "tokens")
-        return relevant.writeStream.foreachBatch(self._on_batch)
+        uses = hashtags.per_new_hashtag(self.rules.relevant(source), self.rules.keywords)
+        return uses.select("ts", "hashtag").writeStream.foreachBatch(self._on_batch)
 
-    def _on_batch(self, relevant: DataFrame, batch_id: int) -> None:
-        self._hourly.upsert(hashtags.hourly_counts(relevant, self.rules.tables.keywords), batch_id)
+    def _on_batch(self, uses: DataFrame, batch_id: int) -> None:
+        self._hourly.upsert(hashtags.hourly_counts(uses), batch_id)
 
 
 class LatestSnapshots(StreamJob):

@@ -2,33 +2,21 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from topicpulse.operators import relay, snapshots
-from topicpulse.operators.totals import (
-    ALL,
-    TOTALS,
-    add_totals,
-    fill_grid,
-    fill_topics,
-    keyed_by_cell,
-    ranked_cells,
-    sentiment_totals,
-    with_leader,
-)
+from topicpulse.operators import relay
+from topicpulse.operators.frames import DIMENSION_LIMIT
+from topicpulse.operators.totals import ALL, TOTALS, add_totals, sentiment_totals
 from topicpulse.rules import Rules
-from topicpulse.streaming.job import TOTALS_SCHEMA, Run, SnapshotJob
+from topicpulse.streaming.job import Run, SnapshotJob
+from topicpulse.streaming.layouts import NationalLayout, RegionalLayout
 from topicpulse.streaming.transports import Payload, Transport
 
-NATIONAL_SCHEMA = f"topic string, form_field string, {TOTALS_SCHEMA}"
-REGIONAL_SCHEMA = (
-    f"region string, topic string, region_name string, {TOTALS_SCHEMA}, "
-    "leader string, leader_code int"
-)
-
 
 @dataclass(frozen=True)
 class Outlets:
@@ -42,94 +30,100 @@ class Outlets:
     view: str | None = "topics"
     show: bool = True
 
-    def announce(self, batch_id: int, means: DataFrame, content_type: str, body: DataFrame) -> None:
-        """Pass on one batch's `means` and the single row of `body`."""
-        if self.view:
-            means.createOrReplaceTempView(self.view)
-        if self.show:
-            means.orderBy("topic").show(truncate=False)
-        if self.transport:
-            self.transport(Payload(batch_id, content_type, body.first().body))
 
+class PublishingJob(SnapshotJob):
+    """Stores each batch's snapshot in its `layout`, and then passes it to the `Outlets`."""
 
-class NationalJob(SnapshotJob):
-    """Keeps the totals of each topic over a stream of posts, and publishes the means as a form."""
+    layout: type[NationalLayout | RegionalLayout]
 
     def __init__(self, rules: Rules, run: Run, outlets: Outlets = Outlets()):
         super().__init__(rules, run)
         self._outlets = outlets
-        self._snapshots = self._versioned("national", NATIONAL_SCHEMA)
+        self._layout = self.layout(rules.tables)
+        self._snapshots = self._versioned(self.layout.name, self.layout.schema)
 
     def result(self) -> DataFrame:
-        """The newest snapshot: one row per reported topic, or none before the first post."""
+        """The newest snapshot, or no rows before the first."""
         return self._snapshots.latest()
 
+    @abstractmethod
     def _scored(self, source: DataFrame) -> DataFrame:
-        return self.rules.score(source)
+        """The rows of `source` that count, with their keys and `polarity`."""
+
+    def _writer(self, source: DataFrame) -> DataStreamWriter:
+        # After a restart the view should not have to wait for the next post.
+        self._expose(self._layout.means(self.result()))
+        return super()._writer(source)
 
     def _totals(self, source: DataFrame) -> DataFrame:
-        return sentiment_totals(self._scored(source), "topic")
+        return sentiment_totals(self._scored(source), *self.layout.keys)
 
     def _output(self, totals: DataFrame, batch_id: int) -> None:
-        self._snapshots.write(fill_topics(totals, self.rules.tables.topic_dim), batch_id)
+        self._snapshots.write(self._layout.fill(totals), batch_id)
         stored = self._snapshots.read(batch_id)
-        means = stored.where(F.col("post_count") > 0).select("topic", "sentiment")
-        form = snapshots.encode_form(stored)
-        self._outlets.announce(batch_id, means, snapshots.FORM_CONTENT_TYPE, form)
+        means = self._layout.means(stored)
+        self._expose(means)
+        if self._outlets.show:
+            means.orderBy("topic").show(DIMENSION_LIMIT, truncate=False)
+        if self._outlets.transport:
+            payload = Payload(batch_id, self.layout.content_type, self._layout.body(stored))
+            self._outlets.transport(payload)
+
+    def _expose(self, means: DataFrame) -> None:
+        if self._outlets.view:
+            means.createOrReplaceTempView(self._outlets.view)
+
+
+class NationalFromPosts(PublishingJob):
+    """Keeps each topic's totals over a stream of decoded posts, and publishes them as a form."""
+
+    layout = NationalLayout
+
+    def _scored(self, source: DataFrame) -> DataFrame:
+        return self.rules.score(source)
+
 
+class NationalFromLines(PublishingJob):
+    """Keeps each topic's totals over the national relay's lines, and publishes them as a form."""
 
-class NationalFromLines(NationalJob):
-    """The national job over the lines of the national relay."""
+    layout = NationalLayout
 
     def _scored(self, source: DataFrame) -> DataFrame:
         return relay.score_lines(source, self.rules)
 
 
-class NationalFromFeed(NationalJob):
+class NationalFromFeed(PublishingJob):
     """The national relay and job in one, from raw feed messages to the published form."""
 
+    layout = NationalLayout
+
     def _scored(self, source: DataFrame) -> DataFrame:
         return self.rules.score(relay.national_posts(source, self.rules))
 
 
-class RegionalJob(SnapshotJob):
-    """Keeps totals per region and topic over a stream of posts, and publishes the grid as JSON."""
+class RegionalFromPosts(PublishingJob):
+    """Keeps the regional grid over a stream of decoded posts, and publishes it as JSON."""
 
-    def __init__(self, rules: Rules, run: Run, outlets: Outlets = Outlets()):
-        super().__init__(rules, run)
-        self._outlets = outlets
-        self._cells = ranked_cells(rules.tables.region_dim, rules.tables.topic_dim)
-        self._snapshots = self._versioned("regional", REGIONAL_SCHEMA)
-
-    def result(self) -> DataFrame:
-        """The newest snapshot: the full grid with each region's leader, or no rows before any."""
-        return self._snapshots.latest()
+    layout = RegionalLayout
 
     def _scored(self, source: DataFrame) -> DataFrame:
         return self.rules.score(self.rules.located(source))
 
-    def _totals(self, source: DataFrame) -> DataFrame:
-        return sentiment_totals(self._scored(source), "region", "topic")
 
-    def _output(self, totals: DataFrame, batch_id: int) -> None:
-        # The grid fits in one message. Keeping it in one partition saves three shuffles per batch.
-        self._snapshots.write(with_leader(fill_grid(totals, self._cells).coalesce(1)), batch_id)
-        stored = self._snapshots.read(batch_id).coalesce(1)
-        means = keyed_by_cell(stored.where(F.col("post_count") > 0))
-        document = snapshots.encode_document(snapshots.nest_by_region(stored))
-        self._outlets.announce(batch_id, means, snapshots.JSON_CONTENT_TYPE, document)
+class RegionalFromLines(PublishingJob):
+    """Keeps the regional grid over the regional relay's tagged lines, and publishes it as JSON."""
 
-
-class RegionalFromLines(RegionalJob):
-    """The regional job over the tagged lines of the regional relay."""
+    layout = RegionalLayout
 
     def _scored(self, source: DataFrame) -> DataFrame:
         return relay.score_tagged_lines(source, self.rules)
 
 
-class RegionalFromFeed(RegionalJob):
+class RegionalFromFeed(PublishingJob):
     """The regional relay and job in one. The region stays a column, so no bracket can hide it."""
 
+    layout = RegionalLayout
+
     def _scored(self, source: DataFrame) -> DataFrame:
         return self.rules.score(relay.regional_posts(source, self.rules))
 
@@ -144,19 +138,19 @@ class BothVariants(SnapshotJob):
 
     def __init__(self, rules: Rules, run: Run):
         super().__init__(rules, run)
-        self._cells = ranked_cells(rules.tables.region_dim, rules.tables.topic_dim)
-        self._national = self._versioned("national", NATIONAL_SCHEMA)
-        self._regional = self._versioned("regional", REGIONAL_SCHEMA)
+        self._topics, self._grid = NationalLayout(rules.tables), RegionalLayout(rules.tables)
+        self._national = self._versioned(NationalLayout.name, NationalLayout.schema)
+        self._regional = self._versioned(RegionalLayout.name, RegionalLayout.schema)
 
     def result(self) -> DataFrame:
         """Both snapshots as one table, the national one under region `ALL`."""
-        national = self._national.latest().select(F.lit(ALL).alias("region"), "topic", *TOTALS)
-        return national.union(self._regional.latest().select(*national.columns))
+        batch_id = self._regional.latest_version()
+        regional = self._regional.read(batch_id).select("region", "topic", *TOTALS)
+        return regional.union(self._national.read(batch_id).select(F.lit(ALL), "topic", *TOTALS))
 
     def _totals(self, source: DataFrame) -> DataFrame:
         return sentiment_totals(self.rules.with_region(self.rules.score(source)), "region", "topic")
 
     def _output(self, totals: DataFrame, batch_id: int) -> None:
-        topics = self.rules.tables.topic_dim
-        self._national.write(fill_topics(add_totals(totals, "topic"), topics), batch_id)
-        self._regional.write(with_leader(fill_grid(totals, self._cells)), batch_id)
+        self._national.write(self._topics.fill(add_totals(totals, "topic")), batch_id)
+        self._regional.write(self._grid.fill(totals), batch_id)
