@@ -12,7 +12,7 @@ from topicpulse.operators.frames import as_table
 from topicpulse.session import session_settings
 from topicpulse.storage import versions
 from topicpulse.storage.versions import MergedTable, VersionedTable
-from topicpulse.storage.workspace import shared_folder
+from topicpulse.storage.workspace import scratch_folder, shared_folder
 
 SCHEMA = "key string, amount bigint"
 
@@ -71,6 +71,14 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_scratch_folder_is_removed_even_after_a_failure_and_no_other_is(spark):
+    with scratch_folder(spark, "trial") as other:
+        with pytest.raises(KeyError), scratch_folder(spark, "trial") as failed:
+            raise KeyError
+        assert failed.path.startswith(shared_folder(spark))
+        assert (other.exists(), failed.exists()) == (True, False)
+
+
 def test_scoped_settings_are_put_back(spark):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3", "topicpulse.trial": "on"}):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"

@@ -11,12 +11,7 @@ from topicpulse.operators.totals import fill_grid, grid_cells, sentiment_totals
 from topicpulse.rules import Rules
 from topicpulse.sources.schemas import NATIONAL, REGIONAL
 from topicpulse.sources.tables import Tables
-
-
-def store(rows: DataFrame, output: str) -> DataFrame:
-    """Write `rows` as Parquet to a new folder and read them from there."""
-    rows.write.parquet(output)
-    return rows.sparkSession.read.schema(rows.schema).parquet(output)
+from topicpulse.storage.workspace import store
 
 
 def store_lines(lines: DataFrame, output: str) -> DataFrame:

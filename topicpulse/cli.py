@@ -29,6 +29,7 @@ from topicpulse.session import build_session
 from topicpulse.sources import locations
 from topicpulse.sources.presets import canada_2019
 from topicpulse.sources.tables import Tables
+from topicpulse.storage import workspace
 from topicpulse.streaming import monitors, relays, sentiment, totals
 from topicpulse.streaming.job import Run, StreamJob
 from topicpulse.streaming.transports import HttpTransport, log_payload
@@ -81,8 +82,7 @@ def build_parser() -> Parser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, action: Callable, about: object, *folders: str) -> Parser:
-        summary = inspect.getdoc(about).splitlines()[0]
-        added = commands.add_parser(name, help=summary, description=summary)
+        added = commands.add_parser(name, help=_summary(about), description=_summary(about))
         added.set_defaults(action=action)
         for folder in folders:
             added.add_argument(f"--{folder}", required=True, metavar="LOCATION")
@@ -108,12 +108,19 @@ def build_parser() -> Parser:
     command("predict-polarity", _predict_polarity, _predict_polarity, "data", "model", "output")
     command("write-preset", _write_preset, _write_preset, "output")
 
+    queries = all_queries()
     added = command("query", _query, _query, "data")
-    added.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
+    added.formatter_class = argparse.RawDescriptionHelpFormatter
+    added.epilog = "\n".join(f"{name}\n    {_summary(query)}" for name, query in queries.items())
+    added.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
     added.add_argument("--output", metavar="LOCATION", help="write Parquet instead of printing")
     return parser
 
 
+def _summary(documented: object) -> str:
+    return inspect.getdoc(documented).splitlines()[0]
+
+
 def _add_stream_options(parser: Parser, job: type[StreamJob], source: str) -> None:
     add = parser.add_argument
     add("--format", default=source, help="Spark format of the input (%(default)s)")
@@ -227,19 +234,19 @@ def _predict_polarity(spark: SparkSession, options: Options) -> None:
     tables = Tables(spark, options.data)
     posts = first_texts(tables.posts, Rules(tables).in_language())
     model = NaiveBayes.load(spark, options.model)
-    exports.store(polarity.predict_polarity(posts, model, "post_id"), options.output)
+    workspace.store(polarity.predict_polarity(posts, model, "post_id"), options.output)
 
 
 def _write_preset(spark: SparkSession, options: Options) -> None:
     """Write the dictionaries for the Canadian federal election of 2019 to a folder."""
     for name, table in canada_2019(spark).items():
-        exports.store(table, f"{options.output}/{name}.parquet")
+        workspace.store(table, f"{options.output}/{name}.parquet")
 
 
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query over a folder of tables."""
     result = all_queries()[options.name](spark, options.data)
     if options.output:
-        exports.store(result, options.output)
+        workspace.store(result, options.output)
     else:
         result.show(50, truncate=80)

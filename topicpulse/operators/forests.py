@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicpulse.operators.frames import broadcast_if_small
-from topicpulse.storage.workspace import materialize
+from topicpulse.storage.workspace import materialize, scratch_folder, store
 
 
 def climb(links: DataFrame, child: str, parent: str) -> DataFrame:
@@ -20,27 +20,37 @@ def climb(links: DataFrame, child: str, parent: str) -> DataFrame:
     cycles remain. Walks pile up on popular nodes; adaptive execution splits those joins.
     """
     goes_on = F.col("goes_on")
+    # Each pass is written as a table. A checkpoint would keep Spark's size estimate, which every
+    # self-join squares, until computing it takes longer than the join.
+    with scratch_folder(links.sparkSession, "walks") as folder:
+        walks = store(_first_steps(links, child, parent), f"{folder.path}/first")
+        ended, unfinished = walks.where(~goes_on), walks.where(goes_on)
+        remaining, before = unfinished.count(), None
+        while remaining not in (0, before):
+            longer = _doubled(broadcast_if_small(unfinished, remaining), ended.union(unfinished))
+            walks = store(longer.hint("rebalance"), f"{folder.path}/remaining-{remaining}")
+            ended, unfinished = ended.union(walks.where(~goes_on)), walks.where(goes_on)
+            remaining, before = unfinished.count(), remaining
+        return materialize(ended.drop("goes_on").toDF(child, "root", "hops"))
+
+
+def _first_steps(links: DataFrame, child: str, parent: str) -> DataFrame:
+    """A walk of one link from every child; it `goes_on` if the node that it reached has a link."""
     linked = links.select(F.col(child).alias("reached"), F.lit(True).alias("goes_on"))
-    walks = materialize(
+    return (
         links.select(F.col(child).alias("start"), F.col(parent).alias("reached"))
         .join(linked, "reached", "left")
-        .select("start", "reached", F.lit(1).alias("hops"), goes_on.isNotNull().alias("goes_on"))
+        .select("start", "reached", F.lit(1).alias("hops"), "goes_on")
+        .fillna({"goes_on": False})
+    )
+
+
+def _doubled(unfinished: DataFrame, walks: DataFrame) -> DataFrame:
+    """Each unfinished walk, extended by the walk that starts where it stands."""
+    standing = unfinished.drop("goes_on").toDF("origin", "start", "hops_so_far")
+    return standing.join(walks, "start").select(
+        F.col("origin").alias("start"),
+        "reached",
+        (F.col("hops_so_far") + F.col("hops")).alias("hops"),
+        "goes_on",
     )
-    ended, unfinished = walks.where(~goes_on), walks.where(goes_on)
-    remaining, before = unfinished.count(), None
-    while remaining not in (0, before):
-        standing = unfinished.drop("goes_on").toDF("origin", "start", "hops_so_far")
-        walks = materialize(
-            broadcast_if_small(standing, remaining)
-            .join(ended.union(unfinished), "start")
-            .select(
-                F.col("origin").alias("start"),
-                "reached",
-                (F.col("hops_so_far") + F.col("hops")).alias("hops"),
-                "goes_on",
-            )
-            .hint("rebalance")
-        )
-        ended, unfinished = ended.union(walks.where(~goes_on)), walks.where(goes_on)
-        remaining, before = unfinished.count(), remaining
-    return ended.drop("goes_on").toDF(child, "root", "hops")

@@ -1,6 +1,6 @@
 """Views of scored posts that explain what the headline means hide.
 
-Every window here runs over totals, never over posts.
+Posts are summed before any window sees them, so no window grows with a busy topic or author.
 """
 
 from __future__ import annotations

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topicpulse.storage.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -31,6 +35,23 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/topicpulse/{job}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, job: str) -> Iterator[Folder]:
+    """A new folder with a random name in the shared folder, which is removed after the block."""
+    folder = Folder(spark, new_run_folder(spark, job))
+    folder.create()
+    try:
+        yield folder
+    finally:
+        folder.remove()
+
+
+def store(rows: DataFrame, location: str) -> DataFrame:
+    """Write `rows` as Parquet to a new folder and read them from there."""
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them in the shared folder.
 

@@ -40,6 +40,9 @@ class Run:
 class StreamJob(ABC):
     """A streaming query with a stored result. Starting it again resumes from its checkpoint."""
 
+    # The number of shuffle partitions, or None for as many as suit the cluster.
+    partitions: int | None = None
+
     def __init__(self, rules: Rules, run: Run):
         self.rules = rules
         self.run = run
@@ -65,7 +68,7 @@ class StreamJob(ABC):
 
     def _settings(self) -> dict[str, str]:
         """Session settings that apply to this job's query alone."""
-        return {SHUFFLE_PARTITIONS: str(partition_count(self.spark))}
+        return {SHUFFLE_PARTITIONS: str(self.partitions or partition_count(self.spark))}
 
     def _start(self, source: DataFrame, **trigger: str | bool) -> StreamingQuery:
         self._refuse_foreign_output()
@@ -93,6 +96,10 @@ class StreamJob(ABC):
 class SnapshotJob(StreamJob):
     """Keeps totals with few keys in Spark's state store, and hands on all of them every batch."""
 
+    # Each task sends one row per key, so a few state partitions do at any input rate. Each further
+    # one would add files to every batch.
+    partitions = 4
+
     @abstractmethod
     def _totals(self, source: DataFrame) -> DataFrame:
         """The streaming aggregation."""
@@ -101,11 +108,6 @@ class SnapshotJob(StreamJob):
     def _output(self, totals: DataFrame, batch_id: int) -> None:
         """Store and publish non-empty totals. A batch may come again after a failure."""
 
-    def _settings(self) -> dict[str, str]:
-        # Each task sends one row per key, so a few state partitions do at any input rate. Each
-        # further one would add files to every batch.
-        return {SHUFFLE_PARTITIONS: "4"}
-
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         return self._totals(source).writeStream.outputMode("complete").foreachBatch(self._on_batch)
 

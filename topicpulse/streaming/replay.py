@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 
 from topicpulse.storage.folders import Folder
-from topicpulse.storage.workspace import new_run_folder
+from topicpulse.storage.workspace import scratch_folder
 
 
 class Replay:
@@ -36,9 +36,5 @@ class Replay:
 @contextmanager
 def replaying(archive: DataFrame, instalment: Column) -> Iterator[Replay]:
     """A `Replay` in a new folder of its own, whose copy of the archive is removed afterwards."""
-    folder = Folder(archive.sparkSession, new_run_folder(archive.sparkSession, "replay"))
-    folder.create()
-    try:
+    with scratch_folder(archive.sparkSession, "replay") as folder:
         yield Replay(archive, instalment, folder)
-    finally:
-        folder.remove()

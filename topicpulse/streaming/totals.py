@@ -48,6 +48,8 @@ class SlidingTotals(SnapshotJob):
     and `slide`, whatever the number of posts.
     """
 
+    partitions = None
+
     def __init__(self, rules: Rules, run: Run, length: str = "1 hour", slide: str = "15 minutes"):
         super().__init__(rules, run)
         self._window = F.window("ts", length, slide)
