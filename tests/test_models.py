@@ -10,7 +10,6 @@ import pytest
 from tests.support import add_rows, at, post, posts_saying, rows_of
 from topicpulse.models.bayes import NaiveBayes
 from topicpulse.models.polarity import predict_polarity
-from topicpulse.models.themes import discover_themes
 from topicpulse.plans import learning
 
 
@@ -46,6 +45,17 @@ def test_learned_valences_have_the_lexicons_signs(spark, sample_data):
     assert all(abs(found) <= 4 for _, found in pairs)
 
 
+def test_valences_are_learned_from_each_training_post_once(spark, dictionary_rows, tmp_path):
+    texts = [("rad rad a good", 1)] * 8 + [("not rad", -1)] * 2 + [("bad", 1)] * 10 + [(None, 1)]
+    posts = [post(n, text) for n, (text, _) in enumerate(texts)] * 2 + [post(99, "rad good good")]
+    labels = [(n, label, False) for n, (_, label) in enumerate(texts)] + [(99, -1, True)]
+    data_dir = add_rows(tmp_path, posts=posts, post_labels=labels, **dictionary_rows)
+    assert rows_of(learning.learned_lexicon(spark, data_dir)) == [
+        ("bad", 10, -2.5, pytest.approx(8 / 3)),
+        ("rad", 10, None, pytest.approx(8 / 3)),
+    ]
+
+
 def test_held_out_labels_do_not_reach_the_saved_model(spark, tmp_path):
     texts = ["so rad", "so rad", "so naff", "so naff", "not rad", "rad", "rad", "rad", "", None]
     labels = [(0, 1, False), (1, 1, False), (2, -1, False), (3, -1, False), (4, -1, False)]
@@ -98,7 +108,7 @@ def test_an_authors_latest_own_post_gives_their_known_region(spark, dictionary_r
     ]
 
 
-def test_planted_themes_are_recovered_and_stock_phrases_are_not(spark, rules):
+def test_planted_themes_are_recovered_and_stock_phrases_are_not(spark, dictionary_rows, tmp_path):
     chance = random.Random(1)
     planted = [[f"{issue}{issue}{aspect}" for aspect in "wxyz"] for issue in "abcdefghijkl"]
     texts = [
@@ -107,7 +117,9 @@ def test_planted_themes_are_recovered_and_stock_phrases_are_not(spark, rules):
         for number, terms in enumerate(planted)
         for _ in range(60)
     ]
-    themes = discover_themes(posts_saying(spark, texts), rules).collect()
+    posts = [post(number, text) for number, text in enumerate([*texts, None, ""])]
+    data_dir = add_rows(tmp_path, posts=posts + posts[:1] * 500, **dictionary_rows)
+    themes = learning.theme_discovery(spark, data_dir).collect()
     found = ((sorted(row.terms.split(", ")), row.post_count, row.sentiment) for row in themes)
     assert sorted(found) == [
         (terms, 60, 1.0 if number % 2 else -1.0) for number, terms in enumerate(planted)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import add_rows, at, frame, post, rows_of
@@ -11,7 +12,7 @@ from topicpulse.batch import exports
 from topicpulse.operators import totals
 from topicpulse.operators.frames import as_table
 from topicpulse.operators.payloads import PayloadDecoder
-from topicpulse.plans import summaries
+from topicpulse.plans import streams, summaries
 
 PARTIES = ("Conservatives", "Liberals", "NDP")
 
@@ -105,3 +106,25 @@ def test_the_regional_document_decodes_to_the_full_grid(spark, rules, tmp_path):
     assert {cell: mean for cell, mean in grid.items() if mean} == {("AB", "NDP"): 1 / 3}
     assert json.loads(document) == {row.region: json.loads(row.means_json) for row in nested}
     assert decoded(spark, rules, "regional", [document]) == [grid]
+
+
+@pytest.fixture
+def archive(dictionary_rows, tmp_path) -> str:
+    located = [post(1, text, location="BC") for text in ("ndp good", "ndp", "ndp", None)]
+    return add_rows(tmp_path, posts=[*located, post(2, "ndp good")], **dictionary_rows)
+
+
+def test_the_published_form_decodes_to_the_archives_means(spark, rules, archive):
+    [(_, content_type, body)] = rows_of(streams.publish_topic_form(spark, archive))
+    assert content_type == "application/x-www-form-urlencoded"
+    assert decoded(spark, rules, "national", [body]) == [
+        {("ALL", "Conservatives"): 0.0, ("ALL", "Liberals"): 0.0, ("ALL", "NDP"): 0.5}
+    ]
+
+
+def test_the_published_document_equals_the_archives_snapshot(spark, archive):
+    [(_, content_type, body)] = rows_of(streams.publish_region_json(spark, archive))
+    nested = rows_of(summaries.region_snapshot_nested(spark, archive), "region", "means_json")
+    assert content_type == "application/json"
+    assert json.loads(body) == {region: json.loads(means) for region, means in nested}
+    assert float(json.loads(body)["BC"]["NDP"]) == 1 / 3

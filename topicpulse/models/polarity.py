@@ -37,10 +37,12 @@ def _with_marked_words(posts: DataFrame) -> DataFrame:
         "_negations": F.transform("words", lambda word: word.isin(ENGLISH_NEGATORS)),
         "_contrast": F.array_position("words", ValenceRules.contrast_word),
     }
+    has_context = F.array_contains("_negations", True) | (contrast > 0)
+    all_marked = F.when(has_context, F.transform("words", marked)).otherwise(F.col("words"))
     return (
         posts.withColumn("words", long_tokens(F.col("tokens")))
         .withColumns(context)
-        .withColumn("marked", F.transform("words", marked))
+        .withColumn("marked", all_marked)
         .drop(*context)
     )
 

@@ -93,7 +93,7 @@ def top_per_group(
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle rows that are about to multiply, into partitions that Spark will not merge.
+    """Shuffle rows into a fixed number of partitions, by `keys` or else evenly.
 
     Adaptive execution sizes partitions by the bytes going in, and would leave a large expansion
     of a few rows to a single task.

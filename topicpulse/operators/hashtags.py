@@ -12,6 +12,7 @@ from topicpulse.operators.frames import (
     as_table,
     broadcast_if_small,
     collect_dimension,
+    spread_by,
     top_per_group,
 )
 from topicpulse.operators.topics import KeywordMatcher, with_tokens
@@ -94,7 +95,7 @@ def propagate_topics(posts: DataFrame, rules: Rules, iterations: int = 10) -> Da
 
     # Cached by set, so that an iteration with few enough hashtags shuffles only their partial sums.
     stored = materialize(_shared_uses(posts, rules).join(anchors, "hashtag", "left"))
-    uses = stored.repartition("tag_set").sortWithinPartitions("tag_set").persist()
+    uses = spread_by(stored, "tag_set").sortWithinPartitions("tag_set").persist()
     try:
         start = uses.withColumns(dict.fromkeys(columns, F.lit(0.0)))
         affinities = materialize(_neighbour_means(start, columns))
