@@ -75,6 +75,21 @@ def test_a_deployment_can_start_from_the_preset_and_a_lexicon_file(spark, tmp_pa
     assert rows_of(daily, "topic", "sentiment") == [("Conservatives", -1.0)]
 
 
+def test_a_missing_lexicon_is_an_error_and_not_a_neutral_score(spark, dictionaries, tmp_path):
+    locations = {name: tmp_path for name in ("input", "output", "checkpoint", "lexicon")}
+    with pytest.raises(SystemExit, match="no revised lexicon"):
+        call("national-sentiment", "--once", dictionaries=dictionaries, **locations)
+
+
+def test_a_backlog_is_worked_off_in_several_batches(spark, dictionaries, tmp_path):
+    for number in range(3):
+        add_rows(tmp_path, posts=[post(number, "ndp good")])
+    locations = dict(input=tmp_path / "posts.parquet", output=tmp_path, checkpoint=tmp_path / "c")
+    call("topic-totals", "--once", max_batch_size=1, dictionaries=dictionaries, **locations)
+    history = spark.read.parquet(str(tmp_path / "totals"))
+    assert rows_of(history, "batch_id", "post_count") == [(0, 1), (1, 2), (2, 3)]
+
+
 @pytest.mark.parametrize("command", STREAM_JOBS)
 def test_streaming_jobs_default_to_batches_of_two_seconds(command):
     locations = [f"--{name}=x" for name in ("input", "output", "checkpoint", "dictionaries")]

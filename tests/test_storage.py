@@ -37,8 +37,9 @@ def test_an_interrupted_write_stays_invisible(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA)
     table.write(amount(spark, 1), 0)
     failing = amount(spark, 2).withColumn("amount", F.raise_error("lost").cast("bigint"))
-    with pytest.raises(Exception, match="lost"):
-        table.write(failing, 1)
+    for version in (0, 1):
+        with pytest.raises(Exception, match="lost"):
+            table.write(failing, version)
     assert (table.versions(), rows_of(table.latest())) == ([0], [("a", 1)])
     table.write(amount(spark, 2), 1)
     assert rows_of(table.latest()) == [("a", 2)]

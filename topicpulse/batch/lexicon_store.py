@@ -22,18 +22,22 @@ class LexiconStore:
             spark, f"{location}/refused", "line_no bigint, problem string, value string", "revision"
         )
 
+    def revision(self) -> int | None:
+        """The number of the newest revision, or None before the first."""
+        return self._lexicon.latest_version()
+
     def current(self) -> DataFrame:
         """The lexicon after the newest revision."""
-        revision = self._lexicon.latest_version()
+        revision = self.revision()
         return self._base if revision is None else self._lexicon.read(revision).drop("status")
 
     def revise(self, lines: DataFrame) -> DataFrame:
         """Upsert the valid `(line_no, value)` lines, set the rest aside, and return the result."""
-        revision, checked = (self._lexicon.latest_version() or 0) + 1, check_lines(lines)
+        revision, checked = (self.revision() or 0) + 1, check_lines(lines)
         self._refused.write(invalid_lines(checked), revision)
         self._lexicon.write(merge_revision(self.current(), checked), revision)
         return self._lexicon.read(revision)
 
     def refused(self) -> DataFrame:
         """The lines that the newest revision set aside, each with its `problem`."""
-        return self._refused.read(self._lexicon.latest_version())
+        return self._refused.read(self.revision())

@@ -72,7 +72,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.action(SparkSession.getActiveSession() or build_session(), options)
     except AnalysisException as error:
         raise SystemExit(f"topicpulse: {error.getMessage()}") from error
-    except FileExistsError as error:
+    except (FileExistsError, FileNotFoundError) as error:
         raise SystemExit(f"topicpulse: {error}") from error
 
 
@@ -149,8 +149,10 @@ def _add_rule_options(parser: Parser) -> None:
 def _rules(spark: SparkSession, options: Options) -> Rules:
     tables = Tables(spark, options.dictionaries)
     if options.lexicon:
-        revised = LexiconStore(tables.lexicon, options.lexicon).current()
-        tables = Tables(spark, options.dictionaries, lexicon=revised)
+        store = LexiconStore(tables.lexicon, options.lexicon)
+        if store.revision() is None:
+            raise FileNotFoundError(f"{options.lexicon} holds no revised lexicon")
+        tables = Tables(spark, options.dictionaries, lexicon=store.current())
     return Rules(
         tables,
         languages=options.languages,

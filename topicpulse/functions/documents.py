@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 # An ISO 8601 date and time with an offset. Without the offset it would name no instant.
 _INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+# A JSON string, which may be cut off.
 _STRING = r'(?s)"[^"\\]*+(?:\\.?[^"\\]*+)*+"?'
 
 # Spark walks JSON recursively, and from about twice this depth overflows the executor's stack.

@@ -11,7 +11,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._spark = spark
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:

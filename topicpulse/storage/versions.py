@@ -14,7 +14,7 @@ from topicpulse.storage.folders import Folder
 # A `MergedTable` of up to this size is rewritten in every batch.
 REWRITE_BYTES = 32 << 20
 # A larger one is rewritten when this many batches of changes have piled up.
-MAX_PENDING = 500
+MAX_PENDING = 100
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -23,10 +23,10 @@ Combine = Callable[[DataFrame], DataFrame]
 
 
 class VersionedTable:
-    """A table whose versions lie side by side, each in a folder `root/<column>=N`.
+    """A table whose versions lie side by side, in folders `root/<column>=N/attempt=K`.
 
-    A version counts only once Spark has marked it complete, so readers never see half of one.
-    Writing a number again replaces that version and no other.
+    Nothing is overwritten. Writing a number again adds an attempt, which replaces the earlier one
+    only once Spark has marked it complete. So readers never see half a version, or lose one.
 
     With `keep`, this object removes the versions that it created itself once they are that far
     behind. It always spares the last two, since a replay builds on the one before.
@@ -50,23 +50,23 @@ class VersionedTable:
     def versions(self, after: int | None = None) -> list[int]:
         """The numbers of the complete versions, or of those above `after`, in ascending order."""
         numbers = self._root.partition_numbers(self._column)
-        return [n for n in numbers if (after is None or n > after) and self._is_complete(n)]
+        return [n for n in numbers if (after is None or n > after) and self._current(n)]
 
     def latest_version(self, before: int | None = None) -> int | None:
         """The highest complete version, or the highest below `before`. None if there is none."""
         numbers = reversed(self._root.partition_numbers(self._column))
         candidates = (n for n in numbers if before is None or n < before)
-        return next(filter(self._is_complete, candidates), None)
+        return next(filter(self._current, candidates), None)
 
     def size(self, version: int) -> int:
         """The stored bytes of one version."""
-        return self._folder(version).size()
+        return Folder(self._spark, self._path(version)).size()
 
     def read(self, version: int | None) -> DataFrame:
         """The rows of one version. None gives no rows."""
         if version is None:
             return as_table(self._spark, [], self.schema)
-        return self._spark.read.schema(self.schema).parquet(self._folder(version).path)
+        return self._spark.read.schema(self.schema).parquet(self._path(version))
 
     def latest(self) -> DataFrame:
         """The rows of the newest version, or no rows before the first."""
@@ -75,17 +75,19 @@ class VersionedTable:
     def history(self, versions: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given versions, by default all, each with its version number."""
         schema = StructType(self.schema.fields.copy()).add(self._column, LongType())
-        paths = [self._folder(n).path for n in (self.versions() if versions is None else versions)]
+        paths = [self._path(n) for n in (self.versions() if versions is None else versions)]
         if not paths:
             return as_table(self._spark, [], schema)
-        return self._spark.read.schema(schema).option("basePath", self._root.path).parquet(*paths)
+        reader = self._spark.read.schema(schema).option("basePath", self._root.path)
+        return reader.parquet(*paths).select(*schema.names)
 
     def write(self, rows: DataFrame, version: int) -> None:
         """Store `rows` as that version."""
         folder = self._folder(version)
         is_new = not folder.exists()
+        attempt = max(folder.partition_numbers("attempt"), default=0) + 1
         writer = rows.select(*self.schema.names).write.option(_MARK_SUCCESS, "true")
-        writer.parquet(folder.path, mode="errorifexists" if is_new else "overwrite")
+        writer.parquet(f"{folder.path}/attempt={attempt}")
         if is_new and self._keep is not None:
             self._created.append(version)
             while len(self._created) > 2 and self._created[0] <= version - self._keep:
@@ -94,8 +96,17 @@ class VersionedTable:
     def _folder(self, version: int) -> Folder:
         return self._root / f"{self._column}={version}"
 
-    def _is_complete(self, version: int) -> bool:
-        return (self._folder(version) / "_SUCCESS").exists()
+    def _current(self, version: int) -> Folder | None:
+        """The last complete attempt at a version."""
+        folder = self._folder(version)
+        attempts = (folder / f"attempt={n}" for n in reversed(folder.partition_numbers("attempt")))
+        return next((attempt for attempt in attempts if (attempt / "_SUCCESS").exists()), None)
+
+    def _path(self, version: int) -> str:
+        attempt = self._current(version)
+        if attempt is None:
+            raise FileNotFoundError(f"{self._root.path} has no complete version {version}")
+        return attempt.path
 
 
 class MergedTable:
