@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import posts_saying, rows_of
+from tests.support import frame, post, posts_saying, rows_of
 from topicpulse import Rules, Tables
 from topicpulse.operators import frames
 from topicpulse.sources.locations import stream_lines
 from topicpulse.sources.presets import canada_2019
+from topicpulse.streaming.job import Run
+from topicpulse.streaming.totals import TopicTotals
 
 
 def test_dictionaries_can_be_given_without_a_folder(spark):
@@ -19,6 +22,16 @@ def test_dictionaries_can_be_given_without_a_folder(spark):
         tables.stream("posts")
 
 
+def test_a_partitioned_table_reads_as_a_batch_and_as_a_stream(spark, rules, tmp_path):
+    rows = [post(1, "ndp good"), post(2, "ndp", 86_400), post(3, "ndp", lang="fr")]
+    dated = frame(spark, "posts", rows).withColumn("day", F.to_date("ts"))
+    dated.write.partitionBy("day", "lang").parquet(str(tmp_path / "posts.parquet"))
+    tables = Tables(spark, str(tmp_path))
+    job = TopicTotals(rules, Run(str(tmp_path / "output"), str(tmp_path / "checkpoint")))
+    assert rules.score(tables.posts).count() == 2
+    assert rows_of(job.catch_up(tables.stream("posts"))) == [("NDP", 1, 2, 0.5)]
+
+
 def test_a_misspelt_table_is_refused(spark):
     with pytest.raises(ValueError, match="keyword"):
         Tables(spark, keyword=spark.range(1))

@@ -43,8 +43,11 @@ class Tables:
 
     def stream(self, name: str) -> DataFrame:
         """Read a stored table as a stream: first the files that it has, then each new one."""
-        # The file source takes a directory or a pattern, and a pattern also covers a lone file.
-        rows = self.spark.readStream.schema(SCHEMAS[name]).parquet(self._path(f"{{{name}}}"))
+        path = self._path(name)
+        if Folder(self.spark, path).is_file():
+            # The file source refuses a lone file, but takes a pattern that matches one.
+            path = self._path(f"{{{name}}}")
+        rows = self.spark.readStream.schema(SCHEMAS[name]).parquet(path)
         return self._spread_if_small(rows, name)
 
     def _path(self, name: str) -> str:

@@ -21,6 +21,10 @@ class Folder:
         """Whether anything is stored at this path."""
         return self._files.exists(self._location)
 
+    def is_file(self) -> bool:
+        """Whether the path holds a single file instead of a directory."""
+        return self._files.isFile(self._location)
+
     def size(self) -> int:
         """The number of bytes stored at or below this path."""
         return self._files.getContentSummary(self._location).getLength()
