@@ -9,9 +9,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topicpulse.session import session_settings
 from topicpulse.storage.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="topicpulse-")
     if context.getCheckpointDir() is None:
@@ -60,3 +62,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for the small result of a large shuffle.
+
+    Spark drops the shuffle's files at once, instead of at some later garbage collection.
+    """
+    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        # A DataFrame takes the setting over when it is made.
+        releasing = rows.select("*")
+    return materialize(releasing)
