@@ -37,8 +37,8 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._opened:
-            rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-            self._opened[name] = self._spread_if_small(rows, name)
+            stored = self._read(name)
+            self._opened[name] = self._spread_if_small(stored, stored, name)
         return self._opened[name]
 
     def stream(self, name: str) -> DataFrame:
@@ -48,19 +48,28 @@ class Tables:
             # The file source refuses a lone file, but takes a pattern that matches one.
             path = self._path(f"{{{name}}}")
         rows = self.spark.readStream.schema(SCHEMAS[name]).parquet(path)
-        return self._spread_if_small(rows, name)
+        return self._spread_if_small(rows, self._read(name), name)
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def _path(self, name: str) -> str:
         if self._folder is None:
             raise LookupError(f"table {name} was not given, and there is no folder to read it from")
         return f"{str(self._folder).rstrip('/')}/{name}.parquet"
 
-    def _spread_if_small(self, rows: DataFrame, name: str) -> DataFrame:
-        """Deal out a table that is too small to give each core a split. Larger ones stay put."""
-        if name not in _WORTH_SPREADING_BYTES:
-            return rows
-        cores = self.spark.sparkContext.defaultParallelism
-        size = Folder(self.spark, self._path(name)).size()
-        if _WORTH_SPREADING_BYTES[name] < size < cores * _SMALLEST_SPLIT_BYTES:
-            return rows.repartition(cores)
+    def _spread_if_small(self, rows: DataFrame, stored: DataFrame, name: str) -> DataFrame:
+        at_least = _WORTH_SPREADING_BYTES.get(name)
+        if at_least and leaves_cores_idle(stored, at_least):
+            return rows.repartition(self.spark.sparkContext.defaultParallelism)
         return rows
+
+
+def leaves_cores_idle(stored: DataFrame, at_least: int) -> bool:
+    """Whether a table of over `at_least` bytes is too small to give each core a file split.
+
+    The size is the one that Spark noted when it listed the files, so no file is touched again.
+    """
+    size = int(str(stored._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return at_least < size < cores * _SMALLEST_SPLIT_BYTES
