@@ -1,11 +1,18 @@
-"""The stored tables of a corpus."""
+"""The stored tables of a corpus, and the standard choices for training on it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicpulse.sources.tables import leaves_cores_idle
 
+# The id that follows every document in a token stream.
+END_OF_DOCUMENT = 2
+
 _WORTH_SPREADING_BYTES = 4 << 20
 
 
@@ -15,3 +22,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if leaves_cores_idle(table, _WORTH_SPREADING_BYTES) and len(table.inputFiles()) == 1:
         return table.repartition(spark.sparkContext.defaultParallelism)
     return table
+
+
+def standard_tokenizer(folder: str | None = None) -> Path:
+    """The word-level BPE file in `folder`, by default the one that `TOKENIZER_DIR` names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def is_held_out() -> Column:
+    """True for the fifth of the documents that no model learns from. A null id is held out too."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))

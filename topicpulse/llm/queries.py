@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicpulse.llm.corpus import read_table
+from topicpulse.llm.corpus import END_OF_DOCUMENT, is_held_out, read_table, standard_tokenizer
 from topicpulse.llm.curriculum import STANDARD_MIXTURE, plan_curriculum
 from topicpulse.llm.decontamination import find_contamination
 from topicpulse.llm.jaccard import JaccardJoin
+from topicpulse.llm.language import identify_languages, train_language_model
+from topicpulse.llm.licence_templates import FAMILY_NAMES
+from topicpulse.llm.licences import scan_licences
 from topicpulse.llm.nearest import nearest_neighbours
 from topicpulse.llm.personal_data import KINDS, find_personal_data
 from topicpulse.llm.substrings import remove_repeated_passages
+from topicpulse.llm.token_shards import write_token_shards
+from topicpulse.storage.workspace import new_run_folder
 
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,6 +46,18 @@ def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def token_stream_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, as read back from new token shards: its place in the stream and a checksum."""
+    shards = write_token_shards(
+        read_table(spark, folder, "documents"),
+        new_run_folder(spark, "token-shards"),
+        standard_tokenizer(),
+        END_OF_DOCUMENT,
+        word_by_word=True,
+    )
+    return shards.checksums()
+
+
 def mixture_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, in training order: the words that the standard mixture takes, and when first."""
     documents = read_table(spark, folder, "documents")
@@ -52,6 +69,25 @@ def mixture_report(spark: SparkSession, folder: str) -> DataFrame:
     return report.orderBy(F.asc_nulls_last("first_position"), "doc_id")
 
 
+def licence_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: where it names the MIT, Apache or GPL family, and all licences found in it."""
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
+
+    named = F.filter("matches", lambda match: match["template"] < len(FAMILY_NAMES))
+    return scan_licences(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(named["start"]).cast("long").alias("first_word"),
+        F.array_max(named["start"]).cast("long").alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
+    )
+
+
 def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth embedding among all, at a resolution of 1/256."""
     embeddings = read_table(spark, folder, "embeddings")
@@ -74,3 +110,12 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.size("hit_words") > 0).alias("contaminated"),
     )
+
+
+def language_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its language by a model that has seen none of the held-out fifth."""
+    documents = read_table(spark, folder, "documents")
+    model = train_language_model(documents.where(~is_held_out()))
+    return identify_languages(documents, model).select(
+        "doc_id", is_held_out().alias("held_out"), "lang_pred", "score"
+    )
