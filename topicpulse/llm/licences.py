@@ -71,11 +71,12 @@ def scan_licences(
         )
     )
     scored = with_column_once(hits.join(F.broadcast(entries), "template", "left"), "score", _score())
+    opening_drift = F.get(F.array_compact(F.transform("postings", _drift_of)), 0)
     # The row without a template stands for the file itself.
     scanned = materialize(
-        scored.where(F.col("template").isNull() | (F.col("score") >= min_score)).select(
-            "key", "doc_id", "n_words", "template", "label", "start", "drift", "score"
-        )
+        scored.where(F.col("template").isNull() | (F.col("score") >= min_score))
+        .withColumn("start", F.col("start") + opening_drift)
+        .select("key", "doc_id", "n_words", "template", "label", "start", "drift", "score")
     )
     found = _best_alignments(scanned.where(F.col("template").isNotNull()))
     match = F.struct(F.greatest("start", F.lit(0)).alias("start"), "template", "label", "score")
@@ -130,21 +131,25 @@ def _score() -> Column:
     """The idf share of the postings that a `stretch` has in place, or 0 if it lacks a key phrase."""
 
     def add(total: Column, posting: Column) -> Column:
-        expected = F.col("lead") + posting["place"]
-        drifts = F.sequence(-F.col("drift"), F.col("drift"))
-        found = F.exists(drifts, lambda off: F.get("stretch", expected + off) == posting["word"])
-        return total + F.when(found, posting["share"]).otherwise(0.0)
+        return total + F.when(_drift_of(posting).isNotNull(), posting["share"]).otherwise(0.0)
 
     has_phrases = F.forall("key_phrases", lambda phrase: _padded(F.col("stretch")).contains(phrase))
     return F.when(has_phrases, F.round(F.aggregate("postings", F.lit(0.0), add), 6)).otherwise(0.0)
 
 
+def _drift_of(posting: Column) -> Column:
+    """How far from its place the `stretch` has the posting's word, or null if it is not near."""
+    expected = F.col("lead") + posting["place"]
+    drifts = F.array_prepend(F.sequence(-F.col("drift"), F.col("drift")), 0)
+    return F.get(F.filter(drifts, lambda off: F.get("stretch", expected + off) == posting["word"]), 0)
+
+
 def _padded(words: Column) -> Column:
     return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
 
 
 def _best_alignments(found: DataFrame) -> DataFrame:
-    """One row per occurrence. The anchors of an edited notice put its start a few words apart."""
+    """One row per occurrence. The anchors of an edited notice may disagree about its start."""
     in_order = Window.partitionBy("key", "template").orderBy("start")
     is_new = F.coalesce(F.col("start") - F.lag("start").over(in_order) > F.col("drift"), F.lit(True))
     return (
