@@ -5,11 +5,16 @@ from __future__ import annotations
 import json
 import random
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from tests import naive
 from tests.support import at, frame, rows_of
-from topicpulse.functions.documents import MAX_DEPTH
+from topicpulse.functions.documents import SAFE_DEPTH
+from topicpulse.functions.json_outline import outline
 from topicpulse.operators import relay
 from topicpulse.operators.messages import parse_posts, rejected_messages
+from topicpulse.operators.payloads import PayloadDecoder
 
 WHOLE = (
     '{"id":7,"lang":"en","text":"NDP \\"wins\\"","user":{"location":"Calgary, AB"},"x":[1.5,null]}'
@@ -81,9 +86,12 @@ def test_deeply_nested_members_do_not_stop_the_job(spark):
         return '{"text":' * depth + "1" + "}" * depth
 
     cases = {
-        nested(MAX_DEPTH): "bad_text",
-        nested(MAX_DEPTH + 1): "not_json",
-        nested(995): "not_json",
+        nested(SAFE_DEPTH): "bad_text",
+        nested(SAFE_DEPTH + 1): "bad_text",
+        nested(995): "bad_text",
+        nested(995)[:-1]: "not_json",
+        "[" * 500 + "]" * 500: "not_object",
+        "[" * 500 + "}" + "]" * 499: "not_json",
         "[" * 9999: "not_json",
         json.dumps({"text": '\\"' + "[" * 2000, "wide": [[]] * 2000}): "no_user",
     }
@@ -91,6 +99,41 @@ def test_deeply_nested_members_do_not_stop_the_job(spark):
     assert rows_of(rejected, "message_id", "reason") == list(enumerate([*cases.values()] * 200))
 
 
+def test_ignored_members_may_be_of_any_depth_or_length(spark, rules):
+    ignored = [f'"app":{"[" * depth}{"]" * depth}' for depth in (401, 1000, 10_000)]
+    ignored += [f'"app":{"7" * 1001}', f'"{"n" * 50_001}":1', '"app":1,"app":2']
+    values = [f'{{"text":"old",{member},{WHOLE[1:]}' for member in ignored]
+    values += [f"{{{member},{WHOLE[1:]}" for member in [*ignored, f'"app":"{"s" * 20_000_001}"']]
+    posts = parse_posts(messages(spark, values))
+    assert rows_of(posts, "post_id", "text", "location") == [(7, 'NDP "wins"', "Calgary, AB")] * 13
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+    bodies = [(0, 1, at(), "regional", f'{{{member},"ON":{{"NDP":"0.5"}}}}') for member in ignored]
+    decoder = PayloadDecoder(rules.tables.topic_dim, rules.tables.region_dim)
+    decoded = decoder.decode(frame(spark, "payloads", bodies)).collect()
+    assert [row.cells for row in decoded] == [[("ON", "NDP", 0.5)]] * 6
+
+
+PIECES = [*"{}[],: ", '"a"', '"\\u0061":', '"b":', "1", "-0.5e3", "01", "null", '"\\x"', "[]", '{"a":']
+
+
+@settings(max_examples=3000, deadline=None)
+@given(st.lists(st.sampled_from(PIECES), max_size=8).map("".join), st.integers(0, 3))
+def test_an_outline_is_the_top_of_exactly_the_valid_documents(core, wrappers):
+    def top(value, levels):
+        if isinstance(value, dict):
+            return {name: top(member, levels - 1) for name, member in value.items() if levels}
+        return [] if isinstance(value, list) else value
+
+    text = '{"a":0,"a":' * wrappers + core + "}" * wrappers
+    try:
+        expected = top(json.loads(text), 2)
+    except ValueError:
+        assert outline(text) is None
+    else:
+        assert json.loads(outline(text)) == expected
+
+
 def test_members_of_another_type_are_null(spark):
     ids = {"-7": -7, '"7"': None, "7.0": None, "7e0": None, "true": None, "9" * 20: None}
     values = [f'{{"text":"a","id":{one},"lang":{one},"user":{{"id":{one}}}}}' for one in ids]

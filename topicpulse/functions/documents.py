@@ -12,25 +12,16 @@ from pyspark.sql import types as T
 
 # An ISO 8601 date and time with an offset. Without the offset it would name no instant.
 _INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
-# A JSON string, which may be cut off.
-_STRING = r'(?s)"[^"\\]*+(?:\\.?[^"\\]*+)*+"?'
 
 # Spark walks JSON recursively, and from about twice this depth overflows the executor's stack.
-MAX_DEPTH = 400
+SAFE_DEPTH = 400
 
 
-def is_too_deep(text: Column) -> Column:
-    """Whether JSON `text` nests more than `MAX_DEPTH` levels. Few texts need a close look."""
+def may_be_too_deep(text: Column) -> Column:
+    """Whether `text` has enough opening brackets to nest beyond `SAFE_DEPTH`."""
     unbracketed = F.replace(F.replace(text, F.lit("{")), F.lit("["))
-    could_be = F.octet_length(text) - F.octet_length(unbracketed) > MAX_DEPTH
-    brackets = F.regexp_extract_all(F.regexp_replace(text, _STRING, ""), F.lit(r"[\[\]{}]"), 0)
-
-    def step(depth: Column, bracket: Column) -> Column:
-        change = F.when(depth > MAX_DEPTH, 0).when(bracket.isin("[", "{"), 1).otherwise(-1)
-        return depth + change
-
-    is_long = F.octet_length(text) > 2 * MAX_DEPTH
-    return is_long & could_be & (F.aggregate(brackets, F.lit(0), step) > MAX_DEPTH)
+    length = F.octet_length(text)
+    return (length > SAFE_DEPTH) & (length - F.octet_length(unbracketed) > SAFE_DEPTH)
 
 
 def loose(schema: T.DataType) -> T.DataType:

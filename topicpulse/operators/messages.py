@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
-from topicpulse.functions.documents import is_too_deep, loose, strictly
+from topicpulse.functions.documents import loose, may_be_too_deep, strictly
+from topicpulse.functions.json_outline import outline
 from topicpulse.operators.frames import with_column_once
 from topicpulse.sources.schemas import REGIONAL
 
@@ -18,7 +22,9 @@ MESSAGE_SCHEMA = (
     .add("lang", StringType())
     .add("text", StringType())
     .add("user", StructType().add("id", LongType()).add("location", StringType()))
+    .add("delete", StructType().add("id", LongType()))
 )
+_MEMBER_NAMES = {*MESSAGE_SCHEMA.names, *MESSAGE_SCHEMA["user"].dataType.names}
 
 # The column of a post that each member becomes.
 POST_COLUMNS = {
@@ -31,23 +37,39 @@ POST_COLUMNS = {
 }
 
 
-def with_document(rows: DataFrame, text: Column, shape: str) -> DataFrame:
+def with_document(
+    rows: DataFrame, text: Column, shape: str, names: Collection[str] | None = None
+) -> DataFrame:
     """Parse `text` as JSON. Adds whether it is exactly one `well_formed` value, and `document`.
 
-    `document` has the type `shape`, and is null wherever the value does not fit that. Of repeated
-    member names the last counts. Spark offers that only as a setting of the session, so this
-    turns on `spark.sql.variant.allowDuplicateKeys`.
+    `document` has the type `shape`, of at most two levels, and is null wherever the value does not
+    fit that. Of repeated member names the last counts. `names` are all that `shape` reads, if known.
+
+    An ordinary text is parsed once and never leaves the JVM. Only one that Spark's parser refuses,
+    or that might overflow its stack, goes to Python for validation, and its `outline` is parsed.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+    @F.arrow_udf(StringType())
+    def outlines(texts: pa.Array) -> pa.Array:
+        return pa.array([text and outline(text, names) for text in texts.to_pylist()], pa.string())
+
+    tried = _with_content(rows, "_direct", F.when(~may_be_too_deep(text), text), shape)
+    outlined = tried.withColumn("_outline", outlines(F.when(F.col("_direct").isNull(), text)))
+    retried = _with_content(outlined, "_retried", F.col("_outline"), shape)
+    content = F.coalesce("_direct", "_retried")
+    outcome = {"well_formed": content.isNotNull(), "document": F.get(content, 0)}
+    return retried.withColumns(outcome).drop("_direct", "_outline", "_retried")
+
+
+def _with_content(rows: DataFrame, name: str, text: Column, shape: str) -> DataFrame:
+    """Add an array that holds `text` as `shape`, or null unless it parses as exactly one value."""
     # Spark's parser stops after one value and ignores the rest. So parse `[text, seal]` and expect
     # the seal second. It is the text's own hash, which the text cannot contain.
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    whole = F.try_variant_get("_json", "$[1]", "bigint") == seal
-    content = F.when(whole, F.array(F.try_variant_get("_json", "$[0]", shape)))
-    parsed = rows.withColumn("_json", F.when(~is_too_deep(text), F.try_parse_json(sealed)))
-    outcome = {"well_formed": F.col("_json").isNotNull(), "document": F.get("_json", 0)}
-    return with_column_once(parsed, "_json", content).withColumns(outcome).drop("_json")
+    whole = F.try_variant_get(name, "$[1]", "bigint") == seal
+    content = F.when(whole, F.array(F.try_variant_get(name, "$[0]", shape)))
+    return with_column_once(rows.withColumn(name, F.try_parse_json(sealed)), name, content)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -55,12 +77,18 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     A message is a post exactly if `text` is not null afterwards.
     """
-    parsed = with_document(messages, F.col("value"), loose(MESSAGE_SCHEMA).simpleString())
+    shape = loose(MESSAGE_SCHEMA).simpleString()
+    parsed = with_document(messages, F.col("value"), shape, _MEMBER_NAMES)
     typed = parsed.withColumn("_message", strictly(F.col("document"), MESSAGE_SCHEMA))
     post = {column: F.col(f"_message.{member}") for column, member in POST_COLUMNS.items()}
     return typed.withColumns(post).drop("_message")
 
 
+def withdrawn_id() -> Column:
+    """After `decode_messages`: the post that a deletion notice withdraws, and otherwise null."""
+    return F.when(F.col("text").isNull(), strictly(F.col("document.delete.id"), LongType()))
+
+
 def parse_posts(messages: DataFrame) -> DataFrame:
     """The messages that are posts, decoded. Notices and malformed messages are skipped."""
     posts = decode_messages(messages).where(F.col("text").isNotNull())
