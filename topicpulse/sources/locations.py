@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from topicpulse.sources.schemas import SCHEMAS
+from topicpulse.storage.workspace import materialize
+
+
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """The reader of every stream. It takes each new file, however old its modification time is.
+
+    By default Spark silently skips files that are a week older than the newest it has seen.
+    """
+    return spark.readStream.option("maxFileAge", "36500d")
 
 
 def stream_lines(
@@ -16,7 +26,7 @@ def stream_lines(
     'text' follows a folder, and can be replayed after a failure. 'socket' connects to a
     `host:port`; what it has read is lost with the job, so it only suits trials.
     """
-    reader = spark.readStream.format(source_format).options(**options)
+    reader = stream_reader(spark).format(source_format).options(**options)
     if source_format == "socket":
         host, _, port = location.rpartition(":")
         return reader.options(host=host, port=port).load()
@@ -27,7 +37,7 @@ def stream_table(
     spark: SparkSession, table: str, location: str, source_format: str = "parquet", **options: str
 ) -> DataFrame:
     """A stream of the files in a folder, with the declared schema of `table`."""
-    reader = spark.readStream.format(source_format).schema(SCHEMAS[table])
+    reader = stream_reader(spark).format(source_format).schema(SCHEMAS[table])
     return reader.options(**options).load(location)
 
 
@@ -41,9 +51,15 @@ def read_table(
 def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
     """One text file, such as a lexicon revision, as `(line_no, value)`, numbered from 1.
 
-    The file is read in one piece to keep its order, so this is for dictionaries and not for posts.
+    Each split of the file numbers its own lines, and only the splits' line counts meet in one task.
     """
-    content = F.regexp_replace("value", r"\n\z", "")
-    lines = F.posexplode(F.split(content, "\n")).alias("index", "value")
-    line_no = (F.col("index") + 1).cast("bigint").alias("line_no")
-    return spark.read.text(location, wholetext=True).select(lines).select(line_no, "value")
+    lines = spark.read.text(location, lineSep="\n").select(
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
+        "value",
+    )
+    lines = materialize(lines)
+    splits = lines.groupBy("split").agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
+    shift = F.sum("lines").over(Window.orderBy("split")) - F.col("last")
+    numbered = lines.join(splits.withColumn("shift", shift), "split")
+    return numbered.select((F.col("serial") + F.col("shift")).alias("line_no"), "value")

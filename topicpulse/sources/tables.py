@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topicpulse.sources.locations import stream_reader
 from topicpulse.sources.schemas import SCHEMAS
 from topicpulse.storage.folders import Folder
 
@@ -47,7 +48,7 @@ class Tables:
         if Folder(self.spark, path).is_file():
             # The file source refuses a lone file, but takes a pattern that matches one.
             path = self._path(f"{{{name}}}")
-        rows = self.spark.readStream.schema(SCHEMAS[name]).parquet(path)
+        rows = stream_reader(self.spark).schema(SCHEMAS[name]).parquet(path)
         return self._spread_if_small(rows, self._read(name), name)
 
     def _read(self, name: str) -> DataFrame:

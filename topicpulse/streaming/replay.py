@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 
+from topicpulse.sources.locations import stream_reader
 from topicpulse.storage.folders import Folder
 from topicpulse.storage.workspace import scratch_folder
 
@@ -24,7 +25,7 @@ class Replay:
         numbered.write.partitionBy("instalment").parquet(self._waiting.path)
         self._inbox.create()
         self.instalments = self._waiting.partition_numbers("instalment")
-        reader = archive.sparkSession.readStream.schema(archive.schema)
+        reader = stream_reader(archive.sparkSession).schema(archive.schema)
         self.stream = reader.option("recursiveFileLookup", "true").parquet(self._inbox.path)
 
     def release(self, number: int) -> None:
