@@ -83,12 +83,6 @@ def test_scoring_keeps_repeated_rows(spark, tables):
     assert rows_of(scored, "post_id", "hits", "compound") == [(1, 1, -0.4013)] * 3 + [(2, 0, 0.0)]
 
 
-def test_a_stream_refuses_a_dictionary_that_would_need_a_join(spark, rules, monkeypatch, tmp_path):
-    monkeypatch.setattr(lookup, "INLINE_LIMIT", 3)
-    with pytest.raises(ValueError, match="at most 3 entries"):
-        Rules(rules.tables).with_topic(spark.readStream.text(str(tmp_path)).toDF("text"))
-
-
 def test_fused_terms_split_once_and_hand_over_to_the_next_topic(spark):
     keywords = [(9000, "x#y", "C"), (1, "#a #b#c#d", "A"), (5000, "e", "B")]
     assert rows_of(separate_fused_terms(frame(spark, "keywords", keywords))) == [

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicpulse.functions.clock import utc_date
-from topicpulse.operators.frames import collect_dimension
 from topicpulse.operators.totals import mean_polarity, region_or_none, sentiment_totals, sums
 from topicpulse.rules import Rules
 from topicpulse.storage.versions import VersionedTable
@@ -60,9 +59,9 @@ class DailyTotals:
 
 
 def arrival_dates(posts: DataFrame) -> list[date]:
-    """The UTC dates on which posts were received, in order."""
-    dates = posts.select(utc_date(F.col("received_at"))).distinct()
-    return sorted(day for (day,) in collect_dimension(dates))
+    """The UTC dates on which posts were received, in order. The calendar bounds their number."""
+    dates = posts.select(utc_date(F.col("received_at")).alias("day")).distinct()
+    return sorted(row.day for row in dates.collect())
 
 
 def _received_on(day: date) -> Column:

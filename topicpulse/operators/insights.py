@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from topicpulse.functions.clock import HOUR, hour_start
 from topicpulse.operators.deliveries import first_deliveries
-from topicpulse.operators.frames import as_table, collect_dimension, for_each, top_per_group
+from topicpulse.operators.frames import broadcast_if_small, for_each, top_per_group
 from topicpulse.operators.sentiment import LexiconScorer
 from topicpulse.operators.totals import (
     ALL,
@@ -22,6 +22,7 @@ from topicpulse.operators.totals import (
 )
 from topicpulse.rules import Rules
 from topicpulse.sources.schemas import REPOST
+from topicpulse.storage.workspace import materialize
 
 _MOMENTS = ("count", "sum", "squares")
 
@@ -145,20 +146,18 @@ def word_contributions(relevant: DataFrame, scorer: LexiconScorer) -> DataFrame:
 def strongest_posts(posts: DataFrame, rules: Rules, count: int = 10) -> DataFrame:
     """The most positive and the most negative posts of each topic, without reposts and repeats.
 
-    Only scores are shuffled and ranked. The few winners then fetch their text in a second scan,
-    which skips every part of the archive that holds none of their ids.
+    Only scores are shuffled and ranked. The winners then fetch their text in a second scan.
     """
     scored = rules.score_keeping_all(
         posts.withColumn("text", F.when(F.col("kind") != REPOST, F.col("text")))
     )
     firsts = first_deliveries(scored, "topic", "polarity", "compound").where(F.col("polarity") != 0)
     order = [F.abs("compound").desc(), F.asc("post_id")]
-    ranked = top_per_group(firsts, ["topic", "polarity"], order, count)
-    winners = collect_dimension(ranked)
-    wanted = F.col("post_id").isin([winner.post_id for winner in winners])
+    winners = materialize(top_per_group(firsts, ["topic", "polarity"], order, count))
+    deliveries = posts.join(broadcast_if_small(winners.select("post_id")), "post_id", "left_semi")
     return (
-        first_deliveries(posts.where(wanted), "text")
-        .join(as_table(posts.sparkSession, winners, ranked.schema), "post_id")
+        first_deliveries(deliveries, "text")
+        .join(winners, "post_id")
         .select("topic", "polarity", "place", "post_id", "compound", "text")
     )
 

@@ -4,16 +4,25 @@ from __future__ import annotations
 
 from collections import defaultdict
 from functools import cached_property
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
-from topicpulse.operators.frames import collect_within, constant, with_column_once
+from topicpulse.operators.frames import (
+    broadcast_if_small,
+    collect_within,
+    constant,
+    with_column_once,
+)
+from topicpulse.operators.skew import SkewedLookup
 from topicpulse.storage.workspace import materialize
 
 # A dictionary of up to this many entries travels inside the plan.
-INLINE_LIMIT = 500_000
+INLINE_LIMIT = 30_000
 # Up to this many entries, searching the row for each beats looking up every word of the row.
 SCAN_LIMIT = 64
 
@@ -27,8 +36,8 @@ class Lookup:
     """The rows of `table` as entries with the given `fields`, each filed under a `word`.
 
     The dictionary's size is checked once. Within `INLINE_LIMIT` it becomes a literal in the plan,
-    so that a lookup needs no shuffle and can precede a streaming aggregation. A larger dictionary
-    is joined instead, which gives the same result but only works on batches.
+    so that a lookup needs no shuffle. A larger dictionary is joined instead, with the same result.
+    Both ways work on streams too, and can precede a streaming aggregation.
     """
 
     def __init__(self, table: DataFrame, word: Column, *fields: str):
@@ -64,7 +73,11 @@ class Lookup:
 
     def _per_word(self, rows: DataFrame, words: Column, name: str, unique: bool) -> DataFrame:
         if self._inline is None:
-            return self._joined(rows, words, name, unique)
+            join = self._joined_to_stream if rows.isStreaming else self._joined
+            found = join(rows.withColumn("_words", words).drop(name))
+            entries = F.transform("_found", lambda listed: listed[0] if unique else listed)
+            entries = F.when(F.col("_words").isNotNull(), F.coalesce(entries, F.array()))
+            return found.withColumn(name, entries).drop("_words", "_found")
         return rows.withColumn(name, self._hashed(words, unique))
 
     @cached_property
@@ -103,25 +116,66 @@ class Lookup:
 
         return F.transform(words, probe)
 
-    def _joined(self, rows: DataFrame, words: Column, name: str, unique: bool) -> DataFrame:
-        """Join word by word and regroup by row. Adaptive execution splits the common words."""
-        if rows.isStreaming:
-            raise ValueError(f"a stream takes dictionaries of at most {INLINE_LIMIT} entries")
-        entry = F.struct(*self._fields)
-        if unique:
-            dictionary = self._table.select("_word", entry.alias("_found"))
-        else:
-            filed = self._table.groupBy("_word").agg(F.collect_list(entry).alias("_found"))
-            dictionary = materialize(filed)
+    @cached_property
+    def _filed(self) -> tuple[DataFrame, int]:
+        """The stored table of each `_word` with its entries as `_found`, and the entries' number."""
+        entries = F.collect_list(F.struct(*self._fields)).alias("_found")
+        return materialize(self._table.groupBy("_word").agg(entries)), self._table.count()
+
+    def _joined(self, rows: DataFrame) -> DataFrame:
+        """From `_words`, add `_found`: join word by word, common words apart, and regroup by row."""
+        dictionary, size = self._filed
         # The row numbers are stored first, so that a retried task cannot hand out different ones.
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+        uses = numbered.select("_row", F.posexplode("_words").alias("_place", "_word"))
+        in_use = materialize(uses.groupBy("_word").count().join(dictionary, "_word", "left"))
+        lookup = SkewedLookup(in_use, "_word", "count", max(size, in_use.count()))
         in_order = F.sort_array(F.collect_list(F.struct("_place", "_found")))["_found"]
-        found = (
-            numbered.select("_row", F.posexplode(words).alias("_place", "_word"))
-            .join(dictionary, "_word", "left")
-            .groupBy("_row")
-            .agg(in_order.alias(name))
+        found = lookup.join(uses, "left").groupBy("_row").agg(in_order.alias("_found"))
+        return numbered.join(found, "_row", "left").drop("_row")
+
+    def _joined_to_stream(self, rows: DataFrame) -> DataFrame:
+        """Like `_joined`, but a grouped map regroups, which on a stream keeps no state.
+
+        Each row travels as place 0 ahead of its words. A group is a share of one input partition.
+        """
+
+        def regroup(group: pa.Table) -> pa.Table:
+            places = zip(group["_row"].to_pylist(), group["_place"].to_pylist())
+            index_of = {place: index for index, place in enumerate(places)}
+            heads = group.filter(group["_whole"].is_valid())
+            sizes = heads["_size"].to_pylist()
+            picks = [
+                index_of.get((row, place))
+                for row, size in zip(heads["_row"].to_pylist(), sizes)
+                for place in range(1, size + 1)
+            ]
+            entries = group["_found"].combine_chunks().take(pa.array(picks, pa.int64()))
+            found = pa.ListArray.from_arrays([0, *accumulate(sizes)], entries)
+            regrouped = pa.table({"_whole": heads["_whole"], "_found": found})
+            return regrouped.cast(to_arrow_schema(schema))
+
+        dictionary, size = self._filed
+        headed = F.concat(F.array(F.lit(None)), F.coalesce("_words", F.array()))
+        keyed = rows.select(
+            F.struct("*").alias("_whole"),
+            F.sha2(F.to_json(headed), 256).alias("_row"),
+            F.spark_partition_id().alias("_source"),
+            headed.alias("_headed"),
+        )
+        is_head = F.col("_place") == 0
+        uses = keyed.select("*", F.posexplode("_headed").alias("_place", "_word")).select(
+            *("_row", "_source", "_place"),
+            F.when(is_head, F.col("_whole")).alias("_whole"),
+            (F.size("_headed") - 1).alias("_size"),
+            F.when(is_head, F.col("_row")).otherwise(F.col("_word")).alias("_word"),
+        )
+        schema = StructType([uses.schema["_whole"]])
+        schema.add("_found", ArrayType(dictionary.schema["_found"].dataType))
+        return (
+            uses.join(broadcast_if_small(dictionary, size), "_word", "left")
+            .where(is_head | F.col("_found").isNotNull())
+            .groupBy("_source", F.substring("_row", 1, 1))
+            .applyInArrow(regroup, schema)
+            .select("_whole.*", "_found")
         )
-        wordless = F.when(words.isNotNull(), F.array())
-        joined = numbered.drop(name).join(found, "_row", "left").drop("_row")
-        return joined.withColumn(name, F.coalesce(name, wordless))

@@ -21,11 +21,12 @@ class SkewedLookup:
     others has no hot key.
     """
 
-    def __init__(self, table: DataFrame, key: str, frequency: str):
+    def __init__(self, table: DataFrame, key: str, frequency: str, size: int | None = None):
+        """The table's rows are counted, unless the caller knows its `size` in narrow rows."""
         self._table = table
         self._key = key
         self._frequent = None
-        if table.count() > frames.BROADCAST_LIMIT:
+        if (table.count() if size is None else size) > frames.BROADCAST_LIMIT:
             self._frequent = _most_frequent(table, key, frequency)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
