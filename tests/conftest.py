@@ -52,6 +52,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables at each scale factor."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -76,3 +78,9 @@ def rules(spark, dictionaries) -> Rules:
 @pytest.fixture(scope="session")
 def corrected_rules(rules) -> Rules:
     return Rules(rules.tables, corrected=True)
+
+
+@pytest.fixture
+def with_rows(dictionary_rows, tmp_path):
+    """Writes the dictionaries and the given tables to a folder, and returns that."""
+    return lambda **tables: add_rows(tmp_path / "tables", **dictionary_rows, **tables)

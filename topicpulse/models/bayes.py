@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicpulse.operators.frames import as_table, broadcast_if_small, collect_dimension, constant
+from topicpulse.operators.frames import as_table, collect_dimension, constant
+from topicpulse.operators.skew import SkewedLookup
 from topicpulse.storage.workspace import materialize
 
 # The feature that every example has once. Its weights are the priors.
@@ -29,7 +30,7 @@ def per_feature(examples: DataFrame, features: Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """`classes` has one `label` per row. `weights` has each feature's weight per sorted label."""
+    """`classes` has one `label` per row. `weights` has each feature's `uses` and weight per label."""
 
     classes: DataFrame
     weights: DataFrame
@@ -49,7 +50,8 @@ class NaiveBayes:
             F.array(*seen).cast("array<double>").alias("seen"), F.sum("uses").alias("uses")
         )
         expected = F.transform(shares, lambda share: share * F.col("uses"))
-        weights = per_class_uses.withColumn("expected", expected).select("feature", _weights())
+        with_expected = per_class_uses.withColumn("expected", expected)
+        weights = with_expected.select("feature", "uses", _weights())
         classes = as_table(features.sparkSession, masses, per_class.schema).select("label")
         return cls(classes, materialize(weights))
 
@@ -66,7 +68,8 @@ class NaiveBayes:
     def predict(self, features: DataFrame, *keys: str) -> DataFrame:
         """One row per example, which `keys` identify, with its `prediction`.
 
-        Unknown features are ignored. A model that was trained on nothing predicts null.
+        Unknown features are ignored. A model that was trained on nothing predicts null. The prior
+        and the common features are always broadcast, so only rare ones are ever shuffled.
         """
         labels = sorted(label for (label,) in collect_dimension(self.classes))
         label_type = self.classes.schema["label"].dataType
@@ -77,7 +80,8 @@ class NaiveBayes:
         best = F.array_position("scores", F.array_max("scores")).cast("int")
         prediction = F.element_at(constant(labels, f"array<{label_type.simpleString()}>"), best)
         return (
-            features.join(broadcast_if_small(self.weights), "feature")
+            SkewedLookup(self.weights, "feature", "uses")
+            .join(features.select(*keys, "feature"))
             .groupBy(*keys)
             .agg(scores.alias("scores"))
             .select(*keys, prediction.alias("prediction"))

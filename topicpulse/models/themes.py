@@ -7,6 +7,7 @@ number of themes follows from the data, and the result is the same on every run.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.feature import StopWordsRemover
@@ -18,6 +19,7 @@ from topicpulse.operators.deliveries import first_deliveries
 from topicpulse.operators.forests import climb
 from topicpulse.operators.frames import as_table, top_per_group
 from topicpulse.operators.lookup import Lookup
+from topicpulse.operators.skew import SkewedLookup
 from topicpulse.operators.totals import sentiment_totals
 from topicpulse.rules import Rules
 from topicpulse.sources.schemas import REPOST
@@ -26,8 +28,8 @@ from topicpulse.storage.workspace import materialize
 
 # The places around a word at which another counts as its neighbour.
 _OFFSETS = (-2, -1, 1, 2)
-# Three or more letters that are not what cleaning leaves of a link.
-_PLAIN_WORD = r"\A(?!http)[a-z]{3,}\z"
+# Three or more letters that are not what cleaning leaves of a link or of an HTML entity.
+_PLAIN_WORD = r"\A(?!http|(?:amp|apos|hellip|nbsp|quot)\z)[a-z]{3,}\z"
 
 
 @dataclass(frozen=True)
@@ -41,6 +43,8 @@ class ThemeSettings:
     # least this share of the uses of either.
     min_lift: float = 8.0
     min_share: float = 0.02
+    # The greatest chance that a group meets any of the others so often by accident.
+    significance: float = 0.05
     # The fewest terms that make a theme, and the most that are listed to describe it.
     min_terms: int = 3
     described_by: int = 8
@@ -54,8 +58,8 @@ def discover_themes(
     A theme is named after one of its terms. A post counts once for each theme that it has a
     term of. Reposts and copied texts count too, but themes are learned without them.
     """
-    once = first_deliveries(posts, "lang", "text", "kind")
-    scored = materialize(rules.score(once).select("topic", "polarity", "kind", "tokens"))
+    once = first_deliveries(rules.score_keeping_all(posts), "topic", "polarity", "kind", "tokens")
+    scored = materialize(once.where(F.col("topic").isNotNull()).drop("post_id"))
     originals = scored.where(F.col("kind") != REPOST).select("tokens").distinct()
     members = materialize(group_terms(originals, rules.tables, settings))
 
@@ -87,29 +91,47 @@ def group_terms(posts: DataFrame, tables: Tables, settings: ThemeSettings) -> Da
     neighbours = materialize(_neighbour_counts(posts))
     all_uses = neighbours.where(F.col("offset") == 1).agg(F.sum("meetings")).first()[0]
     members = materialize(_terms(neighbours, tables, settings).withColumn("theme", F.col("word")))
-    while not (links := materialize(_links(members, neighbours, all_uses, settings))).isEmpty():
-        moved = members.join(climb(links, "theme", "other"), "theme", "left")
-        members = materialize(moved.withColumn("theme", F.coalesce("root", "theme")).drop("root"))
+    term_count = members.count()
+    renamed = members.select(F.col("word").alias("name"), "theme", F.col("uses").alias("size"))
+    pairs = _pooled(neighbours.select("word", "neighbour", "meetings"), renamed)
+    while not (links := materialize(_links(pairs, all_uses, term_count, settings))).isEmpty():
+        roots = climb(links, "theme", "other")
+        moves = members.groupBy("theme").agg(F.sum("uses").alias("own")).join(roots, "theme", "left")
+        moves = moves.withColumn("root", F.coalesce("root", "theme"))
+        moves = materialize(moves.join(moves.groupBy("root").agg(F.sum("own").alias("size")), "root"))
+        moved = SkewedLookup(moves, "theme", "own").join(members)
+        members = materialize(moved.select("word", "uses", F.col("root").alias("theme")))
+        renamed = moves.select("theme", "root", "size")
+        pairs = _pooled(pairs.select("theme", "other", "meetings"), renamed)
     large = members.groupBy("theme").count().where(F.col("count") >= settings.min_terms)
     return members.join(large, "theme", "left_semi")
 
 
-def _links(
-    members: DataFrame, neighbours: DataFrame, all_uses: int, settings: ThemeSettings
-) -> DataFrame:
+def _pooled(pairs: DataFrame, renamed: DataFrame) -> DataFrame:
+    """Sum the meetings of `pairs` by the groups that `renamed`, (name, group, size), puts them in.
+
+    Pairs with a name that is not listed go, so after the first call no stop word is left.
+    """
+    pairs = pairs.toDF("one", "two", "meetings")
+    pairs = SkewedLookup(renamed.toDF("one", "theme", "size"), "one", "size").join(pairs)
+    others = renamed.toDF("two", "other", "other_size")
+    pairs = SkewedLookup(others, "two", "other_size").join(pairs)
+    grouped = pairs.groupBy("theme", "size", "other", "other_size")
+    return materialize(grouped.agg(F.sum("meetings").alias("meetings")))
+
+
+def _links(pairs: DataFrame, all_uses: int, term_count: int, settings: ThemeSettings) -> DataFrame:
     """For each `theme` that is associated with a larger one, the `other` that it meets most."""
-    sizes = members.groupBy("theme").agg(F.sum("uses").alias("size"))
-    groups = members.join(sizes, "theme").select("word", "theme", "size")
+    meetings = F.col("meetings")
     by_chance = F.col("size") / all_uses * F.col("other_size") * len(_OFFSETS)
+    # Chernoff's bound on a Poisson count: the chance of so many meetings is below exp(-surprise).
+    surprise = meetings * F.log(meetings / by_chance) - meetings + by_chance
     return (
-        neighbours.join(groups, "word")
-        .join(groups.toDF("neighbour", "other", "other_size"), "neighbour")
-        .where(F.struct("size", "theme") < F.struct("other_size", "other"))
-        .groupBy("theme", "size", "other", "other_size")
-        .agg(F.sum("meetings").alias("meetings"))
-        .withColumn("lift", _at_least(F.col("meetings")) / by_chance)
+        pairs.where(F.struct("size", "theme") < F.struct("other_size", "other"))
+        .withColumn("lift", _at_least(meetings) / by_chance)
         .where(F.col("lift") >= settings.min_lift)
-        .where(F.col("meetings") >= settings.min_share * F.col("other_size"))
+        .where(meetings >= settings.min_share * F.col("other_size"))
+        .where(surprise >= math.log(max(term_count, 1) / settings.significance))
         .groupBy("theme")
         .agg(F.max_by("other", F.struct("lift", "other")).alias("other"))
     )

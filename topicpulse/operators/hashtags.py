@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicpulse.functions.clock import HOUR, hour_start
 from topicpulse.functions.text import hashtags
 from topicpulse.operators.deliveries import first_deliveries
-from topicpulse.operators.frames import (
-    as_table,
-    broadcast_if_small,
-    collect_dimension,
-    spread_by,
-    top_per_group,
-)
+from topicpulse.operators.frames import as_table, collect_dimension, spread_by, top_per_group
+from topicpulse.operators.lookup import Lookup
+from topicpulse.operators.skew import SkewedLookup
 from topicpulse.operators.topics import KeywordMatcher, with_tokens
 from topicpulse.operators.totals import sentiment_totals
 from topicpulse.rules import Rules
@@ -81,7 +77,8 @@ def propagate_topics(posts: DataFrame, rules: Rules, iterations: int = 10) -> Da
     mean affinity of its neighbours, weighted by the number of posts that they share.
 
     Pairs of hashtags are never listed. Within one post, the neighbours of a hashtag sum to the
-    post's total minus the hashtag's own value, so the work is linear in the hashtags used.
+    post's total minus the hashtag's own value, so the work is linear in the hashtags used. What
+    the keywords add to a post never changes, so they take no part in the iterations.
     """
     anchors = (
         rules.tables.keywords.where(F.col("term").startswith("#"))
@@ -91,17 +88,17 @@ def propagate_topics(posts: DataFrame, rules: Rules, iterations: int = 10) -> Da
     topics = sorted(topic for (topic,) in collect_dimension(anchors.select("anchor").distinct()))
     if not topics:
         return as_table(posts.sparkSession, [], "hashtag string, topic string, affinity double")
-    columns = {f"affinity_{number}": topic for number, topic in enumerate(topics)}
+    columns = [f"affinity_{number}" for number in range(len(topics))]
 
     # Cached by set, so that an iteration with few enough hashtags shuffles only their partial sums.
-    stored = materialize(_shared_uses(posts, rules).join(anchors, "hashtag", "left"))
+    stored = materialize(_shared_uses(posts, rules, anchors, topics))
     uses = spread_by(stored, "tag_set").sortWithinPartitions("tag_set").persist()
     try:
         start = uses.withColumns(dict.fromkeys(columns, F.lit(0.0)))
         affinities = materialize(_neighbour_means(start, columns))
         size = affinities.count() * len(columns)
         for _ in range(iterations - 1):
-            current = uses.join(broadcast_if_small(affinities, size), "hashtag", "left")
+            current = SkewedLookup(affinities, "hashtag", "sets", size).join(uses)
             affinities = materialize(_neighbour_means(current, columns))
     finally:
         uses.unpersist()
@@ -109,33 +106,42 @@ def propagate_topics(posts: DataFrame, rules: Rules, iterations: int = 10) -> Da
     return affinities.select("hashtag", per_topic.alias("topic", "affinity")).where("affinity > 0")
 
 
-def _shared_uses(posts: DataFrame, rules: Rules) -> DataFrame:
-    """One row per distinct set of several hashtags and member, with the set's number of posts."""
+def _shared_uses(posts: DataFrame, rules: Rules, anchors: DataFrame, topics: list[str]) -> DataFrame:
+    """One row per distinct set of several hashtags and member that is no keyword.
+
+    `weight` is the set's number of posts, and `anchored` its number of keywords for each topic.
+    """
+
+    def keyword_count(topic: Column) -> Column:
+        return F.size(F.filter("entries", lambda entry: entry.anchor == topic))
+
     readable = posts.withColumn("text", F.when(rules.in_language(), F.col("text")))
     tagged = with_tokens(readable).withColumn("tags", F.sort_array(hashtags(F.col("tokens"))))
-    return (
+    tag_sets = (
         first_deliveries(tagged, "tags")
         .where(F.array_size("tags") > 1)
         .groupBy("tags")
         .agg(F.count("*").alias("weight"))
+    )
+    free = F.zip_with("tags", "entries", lambda tag, entry: F.when(entry.isNull(), tag))
+    return (
+        Lookup(anchors, F.col("hashtag"), "anchor")
+        .entry_per_word(tag_sets, F.col("tags"), "entries")
         .withColumn("tag_set", F.unhex(F.sha1(F.array_join("tags", " "))))
         .withColumn("others", F.array_size("tags") - 1)
-        .select("tag_set", "weight", "others", F.explode("tags").alias("hashtag"))
+        .withColumn("anchored", F.transform(F.lit(topics), keyword_count))
+        .withColumn("hashtag", F.explode(F.array_compact(free)))
+        .select("tag_set", "weight", "others", "anchored", "hashtag")
     )
 
 
-def _neighbour_means(uses: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """One iteration. `columns` maps each affinity column of `uses` to its topic."""
-    anchor, weight = F.col("anchor"), F.col("weight")
-    own = {
-        name: F.coalesce((anchor == topic).cast("double"), name) for name, topic in columns.items()
+def _neighbour_means(uses: DataFrame, columns: list[str]) -> DataFrame:
+    """One iteration over the affinity `columns` of `uses`, which are in the order of `anchored`."""
+    weight, tag_set = F.col("weight"), Window.partitionBy("tag_set")
+    around = {
+        name: F.sum(name).over(tag_set) - F.col(name) + F.col("anchored")[number]
+        for number, name in enumerate(columns)
     }
-    tag_set = Window.partitionBy("tag_set")
     neighbour_count = F.sum(weight * F.col("others"))
-    return (
-        uses.withColumns(own)
-        .withColumns({name: F.sum(name).over(tag_set) - F.col(name) for name in columns})
-        .where(anchor.isNull())
-        .groupBy("hashtag")
-        .agg(*((F.sum(weight * F.col(name)) / neighbour_count).alias(name) for name in columns))
-    )
+    means = ((F.sum(weight * F.col(name)) / neighbour_count).alias(name) for name in columns)
+    return uses.withColumns(around).groupBy("hashtag").agg(F.count("*").alias("sets"), *means)
