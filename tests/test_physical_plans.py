@@ -7,15 +7,15 @@ import re
 import pytest
 
 from topicpulse import Tables
-from topicpulse.plans import feed, insights, posts, summaries
+from topicpulse.plans import estimates, feed, insights, posts, summaries
 
 
 @pytest.fixture
 def plan_of(spark, sample_data, capsys):
-    """The physical plan of a query, in full, over tables that are read as they lie."""
+    """The physical plan of a query in full, by default over tables that are read as they lie."""
 
-    def explain(query):
-        query(spark, str(sample_data / "sf0.001")).explain("formatted")
+    def explain(query, scale="sf0.001"):
+        query(spark, str(sample_data / scale)).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -46,7 +46,28 @@ def test_totals_read_two_columns_and_shuffle_only_partial_sums(plan_of):
 def test_filters_do_not_repeat_expensive_expressions(plan_of):
     assert plan_of(summaries.region_slice).count("split(") == 2
     assert plan_of(posts.location_gate).count("regexp_replace(") == 2
-    assert plan_of(feed.parse_post_json).count("parseJson") == 1
+
+
+def test_a_message_is_parsed_once_and_only_a_refused_one_reaches_python(plan_of):
+    before, python, after = plan_of(feed.parse_post_json).partition(") ArrowEvalPython\n")
+    assert python and before.count("parseJson") == after.count("parseJson") == 1
+    assert re.search(r"outlines\(CASE WHEN isnull\(_direct#\d+\) THEN value#\d+ END\)", after)
+    assert re.search(r"parseJson\(concat\(\[, (pythonUDF|_outline)", after)
+
+
+def test_spreading_a_small_table_adds_one_shuffle_after_the_pushed_filters(spark, plan_of):
+    plan = plan_of(summaries.score_to_text, "sf0.1")
+    assert "ReadSchema: struct<lang:string,text:string>" in plan and "EqualTo(lang,en)" in plan
+    spreads = int(spark.sparkContext.defaultParallelism > 1)
+    assert plan.count("RoundRobinPartitioning") == spreads
+    assert operators(plan).count("Exchange") == spreads + 1
+
+
+def test_a_sample_is_cut_in_the_one_scan_before_any_shuffle(plan_of):
+    plan = plan_of(estimates.sampled_region_sentiment)
+    used = operators(plan)
+    assert used.count("Scan") == 1 and "EqualTo(lang,en)" in plan
+    assert used.index("MapInPandas") < used.index("Exchange")
 
 
 def test_the_grid_is_built_without_a_cross_join(plan_of):
