@@ -16,16 +16,39 @@ from topicpulse.sources.schemas import SCHEMAS
 # The terms of each party, in order of priority.
 PARTY_TERMS = {
     "Liberals": (
-        "#liberal, #liberals, #lpc, #trudeau, #justintrudeau, justintrudeau, trudeau, liberal, "
-        "liberals, liberal party of canada, justin trudeau#conservatives"
+        "#liberal",
+        "#liberals",
+        "#lpc",
+        "#trudeau",
+        "#justintrudeau",
+        "justintrudeau",
+        "trudeau",
+        "liberal",
+        "liberals",
+        "liberal party of canada",
+        "justin trudeau#conservatives",
     ),
     "Conservatives": (
-        "#conservative, #cpc, #scheer, #andrewscheer, conservatives, conservative, cpc, "
-        "andrew scheer, scheer, conservative party of canada"
+        "#conservative",
+        "#cpc",
+        "#scheer",
+        "#andrewscheer",
+        "conservatives",
+        "conservative",
+        "cpc",
+        "andrew scheer",
+        "scheer",
+        "conservative party of canada",
     ),
     "NDP": (
-        "#ndp, #newdemocraticparty, #jagmeetsingh, #jagmeet, ndp, new democratic party, "
-        "jagmeet singh, jagmeet"
+        "#ndp",
+        "#newdemocraticparty",
+        "#jagmeetsingh",
+        "#jagmeet",
+        "ndp",
+        "new democratic party",
+        "jagmeet singh",
+        "jagmeet",
     ),
 }
 
@@ -39,16 +62,16 @@ PARTIES = [
 # Each province with its name and its alias words, in order of priority.
 # The names and codes, in lower case, are the gate.
 PROVINCES = [
-    ("ON", "Ontario", "ontario on"),
-    ("QC", "Quebec", ""),
-    ("AB", "Alberta", "alberta ab"),
-    ("MB", "Manitoba", "manitoba mb"),
-    ("NS", "Nova Scotia", "nova scotia ns"),
-    ("BC", "British Columbia", "british columbia bc"),
-    ("NB", "New Brunswick", "brunswick nb"),
-    ("NL", "Newfoundland and Labrador", "newfoundland labrador nl"),
-    ("PE", "Prince Edward Island", "prince edward island pe"),
-    ("SASK", "Saskatchewan", "saskatchewan sask"),
+    ("ON", "Ontario", ("ontario", "on")),
+    ("QC", "Quebec", ()),
+    ("AB", "Alberta", ("alberta", "ab")),
+    ("MB", "Manitoba", ("manitoba", "mb")),
+    ("NS", "Nova Scotia", ("nova", "scotia", "ns")),
+    ("BC", "British Columbia", ("british", "columbia", "bc")),
+    ("NB", "New Brunswick", ("brunswick", "nb")),
+    ("NL", "Newfoundland and Labrador", ("newfoundland", "labrador", "nl")),
+    ("PE", "Prince Edward Island", ("prince", "edward", "island", "pe")),
+    ("SASK", "Saskatchewan", ("saskatchewan", "sask")),
 ]
 
 # Common English words that strengthen or weaken the next, by the amount that they do.
@@ -63,8 +86,8 @@ def canada_2019(spark: SparkSession) -> dict[str, DataFrame]:
 
     The lexicon has only modifiers and negators. Load opinion words into it with `LexiconStore`.
     """
-    terms = [(term, party) for party, listed in PARTY_TERMS.items() for term in listed.split(", ")]
-    aliases = [(alias, code) for code, _, listed in PROVINCES for alias in listed.split()]
+    terms = [(term, party) for party, listed in PARTY_TERMS.items() for term in listed]
+    aliases = [(alias, code) for code, _, listed in PROVINCES for alias in listed]
     tables = {
         "keywords": [(priority, *entry) for priority, entry in enumerate(terms)],
         "topic_dim": PARTIES,
