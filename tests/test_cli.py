@@ -97,3 +97,25 @@ def test_streaming_jobs_default_to_batches_of_two_seconds(command):
         locations += ["--archive=x", "--cutover=2024-05-15T00:00Z"]
     options = build_parser().parse_args([command, *locations])
     assert (options.interval, options.once) == ("2 seconds", False)
+
+
+def test_queries_take_a_region_keys_and_form_fields(spark, with_rows, tmp_path):
+    data = with_rows(posts=[post(1, "ndp good", location="BC"), post(2, "ndp")])
+
+    def result(name, *flags):
+        call("query", name, *flags, data=data, output=tmp_path / name)
+        return rows_of(spark.read.parquet(str(tmp_path / name)))
+
+    assert result("region_slice", "--region=BC")[-1] == ("NDP", "BC", 1, 1.0)
+    assert result("lookup_sentiment", "--keys", "NDP", "BC_NDP") == [("BC_NDP", 1.0), ("NDP", 0.5)]
+    assert result("topic_snapshot_wide", "--fields", "NDP=ndp") == [(0.5, "ndp=0.5")]
+    with pytest.raises(SystemExit, match="takes no --region"):
+        result("topic_sentiment", "--region=BC")
+
+
+def test_the_live_lines_of_one_region_can_be_read_back(spark, with_rows, tmp_path):
+    data = with_rows(payloads=[(1, 1, at(), "regional", '{"BC":{"NDP":"1"},"ON":{"NDP":"0"}}')])
+    live, lines, log = tmp_path / "live", tmp_path / "lines", f"{data}/payloads.parquet"
+    call("live-dashboards", "--once", input=log, output=live, checkpoint=live / "c", dictionaries=data)
+    call("chart-lines", input=live, region="BC", output=lines, dictionaries=data)
+    assert rows_of(spark.read.parquet(str(lines)), "tick_label", "sentiment") == [("0:0:10", 1.0)]

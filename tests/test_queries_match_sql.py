@@ -81,6 +81,8 @@ STATEMENTS = {
     streams.stream_region_sentiment: streams_sql.REGIONAL_FROM_POSTS_SQL,
     streams.stream_both_variants: streams_sql.BOTH_SNAPSHOTS_SQL,
     streams.latest_snapshot: streams_sql.LATEST_SNAPSHOTS_SQL,
+    streams.live_dashboard_job: streams_sql.LIVE_CHARTS_SQL,
+    streams.stream_delete_notices: streams_sql.TOTALS_AFTER_DELETIONS_SQL,
     streams.stream_score_posts: streams_sql.APPENDED_POSTS_SQL,
     streams.stream_sliding_sentiment: streams_sql.SLIDING_TOTALS_SQL,
     streams.stream_distinct_sentiment: streams_sql.DISTINCT_TOTALS_SQL,
@@ -114,6 +116,7 @@ STATEMENTS = {
     insights.strongest_posts: insights_sql.STRONGEST_POSTS_SQL,
     insights.thread_topic_inheritance: insights_sql.INHERITED_TOPICS_SQL,
     insights.cascade_sentiment: insights_sql.CASCADES_SQL,
+    insights.author_switching: insights_sql.AUTHOR_SWITCHES_SQL,
 }
 
 

@@ -10,17 +10,14 @@ from pyspark.sql import functions as F
 from tests.support import rows_of
 from topicpulse.operators.frames import as_table
 from topicpulse.session import session_settings
-from topicpulse.storage import versions
-from topicpulse.storage.versions import MergedTable, VersionedTable
+from topicpulse.storage import partitions
+from topicpulse.storage.partitions import PartitionedTable
+from topicpulse.storage.versions import VersionedTable
 from topicpulse.storage.workspace import scratch_folder, shared_folder
 
 SCHEMA = "key string, amount bigint"
 
 
-def add_up(rows):
-    return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
-
-
 def amount(spark, value):
     return as_table(spark, [("a", value)], SCHEMA)
 
@@ -53,17 +50,21 @@ def test_retention_spares_the_versions_of_earlier_runs(spark, tmp_path):
     assert table.versions() == [0, 3, 4]
 
 
-@pytest.mark.parametrize(("rewrite_bytes", "rewrites"), [(1 << 20, [5, 6]), (0, [3, 6])])
-def test_upserts_count_once_in_small_and_large_tables(
-    spark, tmp_path, monkeypatch, rewrite_bytes, rewrites
-):
-    monkeypatch.setattr(versions, "REWRITE_BYTES", rewrite_bytes)
-    monkeypatch.setattr(versions, "MAX_PENDING", 2)
-    table = MergedTable(spark, str(tmp_path), SCHEMA, add_up, keep=1)
-    for batch_id in (0, 0, 1, 2, 2, 3, 3, 4, 5, 6):
-        table.upsert(amount(spark, 10**batch_id), batch_id)
-        assert rows_of(table.latest()) == [("a", int("1" * (batch_id + 1)))]
-    assert VersionedTable(spark, str(tmp_path / "whole"), SCHEMA).versions() == rewrites
+def test_an_upsert_rewrites_only_its_partitions_and_may_be_repeated(spark, tmp_path, monkeypatch):
+    def upsert(table, *rows):
+        return table.upsert(as_table(spark, rows, SCHEMA), ["key"])
+
+    monkeypatch.setattr(partitions, "_SPARE_VERSIONS", 1)
+    part = F.coalesce(F.length("key"), F.lit(0))
+    earlier, table = (PartitionedTable(spark, str(tmp_path), SCHEMA, part) for _ in range(2))
+    assert upsert(earlier) == rows_of(earlier.read()) == []
+    assert upsert(earlier, ("a", 1), ("b", 2), ("cc", 3), (None, 4)) == [0, 1, 2]
+    # Left by a crash before it was marked complete.
+    (tmp_path / "part=2" / "version=2").mkdir()
+    for _ in range(3):
+        assert upsert(table, ("a", 10), (None, 40)) == [0, 1]
+    assert rows_of(table.read()) == [(None, 40), ("a", 10), ("b", 2), ("cc", 3)]
+    assert sorted(folder.name[-1] for folder in tmp_path.glob("part=1/*")) == ["1", "3", "4"]
 
 
 def test_a_cluster_must_name_its_shared_folder():

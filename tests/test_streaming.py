@@ -6,18 +6,26 @@ All posts and messages are made up for the tests.
 from __future__ import annotations
 
 import json
+import os
+import time
+from pathlib import Path
 from urllib.parse import parse_qsl
 
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
-from tests.support import add_rows, at, post, rows_of
+from tests.support import add_rows, assert_same_rows, at, frame, post, rows_of, run_sql
 from topicpulse import Rules, Tables
 from topicpulse.models.external import ExternalScorer
-from topicpulse.sources.locations import stream_lines
-from topicpulse.streaming import monitors, relays, sentiment, totals
-from topicpulse.streaming.job import Run
+from topicpulse.operators import frames, lookup
+from topicpulse.plans import streams, streams_sql
+from topicpulse.sources.locations import stream_lines, stream_table
+from topicpulse.storage.scored_posts import ScoredPostTable
+from topicpulse.storage.versions import VersionedTable
+from topicpulse.streaming import charts, feed, monitors, relays, sentiment, totals
+from topicpulse.streaming.job import Run, StreamJob
+from topicpulse.streaming.transports import TableTransport
 
 
 @pytest.fixture
@@ -64,8 +72,8 @@ def lose_commit(tmp_path):
 def test_a_relay_neither_loses_nor_repeats_lines(rules, run, deliver_lines, lose_commit):
     # Made up for the test, including the cut-off message.
     message = '{"lang":"en","text":"Go\\nNDP %s!","user":{"location":"Regina, Sask"}}'
-    feed = deliver_lines(message % "a", '{"text":', message % "a")
-    relays.RegionalRelay(rules, run).catch_up(feed)
+    messages = deliver_lines(message % "a", '{"text":', message % "a")
+    relays.RegionalRelay(rules, run).catch_up(messages)
     lose_commit(0)
     lines = relays.RegionalRelay(rules, run).catch_up(deliver_lines(message % "b"))
     assert rows_of(lines) == [("Go NDP a [SASK]",), ("Go NDP a [SASK]",), ("Go NDP b [SASK]",)]
@@ -232,7 +240,7 @@ def test_late_posts_can_end_a_hashtags_rise(rules, run, deliver):
 def test_only_a_newer_valid_payload_replaces_a_snapshot(rules, run, deliver):
     def receive(*payloads):
         rows = [(number, 1, at(second), "regional", body) for number, second, body in payloads]
-        job = monitors.LatestSnapshots(rules, run)
+        job = charts.LatestSnapshots(rules, run)
         return rows_of(job.catch_up(deliver(*rows, table="payloads")), "payload_id", "region")
 
     assert receive((5, 10, '{"ON":{"NDP":"1"},"AB":{"NDP":"1"}}')) == [(5, "AB"), (5, "ON")]
@@ -246,3 +254,198 @@ def test_scored_posts_are_appended_exactly_once(rules, run, deliver, lose_commit
     lose_commit(0)
     scored = job.catch_up(deliver(post(2, "ndp bad", -1)))
     assert rows_of(scored, "post_id", "post_date") == [(1, at().date())] * 2 + [(2, at(-1).date())]
+
+
+def message(text, post_id=None, location=None):
+    return json.dumps({"id": post_id, "lang": "en", "text": text, "user": {"location": location}})
+
+
+def files_in(folder):
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}
+
+
+@pytest.mark.parametrize("source", ["text", "parquet"])
+def test_a_file_dated_a_month_back_counts_after_a_restart(
+    rules, run, deliver, deliver_lines, tmp_path, source
+):
+    def arrive(text):
+        return deliver_lines(text) if source == "text" else deliver(post(1, text))
+
+    kind = sentiment.NationalFromLines if source == "text" else sentiment.NationalFromPosts
+    kind(rules, run).catch_up(arrive("ndp good"))
+    stream = arrive("ndp")
+    [late] = [*tmp_path.glob("lines/1.txt"), *tmp_path.glob("input/*/part-1.parquet")]
+    os.utime(late, (time.time() - 30 * 86_400,) * 2)
+    assert rows_of(kind(rules, run).catch_up(stream), "post_count") == [(0,), (0,), (2,)]
+
+
+def test_the_history_of_totals_is_kept_unless_retention_is_asked_for(rules, run, deliver, monkeypatch):
+    monkeypatch.setattr(StreamJob, "default_keep", 2)
+    trimmed = Run(f"{run.output}-trimmed", f"{run.checkpoint}-trimmed", keep=2)
+    jobs = totals.TopicTotals(rules, run), totals.TopicTotals(rules, trimmed)
+    for number in range(3):
+        stream = deliver(post(number, "ndp"))
+        for job in jobs:
+            job.catch_up(stream)
+    assert [job.snapshots.versions() for job in jobs] == [[0, 1, 2], [1, 2]]
+
+
+@pytest.mark.parametrize("broadcast_limit", [500_000, 0])
+def test_a_stream_joins_dictionaries_of_any_size(
+    spark, rules, run, deliver, lose_commit, monkeypatch, broadcast_limit
+):
+    first = [post(1, "NDP is not very good but great", location="Calgary, AB")] * 2
+    later = [post(2, "scheer bad bad", location="BC"), post(3, None), post(4, "ndp x", location="")]
+    scored = rules.with_region(rules.score(frame(spark, "posts", first + later)))
+    monkeypatch.setattr(lookup, "INLINE_LIMIT", 3)
+    monkeypatch.setattr(frames, "BROADCAST_LIMIT", broadcast_limit)
+    job = sentiment.BothVariants(Rules(rules.tables), run)
+    job.catch_up(deliver(*first))
+    lose_commit(0)
+    stream = deliver(*later)
+    assert rows_of(job.catch_up(stream).where("post_count > 0").drop("sentiment")) == [
+        ("AB", "NDP", 2, 2),
+        ("ALL", "Conservatives", -1, 1),
+        ("ALL", "NDP", 2, 3),
+        ("BC", "Conservatives", -1, 1),
+    ]
+    appending = relays.ScoredPosts(job.rules, Run(f"{run.output}-posts", f"{run.checkpoint}-posts"))
+    columns = "post_id", "topic", "region", "compound"
+    assert rows_of(appending.catch_up(stream), *columns) == rows_of(scored, *columns)
+
+
+@pytest.mark.parametrize(
+    "kind", [totals.SlidingTotals, monitors.AuthorBursts, monitors.TrendingHashtags]
+)
+def test_a_small_batch_writes_only_its_own_tallies(spark, rules, run, deliver, kind):
+    def on_days(*days):
+        return deliver(*(post(1, "ndp #rent", (day + 0.5) * 86_400, author_id=1) for day in days))
+
+    kind(rules, run).catch_up(on_days(0, 1, 2, 2.25))
+    before = files_in(run.output)
+    kind(rules, run).catch_up(on_days(2))
+    after = files_in(run.output)
+    added = after.keys() - before.keys()
+    assert before.items() <= after.items()
+    assert {path.parent.name for path in added} == {"date=2024-05-15"}
+    assert set(rows_of(spark.read.parquet(*map(str, added)), "post_count")) == {(2,)}
+
+
+def test_both_sentiment_queries_show_their_means_in_key_order(spark, with_rows, capfd):
+    lines = ["ndp good [ON]", "scheer bad [ON]", "trudeau [AB]"]
+    rows = [(0, at(), channel, line) for line in lines for channel in ("national", "regional")]
+    data_dir = with_rows(post_lines=rows)
+    for query, keys in [
+        (streams.national_sentiment_job, ["Conservatives", "Liberals", "NDP"]),
+        (streams.regional_sentiment_job, ["AB_Liberals", "ON_Conservatives", "ON_NDP"]),
+    ]:
+        query(spark, data_dir)
+        shown = [line.split("|") for line in capfd.readouterr().out.splitlines() if "|" in line]
+        assert [cells[1].strip() for cells in shown] == ["topic", *keys]
+
+
+def test_published_and_republished_snapshots_reach_the_charts(spark, rules, run, deliver_lines):
+    log = f"{run.output}-payloads"
+    outlets = sentiment.Outlets(TableTransport(spark, log, 7, "national"), show=False)
+    sentiment.NationalFromFeed(rules, run, outlets).catch_up(deliver_lines(message("NDP good")))
+    restarted = sentiment.NationalFromFeed(rules, run, outlets)
+    restarted.republish(idle_seconds=3600)
+    restarted.republish()
+    [_, (newest_id,)] = rows_of(spark.read.parquet(log), "payload_id")
+
+    receiver = charts.LiveDashboards(rules, Run(f"{log}-charts", f"{log}-checkpoint"))
+    lines = receiver.catch_up(stream_table(spark, "payloads", log)).where("topic = 'NDP'")
+    assert set(rows_of(lines, "dashboard_id", "sentiment")) == {(7, 1.0)}
+    assert rows_of(receiver.charts.newest.cells(), "payload_id") == [(newest_id,)] * 3
+
+
+def test_live_charts_fill_gaps_and_take_in_late_payloads(rules, run, deliver, lose_commit, tmp_path):
+    def receive(*payloads):
+        rows = [(number, 1, at(second), "regional", body) for number, second, body in payloads]
+        lines = charts.LiveDashboards(rules, run).catch_up(deliver(*rows, table="payloads"))
+        return lines.where(lines.tick <= at(50)), lines
+
+    receive((1, 10, '{"ON":{"NDP":"1"},"AB":{"NDP":"-1"}}'))
+    receive((2, 7200, '{"ON":{"Liberals":"1"}}'), (3, 9000, "{"))
+    lose_commit(1)
+    receive((4, 40, '{"ON":{"NDP":"0.5","Conservatives":"0.5"}}'))
+    before = files_in(f"{run.output}/charts/points")
+    early, lines = receive((5, 25, '{"BC":{"NDP":"1"}}'), (6, -15, '{"ON":{"NDP":"0"}}'))
+    assert rows_of(early, "tick", "payload_id", "region", "leader_code") == [
+        *[(at(second), 6, "ON", 3) for second in (-10, 0, 10)],
+        *[(at(20), 1, "AB", 3), (at(20), 1, "ON", 2)],
+        *[(at(second), 5, "BC", 2) for second in (30, 40)],
+        *[(at(50), 4, "ON", 1)] * 2,
+    ]
+    assert lines.count() == 7 + 2 * 716 + 1
+    rewritten = files_in(f"{run.output}/charts/points").keys() - before.keys()
+    assert len({path.parents[1] for path in rewritten}) == 2
+
+
+def test_the_feed_reaches_the_charts_whatever_the_batches(
+    rules, run, deliver, lose_commit, dictionary_rows, tmp_path
+):
+    def receive(*messages):
+        rows = [(0, at(second), value) for second, value in messages]
+        job = feed.FeedToDashboards(rules, run)
+        job.catch_up(deliver(*rows, table="raw_messages"))
+        return job
+
+    assert receive((-9, "{")).result().count() == 0
+    receive((0, message("NDP good")), (4.5, message("NDP bad", location="BC")))
+    receive((5, message("NDP", location="BC")), (6, message("Scheer good")))
+    lose_commit(2)
+    job = receive((20, '{"limit":1}'))
+
+    assert rows_of(job.log.read(), "channel", "received_at") == [
+        *[("national", at(second)) for second in range(2, 24, 2)],
+        *[("regional", at(second)) for second in range(6, 24, 2)],
+    ]
+    lines = job.result().where("topic = 'NDP' and region = 'BC'")
+    assert rows_of(lines, "tick", "published_at", "sentiment") == [
+        (at(10), at(8), -0.5),
+        (at(20), at(18), -0.5),
+        (at(30), at(22), -0.5),
+    ]
+    assert set(rows_of(job.charts.newest.cells(), "received_at")) == {(at(22),)}
+    data_dir = add_rows(tmp_path / "input", **dictionary_rows)
+    assert_same_rows(job.result(), run_sql(streams_sql.PUBLISHED_LINES_SQL, data_dir))
+
+
+def test_a_notice_withdraws_earlier_and_later_deliveries(rules, run, deliver_lines, lose_commit):
+    def receive(*values):
+        job = feed.WithdrawablePosts(rules, run, part_seconds=1)
+        result = job.catch_up(deliver_lines(*values))
+        return rows_of(result.where("topic = 'NDP'")), rows_of(job.posts(), "post_id")
+
+    def notice(post_id, **other):
+        return json.dumps({"delete": {"id": post_id}, **other})
+
+    assert receive(notice(2), "{") == ([("NDP", 0, 0, 0, 0.0)], [])
+    receive(message("NDP good", 1), message("NDP good", 1), message("NDP bad"), message("NDP", 3))
+    receive(notice(1), notice(1), notice("3"), notice(None), notice(3, text=""))
+    lose_commit(2)
+    late = message("NDP good", 2), message("NDP good", 1)
+    assert receive(*late) == ([("NDP", 4, -1, 2, -0.5)], [(None,), (3,)])
+
+
+def test_compaction_keeps_every_row_and_lets_the_stream_go_on(spark, rules, run, deliver, monkeypatch):
+    job, table = relays.ScoredPosts(rules, run), ScoredPostTable(spark, run.output)
+    job.catch_up(deliver(post(1, "ndp good"), post(2, "ndp", -1, location="BC")))
+    rows = rows_of(job.catch_up(deliver(post(1, "ndp good"))))
+    with monkeypatch.context() as interrupted, pytest.raises(ConnectionError):
+        interrupted.setattr(VersionedTable, "write", lambda *arguments: unreachable(None))
+        table.compact()
+    assert (rows_of(table.read()), rows_of(table.files(), "file_count")) == (rows, [(1,), (2,)])
+
+    table.compact()
+    assert (rows_of(table.read()), rows_of(table.files(), "file_count")) == (rows, [(1,), (1,)])
+    assert {Path(path).parent.name for path in table.obsolete_files()} == {"post_date=2024-05-13"}
+    before = files_in(run.output)
+    table.compact()
+    assert files_in(run.output) == before
+
+    rows = rows_of(job.catch_up(deliver(post(3, "ndp bad"))))
+    table.compact()
+    assert len(rows) == 4
+    assert (rows_of(table.read()), rows_of(table.files(), "file_count")) == (rows, [(1,), (1,)])

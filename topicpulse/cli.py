@@ -24,15 +24,17 @@ from topicpulse.models.bayes import NaiveBayes
 from topicpulse.models.external import ExternalScorer, load_vader
 from topicpulse.operators.deliveries import first_texts
 from topicpulse.plans.catalog import all_queries
+from topicpulse.plans.summaries import DEFAULT_REGION
 from topicpulse.rules import DEFAULT_LANGUAGES, Rules
 from topicpulse.session import build_session
 from topicpulse.sources import locations
 from topicpulse.sources.presets import canada_2019
 from topicpulse.sources.tables import Tables
 from topicpulse.storage import workspace
-from topicpulse.streaming import monitors, relays, sentiment, totals
+from topicpulse.storage.scored_posts import DEFAULT_TARGET_BYTES, ScoredPostTable
+from topicpulse.streaming import charts, feed, monitors, relays, sentiment, totals
 from topicpulse.streaming.job import Run, StreamJob
-from topicpulse.streaming.transports import HttpTransport, log_payload
+from topicpulse.streaming.transports import HttpTransport, TableTransport, Transport, log_payload
 
 Options = argparse.Namespace
 Parser = argparse.ArgumentParser
@@ -53,7 +55,10 @@ STREAM_JOBS: dict[str, tuple[type[StreamJob], str | None]] = {
     "backfilled-totals": (totals.BackfilledTotals, "posts"),
     "author-bursts": (monitors.AuthorBursts, "posts"),
     "trending-hashtags": (monitors.TrendingHashtags, "posts"),
-    "latest-snapshots": (monitors.LatestSnapshots, "payloads"),
+    "latest-snapshots": (charts.LatestSnapshots, "payloads"),
+    "live-dashboards": (charts.LiveDashboards, "payloads"),
+    "feed-to-dashboards": (feed.FeedToDashboards, "raw_messages"),
+    "honour-deletions": (feed.WithdrawablePosts, None),
 }
 
 DASHBOARD_JOBS = {
@@ -96,6 +101,13 @@ def build_parser() -> Parser:
     for name, export in DASHBOARD_JOBS.items():
         command(name, partial(_dashboards, export), export, *standard)
 
+    added = command("chart-lines", _chart_lines, _chart_lines, "input", "dictionaries")
+    added.add_argument("--region", default=DEFAULT_REGION, help="ALL is national (%(default)s)")
+    added.add_argument("--output", metavar="LOCATION", help="write Parquet instead of printing")
+
+    added = command("compact-posts", _compact_posts, _compact_posts, "table")
+    added.add_argument("--target-bytes", type=int, default=DEFAULT_TARGET_BYTES, help="per file")
+
     added = command("quarantine", _quarantine, _quarantine, "input", "output")
     added.add_argument("--format", default="text", help="Spark format of the input (%(default)s)")
 
@@ -114,9 +126,19 @@ def build_parser() -> Parser:
     added.epilog = "\n".join(f"{name}\n    {_summary(query)}" for name, query in queries.items())
     added.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
     added.add_argument("--output", metavar="LOCATION", help="write Parquet instead of printing")
+    added.add_argument("--region", help="for region_slice")
+    added.add_argument("--keys", nargs="+", metavar="KEY", help="for lookup_sentiment")
+    added.add_argument(
+        "--fields", nargs="+", type=_pair, metavar="TOPIC=FIELD", help="for topic_snapshot_wide"
+    )
     return parser
 
 
+def _pair(spelled: str) -> tuple[str, str]:
+    topic, field = spelled.rsplit("=", 1)
+    return topic, field
+
+
 def _summary(documented: object) -> str:
     return inspect.getdoc(documented).splitlines()[0]
 
@@ -127,10 +149,14 @@ def _add_stream_options(parser: Parser, job: type[StreamJob], source: str) -> No
     add("--max-batch-size", metavar="BYTES", help="work off a backlog in batches of this size")
     add("--once", action="store_true", help="process the input that is there, then stop")
     add("--interval", default=Run.interval, help="time between batches (%(default)s)")
-    add("--keep", type=int, default=Run.keep, help="snapshots to keep, 0 for all (%(default)s)")
+    add("--keep", type=int, help=f"snapshots to keep, 0 for all ({job.default_keep})")
     add("--keep-going", action="store_true", help="log output errors instead of stopping")
     if issubclass(job, sentiment.PublishingJob):
-        add("--publish-url", help="post each snapshot here instead of logging it")
+        to = parser.add_mutually_exclusive_group().add_argument
+        to("--publish-url", help="post each snapshot here instead of logging it")
+        to("--publish-table", metavar="LOCATION", help="append each snapshot to these payloads")
+        add("--dashboard-id", type=int, default=0, help="the receiver in that table (%(default)s)")
+        add("--republish", type=float, metavar="SECONDS", help="resend after so long a silence")
     if job is totals.BackfilledTotals:
         add("--archive", required=True, metavar="LOCATION")
         add("--cutover", required=True, type=datetime.fromisoformat, help="as 2024-05-15T00:00Z")
@@ -173,11 +199,13 @@ def _stream(
     job = _build_job(kind, spark, options)
     if options.once:
         job.catch_up(source).show(truncate=80)
+    elif getattr(options, "republish", None):
+        _run_until_signalled(job.start(source), partial(job.republish, options.republish))
     else:
         _run_until_signalled(job.start(source))
 
 
-def _run_until_signalled(query: StreamingQuery) -> None:
+def _run_until_signalled(query: StreamingQuery, meanwhile: Callable = lambda: None) -> None:
     """Wait for Ctrl-C or SIGTERM. The next start repeats a batch that was under way."""
     signalled = threading.Event()
     for number in (signal.SIGINT, signal.SIGTERM):
@@ -185,14 +213,15 @@ def _run_until_signalled(query: StreamingQuery) -> None:
     while not query.awaitTermination(timeout=1):
         if signalled.is_set():
             query.stop()
+        else:
+            meanwhile()
 
 
 def _build_job(kind: type[StreamJob], spark: SparkSession, options: Options) -> StreamJob:
-    rules, keep = _rules(spark, options), options.keep or None
+    rules, keep = _rules(spark, options), options.keep
     run = Run(options.output, options.checkpoint, options.interval, options.keep_going, keep)
     if "publish_url" in options:
-        transport = HttpTransport(options.publish_url) if options.publish_url else log_payload
-        return kind(rules, run, sentiment.Outlets(transport))
+        return kind(rules, run, sentiment.Outlets(_transport(spark, kind.layout.name, options)))
     if "cutover" in options:
         job = totals.BackfilledTotals(rules, run, options.cutover)
         job.backfill(locations.read_table(spark, "posts", options.archive))
@@ -200,6 +229,25 @@ def _build_job(kind: type[StreamJob], spark: SparkSession, options: Options) ->
     return kind(rules, run)
 
 
+def _transport(spark: SparkSession, channel: str, options: Options) -> Transport:
+    if options.publish_table:
+        return TableTransport(spark, options.publish_table, options.dashboard_id, channel)
+    return HttpTransport(options.publish_url) if options.publish_url else log_payload
+
+
+def _chart_lines(spark: SparkSession, options: Options) -> None:
+    """Read one region's trend lines from the output of a job that draws live charts."""
+    stored = charts.Charts(Tables(spark, options.dictionaries), f"{options.input}/charts")
+    _deliver(stored.lines(options.region).orderBy("dashboard_id", "tick", "topic"), options)
+
+
+def _compact_posts(spark: SparkSession, options: Options) -> None:
+    """Merge the small files of a table of scored posts, and print those no longer needed."""
+    table = ScoredPostTable(spark, options.table)
+    table.compact(options.target_bytes)
+    print(*table.obsolete_files(), sep="\n")
+
+
 def _dashboards(export: Callable[..., DataFrame], spark: SparkSession, options: Options) -> None:
     payloads = locations.read_table(spark, "payloads", options.input)
     export(payloads, Tables(spark, options.dictionaries), options.output)
@@ -247,7 +295,15 @@ def _write_preset(spark: SparkSession, options: Options) -> None:
 
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query over a folder of tables."""
-    result = all_queries()[options.name](spark, options.data)
+    query = all_queries()[options.name]
+    given = {"region": options.region, "keys": options.keys, "fields": dict(options.fields or ())}
+    parameters = {name: value for name, value in given.items() if value}
+    if unknown := parameters.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"topicpulse: {options.name} takes no --{min(unknown)}")
+    _deliver(query(spark, options.data, **parameters), options)
+
+
+def _deliver(result: DataFrame, options: Options) -> None:
     if options.output:
         workspace.store(result, options.output)
     else:

@@ -21,7 +21,7 @@ def period_number(instant: Column, seconds: Column | int) -> Column:
     return floor_div(F.unix_seconds(instant), seconds)
 
 
-def period_start(number: Column, seconds: int) -> Column:
+def period_start(number: Column, seconds: Column | int) -> Column:
     """The instant at which the period of that number begins."""
     return F.timestamp_seconds(number * seconds)
 

@@ -30,7 +30,7 @@ def as_fragments(scored: DataFrame) -> DataFrame:
 
 
 def merge_fragments(fragments: DataFrame, pause: int = DEFAULT_PAUSE_SECONDS) -> DataFrame:
-    """One fragment per author, topic and slot of `pause` seconds."""
+    """One fragment per author, topic and `span`, the number of a slot of `pause` seconds."""
     return _merge(fragments, period_number(F.col("first_ts"), pause))
 
 
@@ -43,16 +43,12 @@ def join_bursts(
     numbered = merged.withColumn("opens", silence > pause * MICROS_PER_SECOND).withColumn(
         "burst", F.count_if("opens").over(in_order)
     )
-    return _merge(numbered, F.col("burst")).where(F.col("post_count") >= min_posts)
+    return _merge(numbered, F.col("burst")).drop("span").where(F.col("post_count") >= min_posts)
 
 
 def _merge(fragments: DataFrame, span: Column) -> DataFrame:
-    return (
-        fragments.groupBy(*_WRITER, span.alias("span"))
-        .agg(
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            *sums("post_count", "polarity_sum"),
-        )
-        .drop("span")
+    return fragments.groupBy(*_WRITER, span.alias("span")).agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        *sums("post_count", "polarity_sum"),
     )

@@ -7,7 +7,7 @@ itself works in blocks of ticks, so even a dashboard with most of the log is spr
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicpulse.functions.clock import MICROS_PER_SECOND, next_tick, period_start, tick_label
@@ -44,19 +44,26 @@ def trend_lines(payloads: DataFrame, decoder: PayloadDecoder, channel: str) -> D
 
 def leader_maps(payloads: DataFrame, topics: DataFrame, regions: DataFrame) -> DataFrame:
     """One row per regional dashboard, tick and region, with the leader in the payload shown."""
-    known = as_array(topics.select(*RANKS))
-    by_name = F.map_from_arrays(known.topic, known)
-    claims = F.transform(
-        F.filter("cells", lambda cell: cell.region == F.col("region")),
-        lambda cell: standing(cell.sentiment, by_name[cell.topic]),
-    )
     shown = _shown(payloads, PayloadDecoder(topics, regions), REGIONAL)
-    maps = for_each(shown, regions).withColumn("best", F.array_min(claims))
+    best = best_standing(as_array(topics.select(*RANKS)), F.col("region"))
+    maps = for_each(shown, regions).withColumn("best", best)
     return _at_every_tick(maps, REGIONAL).select(
         "dashboard_id", "tick", "region", "region_name", *leader_columns(F.col("best"))
     )
 
 
+def best_standing(ranks: Column, region: Column) -> Column:
+    """The strongest claim to a region among `cells`. `ranks` lists the `RANKS` of every topic."""
+    by_name = F.map_from_arrays(ranks.topic, ranks)
+    own = F.filter("cells", lambda cell: cell.region == region)
+    return F.array_min(F.transform(own, lambda cell: standing(cell.sentiment, by_name[cell.topic])))
+
+
+def refresh_seconds() -> Column:
+    """How often a dashboard of the row's `channel` redraws; null for an unknown channel."""
+    return constant(REFRESH_SECONDS, "map<string, bigint>")[F.col("channel")]
+
+
 def _shown(payloads: DataFrame, decoder: PayloadDecoder, channel: str) -> DataFrame:
     """The payloads that are ever shown, decoded, each from a `tick` to a `last_tick` by number."""
     accepted = decoder.keep_accepted(payloads.where(F.col("channel") == channel))
@@ -79,7 +86,7 @@ def outages(payloads: DataFrame, decoder: PayloadDecoder) -> DataFrame:
     Payloads before the same tick are less than a refresh apart, so only the first and the last of
     them can border a gap. A rejected payload is compared only with the gaps in its own block.
     """
-    refresh = constant(REFRESH_SECONDS, "map<string, bigint>")[F.col("channel")]
+    refresh = refresh_seconds()
     received_at = F.col("received_at")
     arrivals = materialize(
         decoder.check(payloads.where(refresh.isNotNull())).select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from topicpulse.functions.clock import hour_start
 from topicpulse.functions.text import clean_text, first_tag, last_tag, tagged_line
 from topicpulse.operators.frames import as_array
-from topicpulse.operators.messages import decode_messages, parse_posts
+from topicpulse.operators.messages import decode_messages, parse_posts, withdrawn_id
 from topicpulse.rules import Rules
 
 
@@ -22,6 +22,15 @@ def regional_posts(messages: DataFrame, rules: Rules) -> DataFrame:
     return rules.tracked(rules.located(parse_posts(messages)))
 
 
+def score_all_messages(messages: DataFrame, rules: Rules) -> DataFrame:
+    """Every message, with a `topic` and `polarity` if it counts, and any `withdrawn_id`."""
+    decoded = decode_messages(messages).withColumn("withdrawn_id", withdrawn_id())
+    english = decoded.withColumn("text", F.when(rules.in_language(), F.col("text")))
+    matched = rules.subscription.count_terms(english.drop("value", "well_formed", "document"))
+    tracked = matched.withColumn("text", F.when(F.col("matched_terms") > 0, F.col("text")))
+    return rules.score_keeping_all(tracked)
+
+
 def national_lines(posts: DataFrame) -> DataFrame:
     """Each post as a `line`: its cleaned text, which holds no line break."""
     return posts.select(clean_text(F.col("text")).alias("line"))

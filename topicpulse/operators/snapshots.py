@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from topicpulse.functions.forms import encode_field, number_to_text
 
 
-def encode_form(means: DataFrame) -> DataFrame:
-    """One row whose `body` has a field `form_field=sentiment` for each row of `means`."""
+def encode_form(means: DataFrame, *keys: str) -> DataFrame:
+    """Per `keys`, a `body` with a field `form_field=sentiment` for each row of `means`."""
     field = encode_field(F.col("form_field"), number_to_text(F.col("sentiment")))
-    return means.agg(F.array_join(F.sort_array(F.collect_list(field)), "&").alias("body"))
+    body = F.array_join(F.sort_array(F.collect_list(field)), "&")
+    return means.groupBy(*keys).agg(body.alias("body"))
 
 
 def widen(means: DataFrame, fields: Mapping[str, str]) -> DataFrame:
@@ -26,16 +27,16 @@ def widen(means: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     return means.agg(*columns).fillna(0).withColumn("form_body", F.concat_ws("&", *encoded))
 
 
-def nest_by_region(grid: DataFrame) -> DataFrame:
-    """One row per region: `means` from topic to sentiment, and the same as `means_json`."""
+def nest_by_region(grid: DataFrame, *keys: str) -> DataFrame:
+    """Per `keys` and region: `means` from topic to sentiment, and the same as `means_json`."""
     means = F.map_from_entries(F.sort_array(F.collect_list(F.struct("topic", "sentiment"))))
     as_text = F.transform_values("means", lambda _, sentiment: number_to_text(sentiment))
-    nested = grid.groupBy("region").agg(means.alias("means"))
+    nested = grid.groupBy(*keys, "region").agg(means.alias("means"))
     return nested.withColumn("means_json", F.to_json(as_text))
 
 
-def encode_document(nested: DataFrame) -> DataFrame:
-    """One row whose `body` is the JSON object from each region to its `means_json`."""
+def encode_document(nested: DataFrame, *keys: str) -> DataFrame:
+    """Per `keys`, a `body` that is the JSON object from each region to its `means_json`."""
     regions = F.map_from_entries(F.sort_array(F.collect_list(F.struct("region", "means_json"))))
     document = F.transform_values(regions, lambda _, means: F.parse_json(means))
-    return nested.agg(F.to_json(document).alias("body"))
+    return nested.groupBy(*keys).agg(F.to_json(document).alias("body"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicpulse.operators import hashtags, insights, threads
+from topicpulse.operators import authors, hashtags, insights, threads
 from topicpulse.rules import Rules
 from topicpulse.sources.tables import Tables
 
@@ -78,3 +78,15 @@ def _scored(tables: Tables) -> DataFrame:
 def _scored_with_region(tables: Tables) -> DataFrame:
     rules = Rules(tables)
     return rules.with_region(rules.score(tables.posts))
+
+
+def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's weight by the replies and reposts that they draw, and the sentiment they spread."""
+    tables = Tables(spark, data_dir)
+    return authors.influence(tables.posts, Rules(tables))
+
+
+def author_switching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many authors kept or changed their favourite topic since they last posted."""
+    tables = Tables(spark, data_dir)
+    return authors.switching(tables.posts, Rules(tables))

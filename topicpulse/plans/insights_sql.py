@@ -1,6 +1,14 @@
 """The results of `insights` in DuckDB SQL."""
 
-from topicpulse.plans.common_sql import FIRST_DELIVERIES, SCORED, analysed, floored, hashtags
+from topicpulse.plans.common_sql import (
+    FIRST_DELIVERIES,
+    SCORED,
+    analysed,
+    floored,
+    hashtags,
+    leaders,
+    utc,
+)
 
 _CELLS = "cells AS (SELECT coalesce(region, 'NONE') AS region, topic, polarity FROM scored)"
 _HOURLY = f"hourly AS (SELECT {floored('ts', 3600)} AS hour_start, topic, polarity FROM scored)"
@@ -143,3 +151,19 @@ SELECT root_id, count(*) AS post_count, max(depth) AS max_depth, count(polarity)
     coalesce(sum(polarity), 0)::BIGINT AS polarity_sum, avg(polarity) AS sentiment
 FROM descent GROUP BY root_id HAVING count(*) > 1
 """
+
+AUTHOR_SWITCHES_SQL = f"""
+WITH {_ONCE},
+daily AS (
+    SELECT author_id, {utc("ts")}::DATE AS post_date, topic, avg(polarity) AS sentiment
+    FROM once WHERE lang = 'en' AND author_id IS NOT NULL GROUP BY ALL
+),
+moves AS (
+    SELECT post_date, coalesce(leader, 'NONE') AS to_topic,
+        lag(to_topic) OVER (PARTITION BY author_id ORDER BY post_date) AS from_topic
+    FROM ({leaders("daily", "author_id, post_date")})
+)
+SELECT post_date, from_topic, to_topic, count(*) AS author_count,
+    count(*) / sum(count(*)) OVER (PARTITION BY post_date, from_topic) AS share
+FROM moves WHERE from_topic IS NOT NULL GROUP BY post_date, from_topic, to_topic
+"""

@@ -21,8 +21,9 @@ from topicpulse.rules import Rules
 from topicpulse.sources.locations import stream_lines
 from topicpulse.sources.schemas import NATIONAL, REGIONAL
 from topicpulse.sources.tables import Tables
+from topicpulse.storage.scored_posts import DEFAULT_TARGET_BYTES, ScoredPostTable
 from topicpulse.storage.workspace import new_run_folder
-from topicpulse.streaming import monitors, relays, sentiment, totals
+from topicpulse.streaming import charts, feed, monitors, relays, sentiment, totals
 from topicpulse.streaming.job import Run, StreamJob
 from topicpulse.streaming.replay import replaying
 from topicpulse.streaming.transports import Payload, log_payload
@@ -31,6 +32,7 @@ DEFAULT_STOP = datetime(2024, 5, 14, 12, tzinfo=UTC)
 DEFAULT_CUTOVER = datetime(2024, 5, 15, tzinfo=UTC)
 
 _TO_LOG = sentiment.Outlets(transport=log_payload, show=False)
+_TO_LOG_AND_CONSOLE = sentiment.Outlets(transport=log_payload)
 
 
 def national_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,14 +48,14 @@ def regional_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def national_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last snapshot that the national job publishes over the national lines."""
     tables = Tables(spark, data_dir)
-    job = sentiment.NationalFromLines(Rules(tables), _fresh_run(spark), _TO_LOG)
+    job = sentiment.NationalFromLines(Rules(tables), _fresh_run(spark), _TO_LOG_AND_CONSOLE)
     return job.catch_up(on_channel(tables.stream("post_lines"), NATIONAL))
 
 
 def regional_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last grid that the regional job publishes over the tagged lines."""
     tables = Tables(spark, data_dir)
-    job = sentiment.RegionalFromLines(Rules(tables), _fresh_run(spark), _TO_LOG)
+    job = sentiment.RegionalFromLines(Rules(tables), _fresh_run(spark), _TO_LOG_AND_CONSOLE)
     grid = job.catch_up(on_channel(tables.stream("post_lines"), REGIONAL))
     return grid.select("region", "topic", *TOTALS)
 
@@ -108,7 +110,44 @@ def stream_both_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dashboard's newest valid snapshot, after receiving the whole log of payloads."""
-    return _catch_up(monitors.LatestSnapshots, Tables(spark, data_dir), "payloads")
+    return _catch_up(charts.LatestSnapshots, Tables(spark, data_dir), "payloads")
+
+
+def live_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dashboard's stored trend lines and leaders, extended as the payloads arrive."""
+    return _catch_up(charts.LiveDashboards, Tables(spark, data_dir), "payloads")
+
+
+def feed_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend lines of both dashboards, all the way from the raw feed through a payload log."""
+    return _catch_up(feed.FeedToDashboards, Tables(spark, data_dir), "raw_messages")
+
+
+def stream_delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic's totals over the raw feed, without the posts that deletion notices withdraw."""
+    return _catch_up(feed.WithdrawablePosts, Tables(spark, data_dir), "raw_messages")
+
+
+def compact_scored_posts(
+    spark: SparkSession, data_dir: str, target_bytes: int = DEFAULT_TARGET_BYTES
+) -> DataFrame:
+    """Score the posts in batches of 12 hours, merge the small files, and report on each date."""
+    tables = Tables(spark, data_dir)
+    job = relays.ScoredPosts(Rules(tables), _fresh_run(spark))
+    with replaying(tables.posts, period_number(F.col("received_at"), 12 * HOUR)) as replay:
+        for slot in replay.instalments or [0]:
+            replay.release(slot)
+            job.catch_up(replay.stream)
+    table = ScoredPostTable(spark, job.run.output)
+    before = table.files().select("post_date", F.col("file_count").alias("files_before"))
+    table.compact(target_bytes)
+    after = table.files().select("post_date", F.col("file_count").alias("files_after"))
+    figures = table.read().groupBy("post_date").agg(
+        F.count("*").alias("post_count"),
+        F.count("region").alias("located_count"),
+        F.sum("polarity").alias("polarity_sum"),
+    )
+    return figures.join(before, "post_date").join(after, "post_date")
 
 
 def stream_score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +227,7 @@ def merge_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fresh_run(spark: SparkSession) -> Run:
     folder = new_run_folder(spark, "stream")
-    return Run(f"{folder}/output", f"{folder}/checkpoint", keep=None)
+    return Run(f"{folder}/output", f"{folder}/checkpoint")
 
 
 def _catch_up(job: type[StreamJob], tables: Tables, source: str, *options: object) -> DataFrame:

@@ -10,9 +10,15 @@ from topicpulse.plans.common_sql import (
     hashtags,
     leaders,
     matched_terms,
+    next_tick,
     utc,
 )
-from topicpulse.plans.dashboards_sql import DECODED
+from topicpulse.plans.dashboards_sql import (
+    DECODED,
+    LEADER_MAPS_SQL,
+    NATIONAL_CHARTS_SQL,
+    REGIONAL_CHARTS_SQL,
+)
 from topicpulse.plans.feed_sql import DECODED_MESSAGES, TAGGED_LINES
 
 _RELAYED = analysed(
@@ -170,3 +176,68 @@ SELECT {utc("ts")}::DATE AS post_date, coalesce(region, 'NONE') AS region, topic
     max({utc("received_at")})::DATE AS last_load_date
 FROM scored GROUP BY ALL
 """
+
+LIVE_CHARTS_SQL = f"""
+SELECT dashboard_id, 'national' AS channel, tick, 'ALL' AS region, topic, tick_label, payload_id,
+    sentiment, NULL::INTEGER AS leader_code
+FROM ({NATIONAL_CHARTS_SQL})
+UNION ALL
+SELECT dashboard_id, 'regional', tick, region, topic, tick_label, payload_id, sentiment, leader_code
+FROM ({REGIONAL_CHARTS_SQL}) JOIN ({LEADER_MAPS_SQL}) USING (dashboard_id, tick, region)
+"""
+
+
+def _published_lines(channel: str, seconds: int, region: str, regions: str) -> str:
+    return f"""(
+    WITH counted AS (
+        SELECT {next_tick("received_at", 2)} AS slot, {region} AS region, topic, polarity
+        FROM scored WHERE {region} IS NOT NULL
+    ),
+    running AS (
+        SELECT slot, region, topic, sum(sum(polarity)) OVER w / sum(count(*)) OVER w AS sentiment
+        FROM counted GROUP BY slot, region, topic
+        WINDOW w AS (PARTITION BY region, topic ORDER BY slot)
+    ),
+    ticks AS (
+        SELECT last_slot, unnest(generate_series(
+            {next_tick("(SELECT min(slot) FROM counted)", seconds)},
+            {next_tick("last_slot", seconds)}, INTERVAL {seconds} SECOND
+        )) AS tick
+        FROM (SELECT {next_tick("max(received_at)", 2)} AS last_slot FROM raw_messages)
+    ),
+    points AS (
+        SELECT tick, region, topic,
+            least(last_slot, {floored("tick - INTERVAL 1 SECOND", 2)}) AS published_at
+        FROM ticks, {regions}, topic_dim
+    )
+    SELECT '{channel}' AS channel, p.*, coalesce(sentiment, 0) AS sentiment
+    FROM points p
+    ASOF LEFT JOIN running r ON p.region = r.region AND p.topic = r.topic AND published_at >= slot
+    )"""
+
+
+PUBLISHED_LINES_SQL = f"""
+WITH {_RELAYED}, {_ON_TOPIC}
+{_published_lines("national", 5, "'ALL'", "(SELECT 'ALL' AS region)")}
+UNION ALL
+{_published_lines("regional", 10, "scored.region", "region_dim")}
+"""
+
+TOTALS_AFTER_DELETIONS_SQL = f"""
+WITH {_RELAYED}, {_ON_TOPIC},
+notices AS (
+    SELECT try_cast(member AS BIGINT) AS post_id
+    FROM (
+        SELECT json_extract(if(json_valid(value), value, 'null'), '$.delete.id') AS member
+        FROM ({DECODED_MESSAGES}) JOIN raw_messages USING (message_id) WHERE text IS NULL
+    )
+    WHERE json_type(member) IN ('BIGINT', 'UBIGINT')
+),
+judged AS (
+    SELECT topic, EXISTS (SELECT 1 FROM notices n WHERE n.post_id = s.post_id) AS deleted,
+        if(deleted, NULL, s.polarity) AS polarity
+    FROM scored s
+)
+SELECT topic, count(*) FILTER (deleted) AS deleted_count, {TOTALS}
+FROM topic_dim LEFT JOIN judged USING (topic) GROUP BY topic
+"""

@@ -25,10 +25,6 @@ class Folder:
         """Whether the path holds a single file instead of a directory."""
         return self._files.isFile(self._location)
 
-    def size(self) -> int:
-        """The number of bytes stored at or below this path."""
-        return self._files.getContentSummary(self._location).getLength()
-
     def partition_numbers(self, column: str) -> list[int]:
         """The N of every child named `column=N`, in ascending order."""
         if not self.exists():

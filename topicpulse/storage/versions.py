@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructType
@@ -11,16 +11,8 @@ from pyspark.sql.types import LongType, StructType
 from topicpulse.operators.frames import as_table
 from topicpulse.storage.folders import Folder
 
-# A `MergedTable` of up to this size is rewritten in every batch.
-REWRITE_BYTES = 32 << 20
-# A larger one is rewritten when this many batches of changes have piled up.
-MAX_PENDING = 100
-
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
-# Reduces rows that may repeat a key to one row per key, with the same columns.
-Combine = Callable[[DataFrame], DataFrame]
-
 
 class VersionedTable:
     """A table whose versions lie side by side, in folders `root/<column>=N/attempt=K`.
@@ -58,19 +50,15 @@ class VersionedTable:
         candidates = (n for n in numbers if before is None or n < before)
         return next(filter(self._current, candidates), None)
 
-    def size(self, version: int) -> int:
-        """The stored bytes of one version."""
-        return Folder(self._spark, self._path(version)).size()
-
     def read(self, version: int | None) -> DataFrame:
         """The rows of one version. None gives no rows."""
         if version is None:
             return as_table(self._spark, [], self.schema)
         return self._spark.read.schema(self.schema).parquet(self._path(version))
 
-    def latest(self) -> DataFrame:
-        """The rows of the newest version, or no rows before the first."""
-        return self.read(self.latest_version())
+    def latest(self, before: int | None = None) -> DataFrame:
+        """The rows of the newest version, or of the newest below `before`. There may be none."""
+        return self.read(self.latest_version(before))
 
     def history(self, versions: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given versions, by default all, each with its version number."""
@@ -107,43 +95,3 @@ class VersionedTable:
         if attempt is None:
             raise FileNotFoundError(f"{self._root.path} has no complete version {version}")
         return attempt.path
-
-
-class MergedTable:
-    """A keyed table into which each batch of a stream is upserted by `combine`.
-
-    While the table is small, every batch writes a new whole version. Once that would take too
-    long, a batch stores only its own changes, and readers apply them until the next rewrite.
-    """
-
-    def __init__(
-        self, spark: SparkSession, root: str, schema: str, combine: Combine, keep: int | None = None
-    ):
-        self._wholes = VersionedTable(spark, f"{root}/whole", schema, keep=keep)
-        outlast = None if keep is None else keep + 2 * MAX_PENDING
-        self._changes = VersionedTable(spark, f"{root}/changes", schema, keep=outlast)
-        self._combine = combine
-
-    def latest_version(self) -> int | None:
-        """The batch that last rewrote the table, or None if there has been no batch."""
-        return self._wholes.latest_version()
-
-    def latest(self) -> DataFrame:
-        """The table after all batches so far."""
-        whole = self.latest_version()
-        pending = self._changes.versions(after=whole)
-        return self._combine(self._rows(whole, pending)) if pending else self._wholes.read(whole)
-
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Merge one batch in. It builds only on earlier batches, so a replay counts once."""
-        changes = changes.select(*self._wholes.schema.names)
-        whole = self._wholes.latest_version(before=batch_id)
-        pending = [number for number in self._changes.versions(after=whole) if number < batch_id]
-        is_small = whole is None or self._wholes.size(whole) <= REWRITE_BYTES
-        if is_small or len(pending) >= MAX_PENDING:
-            self._wholes.write(self._combine(changes.union(self._rows(whole, pending))), batch_id)
-        else:
-            self._changes.write(self._combine(changes), batch_id)
-
-    def _rows(self, whole: int | None, pending: list[int]) -> DataFrame:
-        return self._wholes.read(whole).union(self._changes.history(pending).drop("batch_id"))

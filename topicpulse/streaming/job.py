@@ -4,15 +4,21 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from topicpulse.functions.clock import utc_date
+from topicpulse.operators.frames import as_table
 from topicpulse.rules import Rules
 from topicpulse.session import SHUFFLE_PARTITIONS, partition_count, session_settings
 from topicpulse.storage.folders import Folder
-from topicpulse.storage.versions import Combine, MergedTable, VersionedTable
+from topicpulse.storage.partitions import PartitionedTable
+from topicpulse.storage.versions import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -20,6 +26,13 @@ DEFAULT_INTERVAL = "2 seconds"
 
 TOTALS_SCHEMA = "polarity_sum bigint, post_count bigint, sentiment double"
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Run:
@@ -27,14 +40,15 @@ class Run:
 
     `checkpoint` holds the job's progress and state, and must be its own. `interval` is the time
     between batches. `keep_going` logs a failure to store or publish a snapshot instead of
-    stopping. `keep` is for how many batches this run's snapshots stay, or None for good.
+    stopping. `keep` is for how many batches this run's snapshots stay: 0 keeps them for good, and
+    None leaves that to the job.
     """
 
     output: str
     checkpoint: str
     interval: str = DEFAULT_INTERVAL
     keep_going: bool = False
-    keep: int | None = 100
+    keep: int | None = None
 
 
 class StreamJob(ABC):
@@ -42,12 +56,16 @@ class StreamJob(ABC):
 
     # The number of shuffle partitions, or None for as many as suit the cluster.
     partitions: int | None = None
+    # Whether the state grows with the data, and so belongs in RocksDB instead of on the heap.
+    state_on_disk = False
+    # For how many batches a snapshot stays by default, where only the newest is the job's result.
+    default_keep = 100
 
     def __init__(self, rules: Rules, run: Run):
         self.rules = rules
         self.run = run
         self.spark = rules.tables.spark
-        self._outputs: list[VersionedTable | MergedTable] = []
+        self._outputs: list[Folder] = []
 
     def start(self, source: DataFrame) -> StreamingQuery:
         """Start or resume the job on the stream `source`. It runs until it is stopped."""
@@ -68,7 +86,8 @@ class StreamJob(ABC):
 
     def _settings(self) -> dict[str, str]:
         """Session settings that apply to this job's query alone."""
-        return {SHUFFLE_PARTITIONS: str(self.partitions or partition_count(self.spark))}
+        settings = {SHUFFLE_PARTITIONS: str(self.partitions or partition_count(self.spark))}
+        return settings | _STATE_ON_DISK if self.state_on_disk else settings
 
     def _start(self, source: DataFrame, **trigger: str | bool) -> StreamingQuery:
         self._refuse_foreign_output()
@@ -76,20 +95,21 @@ class StreamJob(ABC):
         with session_settings(source.sparkSession, self._settings()):
             return writer.trigger(**trigger).start()
 
+    def _folder(self, name: str) -> Folder:
+        self._outputs.append(Folder(self.spark, self.run.output) / name)
+        return self._outputs[-1]
+
     def _versioned(self, name: str, schema: str) -> VersionedTable:
-        table = VersionedTable(self.spark, f"{self.run.output}/{name}", schema, keep=self.run.keep)
-        self._outputs.append(table)
-        return table
+        keep = self.default_keep if self.run.keep is None else self.run.keep
+        return VersionedTable(self.spark, self._folder(name).path, schema, keep=keep or None)
 
-    def _merged(self, name: str, schema: str, combine: Combine) -> MergedTable:
-        table = MergedTable(self.spark, f"{self.run.output}/{name}", schema, combine, self.run.keep)
-        self._outputs.append(table)
-        return table
+    def _partitioned(self, name: str, schema: str, part: Column) -> PartitionedTable:
+        return PartitionedTable(self.spark, self._folder(name).path, schema, part)
 
     def _refuse_foreign_output(self) -> None:
         """Batch ids restart with a new checkpoint, and older output would then hide the new."""
         resumes = (Folder(self.spark, self.run.checkpoint) / "offsets").exists()
-        if not resumes and any(table.latest_version() is not None for table in self._outputs):
+        if not resumes and any(folder.exists() for folder in self._outputs):
             raise FileExistsError(f"{self.run.output} was written under another checkpoint")
 
 
@@ -115,14 +135,55 @@ class SnapshotJob(StreamJob):
         totals.persist()
         try:
             if totals.count():
-                self._output_or_log(totals, batch_id)
+                with self._tolerating_errors(batch_id):
+                    self._output(totals, batch_id)
         finally:
             totals.unpersist()
 
-    def _output_or_log(self, totals: DataFrame, batch_id: int) -> None:
+    @contextmanager
+    def _tolerating_errors(self, batch_id: int) -> Iterator[None]:
         try:
-            self._output(totals, batch_id)
+            yield
         except Exception:
             if not self.run.keep_going:
                 raise
             log.exception("batch %d was not delivered; the next snapshot will cover it", batch_id)
+
+
+class TallyJob(StreamJob):
+    """Counts posts under keys that grow without bound, at a cost per batch that does not.
+
+    The tallies live in Spark's state store on disk, with no watermark, so a late post corrects its
+    own. Each batch appends only the tallies that it changed, to the dates that they belong to. A
+    `post_count` never falls, so the highest one of a key is current, and a replay does no harm.
+    """
+
+    state_on_disk = True
+    # The stored columns, those of them that identify a tally, and the instant that dates it.
+    schema: str
+    keys: tuple[str, ...]
+    dated_by: str
+
+    def __init__(self, rules: Rules, run: Run):
+        super().__init__(rules, run)
+        self._changes = self._folder("tallies")
+
+    @abstractmethod
+    def _tallies(self, source: DataFrame) -> DataFrame:
+        """The streaming aggregation."""
+
+    def _current(self) -> DataFrame:
+        """One row per key, with its tally so far."""
+        none = as_table(self.spark, [], self.schema)
+        if not self._changes.exists():
+            return none
+        changes = self.spark.read.schema(self.schema).parquet(self._changes.path)
+        newest = [F.max_by(name, "post_count").alias(name) for name in none.drop(*self.keys).columns]
+        return changes.groupBy(*self.keys).agg(*newest).select(*none.columns)
+
+    def _writer(self, source: DataFrame) -> DataStreamWriter:
+        return self._tallies(source).writeStream.outputMode("update").foreachBatch(self._on_batch)
+
+    def _on_batch(self, changed: DataFrame, batch_id: int) -> None:
+        dated = changed.withColumn("date", utc_date(F.col(self.dated_by)))
+        dated.write.mode("append").partitionBy("date").parquet(self._changes.path)

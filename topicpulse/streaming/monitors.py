@@ -1,96 +1,54 @@
-"""Jobs whose keys grow with the data: authors, hashtags and dashboards.
-
-Without a watermark, a state store would have to hold every such key for good. These jobs instead
-reduce each batch on its own and upsert the outcome into a stored table.
-"""
+"""Jobs that watch authors and hashtags, whose number grows with the data."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from topicpulse.operators import bursts, hashtags
-from topicpulse.operators.dashboards import RECEIVER, newest
-from topicpulse.operators.payloads import PayloadDecoder
-from topicpulse.operators.totals import sums
 from topicpulse.rules import Rules
-from topicpulse.streaming.job import Run, StreamJob
+from topicpulse.streaming.job import Run, TallyJob
 
 
-class AuthorBursts(StreamJob):
+class AuthorBursts(TallyJob):
     """Spots authors who flood a topic with posts at most `pause` seconds apart."""
 
+    schema = (
+        "author_id bigint, topic string, span bigint, first_ts timestamp, last_ts timestamp, "
+        "post_count bigint, polarity_sum bigint"
+    )
+    keys = ("author_id", "topic", "span")
+    dated_by = "first_ts"
+
     def __init__(
         self, rules: Rules, run: Run, pause: int = bursts.DEFAULT_PAUSE_SECONDS, min_posts: int = 3
     ):
         super().__init__(rules, run)
-        merge = partial(bursts.merge_fragments, pause=pause)
-        self._join = partial(bursts.join_bursts, pause=pause, min_posts=min_posts)
-        schema = (
-            "author_id bigint, topic string, first_ts timestamp, last_ts timestamp, "
-            "post_count bigint, polarity_sum bigint"
-        )
-        self._fragments = self._merged("fragments", schema, merge)
+        self._pause = pause
+        self._min_posts = min_posts
 
     def result(self) -> DataFrame:
         """Every burst so far, open ones included. A late post may since have joined two."""
-        return self._join(self._fragments.latest())
+        return bursts.join_bursts(self._current(), self._pause, self._min_posts)
 
-    def _writer(self, source: DataFrame) -> DataStreamWriter:
-        fragments = bursts.as_fragments(self.rules.score(source))
-        return fragments.writeStream.foreachBatch(self._fragments.upsert)
+    def _tallies(self, source: DataFrame) -> DataFrame:
+        return bursts.merge_fragments(bursts.as_fragments(self.rules.score(source)), self._pause)
 
 
-class TrendingHashtags(StreamJob):
+class TrendingHashtags(TallyJob):
     """Follows which hashtags rise fastest, hour by hour, among the posts about the topics."""
 
+    schema = "hour_start timestamp, hashtag string, post_count bigint"
+    keys = ("hour_start", "hashtag")
+    dated_by = "hour_start"
+
     def __init__(self, rules: Rules, run: Run, count: int = 5):
         super().__init__(rules, run)
         self._count = count
-        self._hourly = self._merged(
-            "hourly",
-            "hour_start timestamp, hashtag string, post_count bigint",
-            lambda counts: counts.groupBy("hour_start", "hashtag").agg(*sums("post_count")),
-        )
 
     def result(self) -> DataFrame:
         """The fastest risers of every hour so far."""
-        return hashtags.fastest_rising(self._hourly.latest(), self._count)
+        return hashtags.fastest_rising(self._current(), self._count)
 
-    def _writer(self, source: DataFrame) -> DataStreamWriter:
+    def _tallies(self, source: DataFrame) -> DataFrame:
         uses = hashtags.per_new_hashtag(self.rules.relevant(source), self.rules.keywords)
-        return uses.select("ts", "hashtag").writeStream.foreachBatch(self._on_batch)
-
-    def _on_batch(self, uses: DataFrame, batch_id: int) -> None:
-        self._hourly.upsert(hashtags.hourly_counts(uses), batch_id)
-
-
-class LatestSnapshots(StreamJob):
-    """Receives published payloads and keeps the newest valid one of each dashboard.
-
-    A payload replaces the earlier snapshot whole, and a rejected one leaves it in place.
-    """
-
-    def __init__(self, rules: Rules, run: Run):
-        super().__init__(rules, run)
-        self._decoder = PayloadDecoder(rules.tables.topic_dim, rules.tables.region_dim)
-        self._held = self._merged(
-            "latest",
-            "dashboard_id bigint, channel string, payload_id bigint, received_at timestamp, "
-            "cells array<struct<region: string, topic: string, sentiment: double>>",
-            lambda snapshots: newest(snapshots, *RECEIVER),
-        )
-
-    def result(self) -> DataFrame:
-        """One row per cell of each dashboard's newest snapshot."""
-        cells = self._held.latest().select("*", F.inline("cells"))
-        return cells.select(*RECEIVER, "region", "topic", "payload_id", "received_at", "sentiment")
-
-    def _writer(self, source: DataFrame) -> DataStreamWriter:
-        return self._decoder.keep_accepted(source).writeStream.foreachBatch(self._on_batch)
-
-    def _on_batch(self, accepted: DataFrame, batch_id: int) -> None:
-        self._held.upsert(self._decoder.decode(newest(accepted, *RECEIVER)), batch_id)
+        return hashtags.hourly_counts(uses)

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from topicpulse.functions.clock import utc_date
 from topicpulse.operators import relay
+from topicpulse.storage.scored_posts import SCHEMA, ScoredPostTable
 from topicpulse.streaming.job import StreamJob
 
 
@@ -48,20 +49,12 @@ class RegionalRelay(_Relay):
 class ScoredPosts(StreamJob):
     """Scores posts as they arrive and appends them to a table partitioned by their UTC date."""
 
-    SCHEMA = (
-        "post_id bigint, ts timestamp, post_date date, topic string, region string, "
-        "compound double, polarity int"
-    )
-
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         scored = self.rules.with_region(self.rules.score(source))
-        rows = self._columns(scored.withColumn("post_date", utc_date(F.col("ts"))))
-        writer = rows.writeStream.format("parquet").partitionBy("post_date")
-        return writer.option("path", self.run.output)
+        dated = scored.withColumn("post_date", utc_date(F.col("ts")))
+        writer = dated.select(*StructType.fromDDL(SCHEMA).names).writeStream.format("parquet")
+        return writer.partitionBy("post_date").option("path", self.run.output)
 
     def result(self) -> DataFrame:
         """Every post scored so far."""
-        return self._columns(self.spark.read.schema(self.SCHEMA).parquet(self.run.output))
-
-    def _columns(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*StructType.fromDDL(self.SCHEMA).names)
+        return ScoredPostTable(self.spark, self.run.output).read()

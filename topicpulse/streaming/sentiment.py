@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+import time
 from abc import abstractmethod
 from dataclasses import dataclass
 
@@ -41,11 +43,25 @@ class PublishingJob(SnapshotJob):
         self._outlets = outlets
         self._layout = self.layout(rules.tables)
         self._snapshots = self._versioned(self.layout.name, self.layout.schema)
+        self._sending = threading.Lock()
+        self._last_sent: Payload | None = None
+        self._last_sent_at = time.monotonic()
 
     def result(self) -> DataFrame:
         """The newest snapshot, or no rows before the first."""
         return self._snapshots.latest()
 
+    def republish(self, idle_seconds: float = 0) -> None:
+        """Send the newest snapshot again, unless one has been sent within `idle_seconds`.
+
+        Spark runs no batch while the feed is idle, so without this a dashboard that was reloaded
+        would stay blank until the next post.
+        """
+        with self._sending:
+            if self._outlets.transport and time.monotonic() - self._last_sent_at >= idle_seconds:
+                if payload := self._last_sent or self._stored_payload():
+                    self._send(payload)
+
     @abstractmethod
     def _scored(self, source: DataFrame) -> DataFrame:
         """The rows of `source` that count, with their keys and `polarity`."""
@@ -59,14 +75,27 @@ class PublishingJob(SnapshotJob):
         return sentiment_totals(self._scored(source), *self.layout.keys)
 
     def _output(self, totals: DataFrame, batch_id: int) -> None:
-        self._snapshots.write(self._layout.fill(totals), batch_id)
-        stored = self._snapshots.read(batch_id)
-        means = self._layout.means(stored)
+        # A snapshot has to fit in one message. Held locally, it is computed once for all outlets.
+        snapshot = self.spark.createDataFrame(self._layout.fill(totals).toArrow()).coalesce(1)
+        self._snapshots.write(snapshot, batch_id)
+        means = self._layout.means(snapshot)
         self._expose(means)
         if self._outlets.show:
             means.orderBy("topic").show(DIMENSION_LIMIT, truncate=False)
         if self._outlets.transport:
-            payload = Payload(batch_id, self.layout.content_type, self._layout.body(stored))
+            with self._sending:
+                self._send(self._payload(snapshot, batch_id))
+
+    def _payload(self, snapshot: DataFrame, batch_id: int) -> Payload:
+        return Payload(batch_id, self.layout.content_type, self._layout.body(snapshot))
+
+    def _stored_payload(self) -> Payload | None:
+        batch_id = self._snapshots.latest_version()
+        return None if batch_id is None else self._payload(self._snapshots.read(batch_id), batch_id)
+
+    def _send(self, payload: Payload) -> None:
+        self._last_sent, self._last_sent_at = payload, time.monotonic()
+        with self._tolerating_errors(payload.batch_id):
             self._outlets.transport(payload)
 
     def _expose(self, means: DataFrame) -> None:

@@ -11,21 +11,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from topicpulse.operators.totals import TOTALS, add_totals, mean_polarity, sentiment_totals, sums
 from topicpulse.rules import Rules
 from topicpulse.storage.versions import VersionedTable
-from topicpulse.streaming.job import TOTALS_SCHEMA, Run, SnapshotJob, StreamJob
+from topicpulse.streaming.job import TOTALS_SCHEMA, Run, SnapshotJob, StreamJob, TallyJob
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class TopicTotals(SnapshotJob):
     """Stores the all-time totals of every topic seen so far under each batch's id."""
 
+    # The history is what this job is for.
+    default_keep = 0
+
     def __init__(self, rules: Rules, run: Run):
         super().__init__(rules, run)
         self.snapshots = self._versioned("totals", f"topic string, {TOTALS_SCHEMA}")
@@ -41,33 +37,29 @@ class TopicTotals(SnapshotJob):
         self.snapshots.write(totals, batch_id)
 
 
-class SlidingTotals(SnapshotJob):
+class SlidingTotals(TallyJob):
     """Keeps each topic's totals in overlapping windows of the time at which posts were written.
 
     Windows never close, so a late post corrects its own. The state grows by one row per topic
     and `slide`, whatever the number of posts.
     """
 
-    partitions = None
+    schema = f"window_start timestamp, topic string, window_end timestamp, {TOTALS_SCHEMA}"
+    keys = ("window_start", "topic")
+    dated_by = "window_start"
 
     def __init__(self, rules: Rules, run: Run, length: str = "1 hour", slide: str = "15 minutes"):
         super().__init__(rules, run)
         self._window = F.window("ts", length, slide)
-        keys = "window_start timestamp, topic string, window_end timestamp"
-        self._snapshots = self._versioned("windows", f"{keys}, {TOTALS_SCHEMA}")
 
     def result(self) -> DataFrame:
         """One row per window and topic with posts, the open windows included."""
-        return self._snapshots.latest()
+        return self._current()
 
-    def _totals(self, source: DataFrame) -> DataFrame:
+    def _tallies(self, source: DataFrame) -> DataFrame:
         totals = sentiment_totals(self.rules.score(source), self._window, "topic")
-        return totals.withColumns(
-            {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-        )
-
-    def _output(self, totals: DataFrame, batch_id: int) -> None:
-        self._snapshots.write(totals, batch_id)
+        bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+        return totals.withColumns(bounds).drop("window")
 
 
 class DistinctTotals(StreamJob):
@@ -78,19 +70,16 @@ class DistinctTotals(StreamJob):
     merges the copies of a much repeated post before they are shuffled to one task.
     """
 
+    state_on_disk = True
+
     def __init__(self, rules: Rules, run: Run):
         super().__init__(rules, run)
-        self._totals = self._merged(
-            "totals", f"topic string, {TOTALS_SCHEMA}", lambda totals: add_totals(totals, "topic")
-        )
+        self._totals = self._versioned("totals", f"topic string, {TOTALS_SCHEMA}")
 
     def result(self) -> DataFrame:
         """The totals of every topic seen so far."""
         return self._totals.latest()
 
-    def _settings(self) -> dict[str, str]:
-        return super()._settings() | _STATE_ON_DISK
-
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         # In a stream this is the batch's logged start time, which a replay repeats.
         stamped = self.rules.score(source).withColumn("seen_at", F.current_timestamp())
@@ -101,7 +90,8 @@ class DistinctTotals(StreamJob):
 
     def _on_batch(self, sightings: DataFrame, batch_id: int) -> None:
         new = sightings.where(F.col("first_seen") == F.col("last_seen"))
-        self._totals.upsert(sentiment_totals(new, "topic"), batch_id)
+        both = sentiment_totals(new, "topic").unionByName(self._totals.latest(before=batch_id))
+        self._totals.write(add_totals(both, "topic"), batch_id)
 
 
 class BackfilledTotals(SnapshotJob):

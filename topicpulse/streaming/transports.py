@@ -10,6 +10,9 @@ from dataclasses import dataclass
 from http import HTTPStatus
 from urllib.error import HTTPError
 
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
 log = logging.getLogger(__name__)
 
 
@@ -30,6 +33,31 @@ def log_payload(payload: Payload) -> None:
     log.info("batch %d: %s", payload.batch_id, payload.body)
 
 
+@dataclass(frozen=True)
+class TableTransport:
+    """Appends each payload to a table of `payloads`, which the dashboard jobs can read or follow.
+
+    Its `payload_id` is the time of sending in nanoseconds. Spark lets one writer at a time append to
+    a folder, so each job needs a `location` of its own.
+    """
+
+    spark: SparkSession
+    location: str
+    dashboard_id: int
+    channel: str
+
+    def __call__(self, payload: Payload) -> None:
+        now = time.time_ns()
+        row = self.spark.range(now, now + 1, numPartitions=1).select(
+            F.col("id").alias("payload_id"),
+            F.lit(self.dashboard_id).cast("bigint").alias("dashboard_id"),
+            F.timestamp_micros(F.lit(now // 1000)).alias("received_at"),
+            F.lit(self.channel).alias("channel"),
+            F.lit(payload.body).alias("body"),
+        )
+        row.write.mode("append").parquet(self.location)
+
+
 @dataclass(frozen=True)
 class HttpTransport:
     """Posts each payload to `url`, trying again after network and server errors."""
