@@ -74,10 +74,10 @@ class Lookup:
     def _per_word(self, rows: DataFrame, words: Column, name: str, unique: bool) -> DataFrame:
         if self._inline is None:
             join = self._joined_to_stream if rows.isStreaming else self._joined
-            found = join(rows.withColumn("_words", words).drop(name))
+            found = join(rows.withColumn("_sought", words).drop(name))
             entries = F.transform("_found", lambda listed: listed[0] if unique else listed)
-            entries = F.when(F.col("_words").isNotNull(), F.coalesce(entries, F.array()))
-            return found.withColumn(name, entries).drop("_words", "_found")
+            entries = F.when(F.col("_sought").isNotNull(), F.coalesce(entries, F.array()))
+            return found.withColumn(name, entries).drop("_sought", "_found")
         return rows.withColumn(name, self._hashed(words, unique))
 
     @cached_property
@@ -123,11 +123,11 @@ class Lookup:
         return materialize(self._table.groupBy("_word").agg(entries)), self._table.count()
 
     def _joined(self, rows: DataFrame) -> DataFrame:
-        """From `_words`, add `_found`: join word by word, common words apart, and regroup by row."""
+        """From `_sought`, add `_found`: join word by word, common words apart, and regroup by row."""
         dictionary, size = self._filed
         # The row numbers are stored first, so that a retried task cannot hand out different ones.
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-        uses = numbered.select("_row", F.posexplode("_words").alias("_place", "_word"))
+        uses = numbered.select("_row", F.posexplode("_sought").alias("_place", "_word"))
         in_use = materialize(uses.groupBy("_word").count().join(dictionary, "_word", "left"))
         lookup = SkewedLookup(in_use, "_word", "count", max(size, in_use.count()))
         in_order = F.sort_array(F.collect_list(F.struct("_place", "_found")))["_found"]
@@ -156,7 +156,7 @@ class Lookup:
             return regrouped.cast(to_arrow_schema(schema))
 
         dictionary, size = self._filed
-        headed = F.concat(F.array(F.lit(None)), F.coalesce("_words", F.array()))
+        headed = F.concat(F.array(F.lit(None)), F.coalesce("_sought", F.array()))
         keyed = rows.select(
             F.struct("*").alias("_whole"),
             F.sha2(F.to_json(headed), 256).alias("_row"),

@@ -234,9 +234,8 @@ notices AS (
     WHERE json_type(member) IN ('BIGINT', 'UBIGINT')
 ),
 judged AS (
-    SELECT topic, EXISTS (SELECT 1 FROM notices n WHERE n.post_id = s.post_id) AS deleted,
-        if(deleted, NULL, s.polarity) AS polarity
-    FROM scored s
+    SELECT topic, deleted, if(deleted, NULL, polarity) AS polarity
+    FROM scored LEFT JOIN (SELECT DISTINCT post_id, true AS deleted FROM notices) USING (post_id)
 )
 SELECT topic, count(*) FILTER (deleted) AS deleted_count, {TOTALS}
 FROM topic_dim LEFT JOIN judged USING (topic) GROUP BY topic
