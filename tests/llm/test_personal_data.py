@@ -27,11 +27,16 @@ DISGUISED = [
     ("card", "Four triple one, one one one one 1111 1111"),
     ("phone", "plus one five five five zero one zero four four double seven"),
     ("phone", "+49 drei null fünf fünf fünf null eins null neun"),
+    ("phone", "five five five 010 four four seven seven"),
+    ("phone", "+1 555 O1O 44l7"),
+    ("card", "4111 1111 one one 11 1111"),
+    ("email", "jane AT example.com"),
 ]
 CLEAN = [
     "Meet me at noon, or look at example.com for one or two ideas.",
     "One, two, three, four: a dot marks the spot at the end.",
     "Привет, un deux trois — version 1.2.3 costs 40% less.",
+    "Order one 5550104477 or 5550104478 un peu.",
 ]
 
 

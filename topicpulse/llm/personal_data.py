@@ -29,6 +29,7 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_NAME = re.compile("[A-Za-z]{3}")
 
 _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()}
@@ -85,14 +86,22 @@ def find_spans(text: str, chain: Sequence[Transducer] = STANDARD_CHAIN) -> list[
     if normalised == text:
         return spans
 
-    covered = {kind: bytearray(len(text)) for kind in KINDS}
-    for kind, start, end, _ in spans:
-        covered[kind][start:end] = b"\x01" * (end - start)
-    for kind, start, end, _ in _plain_spans(normalised):
+    def in_source(start: int, end: int) -> tuple[int, int]:
         for rewrite in reversed(rewrites):
             start, end = rewrite.source_span(start, end)
-        if 0 in covered[kind][start:end]:
+        return start, end
+
+    found = [(kind, *in_source(start, end)) for kind, start, end, _ in _plain_spans(normalised)]
+    # Digits that were spelled out need no plus sign to pass for a phone number.
+    numbers = (in_source(*run.span()) for run in _CARD.finditer(normalised) if _is_phone(run[0]))
+    found += [("phone", start, end) for start, end in numbers if _NAME.search(text, start, end)]
+
+    covered = {kind: bytearray(len(text)) for kind in KINDS}
+    plain_count = len(spans)
+    for number, (kind, start, end, *_) in enumerate(spans + found):
+        if number >= plain_count and 0 in covered[kind][start:end]:
             spans.append(Span(kind, start, end, disguised=True))
+        covered[kind][start:end] = b"\x01" * (end - start)
     return sorted(spans, key=lambda span: (KINDS.index(span.kind), span.start, span.end))
 
 
@@ -108,10 +117,11 @@ def _plain_spans(text: str) -> Iterator[Span]:
             yield Span("email", start, floor)
     for kind, pattern, is_valid in (
         ("ip", _IP, _is_address),
-        ("card", _CARD, _is_card_number),
-        ("phone", _PHONE, _is_phone_number),
+        ("card", _CARD, _is_card),
+        ("phone", _PHONE, _is_phone),
     ):
-        yield from (Span(kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0]))
+        valid = (match for match in pattern.finditer(text) if is_valid(match[0]))
+        yield from (Span(kind, *match.span()) for match in valid)
 
 
 def _is_address(spelled: str) -> bool:
@@ -119,13 +129,13 @@ def _is_address(spelled: str) -> bool:
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
-def _is_card_number(spelled: str) -> bool:
+def _is_card(spelled: str) -> bool:
     digits = [int(character) for character in reversed(spelled) if character.isdigit()]
     luhn_sum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
     return 13 <= len(digits) <= 19 and luhn_sum % 10 == 0
 
 
-def _is_phone_number(spelled: str) -> bool:
+def _is_phone(spelled: str) -> bool:
     return 9 <= sum(map(str.isdigit, spelled)) <= 15
 
 

@@ -10,13 +10,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-# Cyrillic and Greek letters, and punctuation, that look like the ASCII character they are under.
-_LOOKALIKES = {
-    "A": "АΑ", "B": "ВΒ", "C": "С", "E": "ЕΕ", "H": "НΗ", "I": "ІΙ", "J": "Ј", "K": "КΚ",
-    "M": "МΜ", "N": "Ν", "O": "ОΟ", "P": "РΡ", "S": "Ѕ", "T": "ТΤ", "X": "ХΧ", "Y": "УΥ",
-    "Z": "Ζ", "a": "аα", "c": "с", "d": "ԁ", "e": "е", "h": "һ", "i": "іι", "j": "ј", "k": "κ",
-    "o": "оο", "p": "рρ", "s": "ѕ", "v": "ν", "x": "х", "y": "у", "-": "‐‑‒–−", ".": "。·",
-}
+# Cyrillic letters, Greek letters and punctuation, each with the ASCII characters they look like.
+_LOOKALIKES = (
+    ("АВСЕНІЈКМОРЅТХУасԁеһіјорѕху", "ABCEHIJKMOPSTXYacdehijopsxy"),
+    ("ΑΒΕΗΙΚΜΝΟΡΤΧΥΖαικορν", "ABEHIKMNOPTXYZaikopv"),
+    ("‐‑‒–−。·", "-----.."),
+)
 
 # The names of the digits 0 to 9 in English, German, French and Spanish.
 _DIGIT_NAMES = (
@@ -27,7 +26,7 @@ _DIGIT_NAMES = (
 )
 _REPEATS = {"double": 2, "triple": 3}
 
-_ASCII_OF = {odd: plain for plain, odd_ones in _LOOKALIKES.items() for odd in odd_ones}
+_ASCII_OF = dict(pair for script in _LOOKALIKES for pair in zip(*script, strict=True))
 _DIGIT_OF = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names)}
 
 
@@ -97,6 +96,10 @@ def _digits(match: re.Match) -> str:
     return "+" if match["plus"] else "." if match["dot"] else ""
 
 
+def _digit_of_letter(match: re.Match) -> str:
+    return "0" if match[0] in "Oo" else "1"
+
+
 def _at_or_dot(match: re.Match) -> str:
     return "@" if re.search(_AT, match[0], re.IGNORECASE) else "."
 
@@ -107,6 +110,7 @@ _AT = "@|at|arobase|arroba"
 _DOT = "dot|point|punkt|punto"
 _SPELLED = rf"(?:(?:{_TIMES}) )?(?:{_NAME})\b"
 _BETWEEN_DIGITS = rf"(?: (?:{_DOT}) |[ ,-]{{1,3}})"
+_NUMERALS = rf"(?:[0-9]+{_BETWEEN_DIGITS}){{0,8}}"
 _LABEL = "[a-z0-9-]{1,63}"
 _LOCAL_PART = "[a-z0-9._%+-]{1,64}"
 
@@ -117,19 +121,24 @@ ESCAPES = Transducer(
 BRACKETED_SIGNS = Transducer(
     rf"(?i: {{0,3}}[\[({{<] ?(?:{_AT}|{_DOT}|\.) ?[\])}}>] {{0,3}})", _at_or_dot
 )
-# One or two digit names in a row are ordinary prose.
+LETTERS_AS_DIGITS = Transducer(
+    r"\b(?:[0-9]{1,19}[OoIl]|[OoIl]{1,3}[0-9])[0-9OoIl]{0,19}\b", _digit_of_letter, "[OoIl]"
+)
+# A run of numerals and digit names needs two names, since one beside a number is ordinary prose.
 SPELLED_DIGITS = Transducer(
-    rf"(?i:(?:\bplus |\+ ?)?\b{_SPELLED}(?:{_BETWEEN_DIGITS}{_SPELLED}){{2,}})",
+    rf"(?i:(?:\bplus |\+ ?)?\b{_NUMERALS}{_SPELLED}{_BETWEEN_DIGITS}{_NUMERALS}{_SPELLED}"
+    rf"(?:{_BETWEEN_DIGITS}(?:{_SPELLED}|[0-9]+))*)",
     _digits,
     rf"(?i)(?:(?P<times>{_TIMES}) )?(?P<name>{_NAME})\b|(?P<plus>plus)|(?P<dot>{_DOT})|[ ,-]",
 )
 SPELLED_IP_DOTS = Transducer(
     rf"(?i:\b[0-9]{{1,3}}(?: (?:{_DOT}|\.) [0-9]{{1,3}}){{3}}\b)", _at_or_dot, " [^ 0-9]+ "
 )
-# A bare "at" is an everyday word, so it only counts before a domain whose dot is spelled out too.
+# A bare "at" is an everyday word, so it counts only in capitals or before a spelled "dot".
 SPELLED_ADDRESSES = Transducer(
     rf"(?i:\b{_LOCAL_PART}(?: dot {_LOCAL_PART}){{0,4}}"
-    rf"(?:(?: at |@| @ ){_LABEL}(?: (?:dot|\.) {_LABEL})+| @ {_LABEL}\.[a-z]{{2}}))",
+    rf"(?:(?: at |@| @ ){_LABEL}(?: (?:dot|\.) {_LABEL})+| @ {_LABEL}\.[a-z]{{2}}))"
+    rf"|[a-z0-9] AT {_LABEL}\.[a-z]{{2}}",
     _at_or_dot,
     r"(?i) (?:at|@|dot|\.) ",
 )
@@ -137,6 +146,7 @@ SPELLED_ADDRESSES = Transducer(
 STANDARD_CHAIN = (
     HOMOGLYPHS,
     ESCAPES,
+    LETTERS_AS_DIGITS,
     SPELLED_DIGITS,
     BRACKETED_SIGNS,
     SPELLED_IP_DOTS,
