@@ -25,7 +25,7 @@ from topicpulse.llm.components import connected_components, relabel
 from topicpulse.llm.shingles import BlockCensus, shingle_sets
 from topicpulse.llm.signature_tree import SignatureTree
 from topicpulse.operators.frames import broadcast_if_small, spread_by
-from topicpulse.operators.skew import SkewedLookup
+from topicpulse.operators.skew import SkewedLookup, join_salted
 from topicpulse.storage.workspace import materialize, materialize_and_release
 
 # A set weighs this much on top of its shingles, which also bounds the number of sets in a chunk.
@@ -226,7 +226,8 @@ class JaccardJoin:
 
     def _search(self, tiles: DataFrame, search_tile, schema: str) -> DataFrame:
         """Give each row (`tile`, `node`, `label`) its text, and apply `search_tile` to each tile."""
-        rows = tiles.join(self._texts.hint("merge"), "node")
+        tiles = materialize(tiles)
+        rows = join_salted(tiles, self._texts, "node", tiles.groupBy("node").count(), F.col("tile"))
         task = partial(_search_tiles, search_tile, self._width, self._threshold)
         return spread_by(rows, "tile").sortWithinPartitions("tile", "node").mapInArrow(task, schema)
 
