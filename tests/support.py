@@ -72,11 +72,9 @@ def add_rows(folder: Path, **tables: Iterable[tuple | Mapping]) -> str:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with a view for each table in `data_dir`."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
