@@ -20,7 +20,9 @@ CLASHING_NAMES = (
 
 def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
     """A table from rows of (doc_id, text[, lang[, source]]), with every clashing extra column."""
-    schema = pa.schema({"doc_id": pa.int64()} | dict.fromkeys(["text", "lang", "source"], pa.string()))
+    schema = pa.schema(
+        {"doc_id": pa.int64()} | dict.fromkeys(["text", "lang", "source"], pa.string())
+    )
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     return with_clashing_columns(spark.createDataFrame(table).coalesce(1).repartition(partitions))
 
@@ -67,4 +69,6 @@ def invented_language(name: str, seed: int, count: int) -> str:
         "cc": "ou é en eau le on ai re ç",
     }[name].split()
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(count))
+    return " ".join(
+        "".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(count)
+    )

@@ -29,8 +29,12 @@ def reshared(sizes, weights, total):
 
 def test_targets_are_capped_reshared_and_met(spark):
     counts = {"": 30, "Z": 60, "a": 400, "é": 5, "￿": 100, "😀": 50, None: 200}
-    rows = [(n, prose(n, 1 + n % 9), None, source) for source in counts for n in range(counts[source])]
-    rows += [(None, "no id", None, "a"), (1, None, None, "a"), (2, "", None, None), *[rows[100]] * 20]
+    rows = [
+        (n, prose(n, 1 + n % 9), None, source) for source in counts for n in range(counts[source])
+    ]
+    rows += [
+        (None, "no id", None, "a"), (1, None, None, "a"), (2, "", None, None), *[rows[100]] * 20
+    ]
     sizes = Counter()
     for _, text, _, source in rows:
         sizes[source] += len((text or "").split())
@@ -54,7 +58,9 @@ def test_positions_invert_the_cumulative_demand(spark):
         "late": Schedule(((0, 0), (0.5, 0), (0.5, 2), (1, 2))),
         None: Schedule.ramp(2, 0),
     }
-    rows = [(n, "two words", None, source) for source in [*schedules, "unlisted"] for n in range(50)]
+    rows = [
+        (n, "two words", None, source) for source in [*schedules, "unlisted"] for n in range(50)
+    ]
     table, mixture = documents(spark, rows), Mixture(schedules, budget=0.75)
     shares = [(n + 0.5) / 50 for n in range(50)]
     expected = {
@@ -71,7 +77,9 @@ def test_positions_invert_the_cumulative_demand(spark):
     mixed = mix_documents(table, mixture)
     assert mixed.columns == table.columns
     position_of = {entry.row: entry.positions for entry in plan}
-    assert [position_of[row] for row in mixed.collect()] == sorted(filter(None, position_of.values()))
+    assert [position_of[row] for row in mixed.collect()] == sorted(
+        filter(None, position_of.values())
+    )
 
 
 def test_empty_tables_wordless_sources_and_very_long_texts(spark):

@@ -47,9 +47,13 @@ def test_odd_rows_match_brute_force(spark, monkeypatch, window, shingle, contain
         monkeypatch.setattr(frames, "BROADCAST_LIMIT", 0)
         monkeypatch.setattr(decontamination, "_FILTER_WORDS", 1)
     items = [(number, prose(number, number, vocabulary=2)) for number in range(7, 16)]
-    items += [items[3], (100, items[3][1]), (20, None), (21, "?!"), (22, "Été"), (None, "no such id")]
+    items += [
+        items[3], (100, items[3][1]), (20, None), (21, "?!"), (22, "Été"), (None, "no such id")
+    ]
     rows = [(number, prose(100 + number, number, vocabulary=2)) for number in range(50)]
-    rows += [(60, None), (61, "ÉTé, été"), (None, "NO_such-id!"), rows[45], (62, items[8][1].upper())]
+    rows += [
+        (60, None), (61, "ÉTé, été"), (None, "NO_such-id!"), rows[45], (62, items[8][1].upper())
+    ]
     options = window, shingle, containment
     result = find_contamination(documents(spark, rows), benchmark(spark, items), *options)
     assert bag(result) == bag(brute_force(rows, items, *options))

@@ -79,7 +79,9 @@ def test_odd_rows_without_any_whole_broadcast(spark, monkeypatch):
     long = words(1, 60_000)
     rows = [(1, "a b c d e f g"), (2, "a b c d e f g h"), (3, "a b c d e f g h i j")]
     rows += [(None, "a b c d e f g"), (None, "alone"), (None, "alone"), (4, "twice"), (4, "twice")]
-    rows += [(4, "another text"), (5, None), (5, None), (7, " ".join(long)), (6, edited(long, 1, 500))]
+    rows += [
+        (4, "another text"), (5, None), (5, None), (7, " ".join(long)), (6, edited(long, 1, 500))
+    ]
     table = documents(spark, rows)
     join = JaccardJoin(table)
     assert bag(join.components().select("doc_id", "component_id")) == bag(
@@ -94,14 +96,17 @@ def test_odd_rows_without_any_whole_broadcast(spark, monkeypatch):
 
 def test_an_empty_table_gives_no_rows(spark):
     join = JaccardJoin(documents(spark, []))
-    assert join.components().count() == join.pairs().count() == join.distinct_documents().count() == 0
+    assert join.components().count() == join.pairs().count() == 0
+    assert join.distinct_documents().count() == 0
 
 
 @pytest.mark.parametrize("max_bits", [MAX_BITS, 64, 3])
 def test_a_tree_finds_every_link_however_its_bits_are_shared(max_bits):
     chance = random.Random(max_bits)
     sets = {
-        number: set(chance.sample(range(number // 30 * 25, number // 30 * 25 + 30), chance.randint(20, 27)))
+        number: set(
+            chance.sample(range(number // 30 * 25, number // 30 * 25 + 30), chance.randint(20, 27))
+        )
         for number in range(150)
     }
     tree = SignatureTree([np.array(sorted(s)) for s in sets.values()], Fraction(3, 4), max_bits)

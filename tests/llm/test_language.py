@@ -47,11 +47,22 @@ def test_training_depends_on_neither_order_nor_ids(spark, model, training_rows):
 def test_odd_rows_and_whole_long_texts(spark, model):
     long = invented_language("aa", 1, 2000) + " " + invented_language("bb", 2, 200_000)
     text = invented_language("cc", 3, 40)
-    rows = [(1, None), (2, ""), (3, "12 + 3 😀"), (None, text.upper()), (4, text, "aa"), (4, text, "aa")]
+    rows = [
+        (1, None), (2, ""), (3, "12 + 3 😀"), (None, text.upper()), (4, text, "aa"), (4, text, "aa")
+    ]
     table = documents(spark, [*rows, (5, "1 " * 500_000 + text), (6, long)])
     verdicts = identify_languages(table, model).collect()
     assert bag(row[:2] for row in verdicts) == bag(
-        [(1, "und"), (2, "und"), (3, "und"), (None, "cc"), (4, "cc"), (4, "cc"), (5, "cc"), (6, "bb")]
+        [
+            (1, "und"),
+            (2, "und"),
+            (3, "und"),
+            (None, "cc"),
+            (4, "cc"),
+            (4, "cc"),
+            (5, "cc"),
+            (6, "bb"),
+        ]
     )
     assert all((row.score == 0) == (row.lang_pred == "und") and row.score <= 1 for row in verdicts)
     kept = keep_identified(table, model, languages=["cc"])

@@ -14,7 +14,9 @@ def test_every_place_of_a_name_is_found_as_by_brute_force(spark):
     chance = random.Random(0)
     parts = ["MIT ", "License", "license. ", "apache-", "General\n", "public_", "é", " ", "K"]
     rows = [(number, "".join(chance.choices(parts, k=number))) for number in range(300)]
-    rows += [(300, None), (None, "MIT License"), rows[250], (301, f"{prose(1, 200_000)} mit license")]
+    rows += [
+        (300, None), (None, "MIT License"), rows[250], (301, f"{prose(1, 200_000)} mit license")
+    ]
 
     def places(split):
         for start in range(len(split)):
@@ -22,7 +24,9 @@ def test_every_place_of_a_name_is_found_as_by_brute_force(spark):
                 if split[start : start + len(text.split())] == text.lower().split():
                     yield start, number, label, 1.0
 
-    expected = [(doc_id, len(split := bare_words(text)), list(places(split))) for doc_id, text in rows]
+    expected = [
+        (doc_id, len(split := bare_words(text)), list(places(split))) for doc_id, text in rows
+    ]
     assert bag(scan_licences(documents(spark, rows), templates)) == bag(expected)
 
 

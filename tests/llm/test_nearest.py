@@ -14,13 +14,16 @@ from topicpulse.llm.nearest import nearest_neighbours
 
 
 def table(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    return with_clashing_columns(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    )
 
 
 def brute_force(queries, vectors, metric, scale):
     def score(one, other):
         pairs = zip_longest(one, other, fillvalue=0)
-        pairs = [(math.floor(scale * a), math.floor(scale * b)) for a, b in pairs] if scale else pairs
+        if scale:
+            pairs = [(math.floor(scale * a), math.floor(scale * b)) for a, b in pairs]
         return sum(a * b if metric == "inner_product" else -((a - b) ** 2) for a, b in pairs)
 
     for query_id, query in queries:
@@ -38,7 +41,9 @@ def test_many_shards_and_blocks_match_brute_force(spark, metric, scale):
     unusable = [(None, [2.0]), (5000, None), (5050, [2.0, None]), (5100, [math.nan])]
     unusable += [(5150, [math.inf]), (5200, [1e200])]
     vectors = table(spark, usable + unusable)
-    result = nearest_neighbours(vectors.where("vec_id % 50 = 0"), vectors, 5, metric, scale, 4000, 20)
+    result = nearest_neighbours(
+        vectors.where("vec_id % 50 = 0"), vectors, 5, metric, scale, 4000, 20
+    )
     queries = {n: vector for n, vector in usable if n % 50 == 0}
     assert bag(result) == bag(brute_force(queries.items(), usable, metric, scale))
 
@@ -47,7 +52,9 @@ def test_few_or_no_candidates(spark):
     vectors, nothing = table(spark, [(0, [1.0]), (1, [-1.0]), (2, [0.5])]), table(spark, [])
     result = nearest_neighbours(vectors.where("vec_id = 0"), vectors, scale=2, shard_values=2)
     assert bag(result) == bag([(0, 1, 2, 2), (0, 2, 1, -4)])
-    assert nearest_neighbours(vectors, nothing).count() == nearest_neighbours(nothing, vectors).count() == 0
+    assert nearest_neighbours(vectors, nothing).count() == nearest_neighbours(
+        nothing, vectors
+    ).count() == 0
 
 
 def test_boxes_prune_and_a_passed_on_floor_prunes_more():

@@ -62,7 +62,9 @@ def by_definition(text):
     ]
 
 
-FRAGMENTS = [*"a@._-+ (é😀１", "b.c", "@d.e", "1", "0000", "25.", "256", ".007", "+1 555", " at ", " dot "]
+FRAGMENTS = [
+    *"a@._-+ (é😀１", "b.c", "@d.e", "1", "0000", "25.", "256", ".007", "+1 555", " at ", " dot "
+]
 
 
 @settings(max_examples=1500, deadline=None)

@@ -28,7 +28,9 @@ LEAKING = [(120, f"{invented_language('aa', 502, 100)} {ITEM}", "aa", "web")]
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    store(as_table(spark, [(1, ITEM)], "item_id long, text string"), f"{tmp_path}/benchmark.parquet")
+    store(
+        as_table(spark, [(1, ITEM)], "item_id long, text string"), f"{tmp_path}/benchmark.parquet"
+    )
     return str(tmp_path)
 
 

@@ -35,7 +35,9 @@ def finding(seed):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    unusable = [(None, None, None, None, True), ("", "", "", "", False), ("", "x" * 20, "", "", None)]
+    unusable = [
+        (None, None, None, None, True), ("", "", "", "", False), ("", "x" * 20, "", "", None)
+    ]
     return train_secret_model(as_table(spark, [*map(finding, range(900)), *unusable], FINDINGS))
 
 

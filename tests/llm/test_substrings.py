@@ -63,7 +63,9 @@ def test_an_empty_table_gives_no_rows(spark):
 @settings(deadline=None)
 @given(st.lists(st.text(" \t\n\x0b\x0c\r\x08\x0e\x1c\x85aé😀")), st.integers(0, 3))
 def test_words_are_split_and_counted_at_ascii_white_space(texts, skipped):
-    column, expected = pa.array(texts, pa.string())[skipped:], list(map(spaced_words, texts[skipped:]))
+    column, expected = pa.array(texts, pa.string())[skipped:], list(
+        map(spaced_words, texts[skipped:])
+    )
     split = arrays.split_words(column)
     assert split.vocabulary.take(split.codes).to_pylist() == sum(expected, [])
     assert list(split.counts) == list(arrays.count_words(column)) == list(map(len, expected))

@@ -18,7 +18,9 @@ from topicpulse.llm.token_shards import write_token_shards
 from topicpulse.llm.wavelet import WaveletMatrix
 
 
-@pytest.mark.parametrize(("length", "alphabet"), [(0, 1), (1, 1), (512, 3), (1025, 256), (70_000, 90_000)])
+@pytest.mark.parametrize(
+    ("length", "alphabet"), [(0, 1), (1, 1), (512, 3), (1025, 256), (70_000, 90_000)]
+)
 def test_a_wavelet_matrix_answers_like_the_plain_array(length, alphabet):
     ids = np.random.default_rng(length).zipf(1.2, length) % alphabet
     matrix = WaveletMatrix(WaveletMatrix.build(ids).planes, length)
@@ -46,7 +48,9 @@ def test_encoding_word_by_word_changes_no_id(encoders, texts):
     assert list(map(list, by_word)) == list(map(list, whole))
 
 
-@pytest.mark.parametrize(("name", "word_by_word"), [("word_bpe_49k", True), ("byte_bpe_50k", False)])
+@pytest.mark.parametrize(
+    ("name", "word_by_word"), [("word_bpe_49k", True), ("byte_bpe_50k", False)]
+)
 def test_shards_give_back_every_id_and_answer_lookups(spark, tmp_path, name, word_by_word):
     file = standard_tokenizer().with_stem(name)
     rows = [(None, "no id"), (-5, None), (0, ""), (1, "Déjà | vu"), (1, "Déjà | vu")]

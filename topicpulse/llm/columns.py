@@ -18,7 +18,9 @@ _SEPARATORS = "".join(
 
 def id_and_text(documents: DataFrame) -> DataFrame:
     """The two columns that every operator reads, with a null text as an empty one."""
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+    return documents.select(
+        F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")
+    )
 
 
 def whole_text() -> Column:

@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace each `label` of stored `rows` that `labels` lists as a `node` by that node's label."""
+    """Replace each `label` of stored `rows` that `labels` lists as a `node` by its own label."""
     uses = rows.groupBy("label").count()
     changes = labels.select(F.col("node").alias("label"), F.col("label").alias("new_label"))
     lookup = SkewedLookup(materialize(changes.join(uses, "label")), "label", "count")

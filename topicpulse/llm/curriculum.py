@@ -2,8 +2,8 @@
 
 Training time runs from 0 to 1. The integral of a source's weight schedule sets its share of the
 words, and its running integral says how much of that share is due by any time. The documents of a
-source are queued in a seeded order, epoch after epoch. Each is placed at the time when the words due
-reach its middle, and sorting by that position gives the order of training.
+source are queued in a seeded order, epoch after epoch. Each is placed at the time when the words
+due reach its middle, and sorting by that position gives the order of training.
 """
 
 from __future__ import annotations
@@ -125,7 +125,8 @@ def mix_documents(documents: DataFrame, mixture: Mixture) -> DataFrame:
 
     Ties in position go by source and `doc_id`.
     """
-    draws = plan_curriculum(documents, mixture).select("row", F.explode("positions").alias("position"))
+    plan = plan_curriculum(documents, mixture)
+    draws = plan.select("row", F.explode("positions").alias("position"))
     return draws.orderBy("position", "row.source", "row.doc_id").select("row.*")
 
 
@@ -139,7 +140,8 @@ def _slice_key() -> Column:
 
 
 def _sum_before(value: Column | str, partition: list[str], order: list[Column | str]) -> Column:
-    earlier = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*partition).orderBy(*order)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
 

@@ -1,9 +1,9 @@
 """Finding benchmark items in training documents, by a prefix-filtered join on word shingles.
 
 Items are cut into windows, and windows into overlapping shingles. Wherever a document holds enough
-of a window's shingles, it holds one of the window's rarest few, its prefix. Only those are joined to
-the documents. Each match fixes where the window would start; if it fits there, the window is compared
-with the document word for word. Everything runs in the JVM, and no text is shuffled.
+of a window's shingles, it holds one of the window's rarest few, its prefix. Only those are joined
+to the documents. Each match fixes where the window would start; if it fits there, the window is
+compared with the document word for word. Everything runs in the JVM, and no text is shuffled.
 """
 
 from __future__ import annotations
@@ -32,16 +32,16 @@ def find_contamination(
 ) -> DataFrame:
     """Per input row: `doc_id`, `n_words`, `hit_words` and `item_ids` of `benchmark` found in it.
 
-    Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. An item
-    (`item_id`, `text`) has a window per run of `window` words, or is one window if it is shorter. A
-    window occurs where the share `containment` of its shingles stands in place, so by default only
-    verbatim. `hit_words` are the sorted positions, from 0, of the words inside any occurrence, and
-    `item_ids` are distinct, sorted strings.
+    Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. An
+    item (`item_id`, `text`) has a window per run of `window` words, or is one window if it is
+    shorter. A window occurs where the share `containment` of its shingles stands in place, so by
+    default only verbatim. `hit_words` are the sorted positions, from 0, of the words inside any
+    occurrence, and `item_ids` are distinct, sorted strings.
 
     A null or empty text has no words, in either table, and texts of any length are read whole.
-    Repeated documents and null ids each get their row. Repeated items count once, and an item with a
-    null id hits words but is not listed. An empty benchmark hits nothing, no documents give no rows,
-    and other columns are ignored.
+    Repeated documents and null ids each get their row. Repeated items count once, and an item with
+    a null id hits words but is not listed. An empty benchmark hits nothing, no documents give no
+    rows, and other columns are ignored.
     """
     lengths, hits = _scan(documents, benchmark, window, shingle, containment)
     return lengths.join(broadcast_if_small(hits, _elements(hits)), "key", "left").select(

@@ -38,7 +38,8 @@ def train_forest(
         node = nodes[tree, number]
         if node.leftChild < 0:
             return f"{node.impurityStats[1] / max(sum(node.impurityStats), 1)!r}D"
-        test = f"{features[node.split.featureIndex]} <= {node.split.leftCategoriesOrThreshold[0]!r}D"
+        [threshold] = node.split.leftCategoriesOrThreshold
+        test = f"{features[node.split.featureIndex]} <= {threshold!r}D"
         return f"IF({test}, {as_sql(tree, node.leftChild)}, {as_sql(tree, node.rightChild)})"
 
     return f"({' + '.join(as_sql(tree, 0) for tree in range(trees))}) / {trees}"

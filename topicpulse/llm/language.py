@@ -72,10 +72,12 @@ def train_language_model(
     whole. The vocabulary is the most frequent n-grams for which all languages together need no more
     than `max_weights`, which bounds what is sent to every task.
 
-    Rows with a null `lang`, or a text that is null or has no letter, teach nothing. Without any other
-    row, the model knows no language and calls every text undetermined.
+    Rows with a null `lang`, or a text that is null or has no letter, teach nothing. Without any
+    other row, the model knows no language and calls every text undetermined.
     """
-    examples = labelled.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
+    examples = labelled.select(
+        F.col("lang").cast("string").alias("lang"), whole_text().alias("text")
+    )
     examples = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sample = materialize(_sample(examples, sample_per_language))
     sizes = dict(sorted(collect_dimension(sample.groupBy("lang").count())))
@@ -97,9 +99,11 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null, empty or has no letter is `und` with a score of 0. Long texts count whole,
     and a tie goes to the first language in code point order. Rows are independent, so repeated rows
-    and null ids each get theirs. An empty table gives an empty result, and other columns are ignored.
+    and null ids each get theirs. An empty table gives an empty result, and other columns are
+    ignored.
     """
-    return documents.select("doc_id", _verdict(model).alias("verdict")).select("doc_id", "verdict.*")
+    judged = documents.select("doc_id", _verdict(model).alias("verdict"))
+    return judged.select("doc_id", "verdict.*")
 
 
 def keep_identified(
@@ -115,7 +119,9 @@ def keep_identified(
     if not model.languages:
         return documents.where(whole_text().rlike(r"\p{L}"))
     judged = documents.select(F.struct("*").alias("row"), _verdict(model).alias("verdict"))
-    wanted = F.col("verdict.lang_pred").isin(list(model.languages if languages is None else languages))
+    wanted = F.col("verdict.lang_pred").isin(
+        list(model.languages if languages is None else languages)
+    )
     return judged.where(wanted & (F.col("verdict.score") >= min_score)).select("row.*")
 
 
@@ -199,8 +205,8 @@ def _train_epoch(
 def _temperature(held_out: DataFrame, model: LanguageModel) -> float:
     """The temperature with the least log loss on `held_out`.
 
-    As in Platt scaling, the targets allow for one unseen error. A sample without any would otherwise
-    drive the temperature to zero and every score to one.
+    As in Platt scaling, the targets allow for one unseen error. A sample without any would
+    otherwise drive the temperature to zero and every score to one.
     """
     count = held_out.count()
     if count == 0 or len(model.languages) < 2:
@@ -215,6 +221,8 @@ def _temperature(held_out: DataFrame, model: LanguageModel) -> float:
             loss = [-(targets * np.log(softmax(logits / t) + 1e-300)).sum() for t in _TEMPERATURES]
             yield pa.record_batch({"temperature": _TEMPERATURES, "loss": loss})
 
-    per_batch = held_out.select("lang", "text").mapInArrow(losses, "temperature double, loss double")
+    per_batch = held_out.select("lang", "text").mapInArrow(
+        losses, "temperature double, loss double"
+    )
     totals = per_batch.groupBy("temperature").agg(F.sum("loss").alias("loss"))
     return totals.orderBy("loss", "temperature").first().temperature

@@ -3,8 +3,8 @@
 The index has a posting for each word of each template, with its offset and its inverse document
 frequency among the templates. A file's words are looked up among the postings with the highest idf.
 Each hit says where its template would start. The template's other postings are intersected with the
-file's words at the same relative positions, and its key phrases are verified. All of that happens in
-the JVM, in the task that reads the file, so only the matches are shuffled.
+file's words at the same relative positions, and its key phrases are verified. All of that happens
+in the JVM, in the task that reads the file, so only the matches are shuffled.
 """
 
 from __future__ import annotations
@@ -42,12 +42,13 @@ def scan_licences(
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased.
     `start` counts words from 0, `template` indexes `templates`, and matches are sorted by both. The
-    `score` is the share of the template's idf that was found in place. A template without key phrases
-    must stand verbatim, and every place of it is listed. Others tolerate a few changed words.
+    `score` is the share of the template's idf that was found in place. A template without key
+    phrases must stand verbatim, and every place of it is listed. Others tolerate a few changed
+    words.
 
     A null or empty text has no words or matches, and a long one is read whole. Overlapping and tied
-    matches are all kept. Repeated rows and null ids each get their row. An empty table gives an empty
-    result, and other columns are ignored.
+    matches are all kept. Repeated rows and null ids each get their row. An empty table gives an
+    empty result, and other columns are ignored.
     """
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"the templates may have {MAX_TEMPLATE_CHARACTERS} characters in all")
@@ -70,7 +71,9 @@ def scan_licences(
             F.slice("words", around + 1, F.col("length") + 2 * F.col("drift")).alias("stretch"),
         )
     )
-    scored = with_column_once(hits.join(F.broadcast(entries), "template", "left"), "score", _score())
+    scored = with_column_once(
+        hits.join(F.broadcast(entries), "template", "left"), "score", _score()
+    )
     opening_drift = F.get(F.array_compact(F.transform("postings", _drift_of)), 0)
     # The row without a template stands for the file itself.
     scanned = materialize(
@@ -78,13 +81,12 @@ def scan_licences(
         .withColumn("start", F.col("start") + opening_drift)
         .select("key", "doc_id", "n_words", "template", "label", "start", "drift", "score")
     )
-    found = _best_alignments(scanned.where(F.col("template").isNotNull()))
+    files, found = scanned.where("template is null"), scanned.where("template is not null")
     match = F.struct(F.greatest("start", F.lit(0)).alias("start"), "template", "label", "score")
-    matches = found.groupBy("key").agg(F.sort_array(F.collect_list(match)).alias("matches"))
-    return (
-        scanned.where(F.col("template").isNull())
-        .join(broadcast_if_small(matches, scanned.where("template is not null").count()), "key", "left")
-        .select("doc_id", "n_words", F.coalesce("matches", F.array().cast(_MATCHES)).alias("matches"))
+    listed = F.sort_array(F.collect_list(match)).alias("matches")
+    matches = _best_alignments(found).groupBy("key").agg(listed)
+    return files.join(broadcast_if_small(matches, found.count()), "key", "left").select(
+        "doc_id", "n_words", F.coalesce("matches", F.array().cast(_MATCHES)).alias("matches")
     )
 
 
@@ -93,8 +95,8 @@ def _index(
 ) -> tuple[DataFrame, DataFrame]:
     """The anchor postings by `word`, and each `template` with all of its postings.
 
-    A template's anchors are its words of highest idf, as many as it takes for a file that lacks them
-    all to fall short of the score. Looking up only those therefore loses no match.
+    A template's anchors are its words of highest idf, as many as it takes for a file that lacks
+    them all to fall short of the score. Looking up only those therefore loses no match.
     """
     rows = [(number, *template) for number, template in enumerate(templates)]
     table = as_table(spark, rows, "template int, label string, text string, phrases array<string>")
@@ -128,7 +130,7 @@ def _index(
 
 
 def _score() -> Column:
-    """The idf share of the postings that a `stretch` has in place, or 0 if it lacks a key phrase."""
+    """The idf share of the postings that a `stretch` has in place, or 0 without a key phrase."""
 
     def add(total: Column, posting: Column) -> Column:
         return total + F.when(_drift_of(posting).isNotNull(), posting["share"]).otherwise(0.0)
@@ -141,7 +143,9 @@ def _drift_of(posting: Column) -> Column:
     """How far from its place the `stretch` has the posting's word, or null if it is not near."""
     expected = F.col("lead") + posting["place"]
     drifts = F.array_prepend(F.sequence(-F.col("drift"), F.col("drift")), 0)
-    return F.get(F.filter(drifts, lambda off: F.get("stretch", expected + off) == posting["word"]), 0)
+    return F.get(
+        F.filter(drifts, lambda off: F.get("stretch", expected + off) == posting["word"]), 0
+    )
 
 
 def _padded(words: Column) -> Column:
@@ -151,7 +155,9 @@ def _padded(words: Column) -> Column:
 def _best_alignments(found: DataFrame) -> DataFrame:
     """One row per occurrence. The anchors of an edited notice may disagree about its start."""
     in_order = Window.partitionBy("key", "template").orderBy("start")
-    is_new = F.coalesce(F.col("start") - F.lag("start").over(in_order) > F.col("drift"), F.lit(True))
+    is_new = F.coalesce(
+        F.col("start") - F.lag("start").over(in_order) > F.col("drift"), F.lit(True)
+    )
     return (
         found.select("key", "template", "label", "start", "drift", "score")
         .distinct()

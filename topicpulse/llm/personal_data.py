@@ -53,9 +53,9 @@ def find_personal_data(
     With `redact` there is also `text`, with each span replaced by a tag such as `[EMAIL]`. Spans of
     different kinds may overlap, and are then redacted as one.
 
-    Each row is handled by itself and without a shuffle, so repeated rows and null ids give their own
-    rows. A null text counts as empty and has no spans. Texts of any length are read whole, in linear
-    time. An empty table gives an empty result, and other columns are ignored.
+    Each row is handled by itself and without a shuffle, so repeated rows and null ids give their
+    own rows. A null text counts as empty and has no spans. Texts of any length are read whole, in
+    linear time. An empty table gives an empty result, and other columns are ignored.
     """
     schema = pa.schema({"doc_id": pa.int64(), "spans": pa.list_(_SPAN)})
     schema = schema.append(pa.field("text", pa.string())) if redact else schema

@@ -20,7 +20,7 @@ from topicpulse.storage.workspace import new_run_folder
 
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: the plain identifiers by kind, their digest, and all spans, disguised or not."""
+    """Per document: the plain identifiers by kind, their digest, and disguised spans too."""
 
     def listed(spans: Column | str) -> Column:
         spelled = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -59,7 +59,7 @@ def token_stream_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixture_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, in training order: the words that the standard mixture takes, and when first."""
+    """Per document, in training order: what the standard mixture takes, and when first."""
     documents = read_table(spark, folder, "documents")
     report = plan_curriculum(documents, STANDARD_MIXTURE, carry=["doc_id"]).select(
         *("row.doc_id", "size", "source_size", "target"),

@@ -64,7 +64,8 @@ WITH RECURSIVE split AS (
 {_PLACES},
 shingles AS (SELECT DISTINCT doc_id, run FROM ({_runs(5)}) WHERE place + 4 <= n OR place = 1),
 sizes AS (
-    SELECT doc_id, count(run) AS n_shingles FROM split LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+    SELECT doc_id, count(run) AS n_shingles
+    FROM split LEFT JOIN shingles USING (doc_id) GROUP BY ALL
 ),
 shared AS (
     SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common

@@ -20,15 +20,15 @@ from topicpulse.operators.frames import top_per_group, with_column_once
 
 # Words that make up identifiers and placeholders, but hardly any generated credential.
 DICTIONARY = (
-    "access account add admin api application array auth base buffer build cache change check class "
-    "client code config connection content context controller count create data default delete demo "
-    "dummy element enter env error event example exception factory fake field file format function "
-    "get goes handler here http index info input insert instance interface item key length list load "
-    "local main manager max message method model name node none null number object option output "
-    "package param password path placeholder process property provider public query read redacted "
-    "replace request resource response result sample secret server service session set size source "
-    "state string system table test text time todo token type update user util value version view "
-    "with write xxx your"
+    "access account add admin api application array auth base buffer build cache change check "
+    "class client code config connection content context controller count create data default "
+    "delete demo dummy element enter env error event example exception factory fake field file "
+    "format function get goes handler here http index info input insert instance interface item "
+    "key length list load local main manager max message method model name node none null number "
+    "object option output package param password path placeholder process property provider "
+    "public query read redacted replace request resource response result sample secret server "
+    "service session set size source state string system table test text time todo token type "
+    "update user util value version view with write xxx your "
 ).split()
 
 _CONTEXT = 40
@@ -58,9 +58,9 @@ def train_secret_model(
 ) -> SecretModel:
     """Learn from reviewed `findings`: `value`, `before`, `after`, `path` and boolean `is_secret`.
 
-    `find_candidates` returns all but the last of these. At most `sample_per_label` distinct findings
-    of each label are used, chosen by hash. Rows with a null value or label are skipped, a null context
-    or path is empty, and findings that lack either label raise a `ValueError`.
+    `find_candidates` returns all but the last of these. At most `sample_per_label` distinct
+    findings of each label are used, chosen by hash. Rows with a null value or label are skipped, a
+    null context or path is empty, and findings that lack either label raise a `ValueError`.
     """
     context = [F.coalesce(name, F.lit("")).alias(name) for name in ("before", "after", "path")]
     labelled = findings.select("value", *context, F.col("is_secret").cast("boolean").alias("label"))
@@ -75,9 +75,9 @@ def scan_secrets(
 ) -> DataFrame:
     """A row per candidate whose `probability` of being a secret is `threshold` or more.
 
-    It has the `doc_id`, `path`, `start` and `end` of `find_candidates`, which also says how odd rows
-    are treated. The secret itself is left out: `hint` is its first four characters and `sha256` its
-    digest.
+    It has the `doc_id`, `path`, `start` and `end` of `find_candidates`, which also says how odd
+    rows are treated. The secret itself is left out: `hint` is its first four characters and
+    `sha256` its digest.
     """
     candidates = find_candidates(documents, path).withColumns(_features())
     scored = with_column_once(candidates, "probability", F.expr(model.probability_sql))
@@ -90,12 +90,12 @@ def scan_secrets(
 
 
 def find_candidates(documents: DataFrame, path: Column | str = "source") -> DataFrame:
-    """A row per candidate: `doc_id`, `path`, `start`, `end`, `value` and the text `before`, `after`.
+    """A row per candidate: `doc_id`, `path`, `start`, `end`, `value`, `before` and `after`.
 
-    Offsets count code points from 0, the end excluded. A null or empty text has no candidates, and a
-    long one is read whole. A null path is empty and a null `doc_id` is passed on. Rows that repeat
-    the same id, path and text are reported once. An empty table gives an empty result, and other
-    columns are ignored.
+    Offsets count code points from 0, the end excluded. A null or empty text has no candidates, and
+    a long one is read whole. A null path is empty and a null `doc_id` is passed on. Rows that
+    repeat the same id, path and text are reported once. An empty table gives an empty result, and
+    other columns are ignored.
     """
     path = F.col(path) if isinstance(path, str) else path
     texts = documents.select(

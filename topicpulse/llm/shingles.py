@@ -141,7 +141,9 @@ def _shared_shingles(piece: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarra
     single = np.flatnonzero(slots == 0)
     answers = np.concatenate([single, answer_of_slot[arrays.flattened(piece["held_slot"])]])
     return (
-        np.concatenate([arrays.flattened(piece["row"])[single], arrays.flattened(piece["held_by"])]),
+        np.concatenate(
+            [arrays.flattened(piece["row"])[single], arrays.flattened(piece["held_by"])]
+        ),
         arrays.flattened(piece["frequency"])[answers],
         arrays.flattened(piece["block"])[answers],
     )

@@ -102,7 +102,9 @@ class SignatureTree:
             real = (left <= right) & (right < len(self._levels[height - 1].smallest))
             left, right = left[real], right[real]
             for start in range(0, len(left), step):
-                pending.append((height - 1, left[start : start + step], right[start : start + step]))
+                pending.append(
+                    (height - 1, left[start : start + step], right[start : start + step])
+                )
 
     def _promising(self, height: int, left: np.ndarray, right: np.ndarray):
         """The node pairs whose greatest possible overlap suffices for their smallest sets."""

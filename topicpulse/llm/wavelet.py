@@ -31,7 +31,9 @@ class WaveletMatrix:
         """Encode non-negative `ids` in as many planes as the largest needs."""
         largest = int(ids.max(initial=1))
         ids = ids.astype(np.min_scalar_type(largest))
-        planes = np.zeros((largest.bit_length(), _block_count(len(ids)) * _BLOCK_BITS // 8), np.uint8)
+        planes = np.zeros(
+            (largest.bit_length(), _block_count(len(ids)) * _BLOCK_BITS // 8), np.uint8
+        )
         reordered = np.empty_like(ids)
         for plane, shift in zip(planes, reversed(range(len(planes)))):
             bits = (ids & (1 << shift)) != 0
@@ -46,7 +48,9 @@ class WaveletMatrix:
         ids = np.zeros(self.length, np.min_scalar_type((1 << len(self._blocks)) - 1))
         restored = np.empty_like(ids)
         for shift, plane in enumerate(self._blocks[::-1]):
-            bits = np.unpackbits(plane.view(np.uint8), count=self.length, bitorder="little").view(bool)
+            bits = np.unpackbits(
+                plane.view(np.uint8), count=self.length, bitorder="little"
+            ).view(bool)
             ids[self.length - np.count_nonzero(bits) :] |= 1 << shift
             for run, picked, below in _moves(bits):
                 restored[run][picked] = ids[below]
@@ -98,7 +102,8 @@ class WaveletMatrix:
         blocks, within = np.divmod(positions, _BLOCK_BITS)
         wanted = np.clip(within[:, None] - 64 * np.arange(_BLOCK_WORDS), 0, 64).astype(np.uint64)
         words = self._blocks[level, blocks] & ~(~np.uint64(0) << wanted)
-        ones = self._ones_before[level, blocks] + np.bitwise_count(words).sum(axis=1, dtype=np.int64)
+        in_block = np.bitwise_count(words).sum(axis=1, dtype=np.int64)
+        ones = self._ones_before[level, blocks] + in_block
         return np.where(bits, ones, positions - ones)
 
     def _select(self, level: int, bit: int, ranks: np.ndarray) -> np.ndarray:
