@@ -5,9 +5,9 @@
 `TABLES` holds `documents.parquet` and `benchmark.parquet`. Each stage's result is written to the
 shared folder and read from there by the next, so a lost executor never repeats an earlier stage.
 
-Every stage accepts nulls in any column, empty and very long texts, repeated rows and an empty table,
-with the results that its operator documents. All but the last keep the input's columns, whatever
-their names.
+Every stage accepts nulls in any column, empty and very long texts, repeated rows and an empty
+table, with the results that its operator documents. All but the last keep the input's columns,
+whatever their names.
 """
 
 from __future__ import annotations
@@ -44,15 +44,15 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw each document up to twice, as the standard mixture asks, and sort into training order."""
+    """Draw each document up to twice, as the standard mixture asks, in training order."""
     return mix_documents(docs, STANDARD_MIXTURE)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the documents as token shards, in the order in which they are stored.
 
-    Returns, as read back: `doc_id`, `start`, `n_tokens`, `ids_crc32` and the `folder` of the shards.
-    Documents that do not come straight from files are written by `doc_id`.
+    Returns, as read back: `doc_id`, `start`, `n_tokens`, `ids_crc32` and the `folder` of the
+    shards. Documents that do not come straight from files are written by `doc_id`.
     """
     shards = write_token_shards(
         docs,
