@@ -56,7 +56,9 @@ def test_locations_are_gated_outranked_and_corrected(spark, with_rows):
         ("mars", "no_alias", 1, 1),
         ("newfoundland", "gate", 2, 1),
     ]
-    assert rows_of(audits.corrected_rules_impact(spark, data).where("old_count + new_count > 0")) == [
+    assert rows_of(
+        audits.corrected_rules_impact(spark, data).where("old_count + new_count > 0")
+    ) == [
         ("NL", "NDP", 1, 4, 1, 1.0, 1.0),
         ("ON", "NDP", 1, 0, 0, 1.0, 0.0),
     ]

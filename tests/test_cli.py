@@ -116,6 +116,13 @@ def test_queries_take_a_region_keys_and_form_fields(spark, with_rows, tmp_path):
 def test_the_live_lines_of_one_region_can_be_read_back(spark, with_rows, tmp_path):
     data = with_rows(payloads=[(1, 1, at(), "regional", '{"BC":{"NDP":"1"},"ON":{"NDP":"0"}}')])
     live, lines, log = tmp_path / "live", tmp_path / "lines", f"{data}/payloads.parquet"
-    call("live-dashboards", "--once", input=log, output=live, checkpoint=live / "c", dictionaries=data)
+    call(
+        "live-dashboards",
+        "--once",
+        input=log,
+        output=live,
+        checkpoint=live / "c",
+        dictionaries=data,
+    )
     call("chart-lines", input=live, region="BC", output=lines, dictionaries=data)
     assert rows_of(spark.read.parquet(str(lines)), "tick_label", "sentiment") == [("0:0:10", 1.0)]

@@ -54,11 +54,15 @@ def test_shift_alerts_with_and_without_variance(spark, with_rows):
 
 
 def test_authors_and_originals_are_weighed_apart_from_repeats(spark, with_rows):
-    posts = [post(1, "ndp good", author_id=1)] * 3 + [post(2, "ndp bad", author_id=2, kind="repost")]
+    posts = [post(1, "ndp good", author_id=1)] * 3 + [
+        post(2, "ndp bad", author_id=2, kind="repost")
+    ]
     posts += [post(3, "ndp", author_id=3), post(4, "scheer good")]
     posts += [post(5, "ndp", lang="fr"), post(5, "ndp", received_at=at(1))]
     data = with_rows(posts=posts)
-    assert rows_of(insights.author_weighted_sentiment(spark, data)) == [("NDP", 3, 1, 1, 0, 0.4, 0.6)]
+    assert rows_of(insights.author_weighted_sentiment(spark, data)) == [
+        ("NDP", 3, 1, 1, 0, 0.4, 0.6)
+    ]
     assert rows_of(insights.original_post_sentiment(spark, data)) == [
         ("Conservatives", 1, 1.0, 1, 1.0, 0, None),
         ("NDP", 6, 1 / 3, 2, 0.5, 1, -1.0),
@@ -87,7 +91,9 @@ def test_rankings_break_ties_and_stop_at_ten(spark, with_rows):
 
 
 def test_threads_cross_languages_and_end_at_cycles_and_gaps(spark, with_rows):
-    posts = [post(1, "ndp good", lang="fr"), post(2, None, parent_id=1), post(3, "bad", parent_id=2)]
+    posts = [
+        post(1, "ndp good", lang="fr"), post(2, None, parent_id=1), post(3, "bad", parent_id=2)
+    ]
     posts += [post(4, "scheer good", parent_id=3), post(5, "good", parent_id=4)]
     posts += [post(6, "a", parent_id=7), post(7, "b", parent_id=6), post(8, "c", parent_id=7)]
     posts += [post(9, "d", parent_id=99), post(10, "e", parent_id=9), post(11, "f", parent_id=11)]
@@ -102,8 +108,12 @@ def test_threads_cross_languages_and_end_at_cycles_and_gaps(spark, with_rows):
 
 def test_influence_solves_the_linear_system(spark, with_rows):
     chance, count = random.Random(0), 30
-    links = [(chance.randrange(15), chance.choice([29, chance.randrange(count)])) for _ in range(60)]
-    posts = [post(author, "ndp good" if author else None, author_id=author) for author in range(count)]
+    links = [
+        (chance.randrange(15), chance.choice([29, chance.randrange(count)])) for _ in range(60)
+    ]
+    posts = [
+        post(author, "ndp good" if author else None, author_id=author) for author in range(count)
+    ]
     posts += [post(100 + n, "", author_id=a, parent_id=b) for n, (a, b) in enumerate(links)]
     posts += [posts[-1], post(200, "", parent_id=1), post(201, "", author_id=20, parent_id=999)]
     counts = np.zeros((count, count))

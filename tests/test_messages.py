@@ -114,7 +114,9 @@ def test_ignored_members_may_be_of_any_depth_or_length(spark, rules):
     assert [row.cells for row in decoded] == [[("ON", "NDP", 0.5)]] * 6
 
 
-PIECES = [*"{}[],: ", '"a"', '"\\u0061":', '"b":', "1", "-0.5e3", "01", "null", '"\\x"', "[]", '{"a":']
+PIECES = [
+    *"{}[],: ", '"a"', '"\\u0061":', '"b":', "1", "-0.5e3", "01", "null", '"\\x"', "[]", '{"a":'
+]
 
 
 @settings(max_examples=3000, deadline=None)

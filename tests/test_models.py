@@ -130,6 +130,8 @@ def test_planted_themes_are_recovered_and_stock_phrases_are_not(spark, dictionar
 def test_words_that_meet_by_chance_make_no_theme(spark, with_rows):
     chance = random.Random(2)
     words = ["".join(chance.choices("bcdfghjk", k=6)) for _ in range(400)]
-    texts = [f"NDP {' '.join(chance.sample(words, 5))} &amp; {chance.choice(words[:4])}" for _ in words]
+    texts = [
+        f"NDP {' '.join(chance.sample(words, 5))} &amp; {chance.choice(words[:4])}" for _ in words
+    ]
     data_dir = with_rows(posts=[post(number, text) for number, text in enumerate(texts)])
     assert learning.theme_discovery(spark, data_dir).collect() == []

@@ -60,7 +60,9 @@ def test_a_salted_join_leaves_no_task_with_the_hot_key(unaided, monkeypatch):
 
 def test_climbing_past_a_very_popular_node(unaided, monkeypatch):
     treat_tables_as_large(monkeypatch)
-    parent = F.when(F.col("id") <= 4, F.col("id") - 1).when(F.col("key") == 0, 4).otherwise(-F.col("id"))
+    parent = F.when(F.col("id") <= 4, F.col("id") - 1).when(F.col("key") == 0, 4).otherwise(
+        -F.col("id")
+    )
     links = hot_rows(unaided).select("id", parent.alias("parent"))
     depths = dict(rows_of(climb(links, "id", "parent").where("root = 0").groupBy("hops").count()))
     assert depths == {1: 1, 2: 1, 3: 1, 4: 1, 5: links.where("parent = 4").count()}

@@ -279,7 +279,9 @@ def test_a_file_dated_a_month_back_counts_after_a_restart(
     assert rows_of(kind(rules, run).catch_up(stream), "post_count") == [(0,), (0,), (2,)]
 
 
-def test_the_history_of_totals_is_kept_unless_retention_is_asked_for(rules, run, deliver, monkeypatch):
+def test_the_history_of_totals_is_kept_unless_retention_is_asked_for(
+    rules, run, deliver, monkeypatch
+):
     monkeypatch.setattr(StreamJob, "default_keep", 2)
     trimmed = Run(f"{run.output}-trimmed", f"{run.checkpoint}-trimmed", keep=2)
     jobs = totals.TopicTotals(rules, run), totals.TopicTotals(rules, trimmed)
@@ -359,7 +361,9 @@ def test_published_and_republished_snapshots_reach_the_charts(spark, rules, run,
     assert rows_of(receiver.charts.newest.cells(), "payload_id") == [(newest_id,)] * 3
 
 
-def test_live_charts_fill_gaps_and_take_in_late_payloads(rules, run, deliver, lose_commit, tmp_path):
+def test_live_charts_fill_gaps_and_take_in_late_payloads(
+    rules, run, deliver, lose_commit, tmp_path
+):
     def receive(*payloads):
         rows = [(number, 1, at(second), "regional", body) for number, second, body in payloads]
         lines = charts.LiveDashboards(rules, run).catch_up(deliver(*rows, table="payloads"))
@@ -429,7 +433,9 @@ def test_a_notice_withdraws_earlier_and_later_deliveries(rules, run, deliver_lin
     assert receive(*late) == ([("NDP", 4, -1, 2, -0.5)], [(None,), (3,)])
 
 
-def test_compaction_keeps_every_row_and_lets_the_stream_go_on(spark, rules, run, deliver, monkeypatch):
+def test_compaction_keeps_every_row_and_lets_the_stream_go_on(
+    spark, rules, run, deliver, monkeypatch
+):
     job, table = relays.ScoredPosts(rules, run), ScoredPostTable(spark, run.output)
     job.catch_up(deliver(post(1, "ndp good"), post(2, "ndp", -1, location="BC")))
     rows = rows_of(job.catch_up(deliver(post(1, "ndp good"))))

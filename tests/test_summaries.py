@@ -9,7 +9,9 @@ from topicpulse.plans import dashboards, feed, summaries
 
 
 def test_snapshots_are_sorted_sliced_and_looked_up(spark, with_rows):
-    posts = [post(1, "ndp good", location="BC"), post(2, "ndp"), post(3, "trudeau bad", location="AB")]
+    posts = [
+        post(1, "ndp good", location="BC"), post(2, "ndp"), post(3, "trudeau bad", location="AB")
+    ]
     data = with_rows(posts=[*posts, post(4, "scheer", location="BC")])
     in_order = summaries.sorted_snapshot(spark, data)
     assert in_order.collect() == [("Conservatives", 0.0), ("Liberals", -1.0), ("NDP", 0.5)]
@@ -73,7 +75,9 @@ def test_payloads_on_a_tick_tied_rejected_and_one_refresh_apart(spark, with_rows
 
 
 def test_each_stage_of_the_funnel_stops_one_message(spark, with_rows):
-    said = [("fr", "ndp", "BC"), ("en", "hello", "BC"), ("en", "NDP's", "BC"), ("en", "ndp", "Mars")]
+    said = [
+        ("fr", "ndp", "BC"), ("en", "hello", "BC"), ("en", "NDP's", "BC"), ("en", "ndp", "Mars")
+    ]
     said += [("en", "ndp", "BC")]
     values = [json.dumps({"lang": a, "text": b, "user": {"location": c}}) for a, b, c in said]
     rows = [(0, at(3599), value) for value in [None, *values]] + [(0, at(3600), "{")]

@@ -30,7 +30,7 @@ def per_feature(examples: DataFrame, features: Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """`classes` has one `label` per row. `weights` has each feature's `uses` and weight per label."""
+    """`classes` has one `label` per row. `weights` has each feature's `uses` and `weights`."""
 
     classes: DataFrame
     weights: DataFrame

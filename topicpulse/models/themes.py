@@ -95,10 +95,7 @@ def group_terms(posts: DataFrame, tables: Tables, settings: ThemeSettings) -> Da
     renamed = members.select(F.col("word").alias("name"), "theme", F.col("uses").alias("size"))
     pairs = _pooled(neighbours.select("word", "neighbour", "meetings"), renamed)
     while not (links := materialize(_links(pairs, all_uses, term_count, settings))).isEmpty():
-        roots = climb(links, "theme", "other")
-        moves = members.groupBy("theme").agg(F.sum("uses").alias("own")).join(roots, "theme", "left")
-        moves = moves.withColumn("root", F.coalesce("root", "theme"))
-        moves = materialize(moves.join(moves.groupBy("root").agg(F.sum("own").alias("size")), "root"))
+        moves = materialize(_moves(members, climb(links, "theme", "other")))
         moved = SkewedLookup(moves, "theme", "own").join(members)
         members = materialize(moved.select("word", "uses", F.col("root").alias("theme")))
         renamed = moves.select("theme", "root", "size")
@@ -107,6 +104,13 @@ def group_terms(posts: DataFrame, tables: Tables, settings: ThemeSettings) -> Da
     return members.join(large, "theme", "left_semi")
 
 
+def _moves(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each `theme` with its `own` uses, the `root` that it joins, and the new `size` of that."""
+    themes = members.groupBy("theme").agg(F.sum("uses").alias("own"))
+    moves = themes.join(roots, "theme", "left").withColumn("root", F.coalesce("root", "theme"))
+    return moves.join(moves.groupBy("root").agg(F.sum("own").alias("size")), "root")
+
+
 def _pooled(pairs: DataFrame, renamed: DataFrame) -> DataFrame:
     """Sum the meetings of `pairs` by the groups that `renamed`, (name, group, size), puts them in.
 

@@ -22,8 +22,8 @@ def influence(
     """Each author's PageRank over replies and reposts, beside the sentiment of their own posts.
 
     A post counts once, and is a link from its author to the different author of its parent.
-    `response_count` is the number of links to an author. `influence` has a mean of 1, and each value
-    is within the share `tolerance` of the exact one.
+    `response_count` is the number of links to an author. `influence` has a mean of 1, and each
+    value is within the share `tolerance` of the exact one.
     """
     once = first_deliveries(rules.score_keeping_all(posts), "author_id", "parent_id", "polarity")
     signed = materialize(once.where(F.col("author_id").isNotNull()))
@@ -98,13 +98,18 @@ def switching(posts: DataFrame, rules: Rules) -> DataFrame:
     """
     once = first_deliveries(rules.score_keeping_all(posts), "author_id", "ts", "topic", "polarity")
     counted = once.where(F.col("author_id").isNotNull() & F.col("topic").isNotNull())
-    daily = sentiment_totals(counted, "author_id", utc_date(F.col("ts")).alias("post_date"), "topic")
+    daily = sentiment_totals(
+        counted, "author_id", utc_date(F.col("ts")).alias("post_date"), "topic"
+    )
     ranks = F.broadcast(in_memory(rules.tables.topic_dim.select(*RANKS)))
     same_origin = Window.partitionBy("post_date", "from_topic")
     return (
         leaders(daily.join(ranks, "topic"), "author_id", "post_date")
         .withColumn("to_topic", F.coalesce("leader", F.lit(NO_FAVOURITE)))
-        .withColumn("from_topic", F.lag("to_topic").over(Window.partitionBy("author_id").orderBy("post_date")))
+        .withColumn(
+            "from_topic",
+            F.lag("to_topic").over(Window.partitionBy("author_id").orderBy("post_date")),
+        )
         .where(F.col("from_topic").isNotNull())
         .groupBy("post_date", "from_topic", "to_topic")
         .agg(F.count("*").alias("author_count"))

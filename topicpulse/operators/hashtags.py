@@ -106,7 +106,9 @@ def propagate_topics(posts: DataFrame, rules: Rules, iterations: int = 10) -> Da
     return affinities.select("hashtag", per_topic.alias("topic", "affinity")).where("affinity > 0")
 
 
-def _shared_uses(posts: DataFrame, rules: Rules, anchors: DataFrame, topics: list[str]) -> DataFrame:
+def _shared_uses(
+    posts: DataFrame, rules: Rules, anchors: DataFrame, topics: list[str]
+) -> DataFrame:
     """One row per distinct set of several hashtags and member that is no keyword.
 
     `weight` is the set's number of posts, and `anchored` its number of keywords for each topic.

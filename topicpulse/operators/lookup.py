@@ -118,12 +118,12 @@ class Lookup:
 
     @cached_property
     def _filed(self) -> tuple[DataFrame, int]:
-        """The stored table of each `_word` with its entries as `_found`, and the entries' number."""
+        """The stored table of each `_word` with its entries as `_found`, and their number."""
         entries = F.collect_list(F.struct(*self._fields)).alias("_found")
         return materialize(self._table.groupBy("_word").agg(entries)), self._table.count()
 
     def _joined(self, rows: DataFrame) -> DataFrame:
-        """From `_sought`, add `_found`: join word by word, common words apart, and regroup by row."""
+        """From `_sought`, add `_found`: join word by word, common words apart, and regroup."""
         dictionary, size = self._filed
         # The row numbers are stored first, so that a retried task cannot hand out different ones.
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))

@@ -43,7 +43,8 @@ def with_document(
     """Parse `text` as JSON. Adds whether it is exactly one `well_formed` value, and `document`.
 
     `document` has the type `shape`, of at most two levels, and is null wherever the value does not
-    fit that. Of repeated member names the last counts. `names` are all that `shape` reads, if known.
+    fit that. Of repeated member names the last counts. `names` are all that `shape` reads, if
+    known.
 
     An ordinary text is parsed once and never leaves the JVM. Only one that Spark's parser refuses,
     or that might overflow its stack, goes to Python for validation, and its `outline` is parsed.

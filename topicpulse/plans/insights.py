@@ -81,7 +81,7 @@ def _scored_with_region(tables: Tables) -> DataFrame:
 
 
 def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each author's weight by the replies and reposts that they draw, and the sentiment they spread."""
+    """Each author's weight by the replies and reposts they draw, and the sentiment they spread."""
     tables = Tables(spark, data_dir)
     return authors.influence(tables.posts, Rules(tables))
 

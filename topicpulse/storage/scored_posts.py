@@ -28,7 +28,8 @@ class ScoredPostTable:
 
     The sink's own log is never edited, so the stream can go on appending during and after a merge.
     A merge writes its files to a new folder and then commits a manifest that says which files they
-    replace. Until then the table is as it was. Nothing is deleted: `obsolete_files` lists what can be.
+    replace. Until then the table is as it was. Nothing is deleted: `obsolete_files` lists what can
+    be.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -47,7 +48,9 @@ class ScoredPostTable:
 
     def obsolete_files(self) -> list[str]:
         """The files that merges have replaced, and that `read` no longer opens."""
-        return [f"{self._location}/{path}" for path, is_live in self._listed().items() if not is_live]
+        return [
+            f"{self._location}/{path}" for path, is_live in self._listed().items() if not is_live
+        ]
 
     def compact(self, target_bytes: int = DEFAULT_TARGET_BYTES) -> None:
         """Merge each date's files towards `target_bytes`, unless it is compact or unchanged."""
@@ -55,7 +58,9 @@ class ScoredPostTable:
         appended_to = {_date_of(path) for path in live if path not in listed}
         pieces = {
             day: math.ceil(size / target_bytes)
-            for day, count, size in self._sizes(p for p in live if _date_of(p) in appended_to).collect()
+            for day, count, size in self._sizes(
+                p for p in live if _date_of(p) in appended_to
+            ).collect()
             if count > math.ceil(size / target_bytes)
         }
         if not pieces:

@@ -1,4 +1,4 @@
-"""The receiving side of the dashboards: newest snapshots, and charts that grow with each payload."""
+"""The receiving side of the dashboards: newest snapshots, and charts that keep growing."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Jobs over the raw feed that need more of it than its posts: its clock, or its deletion notices."""
+"""Jobs over the raw feed that need more than its posts: its clock, or its deletion notices."""
 
 from __future__ import annotations
 
@@ -94,7 +94,9 @@ class WithdrawablePosts(StreamJob):
 
     def result(self) -> DataFrame:
         """Each reported topic with its `deleted_count`, and the totals of what remains."""
-        totals = fill_topics(self._totals.latest().groupBy("topic").agg(*sums(*_FIGURES)), self._topics)
+        totals = fill_topics(
+            self._totals.latest().groupBy("topic").agg(*sums(*_FIGURES)), self._topics
+        )
         return totals.withColumn("sentiment", mean_polarity())
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
@@ -117,7 +119,10 @@ class WithdrawablePosts(StreamJob):
             # In a stream this is the batch's logged start time, which a replay repeats.
             .withColumn("seen_at", F.current_timestamp())
             .groupBy(F.coalesce("withdrawn_id", "post_id").alias("post_id"))
-            .agg(F.min("seen_at").alias("first_seen"), F.array(*map(figures, topics)).alias("figures"))
+            .agg(
+                F.min("seen_at").alias("first_seen"),
+                F.array(*map(figures, topics)).alias("figures"),
+            )
             .writeStream.outputMode("update")
             .foreachBatch(self._on_batch)
         )

@@ -178,7 +178,9 @@ class TallyJob(StreamJob):
         if not self._changes.exists():
             return none
         changes = self.spark.read.schema(self.schema).parquet(self._changes.path)
-        newest = [F.max_by(name, "post_count").alias(name) for name in none.drop(*self.keys).columns]
+        newest = [
+            F.max_by(name, "post_count").alias(name) for name in none.drop(*self.keys).columns
+        ]
         return changes.groupBy(*self.keys).agg(*newest).select(*none.columns)
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:

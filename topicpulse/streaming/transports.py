@@ -37,8 +37,8 @@ def log_payload(payload: Payload) -> None:
 class TableTransport:
     """Appends each payload to a table of `payloads`, which the dashboard jobs can read or follow.
 
-    Its `payload_id` is the time of sending in nanoseconds. Spark lets one writer at a time append to
-    a folder, so each job needs a `location` of its own.
+    Its `payload_id` is the time of sending in nanoseconds. Spark lets one writer at a time append
+    to a folder, so each job needs a `location` of its own.
     """
 
     spark: SparkSession
