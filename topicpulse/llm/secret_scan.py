@@ -139,6 +139,7 @@ def _features() -> dict[str, Column]:
     longest_first = sorted(DICTIONARY, key=len, reverse=True)
     same_line = F.regexp_extract(before, r"[^\n]*\z", 0)
     neighbours = F.concat_ws(" ", same_line, F.regexp_extract("after", r"\A[^\n]*", 0))
+    last_word = F.regexp_extract(same_line, r"([\w-]*)\W*\z", 1)
     features = {
         "value_length": length,
         "digit_share": share("[0-9]+"),
@@ -150,6 +151,8 @@ def _features() -> dict[str, Column]:
         "repeated_characters": rate(r"(.)(?=\1)"),
         "dictionary_coverage": share("(?i)" + "|".join(map(re.escape, longest_first))),
         "is_assigned": before.rlike(r"""[:=] ?["']?\z"""),
+        "named_as_secret": last_word.rlike(_SECRET_WORDS),
+        "named_as_harmless": last_word.rlike(_HARMLESS_WORDS),
         "after_secret_word": same_line.rlike(_SECRET_WORDS),
         "near_harmless_word": neighbours.rlike(_HARMLESS_WORDS),
         "illustrative_path": F.col("path").rlike(_ILLUSTRATIVE_PATHS),
