@@ -38,6 +38,7 @@ class ThemeSettings:
 
     min_uses: int = 5
     # A word with the same neighbour in the same place more often than this is in a stock phrase.
+    # So is a rare word that has it in all its uses but one.
     max_fixedness: float = 0.6
     # Two terms are associated if they meet this many times more often than by chance, and in at
     # least this share of the uses of either.
@@ -132,10 +133,10 @@ def _links(pairs: DataFrame, all_uses: int, term_count: int, settings: ThemeSett
     surprise = meetings * F.log(meetings / by_chance) - meetings + by_chance
     return (
         pairs.where(F.struct("size", "theme") < F.struct("other_size", "other"))
-        .withColumn("lift", _at_least(meetings) / by_chance)
-        .where(F.col("lift") >= settings.min_lift)
+        .where(meetings >= settings.min_lift * by_chance)
         .where(meetings >= settings.min_share * F.col("other_size"))
         .where(surprise >= math.log(max(term_count, 1) / settings.significance))
+        .withColumn("lift", _at_least(meetings) / by_chance)
         .groupBy("theme")
         .agg(F.max_by("other", F.struct("lift", "other")).alias("other"))
     )
@@ -178,6 +179,7 @@ def _terms(neighbours: DataFrame, tables: Tables, settings: ThemeSettings) -> Da
         )
         .where(F.col("uses") >= settings.min_uses)
         .where(_at_least(F.col("fixed_uses")) <= settings.max_fixedness * F.col("uses"))
+        .where(F.col("fixed_uses") < F.col("uses") - 1)
         .where(F.col("word").rlike(_PLAIN_WORD))
         .join(known, "word", "left_anti")
         .select("word", "uses")
