@@ -54,7 +54,7 @@ def test_an_upsert_rewrites_only_its_partitions_and_may_be_repeated(spark, tmp_p
     def upsert(table, *rows):
         return table.upsert(as_table(spark, rows, SCHEMA), ["key"])
 
-    monkeypatch.setattr(partitions, "_SPARE_VERSIONS", 1)
+    monkeypatch.setattr(partitions, "_GRACE_UPSERTS", 1)
     part = F.coalesce(F.length("key"), F.lit(0))
     earlier, table = (PartitionedTable(spark, str(tmp_path), SCHEMA, part) for _ in range(2))
     assert upsert(earlier) == rows_of(earlier.read()) == []
@@ -65,6 +65,8 @@ def test_an_upsert_rewrites_only_its_partitions_and_may_be_repeated(spark, tmp_p
         assert upsert(table, ("a", 10), (None, 40)) == [0, 1]
     assert rows_of(table.read()) == [(None, 40), ("a", 10), ("b", 2), ("cc", 3)]
     assert sorted(folder.name[-1] for folder in tmp_path.glob("part=1/*")) == ["1", "3", "4"]
+    upsert(table, ("cc", 30))
+    assert sorted(folder.name[-1] for folder in tmp_path.glob("part=1/*")) == ["1", "4"]
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections import defaultdict, deque
+from collections import deque
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +14,8 @@ from topicpulse.operators.frames import as_table
 from topicpulse.storage.folders import Folder
 
 _COMPLETE = "_complete"
-# A reader that has listed a partition still finds its files after this many further rewrites.
-_SPARE_VERSIONS = 10
+# A reader that has listed a partition still finds its files for this many further upserts.
+_GRACE_UPSERTS = 30
 
 
 class PartitionedTable:
@@ -31,7 +31,8 @@ class PartitionedTable:
         self.part = part.cast("bigint").alias("part")
         self._spark = spark
         self._root = Folder(spark, root)
-        self._written: dict[int, deque[Folder]] = defaultdict(deque)
+        self._own: dict[int, Folder] = {}
+        self._outdated: deque[list[Folder]] = deque()
 
     def parts_of(self, rows: DataFrame) -> list[int]:
         """The partitions that `rows` belong to."""
@@ -60,6 +61,7 @@ class PartitionedTable:
 
     def _replace(self, rows: DataFrame, parts: list[int]) -> None:
         staging = self._root / f"_staging-{uuid.uuid4().hex}"
+        outdated = []
         try:
             balanced = rows.select("*", self.part).hint("rebalance", "part")
             balanced.write.partitionBy("part").parquet(staging.path)
@@ -70,11 +72,15 @@ class PartitionedTable:
                 folder.create()
                 (staging / f"part={part}").move_to(version)
                 (version / _COMPLETE).create()
-                self._written[part].append(version)
-                if len(self._written[part]) > _SPARE_VERSIONS + 1:
-                    self._written[part].popleft().remove()
+                if part in self._own:
+                    outdated.append(self._own[part])
+                self._own[part] = version
         finally:
             staging.remove()
+        self._outdated.append(outdated)
+        if len(self._outdated) > _GRACE_UPSERTS:
+            for version in self._outdated.popleft():
+                version.remove()
 
     def _current(self, part: int) -> Folder | None:
         folder = self._root / f"part={part}"
