@@ -38,6 +38,8 @@ LEXICON = [
 def spark():
     settings = {
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # An offset of 5:45 exposes any hour, date or label that is not computed in UTC.

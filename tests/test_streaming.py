@@ -292,15 +292,15 @@ def test_the_history_of_totals_is_kept_unless_retention_is_asked_for(
     assert [job.snapshots.versions() for job in jobs] == [[0, 1, 2], [1, 2]]
 
 
-@pytest.mark.parametrize("broadcast_limit", [500_000, 0])
 def test_a_stream_joins_dictionaries_of_any_size(
-    spark, rules, run, deliver, lose_commit, monkeypatch, broadcast_limit
+    spark, rules, run, deliver, lose_commit, monkeypatch
 ):
     first = [post(1, "NDP is not very good but great", location="Calgary, AB")] * 2
     later = [post(2, "scheer bad bad", location="BC"), post(3, None), post(4, "ndp x", location="")]
     scored = rules.with_region(rules.score(frame(spark, "posts", first + later)))
     monkeypatch.setattr(lookup, "INLINE_LIMIT", 3)
-    monkeypatch.setattr(frames, "BROADCAST_LIMIT", broadcast_limit)
+    # The lexicon is then broadcast, while the keywords and aliases are shuffled.
+    monkeypatch.setattr(frames, "BROADCAST_LIMIT", 18)
     job = sentiment.BothVariants(Rules(rules.tables), run)
     job.catch_up(deliver(*first))
     lose_commit(0)
