@@ -21,12 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from topicpulse.llm.arrays import as_lists, pieces, run_starts
+from topicpulse.llm.corpus import small_batches
 from topicpulse.session import partition_count
+from topicpulse.storage.workspace import materialize_and_release
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
 # There is a hash bucket for this much text, which bounds the memory of the task that counts it.
 _BUCKET_BYTES = 8 << 20
+_SMALLEST_BUCKET_BYTES = 1 << 18
 _PIECE_NUMBER_BITS = 20
 
 
@@ -52,22 +55,25 @@ class Census(ABC):
 
 
 def take_census(census: Census, texts: DataFrame) -> DataFrame:
-    """Take the census of a table with a non-null `text`. Pieces are sorted by its columns."""
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(partition_count(texts.sparkSession), math.ceil(text_bytes / _BUCKET_BYTES))
-    asked = _schema(["bucket", "piece"], {**census.questions, **census.notes})
-    answered = _schema(["piece"], {**census.answers, **census.notes})
+    """The stored `result` for a table with a non-null `text`. Pieces are sorted by its columns."""
+    spark = texts.sparkSession
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    busy_cores = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_BUCKET_BYTES + 2)
+    buckets = max(busy_cores, math.ceil(size / _BUCKET_BYTES))
+    asked = _schema({**census.questions, **census.notes}).insert(0, pa.field("bucket", pa.int32()))
+    answered = _schema({**census.answers, **census.notes})
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_number = TaskContext.get().partitionId() << _PIECE_NUMBER_BITS
-        for number, piece in enumerate(pieces(batches), first_number):
+        task = TaskContext.get().partitionId()
+        for number, piece in enumerate(pieces(batches), task << _PIECE_NUMBER_BITS):
             routes, questions, notes = census.ask(piece)
             targets = (routes % buckets).astype(np.min_scalar_type(buckets))
             rows = _rows_by("bucket", targets, questions)
             yield _batch(asked, {**rows, "piece": np.full(len(rows["bucket"]), number)})
-            # The notes pass through the first shuffle in a bucket of their own.
+            # The notes pass through the first shuffle in negative buckets of their own.
             row = {name: as_lists(values, [len(values)]) for name, values in notes.items()}
-            yield _batch(asked, {"bucket": [-1 - number], "piece": [number], **row})
+            bucket = -1 - hash((task, number)) % buckets
+            yield _batch(asked, {"bucket": [bucket], "piece": [number], **row})
 
     def answer(bucket: pa.Table) -> pa.Table:
         if bucket["bucket"][0].as_py() < 0:
@@ -83,19 +89,22 @@ def take_census(census: Census, texts: DataFrame) -> DataFrame:
         return pa.Table.from_batches([_batch(census.result, census.conclude(piece))])
 
     # Sorted, a task that is run again cuts the same pieces, in whatever order its rows arrive.
-    return (
+    result = (
         texts.sortWithinPartitions(*texts.columns)
         .mapInArrow(ask, from_arrow_schema(asked))
+        .repartitionById(min(buckets, 4 * partition_count(spark)), "bucket")
         .groupBy("bucket")
         .applyInArrow(answer, from_arrow_schema(answered))
         .groupBy("piece")
         .applyInArrow(conclude, from_arrow_schema(census.result))
     )
+    with small_batches(spark):
+        return materialize_and_release(result)
 
 
-def _schema(keys: list[str], arrays: Mapping[str, pa.DataType]) -> pa.Schema:
+def _schema(arrays: Mapping[str, pa.DataType]) -> pa.Schema:
     lists = {name: pa.list_(element) for name, element in arrays.items()}
-    return pa.schema({**dict.fromkeys(keys, pa.int64()), **lists})
+    return pa.schema({"piece": pa.int64(), **lists})
 
 
 def _rows_by(key: str, targets: np.ndarray, columns: Columns) -> Columns:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+from contextlib import AbstractContextManager
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicpulse.llm.arrays import PIECE_BYTES
+from topicpulse.session import session_settings
 from topicpulse.sources.tables import leaves_cores_idle
 
 # The id that follows every document in a token stream.
@@ -24,6 +27,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return table
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Have the jobs that run in this block hand texts to Python a piece at a time.
+
+    Spark's batches of 10,000 documents would take several buffers of that size outside the heap.
+    """
+    limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(PIECE_BYTES * 7 // 8)}
+    return session_settings(spark, limit)
+
+
 def standard_tokenizer(folder: str | None = None) -> Path:
     """The word-level BPE file in `folder`, by default the one that `TOKENIZER_DIR` names."""
     return Path(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -114,8 +114,7 @@ class JaccardJoin:
     @cached_property
     def _profiles(self) -> DataFrame:
         """One row per input row, with its blocks."""
-        census = BlockCensus(self._width, self._threshold)
-        return materialize_and_release(take_census(census, self._rows))
+        return take_census(BlockCensus(self._width, self._threshold), self._rows)
 
     @cached_property
     def _distinct_texts(self) -> DataFrame:

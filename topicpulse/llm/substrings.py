@@ -21,7 +21,7 @@ from topicpulse.llm import arrays
 from topicpulse.llm.census import Census, Columns, take_census
 from topicpulse.llm.columns import document_key, id_and_text
 from topicpulse.operators.frames import broadcast_if_small
-from topicpulse.storage.workspace import materialize_and_release
+from topicpulse.storage.workspace import materialize
 
 _INTERVALS = "array<struct<start: int, end: int>>"
 _RESULT = f"doc_id long, text string, n_words long, n_removed long, removed {_INTERVALS}"
@@ -45,7 +45,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     keyed = id_and_text(documents).select("doc_id", document_key().alias("key"), "text")
     ranked = keyed.where(F.col("doc_id").isNotNull())
     intervals = take_census(_WindowCensus(window), ranked)
-    repeats = materialize_and_release(intervals.dropDuplicates(["key"]))
+    repeats = materialize(intervals.dropDuplicates(["key"]))
     interval_count = repeats.agg(F.sum(F.size("removed"))).first()[0] or 0
     removed = F.coalesce("removed", F.array().cast(_INTERVALS))
     return (
