@@ -25,14 +25,16 @@ class KdTree:
         self._low = np.zeros((2 * self._first_leaf, vectors.shape[1]))
         self._high = np.zeros_like(self._low)
         self._least_id = np.zeros(2 * self._first_leaf, np.int64)
-        self._leaves = {}
+        # The rows of each leaf, padded with -1.
+        self._leaf_rows = np.full((self._first_leaf, -(-len(ids) // self._first_leaf)), -1)
+        self._ids, self._vectors = ids, vectors
         for node in range(1, 2 * self._first_leaf):
             rows = members.pop(node)
             points = vectors[rows]
             self._low[node], self._high[node] = points.min(axis=0), points.max(axis=0)
             self._least_id[node] = ids[rows].min()
             if node >= self._first_leaf:
-                self._leaves[node] = ids[rows], points
+                self._leaf_rows[node - self._first_leaf, : len(rows)] = rows
             else:
                 widest = np.argmax(self._high[node] - self._low[node])
                 rows = rows[np.argsort(points[:, widest], kind="stable")]
@@ -53,6 +55,7 @@ class KdTree:
         fits_doubles = is_integer and largest_score < _EXACT_IN_DOUBLES
         margin = 0 if fits_doubles else largest_score * _ROUNDING_MARGIN
         exact_queries = queries.astype(np.float64) if fits_doubles else queries
+        leaf_points = self._vectors[self._leaf_rows].astype(exact_queries.dtype)
 
         scores = np.repeat(floors[:, None], k, axis=1)
         ids = np.full(scores.shape, _NO_ID)
@@ -64,25 +67,32 @@ class KdTree:
             nodes = frontier[active].argmax(axis=1)
             bounds, kth = frontier[active, nodes], scores[active, -1]
             frontier[active, nodes] = -np.inf
-            worthwhile = (bounds > kth) | (bounds == kth) & (self._least_id[nodes] <= ids[active, -1])
-            for node in np.unique(nodes[worthwhile]):
-                asking = active[worthwhile & (nodes == node)]
-                if node < self._first_leaf:
-                    for child in (2 * node, 2 * node + 1):
-                        frontier[asking, child] = self._bound(child, queries[asking], metric) + margin
-                    continue
-                leaf_ids, points = self._leaves[node]
-                self.leaves_scanned += len(asking)
-                new = _scores(exact_queries[asking], points, metric).astype(scores.dtype)
-                eligible = (leaf_ids != own_ids[asking, None]) & (new >= scores[asking, -1:])
-                rows, columns = np.nonzero(eligible)
-                _merge((scores, ids, found), asking[rows], new[rows, columns], leaf_ids[columns])
+            wins_tie = (bounds == kth) & (self._least_id[nodes] <= ids[active, -1])
+            worthwhile = ((bounds > kth) | wins_tie) & (bounds > -np.inf)
+            is_leaf = nodes >= self._first_leaf
+
+            asking, parents = active[worthwhile & ~is_leaf], nodes[worthwhile & ~is_leaf]
+            for children in (2 * parents, 2 * parents + 1):
+                frontier[asking, children] = self._bounds(children, queries[asking], metric) + margin
+
+            asking, leaves = active[worthwhile & is_leaf], nodes[worthwhile & is_leaf]
+            leaves = leaves - self._first_leaf
+            self.leaves_scanned += len(leaves)
+            members = self._leaf_rows[leaves]
+            new = np.empty(members.shape, scores.dtype)
+            for leaf in np.unique(leaves):
+                here = leaves == leaf
+                new[here] = _scores(exact_queries[asking[here]], leaf_points[leaf], metric)
+            rows, columns = np.nonzero((new >= scores[asking, -1:]) & (members >= 0))
+            new_ids = self._ids[members[rows, columns]]
+            other = new_ids != own_ids[asking[rows]]
+            _merge((scores, ids, found), asking[rows][other], new[rows, columns][other], new_ids[other])
             active = active[(bounds >= kth) & (bounds > -np.inf)]
         return np.nonzero(found)[0], ids[found], scores[found]
 
-    def _bound(self, node: int, queries: np.ndarray, metric: str) -> np.ndarray:
-        """The highest score that any point of the node's box could have."""
-        low, high = self._low[node], self._high[node]
+    def _bounds(self, nodes: np.ndarray, queries: np.ndarray, metric: str) -> np.ndarray:
+        """For each query, the highest score that any point in its node's box could have."""
+        low, high = self._low[nodes], self._high[nodes]
         if metric == "inner_product":
             return np.maximum(queries * low, queries * high).sum(axis=1)
         return -np.square(queries - np.clip(queries, low, high)).sum(axis=1)

@@ -1,8 +1,8 @@
 """Exact top-k vector search with a KD-tree per shard.
 
-Vectors are dealt into shards and queries into blocks, both of bounded size. Each block first
-searches one shard. The k-th scores that it finds there are passed on to all other shards, where they
-prune from the root down and keep most candidates out of the final shuffle.
+Vectors are dealt into shards and queries into blocks, both of bounded size. Each query first
+searches one shard. The k-th score that it finds there is passed on to all other shards, where it
+prunes from the root down and keeps most candidates out of the final shuffle.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from topicpulse.storage.workspace import materialize
 
 # Below this squared length, no score of two integer vectors can overflow a long.
 _LONGEST_SQUARED = 2.0**60
+_SMALLEST_SHARD_VALUES = 1 << 17
 
 
 def nearest_neighbours(
@@ -31,7 +32,7 @@ def nearest_neighbours(
     metric: str = "inner_product",
     scale: int | None = None,
     shard_values: int = 1 << 20,
-    block_size: int = 2048,
+    block_size: int = 8192,
 ) -> DataFrame:
     """The `k` best `vectors` for each of `queries`: `query_id`, `rank` from 1, `vec_id`, `score`.
 
@@ -51,28 +52,32 @@ def nearest_neighbours(
     points = materialize(numbered)
     asked = materialize(_usable(queries, scale).distinct().withColumn("row", F.xxhash64("vector")))
     values = points.agg(F.sum(F.size("vector") + 1)).first()[0] or 1
-    shards = math.ceil(values / shard_values)
-    blocks = max(1, math.ceil(asked.count() / block_size))
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    shards = max(math.ceil(values / shard_values), min(cores, values // _SMALLEST_SHARD_VALUES))
+    query_count = max(asked.count(), 1)
     score_type = "long" if scale else "double"
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard, k, metric)
 
-    def candidates(block_rows: DataFrame, shard_rows: DataFrame) -> DataFrame:
-        keys = "shard", "block"
-        sides = [spread_by(rows, *keys).groupBy(*keys) for rows in (block_rows, shard_rows)]
+    def candidates(visits: DataFrame, most_per_shard: float) -> DataFrame:
+        blocks, keys = math.ceil(most_per_shard / block_size), ("shard", "block")
+        sides = (
+            visits.withColumn("block", _dealt(blocks, "block")),
+            points.withColumns({"shard": _dealt(shards, "shard"), "block": _each(blocks)}),
+        )
+        grouped = [spread_by(rows, *keys).groupBy(*keys) for rows in sides]
         schema = f"id long, row long, vec_id long, score {score_type}"
-        return sides[0].cogroup(sides[1]).applyInArrow(search, schema)
+        return grouped[0].cogroup(grouped[1]).applyInArrow(search, schema)
 
-    home = F.col("block") % shards
-    points = points.withColumns({"shard": _dealt(shards), "block": _each(blocks)})
-    asked = asked.withColumn("block", _dealt(blocks))
+    home = _dealt(shards, "shard")
     at_home = asked.withColumns({"shard": home, "floor": F.lit(None).cast(score_type)})
-    first = materialize(candidates(at_home, points.where(F.col("shard") == home)))
+    first = materialize(candidates(at_home, query_count / shards))
 
-    floors = first.groupBy("id", "row").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
+    kth_score = F.when(F.count("*") == k, F.min("score")).alias("floor")
+    floors = first.groupBy("id", "row").agg(kth_score)
     travelling = asked.join(floors, ["id", "row"], "left").withColumn("shard", _each(shards))
-    rest = candidates(*(rows.where(F.col("shard") != home) for rows in (travelling, points)))
+    rest = candidates(travelling.where(F.col("shard") != home), query_count)
 
     best = top_per_group(first.unionByName(rest), ["id", "row"], [F.desc("score"), F.asc("vec_id")], k)
     return best.select(F.col("id").alias("query_id"), F.col("place").alias("rank"), "vec_id", "score")
@@ -90,8 +95,8 @@ def _usable(table: DataFrame, scale: int | None) -> DataFrame:
     )
 
 
-def _dealt(count: int) -> Column:
-    return F.pmod(F.hash("id", "row"), F.lit(count))
+def _dealt(count: int, purpose: str) -> Column:
+    return F.pmod(F.hash("id", "row", F.lit(purpose)), F.lit(count))
 
 
 def _each(count: int) -> Column:
