@@ -30,16 +30,18 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the number that each has."""
-        return self._encode_each(texts.to_pylist())
+        ids, counts = self._encode_each(texts.to_pylist())
+        return ids.astype(np.int32), counts
 
     def _encode_each(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [np.zeros(0, np.int32)], []
+        ids, counts = [np.zeros(0, self._id_type)], []
         for some in batched(texts, _TEXTS_PER_CALL):
             encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids.append(np.fromiter(chain.from_iterable(one.ids for one in encoded), np.int32))
+            ids.append(np.fromiter(chain.from_iterable(one.ids for one in encoded), self._id_type))
             counts += map(len, encoded)
         return np.concatenate(ids), np.array(counts, np.int64)
 
@@ -53,8 +55,8 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._words = pa.array([], pa.large_string())
-        self._ids = np.zeros(0, np.int32)
+        self._words = pa.chunked_array([], pa.large_string())
+        self._ids = np.zeros(0, self._id_type)
         self._offsets = np.zeros(1, np.int64)
         self._divider = self._encode_each([_DIVIDER])[0]
         if not np.array_equal(self._encode_each([_PROBE])[0], self._encode_each(_PROBE.split())[0]):
@@ -65,7 +67,7 @@ class WordEncoder(TextEncoder):
         entries = self._look_up(words.vocabulary.cast(pa.large_string()))
         starts = self._offsets[entries]
         lengths = (self._offsets[entries + 1] - starts)[words.codes]
-        ids = self._ids[ranges(starts[words.codes], lengths)]
+        ids = self._ids[ranges(starts[words.codes], lengths)].astype(np.int32)
         return ids, np.diff(offsets_of(lengths)[offsets_of(words.counts)])
 
     def _look_up(self, vocabulary: pa.Array) -> np.ndarray:
@@ -74,20 +76,24 @@ class WordEncoder(TextEncoder):
             self._words = self._words[: len(self._words) // 2]
             self._offsets = self._offsets[: len(self._words) + 1]
             self._ids = self._ids[: self._offsets[-1]]
-        entries = pc.index_in(vocabulary, self._words).fill_null(-1).to_numpy().copy()
+        # Probing the piece's small vocabulary is much cheaper than hashing all remembered words.
+        places = pc.index_in(self._words, vocabulary).combine_chunks()
+        entries = np.full(len(vocabulary), -1)
+        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
         is_new = entries < 0
         new_words = vocabulary.filter(is_new)
         entries[is_new] = len(self._words) + np.arange(len(new_words))
-        learned = list(map(self._encode_words, batched(new_words.to_pylist(), _WORDS_PER_CALL)))
-        self._words = pa.concat_arrays([self._words, new_words])
+        spelled = new_words.to_numpy(zero_copy_only=False)
+        learned = list(map(self._encode_words, batched(spelled, _WORDS_PER_CALL)))
+        self._words = pa.chunked_array([*self._words.chunks, new_words])
         self._ids = np.concatenate([self._ids, *(ids for ids, _ in learned)])
-        lengths = [np.diff(self._offsets), *(counts for _, counts in learned)]
-        self._offsets = offsets_of(np.concatenate(lengths))
+        ends = np.cumsum(np.concatenate([self._offsets[-1:], *(counts for _, counts in learned)]))
+        self._offsets = np.concatenate([self._offsets[:-1], ends])
         return entries
 
     def _encode_words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encode the words as one text with dividers, unless one of them has the divider's id."""
-        ids, _ = self._encode_each(["".join(f"{word} {_DIVIDER} " for word in words)])
+        ids, _ = self._encode_each([f" {_DIVIDER} ".join([*words, ""])])
         dividers = np.flatnonzero(ids == self._divider) if len(self._divider) == 1 else ()
         if len(dividers) != len(words):
             return self._encode_each(words)

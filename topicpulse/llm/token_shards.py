@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from topicpulse.llm.arrays import as_lists, flattened, offsets_of, pieces
 from topicpulse.llm.columns import whole_text
+from topicpulse.llm.corpus import small_batches
 from topicpulse.llm.encoding import TextEncoder, WordEncoder
 from topicpulse.llm.wavelet import WaveletMatrix
 from topicpulse.operators.frames import broadcast_if_small
@@ -71,15 +72,16 @@ def write_token_shards(
     text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(text_bytes / shard_tokens))
     keys = "order", "doc_id", "tie"
-    (
+    writer = (
         rows.repartitionByRange(max(busy_cores, math.ceil(text_bytes / _PART_BYTES)), *keys)
         .sortWithinPartitions(*keys)
         .select("doc_id", "text")
         .mapInArrow(build, _SHARD_SCHEMA)
         .write.options(maxRecordsPerFile=1, compression="zstd")
         .option("parquet.enable.dictionary", False)
-        .parquet(f"{folder}/shards")
     )
+    with small_batches(spark):
+        writer.parquet(f"{folder}/shards")
     shards = spark.read.schema(_SHARD_SCHEMA).parquet(f"{folder}/shards")
     parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     start = F.sum("size").over(Window.orderBy("part")) - F.col("size")
