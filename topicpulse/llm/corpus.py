@@ -20,7 +20,7 @@ _WORTH_SPREADING_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read `<folder>/<name>.parquet`. A lone file that would keep only one core busy is dealt out."""
+    """Read `<folder>/<name>.parquet`. A lone file that would leave cores idle is dealt out."""
     table = spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
     if leaves_cores_idle(table, _WORTH_SPREADING_BYTES) and len(table.inputFiles()) == 1:
         return table.repartition(spark.sparkContext.defaultParallelism)

@@ -38,8 +38,9 @@ class JaccardJoin:
     """The links among `documents` whose sets of shingles have a similarity of `threshold` or more.
 
     Words are runs of anything but ASCII white space, with A to Z lower-cased. A document's set is
-    its distinct runs of `width` words, or its whole sequence if it is shorter. Shingles are compared
-    by 64-bit hashes. `chunk_shingles` bounds a task's memory and does not affect any result.
+    its distinct runs of `width` words, or its whole sequence if it is shorter. Shingles are
+    compared by 64-bit hashes. `chunk_shingles` bounds a task's memory and does not affect any
+    result.
 
     A null or empty text has an empty set and no links, not even to its copies. Texts of any length
     count whole, and a similarity equal to the threshold links. Every input row is a document of its
@@ -63,12 +64,13 @@ class JaccardJoin:
         self._chunk_weight = chunk_shingles
 
     def components(self) -> DataFrame:
-        """Per input row: `doc_id`, `n_shingles` and `component_id`, the least id it is linked to."""
+        """Per input row: `doc_id`, `n_shingles` and `component_id`, the least id it reaches."""
         return self._per_row(self._grouped_texts, "component_id")
 
     def membership(self) -> DataFrame:
         """Per input row: `doc_id`, `n_shingles` and `class_id`, the least id with the same text."""
-        return self._per_row(self._distinct_texts.withColumnRenamed("doc_id", "class_id"), "class_id")
+        classes = self._distinct_texts.withColumnRenamed("doc_id", "class_id")
+        return self._per_row(classes, "class_id")
 
     def pairs(self) -> DataFrame:
         """Every link between two classes of `membership`: `left_id`, `right_id` and `jaccard`.
@@ -125,7 +127,7 @@ class JaccardJoin:
 
     @cached_property
     def _members(self) -> DataFrame:
-        """One row per text and block, if the text shares enough to link to the smallest set there."""
+        """One row per text and block, if it shares enough to link to the smallest set there."""
         entries = self._distinct_texts.withColumn("block", F.explode("blocks"))
         blocks = entries.groupBy("block").agg(
             F.count("*").alias("members"),
@@ -156,8 +158,10 @@ class JaccardJoin:
 
     @cached_property
     def _grouped_texts(self) -> DataFrame:
-        """The distinct texts, each with the smallest id of its component and the text of that id."""
-        texts = self._distinct_texts.select("node", "copies", "doc_id", F.col("node").alias("label"))
+        """The distinct texts, each with the least id of its component and that id's text."""
+        texts = self._distinct_texts.select(
+            "node", "copies", "doc_id", F.col("node").alias("label")
+        )
         labels = self._labels().withColumnRenamed("label", "found")
         texts = materialize(
             texts.join(broadcast_if_small(labels), "node", "left").withColumn(
@@ -224,7 +228,7 @@ class JaccardJoin:
         )
 
     def _search(self, tiles: DataFrame, search_tile, schema: str) -> DataFrame:
-        """Give each row (`tile`, `node`, `label`) its text, and apply `search_tile` to each tile."""
+        """Give each row (`tile`, `node`, `label`) its text, and search each tile."""
         tiles = materialize(tiles)
         rows = join_salted(tiles, self._texts, "node", tiles.groupBy("node").count(), F.col("tile"))
         task = partial(_search_tiles, search_tile, self._width, self._threshold)

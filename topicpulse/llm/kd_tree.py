@@ -73,7 +73,8 @@ class KdTree:
 
             asking, parents = active[worthwhile & ~is_leaf], nodes[worthwhile & ~is_leaf]
             for children in (2 * parents, 2 * parents + 1):
-                frontier[asking, children] = self._bounds(children, queries[asking], metric) + margin
+                reachable = self._bounds(children, queries[asking], metric)
+                frontier[asking, children] = reachable + margin
 
             asking, leaves = active[worthwhile & is_leaf], nodes[worthwhile & is_leaf]
             leaves = leaves - self._first_leaf
@@ -86,7 +87,9 @@ class KdTree:
             rows, columns = np.nonzero((new >= scores[asking, -1:]) & (members >= 0))
             new_ids = self._ids[members[rows, columns]]
             other = new_ids != own_ids[asking[rows]]
-            _merge((scores, ids, found), asking[rows][other], new[rows, columns][other], new_ids[other])
+            _merge(
+                (scores, ids, found), asking[rows][other], new[rows, columns][other], new_ids[other]
+            )
             active = active[(bounds >= kth) & (bounds > -np.inf)]
         return np.nonzero(found)[0], ids[found], scores[found]
 

@@ -41,8 +41,8 @@ def nearest_neighbours(
     floor(scale * x) and scores are exact longs. Ties go to the smaller `vec_id`, and a vector with
     the query's own id is no candidate. A query with fewer than `k` candidates gets all of them.
 
-    A row takes no part if its id or vector is null, a component is null or not finite, or its scaled
-    length reaches 2**30. Shorter vectors are padded with zeros. Repeated rows are separate
+    A row takes no part if its id or vector is null, a component is null or not finite, or its
+    scaled length reaches 2**30. Shorter vectors are padded with zeros. Repeated rows are separate
     candidates, but one query. An empty table gives an empty result, and other columns are ignored.
     `shard_values` and `block_size` bound the memory of a task and do not affect the result.
     """
@@ -79,8 +79,12 @@ def nearest_neighbours(
     travelling = asked.join(floors, ["id", "row"], "left").withColumn("shard", _each(shards))
     rest = candidates(travelling.where(F.col("shard") != home), query_count)
 
-    best = top_per_group(first.unionByName(rest), ["id", "row"], [F.desc("score"), F.asc("vec_id")], k)
-    return best.select(F.col("id").alias("query_id"), F.col("place").alias("rank"), "vec_id", "score")
+    best = top_per_group(
+        first.unionByName(rest), ["id", "row"], [F.desc("score"), F.asc("vec_id")], k
+    )
+    return best.select(
+        F.col("id").alias("query_id"), F.col("place").alias("rank"), "vec_id", "score"
+    )
 
 
 def _usable(table: DataFrame, scale: int | None) -> DataFrame:

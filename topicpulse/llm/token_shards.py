@@ -1,7 +1,7 @@
 """A corpus as one stream of token ids, stored as a wavelet matrix per shard.
 
-Each shard is one compressed Parquet file with a single row: its bit-planes, and the id and length of
-each document in it. Spark's own writer commits the files, so a lost executor leaves no partial
+Each shard is one compressed Parquet file with a single row: its bit-planes, and the id and length
+of each document in it. Spark's own writer commits the files, so a lost executor leaves no partial
 shard. A small table of parts, one row per writing task, places the shards in the stream.
 """
 
@@ -48,8 +48,8 @@ def write_token_shards(
     `shard_tokens`. `word_by_word` selects the faster `WordEncoder`.
 
     A null or empty text gives just the end id, and a long one is encoded whole into one shard. Null
-    sorts first. Ties go by `doc_id` and then by a hash of the text, and repeated rows are written as
-    often as they occur. An empty table gives an empty stream, and other columns are ignored.
+    sorts first. Ties go by `doc_id` and then by a hash of the text, and repeated rows are written
+    as often as they occur. An empty table gives an empty stream, and other columns are ignored.
     """
     spark = documents.sparkSession
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -59,7 +59,8 @@ def write_token_shards(
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = 0
-        for shard in _cut(_encoded(batches, lambda: encoder_type(definition), end_id), shard_tokens):
+        encoded = _encoded(batches, lambda: encoder_type(definition), end_id)
+        for shard in _cut(encoded, shard_tokens):
             yield _shard_row(shard, offset)
             offset += int(shard["length"].to_numpy().sum())
 
@@ -90,7 +91,7 @@ def write_token_shards(
 
 
 class TokenShards:
-    """A written token stream. Positions count its ids from 0, and each shard is read by one task."""
+    """A written token stream. Positions count its ids from 0, and a task reads whole shards."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
@@ -131,7 +132,9 @@ class TokenShards:
         """The `position` and `token_id` of the stream from `start` to before `end`."""
 
         def access(shard: _Shard) -> dict:
-            within = np.arange(max(start - shard.start, 0), min(end - shard.start, shard.bounds[-1]))
+            within = np.arange(
+                max(start - shard.start, 0), min(end - shard.start, shard.bounds[-1])
+            )
             return {"position": shard.start + within, "token_id": shard.matrix.access(within)}
 
         touched = (F.col("start") < end) & (F.col("start") + F.col("n_tokens") > start)
