@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from topicpulse.llm.arrays import count_words, piece_bounds
 from topicpulse.llm.columns import whole_text
+from topicpulse.llm.corpus import small_batches
 from topicpulse.operators.frames import broadcast_if_small, constant
 from topicpulse.session import partition_count
 from topicpulse.storage.workspace import materialize
@@ -101,7 +102,9 @@ def plan_curriculum(
         draw.alias("draw"),
     ).withColumn("slice", F.shiftright("draw", 64 - slice_bits))
 
-    slices = materialize(queued.groupBy("source", "slice").agg(F.sum("size").alias("slice_size")))
+    slices = queued.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
+    with small_batches(documents.sparkSession):
+        slices = materialize(slices)
     sources = _targets(slices, mixture).withColumnRenamed("source", "name")
     slices = materialize(
         slices.withColumn("before", _sum_before("slice_size", ["source"], ["slice"]))

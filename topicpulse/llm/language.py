@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from topicpulse.llm.arrays import piece_bounds, pieces
 from topicpulse.llm.char_ngrams import FEATURES, NGRAM_PIECE_BYTES, Vocabulary, ngram_counts
 from topicpulse.llm.columns import whole_text
+from topicpulse.llm.corpus import small_batches
 from topicpulse.llm.ftrl import Ftrl, softmax
 from topicpulse.operators.frames import broadcast_if_small, collect_dimension, top_per_group
 from topicpulse.storage.workspace import materialize
@@ -82,7 +83,8 @@ def train_language_model(
     sample = materialize(_sample(examples, sample_per_language))
     sizes = dict(sorted(collect_dimension(sample.groupBy("lang").count())))
     languages = tuple(sizes)
-    vocabulary = _vocabulary(examples, max_weights // max(len(languages), 1))
+    with small_batches(labelled.sparkSession):
+        vocabulary = _vocabulary(examples, max_weights // max(len(languages), 1))
     state = np.zeros((2, vocabulary.column.max() + 1, len(languages)), np.float32)
 
     calibrates = F.col("place") % 5 == 0
