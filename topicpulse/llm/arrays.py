@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -44,6 +46,18 @@ def pieces(batches: Iterable[pa.RecordBatch], limit: int = PIECE_BYTES) -> Itera
     for batch in batches:
         for bounds in piece_bounds(batch["text"], limit):
             yield batch.slice(*bounds)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system at the end of a task.
+
+    Spark keeps its Python workers for later tasks, and their allocators would hold on to the peak
+    while the executor's JVM needs the room.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def split_words(texts: pa.Array) -> Words:

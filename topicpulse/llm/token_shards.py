@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicpulse.llm.arrays import as_lists, flattened, offsets_of, pieces
+from topicpulse.llm.arrays import as_lists, flattened, offsets_of, pieces, release_memory
 from topicpulse.llm.columns import whole_text
 from topicpulse.llm.corpus import small_batches
 from topicpulse.llm.encoding import TextEncoder, WordEncoder
@@ -180,6 +180,7 @@ def _map_shards(shards: DataFrame, read: Callable[[_Shard], dict], schema: str)
                 bounds = offsets_of(lengths.values.to_numpy())
                 matrix = WaveletMatrix(planes.as_py(), int(bounds[-1]))
                 yield pa.record_batch(read(_Shard(start.as_py(), doc_ids.values, bounds, matrix)))
+        release_memory()
 
     return shards.select("start", "doc_ids", "lengths", "planes").mapInArrow(task, schema)
 
