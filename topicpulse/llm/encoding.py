@@ -55,6 +55,9 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
+        # No word comes twice, and the library's own cache would outlive the task in its worker.
+        if resize_cache := getattr(self._tokenizer.model, "_resize_cache", None):
+            resize_cache(0)
         self._words = pa.chunked_array([], pa.large_string())
         self._ids = np.zeros(0, self._id_type)
         self._offsets = np.zeros(1, np.int64)
