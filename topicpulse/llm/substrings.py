@@ -63,7 +63,8 @@ class _WindowCensus(Census):
     `doc_id` is larger, and otherwise share the leader's fate.
     """
 
-    questions = {"hash": pa.int64(), "doc_id": pa.int64(), "position": pa.int32()}
+    # A position travels in halves, because the upper one hardly varies and compresses to nothing.
+    questions = {"hash": pa.int64(), "doc_id": pa.int64(), "upper": pa.int16(), "lower": pa.int16()}
     answers = {"lost": pa.int32()}
     notes = {"key": pa.string(), "n_words": pa.int32(), "echo": pa.int32(), "leader": pa.int32()}
     result = pa.schema(
@@ -89,8 +90,14 @@ class _WindowCensus(Census):
         echoes = np.flatnonzero(leaders[codes] != np.arange(len(codes)))
         led_by = leaders[codes[echoes]]
 
-        routes = arrays.rabin_karp(routing[words.codes], positions[leaders], self.window) >> 24
-        questions = {"hash": distinct, "doc_id": doc_ids[leaders], "position": positions[leaders]}
+        asked = positions[leaders]
+        routes = arrays.rabin_karp(routing[words.codes], asked, self.window) >> 24
+        questions = {
+            "hash": distinct,
+            "doc_id": doc_ids[leaders],
+            "upper": (asked >> 16).astype(np.int16),
+            "lower": asked.astype(np.int16),
+        }
         notes = {
             "key": piece["key"],
             "n_words": words.counts,
@@ -106,7 +113,8 @@ class _WindowCensus(Census):
         earliest = np.full(len(distinct), np.iinfo(np.int64).max)
         np.minimum.at(earliest, codes, doc_ids)
         lost = repeated[doc_ids > earliest[codes]]
-        return lost, {"lost": arrays.flattened(bucket["position"])[lost]}
+        upper, lower = (arrays.flattened(bucket[half])[lost] for half in ("upper", "lower"))
+        return lost, {"lost": upper.astype(np.int32) << 16 | lower.view(np.uint16)}
 
     def conclude(self, piece: pa.Table) -> Columns:
         offsets = arrays.offsets_of(arrays.flattened(piece["n_words"]))
