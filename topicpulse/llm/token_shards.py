@@ -63,6 +63,8 @@ def write_token_shards(
         for shard in _cut(encoded, shard_tokens):
             yield _shard_row(shard, offset)
             offset += int(shard["length"].to_numpy().sum())
+        # Only now has the tokenizer been freed.
+        release_memory()
 
     rows = documents.select(
         F.struct(*order).alias("order"),
