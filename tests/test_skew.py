@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, rows_of
 from topicpulse.operators import frames, skew
 from topicpulse.operators.forests import climb
-from topicpulse.operators.skew import SkewedLookup, join_salted
-from topicpulse.plans import audits, learning
+from topicpulse.operators.skew import SkewedLookup, join_referenced, join_salted
+from topicpulse.plans import audits, insights, learning
 
 ROWS = 30_000
 
@@ -58,6 +58,16 @@ def test_a_salted_join_leaves_no_task_with_the_hot_key(unaided, monkeypatch):
     assert_evenly_spread(joined)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_references_to_a_popular_target_meet_in_no_task(unaided, monkeypatch, how):
+    treat_tables_as_large(monkeypatch)
+    rows = hot_rows(unaided).withColumn("key", F.nullif("key", F.lit(7)))
+    targets = unaided.range(4500).select(F.col("id").alias("key"), (-F.col("id")).alias("n"))
+    joined = join_referenced(rows, targets, "key", "id", how)
+    assert_same_rows(joined, rows.join(targets, "key", how))
+    assert_evenly_spread(joined)
+
+
 def test_climbing_past_a_very_popular_node(unaided, monkeypatch):
     treat_tables_as_large(monkeypatch)
     parent = F.when(F.col("id") <= 4, F.col("id") - 1).when(F.col("key") == 0, 4).otherwise(
@@ -70,7 +80,13 @@ def test_climbing_past_a_very_popular_node(unaided, monkeypatch):
 
 @pytest.mark.parametrize(
     "query",
-    [learning.learned_topic, learning.theme_discovery, audits.hashtag_topic_propagation],
+    [
+        learning.learned_topic,
+        learning.theme_discovery,
+        audits.hashtag_topic_propagation,
+        insights.thread_topic_inheritance,
+        insights.cascade_sentiment,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_results_do_not_depend_on_what_is_broadcast(spark, sample_data, monkeypatch, query):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicpulse.operators.frames import broadcast_if_small
+from topicpulse.operators.skew import join_referenced
 from topicpulse.storage.workspace import materialize, scratch_folder, store
 
 
@@ -17,7 +17,7 @@ def climb(links: DataFrame, child: str, parent: str) -> DataFrame:
 
     In each pass a walk takes over the progress of the node that it stands on, which doubles its
     length, so a chain of n links needs log2(n) passes. A pass that ends no walk proves that only
-    cycles remain. Walks pile up on popular nodes; adaptive execution splits those joins.
+    cycles remain. Walks pile up on popular nodes, so those are salted anew in each pass.
     """
     goes_on = F.col("goes_on")
     # Each pass is written as a table. A checkpoint would keep Spark's size estimate, which every
@@ -27,7 +27,7 @@ def climb(links: DataFrame, child: str, parent: str) -> DataFrame:
         ended, unfinished = walks.where(~goes_on), walks.where(goes_on)
         remaining, before = unfinished.count(), None
         while remaining not in (0, before):
-            longer = _doubled(broadcast_if_small(unfinished, remaining), ended.union(unfinished))
+            longer = _doubled(unfinished, ended.union(unfinished))
             walks = store(longer.hint("rebalance"), f"{folder.path}/remaining-{remaining}")
             ended, unfinished = ended.union(walks.where(~goes_on)), walks.where(goes_on)
             remaining, before = unfinished.count(), remaining
@@ -37,9 +37,9 @@ def climb(links: DataFrame, child: str, parent: str) -> DataFrame:
 def _first_steps(links: DataFrame, child: str, parent: str) -> DataFrame:
     """A walk of one link from every child; it `goes_on` if the node that it reached has a link."""
     linked = links.select(F.col(child).alias("reached"), F.lit(True).alias("goes_on"))
+    steps = links.select(F.col(child).alias("start"), F.col(parent).alias("reached"))
     return (
-        links.select(F.col(child).alias("start"), F.col(parent).alias("reached"))
-        .join(linked, "reached", "left")
+        join_referenced(steps, linked, "reached", "start", "left")
         .select("start", "reached", F.lit(1).alias("hops"), "goes_on")
         .fillna({"goes_on": False})
     )
@@ -48,7 +48,7 @@ def _first_steps(links: DataFrame, child: str, parent: str) -> DataFrame:
 def _doubled(unfinished: DataFrame, walks: DataFrame) -> DataFrame:
     """Each unfinished walk, extended by the walk that starts where it stands."""
     standing = unfinished.drop("goes_on").toDF("origin", "start", "hops_so_far")
-    return standing.join(walks, "start").select(
+    return join_referenced(standing, walks, "start", "origin").select(
         F.col("origin").alias("start"),
         "reached",
         (F.col("hops_so_far") + F.col("hops")).alias("hops"),

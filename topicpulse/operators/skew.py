@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from topicpulse.operators import frames
 from topicpulse.session import partition_count
+from topicpulse.storage.workspace import materialize
 
 # How many of the most frequent keys are treated apart. No other key can then hold more than one in
 # that many of the rows.
@@ -39,9 +40,14 @@ class SkewedLookup:
 
 
 def join_salted(
-    rows: DataFrame, partners: DataFrame, key: str, counts: DataFrame, spread: Column
+    rows: DataFrame,
+    partners: DataFrame,
+    key: str,
+    counts: DataFrame,
+    spread: Column,
+    how: str = "inner",
 ) -> DataFrame:
-    """An inner join to `partners` that are too wide or too many per key to broadcast.
+    """An inner, left or semi join to `partners` that are too wide or too many to broadcast.
 
     `counts` holds the `key` and its `count` in `rows`. The rows of a frequent key are dealt out by
     the hash of `spread`, over as many tasks as their share of all rows calls for, and the key's
@@ -57,7 +63,21 @@ def join_salted(
 
     dealt = with_lane(rows, F.pmod(F.xxhash64(spread), lane_count))
     repeated = with_lane(partners, F.explode(F.sequence(F.lit(0).cast("long"), lane_count - 1)))
-    return dealt.join(repeated.hint("merge"), [key, "_lane"]).drop("_lane")
+    return dealt.join(repeated.hint("merge"), [key, "_lane"], how).drop("_lane")
+
+
+def join_referenced(
+    rows: DataFrame, targets: DataFrame, key: str, row_id: str, how: str = "inner"
+) -> DataFrame:
+    """Join stored, narrow `rows` to the `targets` that their `key` refers to, however popular.
+
+    Rows that a single task could hold are joined as they are. Of more, the references are counted
+    first, and those to a popular target are dealt out by `row_id`.
+    """
+    if rows.count() <= frames.BROADCAST_LIMIT:
+        return (F.broadcast(rows) if how == "inner" else rows).join(targets, key, how)
+    counts = materialize(rows.groupBy(key).count())
+    return join_salted(rows, targets, key, counts, F.col(row_id), how)
 
 
 def _most_frequent(table: DataFrame, key: str, frequency: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from topicpulse.operators.deliveries import first_deliveries
 from topicpulse.operators.forests import climb
+from topicpulse.operators.skew import join_referenced
 from topicpulse.rules import Rules
 from topicpulse.storage.workspace import materialize
 
@@ -24,11 +25,11 @@ def inherited_topics(posts: DataFrame, rules: Rules) -> DataFrame:
     nodes = materialize(first_deliveries(scored, "parent_id", "topic", "polarity"))
     links = nodes.where(F.col("topic").isNull() & F.col("parent_id").isNotNull())
     heirs = links.where(F.col("polarity").isNotNull()).select("post_id", "polarity")
-    sources = nodes.where(F.col("topic").isNotNull())
+    on_topic = nodes.where(F.col("topic").isNotNull())
+    sources = on_topic.select(F.col("post_id").alias("root"), "topic")
     return (
-        climb(links, "post_id", "parent_id")
+        join_referenced(climb(links, "post_id", "parent_id"), sources, "root", "post_id")
         .join(heirs, "post_id")
-        .join(sources.select(F.col("post_id").alias("root"), "topic"), "root")
         .select("post_id", F.col("root").alias("source_id"), "topic", "hops", "polarity")
     )
 
@@ -40,7 +41,8 @@ def cascades(posts: DataFrame, rules: Rules) -> DataFrame:
     """
     nodes = materialize(first_deliveries(rules.score_keeping_all(posts), "parent_id", "polarity"))
     captured = nodes.select(F.col("post_id").alias("parent_id"))
-    links = materialize(nodes.drop("polarity").join(captured, "parent_id", "left_semi"))
+    responses = nodes.drop("polarity").where(F.col("parent_id").isNotNull())
+    links = materialize(join_referenced(responses, captured, "parent_id", "post_id", "left_semi"))
     return (
         nodes.join(climb(links, "post_id", "parent_id"), "post_id", "left")
         .groupBy(F.coalesce("root", "post_id").alias("root_id"))
