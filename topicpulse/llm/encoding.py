@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from topicpulse.llm.arrays import offsets_of, ranges, split_words
+from topicpulse.llm.arrays import flattened, offsets_of, split_words
 
 _REMEMBERED_WORDS = 2_000_000
 _REMEMBERED_IDS = 16_000_000
@@ -68,10 +68,10 @@ class WordEncoder(TextEncoder):
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
         entries = self._look_up(words.vocabulary.cast(pa.large_string()))
-        starts = self._offsets[entries]
-        lengths = (self._offsets[entries + 1] - starts)[words.codes]
-        ids = self._ids[ranges(starts[words.codes], lengths)].astype(np.int32)
-        return ids, np.diff(offsets_of(lengths)[offsets_of(words.counts)])
+        remembered = pa.LargeListArray.from_arrays(self._offsets, self._ids)
+        per_word = remembered.take(entries).take(words.codes)
+        bounds = per_word.offsets.to_numpy()[offsets_of(words.counts)]
+        return flattened(per_word).astype(np.int32), np.diff(bounds)
 
     def _look_up(self, vocabulary: pa.Array) -> np.ndarray:
         while len(self._words) > _REMEMBERED_WORDS or len(self._ids) > _REMEMBERED_IDS:
