@@ -48,6 +48,13 @@ def test_encoding_word_by_word_changes_no_id(encoders, texts):
     assert list(map(list, by_word)) == list(map(list, whole))
 
 
+@settings(max_examples=300, deadline=None)
+@given(words=st.lists(st.text(st.characters(categories=["L"]), min_size=1), max_size=20))
+def test_words_of_any_letters_keep_their_own_ids(encoders, words):
+    by_word, whole = (encoder.encode(pa.array(words, pa.string())) for encoder in encoders)
+    assert list(map(list, by_word)) == list(map(list, whole))
+
+
 @pytest.mark.parametrize(
     ("name", "word_by_word"), [("word_bpe_49k", True), ("byte_bpe_50k", False)]
 )

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from topicpulse.llm.arrays import flattened, offsets_of, split_words
 
@@ -62,6 +63,7 @@ class WordEncoder(TextEncoder):
         self._ids = np.zeros(0, self._id_type)
         self._offsets = np.zeros(1, np.int64)
         self._divider = self._encode_each([_DIVIDER])[0]
+        self._ends_word = _word_end_flags(self._tokenizer)
         if not np.array_equal(self._encode_each([_PROBE])[0], self._encode_each(_PROBE.split())[0]):
             raise ValueError("this tokenizer keeps white space, so it cannot encode word by word")
 
@@ -83,9 +85,11 @@ class WordEncoder(TextEncoder):
         places = pc.index_in(self._words, vocabulary).combine_chunks()
         entries = np.full(len(vocabulary), -1)
         entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
-        is_new = entries < 0
-        new_words = vocabulary.filter(is_new)
-        entries[is_new] = len(self._words) + np.arange(len(new_words))
+        new = np.flatnonzero(entries < 0)
+        # Words of letters alone are encoded together, because they need no dividers.
+        new = new[pc.array_sort_indices(pc.utf8_is_alpha(vocabulary.take(new))).to_numpy()]
+        new_words = vocabulary.take(new)
+        entries[new] = len(self._words) + np.arange(len(new_words))
         spelled = new_words.to_numpy(zero_copy_only=False)
         learned = list(map(self._encode_words, batched(spelled, _WORDS_PER_CALL)))
         self._words = pa.chunked_array([*self._words.chunks, new_words])
@@ -95,9 +99,29 @@ class WordEncoder(TextEncoder):
         return entries
 
     def _encode_words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Encode the words as one text with dividers, unless one of them has the divider's id."""
+        """Encode the words as one text, and cut its ids at word ends or else at dividers.
+
+        A word of letters has at least one end, so as many ends as words means one each. If a word
+        has the divider's own id, all are encoded singly.
+        """
+        if self._ends_word is not None and "".join(words).isalpha():
+            ids, _ = self._encode_each([" ".join(words)])
+            ends = np.flatnonzero(self._ends_word[ids])
+            if len(ends) == len(words):
+                return ids, np.diff(ends, prepend=-1)
         ids, _ = self._encode_each([f" {_DIVIDER} ".join([*words, ""])])
         dividers = np.flatnonzero(ids == self._divider) if len(self._divider) == 1 else ()
         if len(dividers) != len(words):
             return self._encode_each(words)
         return np.delete(ids, dividers), np.diff(dividers, prepend=-1) - 1
+
+
+def _word_end_flags(tokenizer: Tokenizer) -> np.ndarray | None:
+    """Whether each id ends a word, or None unless the tokenizer can mark an end after any byte."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    ids = tokenizer.get_vocab()
+    if not suffix or any(byte + suffix not in ids for byte in ByteLevel.alphabet()):
+        return None
+    flags = np.zeros(max(ids.values()) + 1, bool)
+    flags[[number for token, number in ids.items() if token.endswith(suffix)]] = True
+    return flags
