@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.samples import ascii_lower, bag, documents, prose, spaced_words, words
 from topicpulse.llm.components import connected_components
@@ -94,6 +95,28 @@ def test_odd_rows_without_any_whole_broadcast(spark, monkeypatch):
     assert bag(kept.select("doc_id")) == bag(zip([1, 3, None, 4, 4, 5, 5, 6]))
 
 
+@pytest.fixture
+def broadcasts(monkeypatch):
+    """The row count of each table that is broadcast, with the fixed bounds lowered to four."""
+    counts, broadcast = [], F.broadcast
+    monkeypatch.setattr(skew, "FREQUENT_KEYS", 4)
+    monkeypatch.setattr(skew, "_SIEVE_WORDS", 4, raising=False)
+    monkeypatch.setattr(F, "broadcast", lambda rows: counts.append(rows.count()) or broadcast(rows))
+    return counts
+
+
+def twins(spark):
+    """Each odd id is a near copy of the one before it, and the first 20 rows come twice."""
+    rows = [(n, prose(n // 2, 40) + " more" * (n % 2)) for n in range(120)]
+    return documents(spark, rows + rows[:20])
+
+
+def test_dropping_copies_broadcasts_nothing_that_grows_with_the_corpus(spark, broadcasts):
+    kept = JaccardJoin(twins(spark)).distinct_documents()
+    assert bag(kept.select("doc_id")) == bag(zip(range(0, 120, 2)))
+    assert max(broadcasts) <= 4
+
+
 def test_an_empty_table_gives_no_rows(spark):
     join = JaccardJoin(documents(spark, []))
     assert join.components().count() == join.pairs().count() == 0
@@ -127,3 +150,9 @@ def test_long_paths_and_stars_are_contracted(spark):
     edges = [(n, n + 1) for n in range(200)] + [(2000, n) for n in range(1000, 1100)] + [(5, 5)]
     labels = connected_components(frames.as_table(spark, edges, "a long, b long"))
     assert sorted(row["count"] for row in labels.groupBy("label").count().collect()) == [101, 201]
+
+
+def test_size_estimates_do_not_compound_over_the_passes(spark):
+    path = frames.as_table(spark, [(n, n + 1) for n in range(12)], "a long, b long")
+    plan = connected_components(path)._jdf.queryExecution().optimizedPlan()
+    assert int(str(plan.stats().sizeInBytes())) < 1 << 20

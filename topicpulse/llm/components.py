@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicpulse.operators.skew import SkewedLookup
-from topicpulse.storage.workspace import materialize
+from topicpulse.operators.skew import SparingLookup
+from topicpulse.storage.workspace import materialize, scratch_folder, store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,31 +17,41 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass every node is renamed to the first of itself and its neighbours, in an order drawn
     anew. Any graph shrinks by a constant factor per pass in expectation, long paths included.
+
+    The passes are stored as files, whose size Spark knows. A checkpoint would hand on the size
+    estimate of its joins, a number whose digits triple with each pass until it fills the memory.
     """
-    edges = materialize(_distinct(edges))
+    numbers = itertools.count()
+    with scratch_folder(edges.sparkSession, "components") as folder:
+        labels = _contract(edges, lambda rows: store(rows, f"{folder.path}/{next(numbers)}"))
+        return materialize(labels)
+
+
+def _contract(edges: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    edges = keep(_distinct(edges))
     renamings = []
     while not edges.isEmpty():
-        renaming = materialize(_first_neighbours(edges, len(renamings)))
+        renaming = keep(_first_neighbours(edges, len(renamings)))
         renamings.append(renaming)
-        lookup = SkewedLookup(renaming, "node", "degree")
+        lookup = SparingLookup(renaming, "node", "degree")
         for _ in range(2):
             renamed = lookup.join(edges.select(F.col("a").alias("node"), "b"))
             edges = renamed.select(F.col("b").alias("a"), F.col("label").alias("b"))
-        edges = materialize(_distinct(edges))
+        edges = keep(_distinct(edges))
 
     if not renamings:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
     labels = renamings.pop().select("node", "label")
     for earlier in reversed(renamings):
-        labels = materialize(relabel(earlier.select("node", "label"), labels))
+        labels = keep(relabel(earlier.select("node", "label"), labels))
     return labels
 
 
 def relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace each `label` of stored `rows` that `labels` lists as a `node` by its own label."""
-    uses = rows.groupBy("label").count()
+    uses = rows.groupBy("label").count().hint("merge")
     changes = labels.select(F.col("node").alias("label"), F.col("label").alias("new_label"))
-    lookup = SkewedLookup(materialize(changes.join(uses, "label")), "label", "count")
+    lookup = SparingLookup(materialize(changes.join(uses, "label")), "label", "count")
     relabelled = lookup.join(rows, "left").withColumn("label", F.coalesce("new_label", "label"))
     return relabelled.select(*rows.columns)
 

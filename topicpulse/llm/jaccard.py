@@ -24,8 +24,8 @@ from topicpulse.llm.columns import id_and_text, whole_text
 from topicpulse.llm.components import connected_components, relabel
 from topicpulse.llm.shingles import BlockCensus, shingle_sets
 from topicpulse.llm.signature_tree import SignatureTree
-from topicpulse.operators.frames import broadcast_if_small, spread_by
-from topicpulse.operators.skew import SkewedLookup, join_salted
+from topicpulse.operators.frames import spread_by
+from topicpulse.operators.skew import SkewedLookup, SparingLookup, join_salted, join_sieved
 from topicpulse.storage.workspace import materialize, materialize_and_release
 
 # A set weighs this much on top of its shingles, which also bounds the number of sets in a chunk.
@@ -85,20 +85,24 @@ class JaccardJoin:
     def distinct_documents(self) -> DataFrame:
         """The input with one row left of each component: one with its smallest `doc_id`."""
         groups = self._grouped_texts.select("node", "copies", "component_id", "first_node")
-        rows = SkewedLookup(groups, "node", "copies").join(self._profiles.select("doc_id", "node"))
+        rows = SparingLookup(groups, "node", "copies").join(self._profiles.select("doc_id", "node"))
         stays = F.col("doc_id").eqNullSafe(F.col("component_id")) & (
             F.col("node") == F.col("first_node")
         )
         contested = materialize(
-            rows.groupBy(_row_key().alias("key"), stays.alias("stays"))
+            rows.groupBy("doc_id", _row_key().alias("key"), stays.alias("stays"))
             .count()
             .where(~F.col("stays") | (F.col("count") > 1))
         )
-        keyed = self._documents.select(F.struct("*").alias("row"), _row_key(_node()).alias("key"))
-        kept = keyed.join(broadcast_if_small(contested), "key", "left_anti")
+        keyed = self._documents.select(
+            F.struct("*").alias("row"),
+            F.col("doc_id").cast("long").alias("doc_id"),
+            _row_key(_node()).alias("key"),
+        )
+        kept = join_sieved(keyed, contested, "key", "doc_id", "left_anti")
         repeated = contested.where("stays")
         if not repeated.isEmpty():
-            repeats = keyed.join(broadcast_if_small(repeated), "key", "left_semi")
+            repeats = join_sieved(keyed, repeated, "key", "doc_id", "left_semi")
             kept = kept.unionByName(repeats.dropDuplicates(["key"]))
         return kept.select("row.*")
 
@@ -135,7 +139,7 @@ class JaccardJoin:
             F.min("size").alias("smallest"),
             F.min(F.struct("rarity", "node"))["node"].alias("centre"),
         )
-        lookup = SkewedLookup(materialize(blocks.where(F.col("members") > 1)), "block", "members")
+        lookup = SparingLookup(materialize(blocks.where(F.col("members") > 1)), "block", "members")
         numerator, denominator = self._threshold.as_integer_ratio()
         least_union = F.col("size") + F.col("smallest") - F.col("shared")
         chunks = F.ceil(F.col("block_weight") * _FIRST_PASS_DIVISOR / self._chunk_weight)
@@ -152,8 +156,9 @@ class JaccardJoin:
     @cached_property
     def _texts(self) -> DataFrame:
         """The smallest `doc_id` and the text of each node that is in a block."""
-        wanted = broadcast_if_small(self._members.select(_row_key().alias("key")))
-        rows = self._rows.withColumn("key", _row_key()).join(wanted, "key", "left_semi")
+        wanted = self._members.select("doc_id", _row_key().alias("key"))
+        keyed = self._rows.withColumn("key", _row_key())
+        rows = join_sieved(keyed, wanted, "key", "doc_id", "left_semi")
         return materialize_and_release(rows.drop("key").distinct())
 
     @cached_property
@@ -164,7 +169,7 @@ class JaccardJoin:
         )
         labels = self._labels().withColumnRenamed("label", "found")
         texts = materialize(
-            texts.join(broadcast_if_small(labels), "node", "left").withColumn(
+            texts.join(labels.hint("merge"), "node", "left").withColumn(
                 "label", F.coalesce("found", "label")
             )
         )
@@ -174,7 +179,7 @@ class JaccardJoin:
             first["node"].alias("first_node"),
             F.count("*").alias("texts"),
         )
-        named = SkewedLookup(materialize(groups), "label", "texts").join(texts)
+        named = SparingLookup(materialize(groups), "label", "texts").join(texts)
         return materialize(named.select("node", "copies", "component_id", "first_node"))
 
     def _labels(self) -> DataFrame:
@@ -194,7 +199,7 @@ class JaccardJoin:
         divided = self._members.where(F.col("chunks") > 1)
         if divided.isEmpty():
             return labels
-        members = divided.join(broadcast_if_small(labels), "node", "left").withColumn(
+        members = divided.join(labels.hint("merge"), "node", "left").withColumn(
             "label", F.coalesce("label", "node")
         )
         tiles = self._paired_chunks(_with_settled(materialize(members)))
@@ -221,7 +226,7 @@ class JaccardJoin:
         partners = _below(F.when(settled, opened).otherwise(opened + closed))
         tile = F.concat_ws(":", "block", F.least("own", "other"), F.greatest("own", "other"))
         return (
-            SkewedLookup(materialize(blocks), "block", "count")
+            SparingLookup(materialize(blocks), "block", "count")
             .join(members)
             .select("block", "node", "label", own.alias("own"), F.explode(partners).alias("other"))
             .select(tile.alias("tile"), "node", "label")
@@ -261,7 +266,7 @@ def _with_settled(members: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("weight", "label")).alias("largest"), F.sum("weight").alias("total"))
         .where(F.col("largest.weight") < F.col("total"))
     )
-    marked = SkewedLookup(materialize(blocks), "block", "total").join(members)
+    marked = SparingLookup(materialize(blocks), "block", "total").join(members)
     return marked.withColumn("settled", F.col("label") == F.col("largest.label"))
 
 
