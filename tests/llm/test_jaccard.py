@@ -117,6 +117,12 @@ def test_dropping_copies_broadcasts_nothing_that_grows_with_the_corpus(spark, br
     assert max(broadcasts) <= 4
 
 
+def test_naming_groups_broadcasts_nothing_that_grows_with_the_corpus(spark, broadcasts):
+    named = JaccardJoin(twins(spark)).components().select("doc_id", "component_id")
+    assert bag(named) == bag((n, n - n % 2) for n in [*range(120), *range(20)])
+    assert max(broadcasts) <= 4
+
+
 def test_an_empty_table_gives_no_rows(spark):
     join = JaccardJoin(documents(spark, []))
     assert join.components().count() == join.pairs().count() == 0

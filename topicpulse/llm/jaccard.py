@@ -25,7 +25,7 @@ from topicpulse.llm.components import connected_components, relabel
 from topicpulse.llm.shingles import BlockCensus, shingle_sets
 from topicpulse.llm.signature_tree import SignatureTree
 from topicpulse.operators.frames import spread_by
-from topicpulse.operators.skew import SkewedLookup, SparingLookup, join_salted, join_sieved
+from topicpulse.operators.skew import SparingLookup, join_salted, join_sieved
 from topicpulse.storage.workspace import materialize, materialize_and_release
 
 # A set weighs this much on top of its shingles, which also bounds the number of sets in a chunk.
@@ -107,7 +107,7 @@ class JaccardJoin:
         return kept.select("row.*")
 
     def _per_row(self, texts: DataFrame, name: str) -> DataFrame:
-        lookup = SkewedLookup(texts.select("node", "copies", name), "node", "copies")
+        lookup = SparingLookup(texts.select("node", "copies", name), "node", "copies")
         in_blocks = F.size("blocks") > 0
         alone = self._profiles.where(~in_blocks).withColumn(name, F.col("doc_id"))
         rows = lookup.join(self._profiles.where(in_blocks)).drop("copies").unionByName(alone)
