@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from topicpulse.functions.clock import utc_date
 from topicpulse.operators.deliveries import first_deliveries
 from topicpulse.operators.frames import in_memory
+from topicpulse.operators.pagerank import passed_on
 from topicpulse.operators.skew import SkewedLookup
-from topicpulse.operators.totals import RANKS, leaders, sentiment_totals, sums
+from topicpulse.operators.totals import RANKS, leaders, sentiment_totals
 from topicpulse.rules import Rules
 from topicpulse.storage.workspace import materialize
 
@@ -31,7 +32,7 @@ def influence(
     received = links.select(F.col("target").alias("author_id"), F.col("links").alias("responses"))
     authors = (
         signed.unionByName(received, allowMissingColumns=True)
-        .unionByName(_passed_on(links, damping, tolerance), allowMissingColumns=True)
+        .unionByName(passed_on(links, damping, tolerance), allowMissingColumns=True)
         .groupBy("author_id")
         .agg(
             F.coalesce(F.sum("responses"), F.lit(0)).alias("response_count"),
@@ -59,35 +60,6 @@ def _links(posts: DataFrame) -> DataFrame:
     )
 
 
-def _passed_on(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """The `total` that each linked author gets if all start with 1 and pass on what they receive.
-
-    What authors without links would hand to everyone only scales the result, so it is left out.
-    Once no author has more than `tolerance` left to pass on, all that is still to come is at most
-    that share of what came from the starting value of 1.
-    """
-    ends = F.inline(
-        F.array(
-            F.struct("author_id", F.col("links").alias("outgoing")),
-            F.struct(F.col("target").alias("author_id"), F.lit(0).cast("bigint").alias("outgoing")),
-        )
-    )
-    start = links.select(ends).groupBy("author_id").agg(*sums("outgoing"))
-    state = materialize(start.withColumns({"fresh": F.lit(1.0), "total": F.lit(1.0)}))
-    size, most = state.count(), 1.0
-    while size and most > tolerance:
-        share = damping * F.col("fresh") * F.col("links") / F.col("outgoing")
-        sent = SkewedLookup(state, "author_id", "outgoing", size).join(links)
-        state = materialize(
-            state.withColumn("fresh", F.lit(0.0))
-            .union(sent.select("target", F.lit(0), share, share))
-            .groupBy("author_id")
-            .agg(*sums("outgoing", "fresh", "total"))
-        )
-        most = state.select("fresh").orderBy(F.desc("fresh")).first().fresh
-    return state.select("author_id", "total")
-
-
 def switching(posts: DataFrame, rules: Rules) -> DataFrame:
     """Per UTC date, how many authors moved from one favourite topic to another, or stayed.
 
